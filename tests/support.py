@@ -9,9 +9,20 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from plenaria.operators.speakers import MAX_ALIASES_SETTING
+from plenaria.scale.groups import MAX_GROUP_ROWS_SETTING
 from plenaria.session import build_session
 from plenaria.sources.tables import SCHEMAS
 
+# Small tables behave like huge ones: nothing is broadcast, and the larger groups count as oversized.
+# The time zone is far from UTC, on which no result may depend.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+    MAX_GROUP_ROWS_SETTING: "12",
+    MAX_ALIASES_SETTING: "16",
+}
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -82,7 +93,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     )
 
 
-def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> int:
+    """The same columns, types and rows as the statement gives. Returns the number of rows."""
     columns, rows = run_sql(statement, data_dir)
     assert frame.dtypes == columns
     assert_same_rows(frame.collect(), rows)
+    return len(rows)
