@@ -63,7 +63,9 @@ def mentions(lowered: Column, rules: Rules) -> Column:
             ),
         )
 
-    return bind(F.split(F.regexp_replace(lowered, pattern, _CUT + "$0"), _CUT), describe)
+    # Both wordings start with "p"; saying so up front nearly halves the time of the search.
+    cut = F.regexp_replace(lowered, "(?=p)" + pattern, _CUT + "$0")
+    return bind(F.split(cut, _CUT), describe)
 
 
 def first_mentions(lowered: Column, rules: Rules) -> Column:

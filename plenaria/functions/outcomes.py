@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plenaria import labels
-from plenaria.functions.text import finds
+from plenaria.functions.text import finds, text_before
 
 # The word that announces an approval, and the further cues for an outcome, strongest first.
 _APPROVAL = "aprovado"
@@ -23,11 +23,9 @@ def outcome_rule(context: Column, bill_id: Column) -> Column:
     Rule 1 is "aprovado" anywhere after the bill's id, rules 2 to 5 are the cues, and rule 6 holds
     when nothing else does. The rules see words, not grammar: "não foi aprovado" meets rule 1.
     """
-    at = F.instr(context, bill_id)
-    approved_later = (
-        context.contains(_APPROVAL) & (at > 0) & F.substr(context, at).contains(_APPROVAL)
-    )
-    rule = F.when(approved_later, 1)
+    before_first_id = F.octet_length(text_before(context, bill_id))
+    after_last_approval = F.octet_length(F.substring_index(context, _APPROVAL, -1))
+    rule = F.when(before_first_id + after_last_approval < F.octet_length(context), 1)
     for number, (cue, _) in enumerate(_CUES, start=2):
         rule = rule.when(context.rlike("(?U)" + cue), number)
     return rule.otherwise(len(_STATUS_BY_RULE))

@@ -14,6 +14,9 @@ WHITE_SPACE = (
 # What a word is made of, as the inside of a character class.
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 
+# A letter, or an accent that is written as a code point of its own.
+LETTER = r"[\p{L}\p{M}]"
+
 # Pattern flags: ignore case, also of accented letters, and let \s cover all of WHITE_SPACE.
 ANY_CASE = "(?iU)"
 
@@ -28,9 +31,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def strip(text: Column | str) -> Column:
-    """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def strip(column: str) -> Column:
+    """A column's text without Unicode white space at either end."""
+    # Trimming by a set of characters is slow, and most values have visible ASCII at both ends.
+    ends = (f"substring(binary(`{column}`), {end}, 1)" for end in (1, -1))
+    is_bare = F.expr(" AND ".join(f"{end} > X'20' AND {end} < X'7F'" for end in ends))
+    return F.when(is_bare, F.col(column)).otherwise(F.btrim(column, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column | str) -> Column:
@@ -49,6 +55,11 @@ def capture(text: Column | str, pattern: str, group: int = 1) -> Column:
     return null_if_empty(F.regexp_extract(text, pattern, group))
 
 
+def words(text: Column | str, min_length: int = 1) -> Column:
+    """The text's runs of letters, in order."""
+    return F.regexp_extract_all(text, F.lit(f"{LETTER}{{{min_length},}}+"), 0)
+
+
 def text_before(text: Column, separator: Column, occurrence: Column | int = 1) -> Column:
     """The text up to an occurrence of a separator that may differ from row to row."""
     return F.call_function("substring_index", text, separator, F.lit(occurrence))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.columns import COUNCIL
+from plenaria.functions.text import LETTER, words
 from plenaria.scale.groups import first_per_key
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
@@ -32,16 +33,18 @@ _INSTITUTIONS = (
     "|Sindicato|Instituto|Fundação|Universidade|Escola|Hospital"
 )
 
-_LETTER = r"[\p{L}\p{M}]"
 _PARTICLE = r"(?:d[aeo]s?\s)?"
+# A capitalised word; one before a colon is a label, such as a speaker's, and continues no name.
 _NAME_WORD = r"\p{Lu}\p{M}*+\p{Ll}[\p{Ll}\p{M}]*+"
-_ACRONYM = rf"(?<=\p{{Ll}}\s)(?!PL\b)[A-Z]{{2,6}}+(?!\s*+\p{{Lu}}|{_LETTER})"
+_NAME = rf"{_NAME_WORD}(?:(?!\n{_NAME_WORD}:)\s{_PARTICLE}{_NAME_WORD})*+"
+# Capitals amid lower case, other than the abbreviation for a bill.
+_ACRONYM = rf"(?=[A-Z])(?<=\p{{Ll}}\s|\A)(?!PL[^A-Z])[A-Z]{{2,6}}+(?!\s*+\p{{Lu}}|{LETTER})"
 
 # Its groups are a title, a kind of place, the name, and the answer to a roll call.
 _CANDIDATE = (
-    rf"(?U)(?<!{_LETTER})"
+    rf"(?U)(?<!{LETTER})"
     rf"(?:(?i:({_TITLES})\s)++|(?i:({_PLACE_KINDS}))\s{_PARTICLE})?"
-    rf"({_NAME_WORD}(?:\s{_PARTICLE}{_NAME_WORD})*+|{_ACRONYM})"
+    rf"({_NAME}|{_ACRONYM})"
     rf"(,\s(?:{_ROLL_CALL_ANSWERS}))?"
 )
 
@@ -51,18 +54,21 @@ _MAX_ORDINARY_WORDS = 30_000
 
 
 def named_entities(transcripts: DataFrame) -> DataFrame:
-    """One row per transcript and ``entity``, with its ``entity_type`` and number of mentions.
+    """One row per transcript, ``entity`` and ``entity_type``, with the number of mentions.
 
     ``n_cued`` of the mentions had a cue; the others were recognised from the council's sessions.
+    An entity is spelled as it most often is there.
     """
     readable = transcripts.where(F.isnotnull("text"))
-    found = materialize(_candidates(_with_capitals(readable)))
-    votes = found.where(F.isnotnull("cued_type")).groupBy(*COUNCIL, "key", "cued_type").count()
-    known = first_per_key(votes, [*COUNCIL, "key"], [F.desc("count"), "cued_type"]).select(
-        *COUNCIL, "key", F.col("cued_type").alias("usual_type")
+    ordinary = _ordinary_words(readable)
+    found = materialize(_candidates(_with_capitals(readable, ordinary), ordinary))
+    name = [*COUNCIL, "key"]
+    votes = found.where(F.isnotnull("cued_type")).groupBy(*name, "cued_type", "entity").count()
+    known = first_per_key(votes, name, [F.desc("count"), "cued_type", "entity"]).select(
+        *name, "entity", F.col("cued_type").alias("usual_type")
     )
     return (
-        lookup(found, known, [*COUNCIL, "key"], "inner")
+        lookup(found.drop("entity"), known, name, "inner")
         .withColumn("entity_type", F.coalesce("cued_type", "usual_type"))
         .groupBy("transcript_id", *COUNCIL, "entity", "entity_type")
         .agg(F.count("*").alias("n_mentions"), F.count("cued_type").alias("n_cued"))
@@ -71,52 +77,50 @@ def named_entities(transcripts: DataFrame) -> DataFrame:
 
 def _is_cased() -> Column:
     n_capitalised = F.regexp_count("text", F.lit(r"\p{Lu}\p{Ll}"))
-    return n_capitalised * F.lit(_MAX_CHARACTERS_PER_CAPITAL).cast("bigint") > F.length("text")
+    return n_capitalised > F.length("text") / _MAX_CHARACTERS_PER_CAPITAL
 
 
-def _ordinary_words(transcripts: DataFrame) -> list[str]:
-    """The most widespread words that properly cased transcripts write in lower case."""
-    words = F.regexp_extract_all("text", F.lit(rf"{_LETTER}++"), 0)
+def _ordinary_words(transcripts: DataFrame) -> str:
+    """The most widespread words that properly cased texts write in lower case, as an SQL list.
+
+    One list is parsed far faster than thousands of literals are built. A word holds only letters.
+    """
     counts = (
-        transcripts.select(F.explode(F.when(_is_cased(), F.array_distinct(words))).alias("word"))
+        transcripts.select(F.explode(F.when(_is_cased(), F.array_distinct(words("text")))))
+        .toDF("word")
         .groupBy("word")
         .count()
         .where(F.lower("word") == F.col("word"))
     )
     widespread = counts.orderBy(F.desc("count"), "word").limit(_MAX_ORDINARY_WORDS).collect()
-    return [row.word for row in widespread] + StopWordsRemover.loadDefaultStopWords("portuguese")
+    stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
+    return ", ".join(f"'{word}'" for word in [*(row.word for row in widespread), *stop_words])
 
 
-def _with_capitals(transcripts: DataFrame) -> DataFrame:
+def _with_capitals(transcripts: DataFrame, ordinary: str) -> DataFrame:
     """In texts that are all in one case, capitalise exactly the words that are not ordinary."""
-    # One SQL list instead of thousands of literals; the words hold nothing but letters.
-    ordinary = ", ".join(f"'{word}'" for word in _ordinary_words(transcripts))
+    tokens = F.regexp_extract_all(F.lower("text"), F.lit(rf"(?s){LETTER}++|."), 0)
     restored = F.expr(f"transform(tokens, t -> if(t IN ({ordinary}), t, initcap(t)))")
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(rf"(?s){_LETTER}++|."), 0)
     return transcripts.withColumn("tokens", F.when(~_is_cased(), tokens)).withColumn(
         "text", F.coalesce(F.array_join(restored, ""), "text")
     )
 
 
-def _candidates(transcripts: DataFrame) -> DataFrame:
+def _candidates(transcripts: DataFrame, ordinary: str) -> DataFrame:
     matches = F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)
     parts = F.split(F.regexp_replace("match", _CANDIDATE, "$1;$2;$3;$4"), ";")
     title, place_kind, name, answer = (F.get("parts", group) for group in range(4))
     entity = F.col("entity")
+    is_acronym = entity.rlike(r"\A[A-Z]+\z") & F.expr(f"key NOT IN ({ordinary})")
     cued_type = (
-        F.when(entity.rlike(rf"\A(?:(?:{_INSTITUTIONS}) |[A-Z]+\z)"), ORGANISATION)
+        F.when(entity.rlike(rf"\A(?:{_INSTITUTIONS}) ") | is_acronym, ORGANISATION)
         .when((title != "") | (answer != ""), PERSON)
         .when(place_kind != "", PLACE)
     )
     return (
         transcripts.select("transcript_id", *COUNCIL, F.explode(matches).alias("match"))
         .withColumn("parts", parts)
-        .withColumn("entity", F.regexp_replace(F.coalesce(name, "match"), r"(?U)\s", " "))
-        .select(
-            "transcript_id",
-            *COUNCIL,
-            entity,
-            F.lower(entity).alias("key"),
-            cued_type.alias("cued_type"),
-        )
+        .withColumn("entity", F.regexp_replace(name, r"(?U)\s", " "))
+        .withColumn("key", F.lower(entity))
+        .select("transcript_id", *COUNCIL, entity, "key", cued_type.alias("cued_type"))
     )

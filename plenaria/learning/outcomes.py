@@ -8,12 +8,13 @@ import datetime as dt
 import logging
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plenaria.functions.text import words
 from plenaria.labels import STATUSES, UNIDENTIFIED
 from plenaria.operators.mentions import bill_speech
 from plenaria.rules import DEFAULT_RULES, Rules
@@ -25,7 +26,7 @@ logger = logging.getLogger(__name__)
 MODEL = "model"
 
 _MENTION = ["transcript_id", "bill_id"]
-_MAX_TERMS = 20_000
+_N_FEATURES = 2**16
 
 
 class Accuracy(NamedTuple):
@@ -84,21 +85,23 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> PipelineModel:
-    """Fit a classifier to rows with ``speech`` and a ``reviewed_status``."""
-    label = F.array_position(F.lit(list(STATUSES)), F.col("reviewed_status")) - 1
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_TERMS, binary=True),
-        # Few terms tell the outcome; the L1 penalty lets the model ignore the rest of the debate.
-        LogisticRegression(family="multinomial", regParam=0.005, elasticNetParam=1.0, maxIter=20),
-    ]
-    return Pipeline(stages=stages).fit(_with_terms(labelled).select("terms", label.alias("label")))
+    """Fit a classifier to rows with ``speech`` and a ``reviewed_status``.
+
+    Complement naive Bayes needs one pass and only adds up counts, so the model is the same however
+    the rows are partitioned, and it copes with rejections being rare.
+    """
+    present = labelled.select("reviewed_status").distinct().collect()
+    statuses = sorted(row.reviewed_status for row in present)
+    label = F.array_position(F.lit(statuses), F.col("reviewed_status")) - 1
+    examples = _with_features(labelled).withColumn("label", label)
+    classifier = NaiveBayes(modelType="complement").fit(examples)
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_status", labels=statuses)
+    return PipelineModel([classifier, namer])
 
 
 def predict(model: PipelineModel, speech: DataFrame) -> DataFrame:
     """Add the ``predicted_status`` to rows of ``bill_speech``."""
-    status = F.get(F.lit(list(STATUSES)), F.col("prediction").cast("int"))
-    scored = model.transform(_with_terms(speech))
-    return scored.select(*speech.columns, status.alias("predicted_status"))
+    return model.transform(_with_features(speech)).select(*speech.columns, "predicted_status")
 
 
 def held_out_accuracy(predictions: DataFrame) -> Accuracy:
@@ -111,9 +114,9 @@ def held_out_accuracy(predictions: DataFrame) -> Accuracy:
     return Accuracy(*labelled.agg(F.count("*"), *hit_rates).first())
 
 
-def _with_terms(speech: DataFrame) -> DataFrame:
-    words = RegexTokenizer(
-        inputCol="speech", outputCol="words", pattern=r"[\p{L}\p{M}]+", gaps=False, toLowercase=False
+def _with_features(speech: DataFrame) -> DataFrame:
+    paired = NGram(inputCol="words", outputCol="pairs", n=2).transform(
+        speech.withColumn("words", words("speech"))
     )
-    pairs = NGram(inputCol="words", outputCol="pairs", n=2)
-    return pairs.transform(words.transform(speech)).withColumn("terms", F.concat("words", "pairs"))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_N_FEATURES, binary=True)
+    return hasher.transform(paired.withColumn("terms", F.concat("words", "pairs")))

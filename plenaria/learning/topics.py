@@ -11,17 +11,19 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.columns import BILL
 from plenaria.functions.outcomes import is_approved, percentage
+from plenaria.functions.text import words
 from plenaria.operators.mentions import bill_speech
 from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.scale.scratch import materialize
 
+_MIN_WORD_LENGTH = 4
 _MAX_WORDS = 20_000
 _WORDS_IN_LABEL = 5
 
@@ -63,15 +65,12 @@ def topic_summary(topics: DataFrame) -> DataFrame:
 
 
 def _cluster(debates: DataFrame, n_topics: int, seed: int) -> _TopicModel:
-    tokenizer = RegexTokenizer(
-        inputCol="speech", outputCol="words", pattern=r"[\p{L}\p{M}]{4,}", gaps=False
-    )
-    words = tokenizer.setToLowercase(False).transform(debates)
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_MAX_WORDS).fit(words)
+    worded = debates.withColumn("words", words("speech", _MIN_WORD_LENGTH))
+    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_MAX_WORDS).fit(worded)
     vocabulary = counter.vocabulary
     if not vocabulary:
         return _TopicModel(debates.withColumn("topic_id", F.lit(0)), [""])
-    counted = materialize(counter.transform(words).drop("speech", "words"))
+    counted = materialize(counter.transform(worded).drop("speech", "words"))
     weigh = PipelineModel(
         [
             ElementwiseProduct(scalingVec=_clumping(counted), inputCol="counts", outputCol="weighted"),
@@ -79,7 +78,9 @@ def _cluster(debates: DataFrame, n_topics: int, seed: int) -> _TopicModel:
         ]
     )
     points = weigh.transform(counted)
-    model = KMeans(k=n_topics, seed=seed, maxIter=15, tol=0.01, predictionCol="topic_id").fit(points)
+    # The block solver fails if there are fewer distinct debates than topics.
+    k_means = KMeans(k=n_topics, seed=seed, maxIter=15, tol=0.01, solver="row")
+    model = k_means.setPredictionCol("topic_id").fit(points)
     labels = [
         ", ".join(vocabulary[i] for i in np.argsort(-centre)[:_WORDS_IN_LABEL] if centre[i] > 0)
         for centre in model.clusterCenters()

@@ -11,6 +11,8 @@ from plenaria.functions.text import strip
 from plenaria.rules import DEFAULT_RULES
 from plenaria.scale.groups import first_per_key
 
+_POSITION_COLUMNS = ("transcript_id", "bill_no", "row_id", "line_id")
+
 
 def parse_dates(stored: DataFrame, earliest: dt.date | None = None) -> DataFrame:
     """Type ``session_date``, keeping rows with a real ``yyyy-MM-dd`` date from ``earliest`` on."""
@@ -48,6 +50,12 @@ def as_stored(events: DataFrame) -> DataFrame:
     return events.withColumn("session_date", F.col("session_date").cast("string"))
 
 
+def with_row_order(events: DataFrame) -> DataFrame:
+    """Give a loaded, extracted or merged table the ``row_id`` by which operators break ties."""
+    order = [name for name in _POSITION_COLUMNS if name in events.columns] or EVENT_KEY
+    return events.withColumn("row_id", F.col(order[0]) if len(order) == 1 else F.struct(*order))
+
+
 def dedupe_events(events: DataFrame, order: str = "row_id") -> DataFrame:
     """The whole first row of each bill in each file. Null keys count as equal."""
     return first_per_key(events, EVENT_KEY, [order])

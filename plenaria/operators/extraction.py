@@ -65,13 +65,22 @@ def read_sessions(
 
 
 def session_events(sessions: DataFrame) -> DataFrame:
-    """One event for each bill with an author in each dated row of ``read_sessions``."""
-    bills = F.when(F.col("outcome") == PROCESSED, F.arrays_zip("bill_ids", "authors", "statuses"))
+    """One event for each bill with an author in each dated row of ``read_sessions``.
+
+    ``bill_no`` gives the order in which the bills came up in the transcript.
+    """
+    bills = F.when(F.col("outcome") == PROCESSED, F.col("bill_ids"))
     return (
-        sessions.select("*", F.inline(bills).alias("bill_id", "author", "status"))
+        sessions.select("*", F.posexplode(bills).alias("bill_no", "bill_id"))
+        .withColumns(
+            {
+                "author": F.get("authors", "bill_no"),
+                "status": F.get("statuses", "bill_no"),
+                "votes": F.lit(labels.NO_VOTES),
+            }
+        )
         .where(F.isnotnull("author"))
-        .withColumn("votes", F.lit(labels.NO_VOTES))
-        .select("transcript_id", *COUNCIL, *EVENT_FIELDS)
+        .select("transcript_id", *COUNCIL, *EVENT_FIELDS, "bill_no")
     )
 
 

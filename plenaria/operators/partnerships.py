@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plenaria.columns import AUTHOR, COUNCIL, SESSION
+from plenaria.scale import limits
 from plenaria.scale.graphs import co_membership_rank, with_component
-from plenaria.scale.groups import numbered, top
+from plenaria.scale.groups import largest_group, numbered, top
 from plenaria.scale.joins import lookup, ordered_pairs
 from plenaria.scale.scratch import materialize
 
@@ -38,21 +39,11 @@ def pair_frequencies(events: DataFrame) -> DataFrame:
 
 
 def top_pairs(events: DataFrame, k: int = 10) -> DataFrame:
-    """Each council's ``k`` most frequent ``session_pairs``; (A, B) and (B, A) count separately.
-
-    The pairs among the busiest authors show what frequency it takes to be among the first ``k``.
-    An author with fewer dates than that cannot be in such a pair and is never paired.
-    """
-    appearances = materialize(_with_n_dates(_appearances(events)))
-    authors = appearances.select(*AUTHOR, "n_dates").distinct()
-    busiest = top(authors, COUNCIL, [F.desc("n_dates"), "author"], k).select(*AUTHOR)
-    bar = (
-        _most_frequent(lookup(appearances, busiest, AUTHOR, "left_semi"), k)
-        .where(F.col("position") == k)
-        .select(*COUNCIL, F.col("frequency").alias("bar"))
-    )
-    contenders = lookup(appearances, bar, COUNCIL).where("bar IS NULL OR n_dates >= bar")
-    return _most_frequent(materialize(contenders), k).select(
+    """Each council's ``k`` most frequent ``session_pairs``; (A, B) and (B, A) count separately."""
+    appearances = materialize(_appearances(events))
+    if largest_group(appearances, SESSION) > limits.PAIRED_MEMBERS.of(events.sparkSession):
+        appearances = materialize(_contenders(appearances, k))
+    return _most_frequent(appearances, k).select(
         *COUNCIL, "position", *_PAIR, "frequency", F.concat_ws(" & ", *_PAIR).alias("label")
     )
 
@@ -98,6 +89,23 @@ def _most_frequent(appearances: DataFrame, k: int) -> DataFrame:
     return top(counted, COUNCIL, [F.desc("frequency"), *_PAIR], k)
 
 
+def _contenders(appearances: DataFrame, k: int) -> DataFrame:
+    """The appearances of the authors who can be in one of their council's first ``k`` pairs.
+
+    The pairs among the busiest authors show what frequency that takes at least, and no pair is more
+    frequent than either author's number of dates.
+    """
+    authors = appearances.groupBy(*AUTHOR).agg(F.count("*").alias("n_dates"))
+    busiest = top(authors, COUNCIL, [F.desc("n_dates"), "author"], k)
+    bar = (
+        _most_frequent(lookup(appearances, busiest, AUTHOR, "left_semi"), k)
+        .where(F.col("position") == k)
+        .select(*COUNCIL, F.col("frequency").alias("bar"))
+    )
+    contenders = lookup(authors, bar, COUNCIL).where("bar IS NULL OR n_dates >= bar")
+    return lookup(appearances, contenders, AUTHOR, "left_semi")
+
+
 def _partner_counts(appearances: DataFrame) -> DataFrame:
     """Count partners without pairs: a session is a bitmap of authors, and an author ORs theirs."""
     seats = numbered(appearances.select(*AUTHOR).distinct(), COUNCIL, ["author"], "seat")

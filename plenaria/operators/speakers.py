@@ -15,12 +15,13 @@ from plenaria.functions.text import bind, excerpt, lower_case
 from plenaria.labels import NO_ROLL_CALL
 from plenaria.operators.mentions import with_first_mentions
 from plenaria.rules import DEFAULT_RULES, Rules
+from plenaria.scale import limits
 from plenaria.scale.groups import split_by_group_size
-from plenaria.scale.joins import lookup
+from plenaria.scale.joins import lookup, salted_lookup
 from plenaria.scale.scratch import materialize
 
-MAX_ALIASES_SETTING = "spark.plenaria.maxAliasesPerRow"
-_DEFAULT_MAX_ALIASES = 1000
+# What an entry of an alias list takes beside its texts. Marking at most triples an alias.
+_BYTES_PER_ENTRY = 80
 
 
 def roll_call_blocks(transcripts: DataFrame) -> DataFrame:
@@ -79,37 +80,25 @@ def attribute_authors(
 def with_aliases(rows: DataFrame, roster: DataFrame, searched: Column) -> DataFrame:
     """Add ``aliases`` in roster order: at least all those that occur in the marked ``searched``.
 
-    Normally that is the council's whole list. If the list is too long to put beside each of its
-    transcripts, a transcript gets just the aliases whose first word it holds.
+    Normally that is the council's whole list, broadcast if the roster is small and otherwise joined
+    with large councils salted. If a list is too long to put beside each of its transcripts, a
+    transcript gets just the aliases whose first word it holds.
     """
-    aliases = (
-        roster.withColumn("alias", F.explode("aliases"))
-        .where(F.col("alias") != "")
-        .select(
-            *COUNCIL,
-            F.struct("member_id", "member_name").alias("member"),
-            names.mark_words(lower_case("alias")).alias("key"),
-        )
-    )
-    listed = F.sort_array(F.collect_list(F.struct("member", "key")))
-    limit = int(rows.sparkSession.conf.get(MAX_ALIASES_SETTING, str(_DEFAULT_MAX_ALIASES)))
-    split = split_by_group_size(aliases, COUNCIL, limit)
-    rows = lookup(rows, split.ordinary.groupBy(*COUNCIL).agg(listed.alias("aliases")), COUNCIL)
-    if not split.n_oversized:
-        return rows
-
-    rows = materialize(rows)
-    words = rows.where(F.isnull("aliases")).select(
-        "transcript_id", *COUNCIL, F.explode(names.marked_tokens(searched)).alias("word")
-    )
-    by_word = split.oversized.withColumn("word", names.marked_tokens(F.col("key"))[0])
-    candidates = lookup(words, by_word, [*COUNCIL, "word"], "inner")
-    shortlists = candidates.groupBy("transcript_id").agg(listed.alias("shortlist"))
-    return (
-        rows.join(shortlists, "transcript_id", "left")
-        .withColumn("aliases", F.coalesce("aliases", "shortlist"))
-        .drop("shortlist")
-    )
+    spark = rows.sparkSession
+    aliases = roster.withColumn("alias", F.explode("aliases")).where(F.col("alias") != "")
+    size = F.octet_length("alias") * 3 + F.octet_length("member_name") + _BYTES_PER_ENTRY
+    councils = aliases.groupBy(*COUNCIL).agg(F.count("*").alias("n"), F.sum(size).alias("size"))
+    longest, n_bytes = councils.agg(F.max("n"), F.sum("size")).first()
+    oversized = None
+    if (longest or 0) > limits.ALIASES_PER_ROW.of(spark):
+        aliases, _, oversized, _ = split_by_group_size(aliases, COUNCIL, limits.ALIASES_PER_ROW)
+
+    lists = aliases.groupBy(*COUNCIL).agg(_alias_list().alias("aliases"))
+    if (n_bytes or 0) <= limits.BROADCAST_BYTES.of(spark):
+        rows = rows.join(F.broadcast(lists), list(COUNCIL), "left")
+    else:
+        rows = salted_lookup(rows, lists, COUNCIL, "transcript_id", limits.TEXTS_PER_KEY.of(spark))
+    return rows if oversized is None else _with_shortlists(materialize(rows), oversized, searched)
 
 
 def marked_roll_call() -> Column:
@@ -172,6 +161,29 @@ def authors(clues: Column) -> Column:
     )
 
 
+def _marked_alias() -> Column:
+    return names.mark_words(lower_case("alias"))
+
+
+def _alias_list() -> Column:
+    member = F.struct("member_id", "member_name").alias("member")
+    return F.sort_array(F.collect_list(F.struct(member, _marked_alias().alias("key"))))
+
+
+def _with_shortlists(rows: DataFrame, aliases: DataFrame, searched: Column) -> DataFrame:
+    words = rows.where(F.isnull("aliases")).select(
+        "transcript_id", *COUNCIL, F.explode(names.marked_tokens(searched)).alias("word")
+    )
+    by_word = aliases.withColumn("word", F.get(names.marked_tokens(_marked_alias()), 0))
+    candidates = lookup(words, by_word, [*COUNCIL, "word"], "inner")
+    shortlists = candidates.groupBy("transcript_id").agg(_alias_list().alias("shortlist"))
+    return (
+        rows.join(shortlists, "transcript_id", "left")
+        .withColumn("aliases", F.coalesce("aliases", "shortlist"))
+        .drop("shortlist")
+    )
+
+
 def _aliases_in(marked: Column) -> Column:
     return F.filter("aliases", lambda alias: marked.contains(alias["key"]))
 

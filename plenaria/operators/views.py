@@ -10,6 +10,7 @@ from plenaria.operators.filters import latest_dates, matches_search
 from plenaria.operators.overview import DETAIL_COLUMNS, date_bounds, headline_figures
 from plenaria.scale.groups import numbered
 from plenaria.scale.joins import lookup
+from plenaria.scale.scratch import materialize
 
 _VIEW = ("view_id",)
 _MATCHES_NOTHING = "(?!)"
@@ -71,7 +72,7 @@ def view_facets(views: DataFrame, events: DataFrame) -> DataFrame:
         *(F.lit("author"), F.when(F.lower("author").contains(search), F.col("author"))),
         *(F.lit("bill"), F.when(_passes_filters(), F.col("bill_id"))),
     )
-    values = (
+    values = materialize(
         _events_in_period(views, events)
         .select(*_VIEW, F.explode(offers).alias("facet", "facet_value"))
         .where(F.isnotnull("facet_value"))
@@ -104,7 +105,7 @@ def _events_in_period(views: DataFrame, events: DataFrame) -> DataFrame:
     prepared = views.withColumn("bill_pattern", _runnable("bill_pattern")).join(
         latest_dates(events), list(COUNCIL)
     )
-    return lookup(events, prepared, COUNCIL, "inner").where(in_period)
+    return lookup(events, materialize(prepared), COUNCIL, "inner").where(in_period)
 
 
 def _passes_filters() -> Column:

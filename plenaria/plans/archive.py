@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.columns import FILE
@@ -15,7 +15,8 @@ from plenaria.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
 
-_NEWEST_FIRST = ("received_at", "transcript_id")
+# New ids keep this distance from the stored ones, to clear those of loads that were not archived.
+_ID_GAP = 2**32
 
 
 class Diagnosis(NamedTuple):
@@ -45,42 +46,56 @@ def store_transcripts(spark: SparkSession, inbox_dir: str, output_dir: str) -> D
 
 
 class TranscriptArchive:
-    """The newest readable version of every transcript file."""
+    """The newest readable version of every transcript file, ready for extraction.
+
+    ``change_kind`` says how a row got there: "kept" from the start, "inserted" or "updated".
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, key=FILE)
 
     def load(self, transcripts: DataFrame) -> None:
         """Start the archive afresh from a table in which a file may have several loads."""
-        self.table.replace(_newest_readable(transcripts).withColumn("change_kind", F.lit("kept")))
+        origin = {"change_kind": F.lit("kept"), "inbox_version": F.lit(None).cast("string")}
+        self.table.replace(_newest_readable(transcripts).withColumns(origin))
 
     def merge(self, files: DataFrame) -> DataFrame:
-        """Upsert the inbox files that are no older than their stored version.
+        """Upsert the inbox files that are no older than their stored version, under new ids.
 
-        Of the archive only names and times are read, and only the winning files are written.
+        No stored text is read, and a file that has been merged before is not written again.
         Returns the unreadable files, which never replace anything.
         """
-        texts = materialize(inbox.scan_transcripts(files))
-        stored = (
-            self.table.read()
-            .join(texts, list(FILE), "left_semi")
-            .select(*FILE, F.col("received_at").alias("stored_at"))
+        texts, archive = materialize(inbox.scan_transcripts(files)), self.table.read()
+        stored = archive.join(texts, list(FILE), "left_semi").select(
+            *FILE, F.struct("received_at", "inbox_version").alias("stored")
         )
-        kind = F.when(F.isnull("stored_at"), "inserted").otherwise("updated")
+        origin = {
+            "change_kind": F.when(F.isnull("stored"), "inserted").otherwise("updated"),
+            "inbox_version": F.sha2(F.concat_ws(" ", F.unix_micros("received_at"), "text"), 256),
+        }
+        is_news = "received_at >= stored.received_at AND NOT inbox_version <=> stored.inbox_version"
         self.table.add(
             _newest_readable(texts)
             .join(stored, list(FILE), "left")
-            .where("stored_at IS NULL OR received_at >= stored_at")
-            .withColumn("change_kind", kind)
-            .drop("stored_at")
+            .withColumns(origin)
+            .where(f"stored IS NULL OR {is_news}")
+            .withColumn("transcript_id", _unused_id(archive))
+            .drop("stored")
         )
         return _report_unreadable(texts)
 
 
 def _newest_readable(transcripts: DataFrame) -> DataFrame:
     readable = transcripts.where(F.isnotnull("text"))
-    newest = first_per_key(readable, FILE, [F.desc(column) for column in _NEWEST_FIRST])
-    return newest.select(*FILE, "received_at", "text")
+    newest = first_per_key(readable, FILE, [F.desc("received_at"), F.desc("transcript_id")])
+    return newest.select("transcript_id", *FILE, "received_at", "text")
+
+
+def _unused_id(archive: DataFrame) -> Column:
+    """An id above all stored ones or, where those are spread over all 64 bits, a hash."""
+    (highest,) = archive.agg(F.zeroifnull(F.max("transcript_id"))).first()
+    following = F.try_add(F.lit(highest), F.monotonically_increasing_id() + _ID_GAP)
+    return F.coalesce(following, F.xxhash64(*FILE, "inbox_version"))
 
 
 def _report_unreadable(texts: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ from plenaria.sources.store import StoredTable, publish
 
 logger = logging.getLogger(__name__)
 
-# A row comes either from the delivered base, with a row id, or from a transcript, with its id.
-# Nulls sort first, so this order puts delivered rows before extracted ones.
-_PROVENANCE = ("transcript_id", "row_id")
+# A row comes either from a transcript or, with a row id, from the delivered base. Nulls sort first,
+# so this order puts delivered rows before extracted ones.
+_PROVENANCE = {"transcript_id": "bigint", "bill_no": "int", "row_id": "bigint"}
 
 
 class Load(NamedTuple):
@@ -53,13 +53,13 @@ class Backfill(NamedTuple):
     n_added: int
 
 
-def load_event_base(lines: DataFrame, output_dir: str) -> Load:
+def load_event_base(lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES) -> Load:
     """Parse and clean each council's preferred CSV, and store the events for the dashboard."""
     if lines.isEmpty():
         raise FileNotFoundError("no event CSV found: no council has a complete or a basic file")
     preferred = event_csv.preferred_lines(lines)
     tables = {
-        "events": calendar_columns(clean_events(event_csv.parse_lines(preferred))),
+        "events": calendar_columns(clean_events(event_csv.parse_lines(preferred), rules.first_day)),
         "malformed": event_csv.malformed_lines(preferred),
     }
     loaded = Load(**publish(lines.sparkSession, output_dir, tables))
@@ -94,7 +94,7 @@ class EventBase:
         ``events`` is read several times, so it should be a stored table.
         """
         arriving = _base_rows(events)
-        additions = first_per_key(arriving, EVENT_KEY, _PROVENANCE)
+        additions = first_per_key(arriving, EVENT_KEY, list(_PROVENANCE))
         n_before = 0
         if self.table.exists():
             base = self.table.read()
@@ -129,13 +129,8 @@ class EventBase:
         origin = F.when(F.isnull("transcript_id"), "stored").otherwise("extracted")
         return self.table.read().select(*COUNCIL, *EVENT_FIELDS, origin.alias("origin"))
 
-    def stored_events(self) -> DataFrame:
-        """The events as input for the dashboard, with a ``row_id`` that orders them by arrival."""
-        arrival = F.struct(*_PROVENANCE, "bill_id").alias("row_id")
-        return self.table.read().select(arrival, *COUNCIL, *EVENT_FIELDS)
-
 
 def _base_rows(events: DataFrame) -> DataFrame:
-    absent = {name: F.lit(None).cast("bigint") for name in _PROVENANCE if name not in events.columns}
-    rows = as_stored(events).withColumns(absent)
-    return rows.select("row_id", "transcript_id", *COUNCIL, *EVENT_FIELDS)
+    nulls = {name: F.lit(None).cast(kind) for name, kind in _PROVENANCE.items()}
+    rows = as_stored(events).withColumns({n: nulls[n] for n in nulls if n not in events.columns})
+    return rows.select("row_id", "transcript_id", *COUNCIL, *EVENT_FIELDS, "bill_no")

@@ -3,7 +3,7 @@
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.columns import COUNCIL
@@ -19,7 +19,7 @@ from plenaria.sources.store import StoredTable
 logger = logging.getLogger(__name__)
 
 # The order of a council's extracted events, which does not depend on the order of the files.
-EVENT_ORDER = ("session_date", "source_file", "bill_id")
+EVENT_ORDER = ("session_date", "source_file", "transcript_id", "bill_no")
 
 
 class ExtractionRun(NamedTuple):
@@ -121,16 +121,13 @@ class IncrementalExtraction:
         return materialize(sessions)
 
     def store_events(self, sessions: DataFrame) -> None:
-        """Step 2: add their events, except those that an interrupted run has already stored."""
-        if self.events.last_commit() > self.finished.last_commit():
-            sessions = sessions.join(self.events.read(), "transcript_id", "left_anti")
-        self.events.add(extraction.session_events(sessions))
+        """Step 2: add their events, in place of any that an interrupted attempt at this run left."""
+        self.events.add(extraction.session_events(sessions), number=self._run_no())
 
     def record_finished(self, sessions: DataFrame) -> None:
-        """Step 3: record them as finished, under the number of the last commit of events."""
-        run_no = self.finished.n_commits() + 1
-        outcomes = extraction.file_outcomes(sessions).withColumn("run_no", F.lit(run_no))
-        self.finished.add(outcomes, self.events.last_commit())
+        """Step 3: record them as finished, which ends the run."""
+        outcomes = extraction.file_outcomes(sessions)
+        self.finished.add(outcomes.withColumn("run_no", F.lit(self._run_no())))
         _report_outcomes(outcomes)
 
     def progress(self) -> DataFrame:
@@ -142,6 +139,9 @@ class IncrementalExtraction:
             .select("transcript_id", "run_no", "outcome", F.zeroifnull("count").alias("n_events"))
         )
 
+    def _run_no(self) -> int:
+        return self.finished.last_commit() + 1
+
 
 def _report_outcomes(outcomes: DataFrame) -> None:
     for outcome, count in outcomes.groupBy("outcome").count().collect():

@@ -93,7 +93,7 @@ def replace_reextracted_files(
     if not base.table.exists():
         base.load(inputs.stored(spark, data_dir))
     base.replace_files(extraction.read_sessions(*inputs.for_extraction(spark, data_dir)))
-    return base.table.read()
+    return base.table.read().drop("bill_no")
 
 
 def publish_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

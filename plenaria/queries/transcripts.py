@@ -140,7 +140,7 @@ def missed_bill_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The event table, rebuilt from the whole archive."""
     tables = inputs.for_extraction(spark, data_dir)
-    return rebuild_events(*tables, output_dir or scratch_folder(spark)).events
+    return rebuild_events(*tables, output_dir or scratch_folder(spark)).events.drop("bill_no")
 
 
 def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

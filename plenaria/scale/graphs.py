@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plenaria.scale.groups import SizeSplit, max_group_rows, split_by_group_size
+from plenaria.scale import limits
+from plenaria.scale.groups import SizeSplit, split_by_group_size
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
 
@@ -74,9 +75,8 @@ def _solve_in_batches(
     schema: StructType,
 ) -> DataFrame:
     spark = split.ordinary.sparkSession
-    n_batches = max(
-        spark.sparkContext.defaultParallelism, math.ceil(split.n_ordinary / max_group_rows(spark))
-    )
+    n_full_batches = math.ceil(split.n_ordinary / limits.GROUP_ROWS.of(spark))
+    n_batches = max(n_full_batches, spark.sparkContext.defaultParallelism)
     batched = split.ordinary.withColumn("_batch", F.pmod(F.xxhash64(*scope), F.lit(n_batches)))
     return batched.groupBy("_batch").applyInArrow(solve, schema)
 

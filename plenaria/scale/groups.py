@@ -8,15 +8,13 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plenaria.scale import limits
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
 
-MAX_GROUP_ROWS_SETTING = "spark.plenaria.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 250_000
-
 Order = Sequence[Column | str]
 
 
@@ -29,22 +27,22 @@ class SizeSplit(NamedTuple):
     n_oversized: int
 
 
-def max_group_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task is given."""
-    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table that is too small to occupy the cores; larger ones are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
+def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
+    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+
+
 def split_by_group_size(
-    rows: DataFrame, group: Sequence[str], limit: int | None = None
+    rows: DataFrame, group: Sequence[str], limit: limits.Limit = limits.GROUP_ROWS
 ) -> SizeSplit:
     """Count the rows of every group and separate the groups that have more than ``limit``."""
-    is_oversized = F.col("count") > (limit or max_group_rows(rows.sparkSession))
+    is_oversized = F.col("count") > limit.of(rows.sparkSession)
     sizes = rows.groupBy(*group).count()
     n_rows, n_oversized = sizes.agg(
         F.sum("count"), F.sum(F.when(is_oversized, F.col("count")))
@@ -105,7 +103,7 @@ def _row_number(group: Sequence[str], order: Order) -> Column:
 
 def _number_oversized(split: SizeSplit, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Cut the sorted rows into ranges, number each range, and add the size of those before it."""
-    n_ranges = math.ceil(split.n_oversized / max_group_rows(split.oversized.sparkSession))
+    n_ranges = math.ceil(split.n_oversized / limits.GROUP_ROWS.of(split.oversized.sparkSession))
     # Range boundaries come from a sample. Storing the ranges makes both readers see the same ones.
     ranges = materialize(
         split.oversized.repartitionByRange(n_ranges, *group, *order).withColumn(

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_TILE_SIDE = 512
+from plenaria.scale import limits
+
+# A key that is not among this many of the largest holds less than this share of the rows.
+_MAX_SALTED_KEYS = 10_000
 
 
 def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,32 +24,59 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "le
     return rows.join(side.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def ordered_pairs(
-    members: DataFrame, group: Sequence[str], member: str, order: str, tile_side: int = _TILE_SIDE
+def salted_lookup(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], row_id: str, rows_per_key: int
 ) -> DataFrame:
+    """A left ``lookup`` that deals each hot key out in shares of about ``rows_per_key`` rows.
+
+    Adaptive execution judges a partition by its bytes. This is for rows that are small but costly
+    to process after the join. Only the rows of ``side`` that belong to hot keys are copied.
+    """
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > rows_per_key)
+    hot = F.broadcast(
+        sizes.orderBy(F.desc("count"), *keys)
+        .limit(_MAX_SALTED_KEYS)
+        .select(*keys, F.ceil(F.col("count") / rows_per_key).alias("_n_salts"))
+    )
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return lookup(table, hot, keys).withColumn("_salt", salt).drop("_n_salts")
+
+    shares, copies = salted(rows, _one_of(n_salts, row_id)), salted(side, _each_of(n_salts))
+    return lookup(shares, copies, [*keys, "_salt"]).drop("_salt")
+
+
+def ordered_pairs(members: DataFrame, group: Sequence[str], member: str, order: str) -> DataFrame:
     """Each two members of a group as ``<member>_1`` and ``<member>_2``, the lower ``order`` first.
 
-    The square of a large group is cut into tiles of about ``tile_side`` members a side, each with
-    a join key of its own, so that no task is left with a whole group's pairs.
+    The square of a large group is cut into tiles, each with a join key of its own. One task counts
+    a group's members, but none is left with all of its pairs.
     """
-    sizes = members.groupBy(*group).count().where("count > 1")
-    n_strips = sizes.select(*group, F.ceil(F.col("count") / tile_side).alias("_n_strips"))
-    striped = lookup(members, n_strips, group, "inner")
-    own_strip = F.pmod(F.xxhash64(member), "_n_strips")
-    every_strip = F.explode(F.sequence(F.lit(0), F.col("_n_strips") - 1))
+    size = F.count("*").over(Window.partitionBy(*group))
+    striped = members.withColumn("_size", size).where("_size > 1")
+    n_strips = F.ceil(F.col("_size") / limits.PAIRED_MEMBERS.of(members.sparkSession))
 
     def side(number: int, own: str, other: str) -> DataFrame:
         return striped.select(
             *group,
             F.col(member).alias(f"{member}_{number}"),
             F.col(order).alias(f"_order_{number}"),
-            own_strip.alias(own),
-            every_strip.alias(other),
+            _one_of(n_strips, member).alias(own),
+            _each_of(n_strips).alias(other),
         )
 
     return (
         side(1, "_row", "_column")
-        .join(side(2, "_column", "_row").hint("shuffle_hash"), [*group, "_row", "_column"])
+        .join(side(2, "_column", "_row").hint("merge"), [*group, "_row", "_column"])
         .where("_order_1 < _order_2")
         .select(*group, f"{member}_1", f"{member}_2")
     )
+
+
+def _one_of(n_shares: Column, identity: str) -> Column:
+    return F.pmod(F.xxhash64(identity), n_shares)
+
+
+def _each_of(n_shares: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_shares - 1))

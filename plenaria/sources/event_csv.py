@@ -24,6 +24,8 @@ BASIC = "basic"
 
 _DIALECT = {
     "escape": '"',
+    # Unless it is set, the NUL character takes this role and vanishes from the data.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

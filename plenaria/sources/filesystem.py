@@ -1,5 +1,6 @@
 """The few file-system calls that DataFrames do not offer, for any store that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,9 +18,9 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toUri().toASCIIString()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern."""
-    store, location = _locate(spark, pattern)
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a pattern. The folder's own name is taken literally."""
+    store, location = _locate(spark, re.sub(r"[][{}*?]", r"\\\g<0>", folder) + f"/{pattern}")
     return [match.getPath().toString() for match in store.globStatus(location) or ()]
 
 

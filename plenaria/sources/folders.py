@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from plenaria.scale.scratch import materialize
 from plenaria.sources import filesystem
 
 TRANSCRIPT_SUFFIX = ".txt"
 
-_BYTES_PER_TASK = 128 * 2**20
-_FILES_PER_BATCH = 64
+_BYTES_PER_TASK = 64 * 2**20
 
 
 def council_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -89,15 +89,12 @@ def _entries(folders: DataFrame, uri: str) -> DataFrame:
 
 
 def _with_content(listing: DataFrame, uri: str) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(BinaryType())
+    def read(paths: pa.Array) -> pa.Array:
         store, _ = open_store(uri)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _FILES_PER_BATCH):
-                files = batch.slice(start, _FILES_PER_BATCH)
-                contents = [_content(store, path) for path in files["path"].to_pylist()]
-                yield files.append_column("content", pa.array(contents, pa.binary()))
+        return pa.array([_content(store, path) for path in paths.to_pylist()], pa.binary())
 
-    return listing.mapInArrow(read, listing.withColumn("content", F.lit(None).cast("binary")).schema)
+    return listing.withColumn("content", read("path"))
 
 
 def _content(store: fs.FileSystem, path: str) -> bytes | None:

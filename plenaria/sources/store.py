@@ -2,11 +2,10 @@
 
 Every write goes to a new, numbered subfolder, which counts once its marker file exists. A reader
 therefore sees the old content or the new, never a mix, and a job that stops half-way leaves the
-old content in force. Nothing is ever deleted; clearing out superseded subfolders is left to
-whoever owns the storage.
+old content in force. An output takes one writer at a time. Nothing is ever deleted; subfolders
+that sort before the last "full" one are superseded, and whoever owns the storage may clear them.
 """
 
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -21,6 +20,7 @@ from plenaria.scale.groups import first_per_key
 from plenaria.scale.joins import lookup
 from plenaria.sources import filesystem
 
+# In a table with a key, the marker's name goes on with the key's columns: "_COMMITTED.a.b".
 _MARKER = "_COMMITTED"
 # A full commit supersedes everything before it; a delta adds to it.
 _FULL = "full"
@@ -30,77 +30,40 @@ _CONCURRENT_WRITES = 6
 
 class _Commit(NamedTuple):
     number: int
-    kind: str
     folder: str
-
-
-def new_edition(spark: SparkSession, path: str) -> AbstractContextManager[str]:
-    """A folder to fill, which replaces the output at ``path`` if the block ends without error."""
-    return _commit(spark, path, _FULL)
-
-
-def current_edition(spark: SparkSession, path: str) -> str:
-    """The folder that holds the output last published at ``path``."""
-    return _required_commits(spark, path)[-1].folder
-
-
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
-    """Run independent Spark actions at once, so that one's last tasks overlap with the others."""
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in started:
-        action.result()
-
-
-def publish(
-    spark: SparkSession, path: str, tables: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """Replace the output at ``path`` with a set of Parquet tables, and return them as stored."""
-    with new_edition(spark, path) as folder:
-        writes = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
-        run_together(spark, writes)
-    return {
-        name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
-        for name, rows in tables.items()
-    }
+    key: list[str]
 
 
 class StoredTable:
     """A Parquet table that is replaced, appended to or upserted into by whole commits.
 
-    With a ``key``, a row that is added supersedes the earlier row of its key.
+    If it is written with a ``key``, a row that is added supersedes the earlier row of its key.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
-        self.key = tuple(key)
+        self._key = key
 
     def last_commit(self) -> int:
         """The number of the latest commit, or 0 if nothing has been stored yet."""
-        commits = _commits_in_force(self.spark, self.path)
-        return commits[-1].number if commits else 0
-
-    def n_commits(self) -> int:
-        """How many commits make up the table."""
-        return len(_commits_in_force(self.spark, self.path))
+        return _last_number(self.spark, self.path)
 
     def exists(self) -> bool:
         """Whether anything, even an empty table, has been stored."""
-        return self.n_commits() > 0
+        return self.last_commit() > 0
 
     def read(self) -> DataFrame:
         """The table as it is now. Later commits do not change the returned DataFrame."""
         commits = _required_commits(self.spark, self.path)
-        if not self.key or len(commits) == 1:
+        key = commits[-1].key
+        if not key or len(commits) == 1:
             return self._scan(commits)
-        # Only the deltas are shuffled; the bulk of the table is filtered by their keys.
-        base, deltas = self._scan(commits[:1]), self._scan(commits[1:])
+        # Only the later commits are sorted; the bulk of the table is just filtered by their keys.
+        bulk, changes = self._scan(commits[:1]), self._scan(commits[1:])
         commit_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        latest = first_per_key(
-            deltas.withColumn("_commit", commit_name), self.key, [F.desc("_commit")]
-        )
-        unchanged = lookup(base, deltas.select(*self.key), self.key, "left_anti")
+        latest = first_per_key(changes.withColumn("_commit", commit_name), key, [F.desc("_commit")])
+        unchanged = lookup(bulk, changes.select(*key), key, "left_anti")
         return unchanged.unionByName(latest.drop("_commit"))
 
     def replace(self, rows: DataFrame) -> None:
@@ -110,7 +73,7 @@ class StoredTable:
     def add(self, rows: DataFrame, number: int | None = None) -> None:
         """Append or upsert ``rows``, writing nothing but them.
 
-        Of several commits with one ``number`` only one counts, so a repeated batch is harmless.
+        Of several commits with one ``number`` only the last counts, so a repeated step is harmless.
         """
         self._write(rows, _DELTA, number)
 
@@ -122,28 +85,78 @@ class StoredTable:
         return self.spark.read.parquet(*(commit.folder for commit in commits))
 
     def _write(self, rows: DataFrame, kind: str, number: int | None = None) -> None:
-        with _commit(self.spark, self.path, kind, number) as folder:
+        with _commit(self.spark, self.path, kind, number, self._key) as folder:
             rows.write.parquet(folder)
 
 
+def new_edition(spark: SparkSession, path: str) -> AbstractContextManager[str]:
+    """A folder to fill, which replaces the output at ``path`` if the block ends without error."""
+    return _commit(spark, path, _FULL)
+
+
+def current_edition(spark: SparkSession, path: str) -> str:
+    """The folder that holds the output last published at ``path``."""
+    return _required_commits(spark, path)[-1].folder
+
+
+def publish(
+    spark: SparkSession, path: str, tables: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Replace the output at ``path`` with a set of Parquet tables, and return them as stored."""
+    with new_edition(spark, path) as folder:
+        run_together(spark, parquet_writes(folder, tables))
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        for name, rows in tables.items()
+    }
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """A ``StoredTable``, a published table given as ``<output>/<name>``, or plain Parquet."""
+    if _last_number(spark, path):
+        return StoredTable(spark, path).read()
+    if filesystem.exists(spark, path):
+        return spark.read.parquet(path)
+    output, _, name = path.rstrip("/").rpartition("/")
+    if output and _last_number(spark, output):
+        return spark.read.parquet(f"{current_edition(spark, output)}/{name}")
+    raise FileNotFoundError(f"there is no table at {path}")
+
+
+def parquet_writes(folder: str, tables: Mapping[str, DataFrame]) -> list[Callable[[], None]]:
+    """For ``run_together``: the actions that write each table to ``<folder>/<name>``."""
+    return [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark actions at once, so that one's last tasks overlap with the others."""
+    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in started:
+        action.result()
+
+
 @contextmanager
-def _commit(spark: SparkSession, path: str, kind: str, number: int | None = None) -> Iterator[str]:
-    if number is None:
-        number = 1 + max((commit.number for commit in _commits_in_force(spark, path)), default=0)
-    folder = f"{path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+def _commit(
+    spark: SparkSession, path: str, kind: str, number: int | None = None, key: Sequence[str] = ()
+) -> Iterator[str]:
+    number = _last_number(spark, path) + 1 if number is None else number
+    stem = f"{number:010d}-{kind}"
+    attempts = [int(name.rpartition("-")[2]) for name in filesystem.glob(spark, path, f"{stem}-*")]
+    folder = f"{path}/{stem}-{max(attempts, default=0) + 1:04d}"
     yield folder
-    filesystem.touch(spark, f"{folder}/{_MARKER}")
+    filesystem.touch(spark, f"{folder}/{'.'.join([_MARKER, *key])}")
 
 
 def _commits_in_force(spark: SparkSession, path: str) -> list[_Commit]:
     """The last full commit, if there is one, and the deltas after it, oldest first."""
     in_force: dict[int, _Commit] = {}
-    for marker in sorted(filesystem.glob(spark, f"{path}/*/{_MARKER}")):
-        folder = marker.removesuffix(f"/{_MARKER}")
+    for marker in sorted(filesystem.glob(spark, path, f"[0-9]*-*-*/{_MARKER}*")):
+        folder, _, marker_name = marker.rpartition("/")
         number, kind, _ = folder.rpartition("/")[2].split("-")
         if kind == _FULL:
             in_force.clear()
-        in_force[int(number)] = _Commit(int(number), kind, folder)
+        in_force[int(number)] = _Commit(int(number), folder, marker_name.split(".")[1:])
     return list(in_force.values())
 
 
@@ -152,3 +165,7 @@ def _required_commits(spark: SparkSession, path: str) -> list[_Commit]:
     if not commits:
         raise FileNotFoundError(f"nothing has been stored at {path}")
     return commits
+
+
+def _last_number(spark: SparkSession, path: str) -> int:
+    return max((commit.number for commit in _commits_in_force(spark, path)), default=0)

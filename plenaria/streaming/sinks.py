@@ -26,6 +26,12 @@ class RunningJob(NamedTuple):
         return self.table.read()
 
 
+def await_all(jobs: Sequence[RunningJob]) -> None:
+    """Wait until all jobs have ended, and raise as soon as any of them fails."""
+    while jobs:
+        jobs = [job for job in jobs if not job.query.awaitTermination(timeout=1)]
+
+
 def start_batches(
     rows: DataFrame,
     commit: Callable[[DataFrame, int], None],

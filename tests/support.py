@@ -1,16 +1,17 @@
 """Helpers for building small tables and for comparing results."""
 
+import csv
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from plenaria.operators.speakers import MAX_ALIASES_SETTING
-from plenaria.scale.groups import MAX_GROUP_ROWS_SETTING
+from plenaria.scale import limits
 from plenaria.session import build_session
 from plenaria.sources.tables import SCHEMAS
 
@@ -19,8 +20,11 @@ from plenaria.sources.tables import SCHEMAS
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Sao_Paulo",
-    MAX_GROUP_ROWS_SETTING: "12",
-    MAX_ALIASES_SETTING: "16",
+    limits.GROUP_ROWS.setting: "12",
+    limits.PAIRED_MEMBERS.setting: "4",
+    limits.TEXTS_PER_KEY.setting: "10",
+    limits.ALIASES_PER_ROW.setting: "16",
+    limits.BROADCAST_BYTES.setting: "0",
 }
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -76,6 +80,30 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def csv_rows(folder: str) -> list[list[str]]:
+    """The header and then the rows of a local folder's CSV part files, read without Spark."""
+    rows: list[list[str]] = []
+    for part in sorted(Path(folder.removeprefix("file:")).glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as file:
+            rows += list(csv.reader(file))[bool(rows) :]
+    return rows
+
+
+def executed_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def connected_groups(links: Iterable[tuple]) -> list[set]:
+    """The sets of nodes that the links connect, by merging one link at a time."""
+    groups: list[set] = []
+    for link in map(set, links):
+        touched = [group for group in groups if group & link]
+        groups = [group for group in groups if not group & link] + [link.union(*touched)]
+    return groups
+
+
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as bags of rows, with floats compared to twelve significant digits."""
 

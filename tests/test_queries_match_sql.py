@@ -1,25 +1,19 @@
 """Every query that SQL can state must return exactly what its SQL returns."""
 
-import inspect
-
 import pytest
 
-from plenaria.queries import bills, dashboard, event_base, people, transcripts
+from plenaria.queries.catalog import QUERIES
 from plenaria.queries.definitions import definition, has_definition
 from tests.support import AS_IF_HUGE, assert_matches_sql, data_folder, settings
 
-QUERIES = {
-    name: query
-    for module in (transcripts, event_base, dashboard, bills, people)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__
-}
 STATED_IN_SQL = [name for name in QUERIES if has_definition(name)]
 
 
-def test_only_estimates_and_iterative_scores_lack_sql():
-    lacking = set(QUERIES) - set(STATED_IN_SQL)
-    assert lacking == {"approx_days_in_process", "approx_monthly_kpis", "author_influence"}
+def test_only_estimates_scores_and_models_lack_sql():
+    assert set(QUERIES) - set(STATED_IN_SQL) == {
+        *("approx_days_in_process", "approx_monthly_kpis", "author_influence"),
+        *("learned_status", "approval_forecast", "named_entities", "bill_topics", "topic_summary"),
+    }
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
