@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from plenaria.operators.cleaning import as_stored, clean_events, with_row_order
+from plenaria.operators.dating import title_dates
 from plenaria.operators.extraction import read_sessions, session_events
 from plenaria.operators.filters import Selection
 from plenaria.operators.overview import SORT_COLUMNS
@@ -47,14 +48,14 @@ def diagnose(spark: SparkSession, args: Arguments) -> None:
 
 def extract(spark: SparkSession, args: Arguments) -> None:
     """Turn the inbox into the event CSV, the report and an audit of the run."""
-    roster, pages = read_output(spark, args.roster), read_output(spark, args.pages)
-    extraction.run_extraction(args.inbox, roster, pages, args.output, _rules(args), args.per_council)
+    lookups = _roster_and_titles(spark, args)
+    extraction.run_extraction(args.inbox, *lookups, args.output, _rules(args), args.per_council)
 
 
 def extract_new(spark: SparkSession, args: Arguments) -> None:
     """Extract the transcripts that no earlier run has finished."""
-    transcripts, roster, pages = _extraction_inputs(spark, args)
-    extraction.IncrementalExtraction(roster, pages, args.output, _rules(args)).run(transcripts)
+    transcripts, roster, titles = _extraction_inputs(spark, args)
+    extraction.IncrementalExtraction(roster, titles, args.output, _rules(args)).run(transcripts)
 
 
 def rebuild(spark: SparkSession, args: Arguments) -> None:
@@ -130,13 +131,13 @@ def follow_transcripts(spark: SparkSession, args: Arguments) -> None:
     """Extract arriving transcripts, count them per day, and date them as their pages arrive."""
     stream = stream_table(spark, args.transcripts, "transcripts")
     fetches = stream_table(spark, args.pages, "video_pages")
-    roster, pages = read_output(spark, args.roster), read_output(spark, args.pages)
+    roster, titles = _roster_and_titles(spark, args)
     options = {"every": args.every, "rules": _rules(args)}
     jobs = [
         transcript_streams.stream_intake_counts(stream, f"{args.output}/intake", **options),
         transcript_streams.stream_title_dating(stream, fetches, f"{args.output}/dating", **options),
         transcript_streams.stream_extract_events(
-            stream, roster, pages, f"{args.output}/extraction", **options
+            stream, roster, titles, f"{args.output}/extraction", **options
         ),
     ]
     await_all(jobs)
@@ -236,8 +237,13 @@ def _selection(args: Arguments) -> Selection:
     return Selection(args.last_days, args.start, args.end, args.authors, args.statuses, args.bill)
 
 
-def _extraction_inputs(spark: SparkSession, args: Arguments) -> list[DataFrame]:
-    return [read_output(spark, path) for path in (args.transcripts, args.roster, args.pages)]
+def _roster_and_titles(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    titles = title_dates(read_output(spark, args.pages), _rules(args))
+    return read_output(spark, args.roster), titles
+
+
+def _extraction_inputs(spark: SparkSession, args: Arguments) -> tuple[DataFrame, ...]:
+    return read_output(spark, args.transcripts), *_roster_and_titles(spark, args)
 
 
 def _stored_events(spark: SparkSession, args: Arguments) -> DataFrame:

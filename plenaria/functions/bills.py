@@ -48,14 +48,9 @@ def mentions(lowered: Column, rules: Rules) -> Column:
 
     def describe(pieces: Column) -> Column:
         n_mentions = F.size(pieces) - 1
-        starts = F.aggregate(
-            pieces,
-            F.array(F.lit(0)),
-            lambda ends, piece: F.concat(ends, F.array(F.element_at(ends, -1) + F.length(piece))),
-        )
         return F.zip_with(
             F.slice(pieces, 2, n_mentions),
-            F.slice(starts, 2, n_mentions),
+            bind(F.transform(F.slice(pieces, 1, n_mentions), F.length), _running_totals),
             lambda passage, start: F.struct(
                 F.regexp_extract(passage, pattern, 1).alias("bill_id"),
                 start.alias("pos"),
@@ -72,10 +67,11 @@ def first_mentions(lowered: Column, rules: Rules) -> Column:
     """The ``mentions`` that are the first of their bill."""
 
     def keep_first(found: Column) -> Column:
-        return bind(
-            found["bill_id"],
-            lambda ids: F.filter(found, lambda m, i: F.array_position(ids, m["bill_id"]) == i + 1),
-        )
+        def firsts(ids: Column) -> Column:
+            places = F.transform(F.array_distinct(ids), lambda bill: F.array_position(ids, bill))
+            return F.transform(places, lambda place: F.element_at(found, place.cast("int")))
+
+        return bind(found["bill_id"], firsts)
 
     return bind(mentions(lowered, rules), keep_first)
 
@@ -121,3 +117,14 @@ def votes(text: Column | str) -> Column:
         ),
     )
     return F.filter(passages, lambda vote: vote["closed_by"] != "")
+
+
+def _running_totals(numbers: Column) -> Column:
+    """Prefix sums in log n passes; appending one total at a time would copy the array n times."""
+
+    def add_earlier(totals: Column, step: Column) -> Column:
+        reach = F.pow(F.lit(2), step).cast("int")
+        return F.transform(totals, lambda total, i: total + F.zeroifnull(F.get(totals, i - reach)))
+
+    steps = F.sequence(F.lit(0), F.log2(F.size(numbers) + 1).cast("int"))
+    return F.aggregate(steps, numbers, add_earlier)

@@ -73,7 +73,7 @@ def _spelled_out(rules: Rules) -> str:
 
 
 def _number(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+    return capture(text, pattern, group).cast("int")
 
 
 def _numeric_parts(text: Column, pattern: str, century: int = 0) -> tuple[Column, Column, Column]:
@@ -87,4 +87,4 @@ def _spelled_out_parts(text: Column, pattern: str) -> tuple[Column, Column, Colu
 
 
 def _date(day: Column, month: Column, year: Column) -> Column:
-    return F.concat_ws("-", year, month, day).try_cast("date")
+    return F.concat(year, F.lit("-"), month, F.lit("-"), day).try_cast("date")

@@ -25,9 +25,10 @@ from plenaria.rules import Rules
 
 _BOUNDARY = "B"
 
-# The phrase that opens a roll call and the words that close it.
+# The phrase that opens a roll call, the words that close it, and what is said of an absent member.
 _ROLL_CALL_OPENING = r"chamada\s+dos\s+vereadores"
 _ROLL_CALL_CLOSING = "questão|peço|execução|hino"
+_ABSENT = "ausente"
 
 # What precedes the name of a bill's author: an authorship phrase, or just a form of address.
 _AUTHORSHIP = r"autor[^\n]*?vereador"
@@ -36,7 +37,7 @@ _ADDRESS = "vereadora?"
 
 def roll_call(text: Column | str) -> Column:
     """A transcript's first roll call as written, or null if there is no finished one."""
-    # The empty alternative ends the search at an unfinished roll call; no later one can be finished.
+    # If the first roll call is unfinished, so are all; the empty alternative ends the search there.
     passage = f"({_ROLL_CALL_OPENING}.*?(?:{_ROLL_CALL_CLOSING})|)"
     return capture(text, f"{ANY_CASE}(?s)(?={_ROLL_CALL_OPENING}){passage}")
 
@@ -56,6 +57,12 @@ def first_offset(marked: Column, marked_alias: Column) -> Column:
     return F.length(F.replace(text_before(marked, marked_alias), F.lit(_BOUNDARY)))
 
 
+def before_absences(roll_call: Column) -> Column:
+    """The marked stretches of a roll call that each end right before a ", ausente"."""
+    stretches = F.split(roll_call, rf"(?U)(?<![,\s])[,\s]++{_ABSENT}")
+    return bind(stretches, lambda s: F.transform(F.slice(s, 1, F.size(s) - 1), mark_words))
+
+
 def after_authorship(window: Column) -> Column:
     """The marked rest of every line that holds a phrase like "de autoria da vereadora"."""
     rests = F.regexp_extract_all(window, F.lit(_AUTHORSHIP + r"([^\n]*)"), 1)

@@ -65,7 +65,8 @@ def forecast_approvals(
             scored = model.transform(examples.where(is_new)).withColumn(
                 "probability", vector_to_array(F.col("probability"))[1]
             )
-        scored.select(*BILL, "first_date", "approved", "probability").write.parquet(f"{folder}/bills")
+        result = scored.select(*BILL, "first_date", "approved", "probability")
+        result.write.parquet(f"{folder}/bills")
     forecasts = events.sparkSession.read.parquet(f"{folder}/bills")
     quality = _area_under_roc(forecasts)
     logger.info("%s: area under the ROC curve %s", folder, quality)
@@ -97,7 +98,7 @@ def open_bills(events: DataFrame, horizon_days: int) -> DataFrame:
 
 
 def _with_track_records(bills: DataFrame, base_rate: float) -> DataFrame:
-    """Add smoothed approval rates. A training bill is left out of its own, or it gives itself away."""
+    """Add smoothed approval rates. A training bill is left out of its own track records."""
     own_count = F.col("trains").cast("int")
     n_approved = F.zeroifnull("n_approved") - own_count * F.col("label") + _PRIOR_BILLS * base_rate
     n_bills = F.zeroifnull("n_bills") - own_count + _PRIOR_BILLS
@@ -106,7 +107,8 @@ def _with_track_records(bills: DataFrame, base_rate: float) -> DataFrame:
         record = training.groupBy(*group).agg(
             F.sum("label").alias("n_approved"), F.count("*").alias("n_bills")
         )
-        bills = lookup(bills, record, group).select(*bills.columns, (n_approved / n_bills).alias(name))
+        rate = (n_approved / n_bills).alias(name)
+        bills = lookup(bills, record, group).select(*bills.columns, rate)
     return bills
 
 

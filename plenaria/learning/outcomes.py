@@ -14,9 +14,10 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plenaria.functions.outcomes import percentage
 from plenaria.functions.text import words
 from plenaria.labels import STATUSES, UNIDENTIFIED
-from plenaria.operators.mentions import bill_speech
+from plenaria.operators.mentions import bill_speech, classify_status
 from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.scale.scratch import materialize
 from plenaria.sources.store import new_edition
@@ -84,6 +85,19 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
     )
 
 
+def rule_accuracy(
+    transcripts: DataFrame, reviews: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """How often each fixed outcome rule decides, and how often people read the same outcome."""
+    judged = classify_status(transcripts, rules).join(latest_labels(reviews), _MENTION, "left")
+    tally = judged.groupBy("rule_no", "status").agg(
+        F.count("*").alias("n_mentions"),
+        F.count("reviewed_status").alias("n_labelled"),
+        F.count_if(F.col("status") == F.col("reviewed_status")).alias("n_right"),
+    )
+    return tally.withColumn("accuracy_pct", percentage("n_right", "n_labelled"))
+
+
 def train(labelled: DataFrame) -> PipelineModel:
     """Fit a classifier to rows with ``speech`` and a ``reviewed_status``.
 

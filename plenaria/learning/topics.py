@@ -6,10 +6,7 @@ weighted by how much more they clump than chance predicts (Church and Gale's res
 and the debates are clustered by k-means.
 """
 
-from typing import NamedTuple
-
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer
 from pyspark.ml.stat import Summarizer
@@ -28,11 +25,6 @@ _MAX_WORDS = 20_000
 _WORDS_IN_LABEL = 5
 
 
-class _TopicModel(NamedTuple):
-    assigned: DataFrame
-    labels: list[str]
-
-
 def bill_topics(
     transcripts: DataFrame, n_topics: int = 12, seed: int = 1, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -44,13 +36,13 @@ def bill_topics(
     debates = bill_speech(transcripts, rules).select(
         *BILL, "speech", is_approved("rule_status").alias("approved")
     )
-    topics = _cluster(materialize(debates), n_topics, seed)
-    bills = topics.assigned.groupBy(*BILL).agg(
+    assigned, labels = _cluster(materialize(debates), n_topics, seed)
+    bills = assigned.groupBy(*BILL).agg(
         F.mode("topic_id", deterministic=True).alias("topic_id"),
         F.count("*").alias("n_transcripts"),
         F.bool_or("approved").alias("approved"),
     )
-    terms = F.get(F.lit(topics.labels), F.col("topic_id")).alias("topic_terms")
+    terms = F.get(F.lit(labels), F.col("topic_id")).alias("topic_terms")
     return bills.select(*BILL, "topic_id", terms, "n_transcripts", "approved")
 
 
@@ -64,20 +56,17 @@ def topic_summary(topics: DataFrame) -> DataFrame:
     return totals.withColumn("approval_pct", percentage("n_approved", "n_bills"))
 
 
-def _cluster(debates: DataFrame, n_topics: int, seed: int) -> _TopicModel:
+def _cluster(debates: DataFrame, n_topics: int, seed: int) -> tuple[DataFrame, list[str]]:
+    """The debates with their ``topic_id``, and the weightiest words of each topic."""
     worded = debates.withColumn("words", words("speech", _MIN_WORD_LENGTH))
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_MAX_WORDS).fit(worded)
+    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_MAX_WORDS)
+    counter = vectorizer.fit(worded)
     vocabulary = counter.vocabulary
     if not vocabulary:
-        return _TopicModel(debates.withColumn("topic_id", F.lit(0)), [""])
+        return debates.withColumn("topic_id", F.lit(0)), [""]
     counted = materialize(counter.transform(worded).drop("speech", "words"))
-    weigh = PipelineModel(
-        [
-            ElementwiseProduct(scalingVec=_clumping(counted), inputCol="counts", outputCol="weighted"),
-            Normalizer(inputCol="weighted", outputCol="features"),
-        ]
-    )
-    points = weigh.transform(counted)
+    weigher = ElementwiseProduct(scalingVec=_clumping(counted), inputCol="counts", outputCol="raw")
+    points = Normalizer(inputCol="raw", outputCol="features").transform(weigher.transform(counted))
     # The block solver fails if there are fewer distinct debates than topics.
     k_means = KMeans(k=n_topics, seed=seed, maxIter=15, tol=0.01, solver="row")
     model = k_means.setPredictionCol("topic_id").fit(points)
@@ -85,7 +74,7 @@ def _cluster(debates: DataFrame, n_topics: int, seed: int) -> _TopicModel:
         ", ".join(vocabulary[i] for i in np.argsort(-centre)[:_WORDS_IN_LABEL] if centre[i] > 0)
         for centre in model.clusterCenters()
     ]
-    return _TopicModel(model.transform(points), labels)
+    return model.transform(points), labels
 
 
 def _clumping(counted: DataFrame) -> np.ndarray:

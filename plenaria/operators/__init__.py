@@ -1,5 +1,6 @@
 """Operators: functions from DataFrames to DataFrames that chain with ``DataFrame.transform``.
 
 An argument called ``stored`` is the event base as it is kept, with every field still text. One
-called ``events`` has been through ``cleaning.clean_events``. Results cover all councils at once.
+called ``events`` has been through ``cleaning.clean_events``, and ``titles`` is the result of
+``dating.title_dates``. Results cover all councils at once.
 """

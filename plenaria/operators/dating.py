@@ -80,31 +80,29 @@ def with_date_clues(transcripts: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
-def attach_titles(clues: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add the ``title`` and ``title_date`` of each row's video, where a page for it is stored."""
+def attach_titles(clues: DataFrame, titles: DataFrame) -> DataFrame:
+    """Add the ``title`` and ``title_date`` that ``title_dates`` has for each row's video."""
     # Rows without a video get keys that match nothing, or they would all go to one task.
     key = F.coalesce("video_id", F.concat(F.lit("#"), "transcript_id"))
-    titles = title_dates(pages, rules).withColumnRenamed("video_id", "_video").drop("format_no")
-    return lookup(clues.withColumn("_video", key), titles, ["_video"]).drop("_video")
+    side = titles.select(F.col("video_id").alias("_video"), "title", "title_date")
+    return lookup(clues.withColumn("_video", key), side, ["_video"]).drop("_video")
 
 
-def with_session_date(
-    clues: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def with_session_date(clues: DataFrame, titles: DataFrame) -> DataFrame:
     """Add ``session_date`` and ``date_origin``. A title never overrides a spoken date."""
     origin = F.when(F.isnotnull("body_date"), labels.FROM_BODY).when(
         F.isnotnull("title_date"), labels.FROM_TITLE
     )
-    return attach_titles(clues, pages, rules).withColumns(
+    return attach_titles(clues, titles).withColumns(
         {"session_date": F.coalesce("body_date", "title_date"), "date_origin": origin}
     )
 
 
 def session_dates(
-    transcripts: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES
+    transcripts: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Every transcript's session date and where it was read; both null if it cannot be dated."""
-    dated = with_session_date(with_date_clues(transcripts, rules), pages, rules)
+    dated = with_session_date(with_date_clues(transcripts, rules), titles)
     return dated.select("transcript_id", "session_date", "date_origin")
 
 
@@ -117,12 +115,12 @@ def files_per_date(dated: DataFrame) -> DataFrame:
 
 
 def date_conflicts(
-    transcripts: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES
+    transcripts: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The transcripts whose spoken date differs from the date in their video's title."""
     days_apart = F.datediff("title_date", "body_date").alias("days_apart")
     return (
-        attach_titles(_date_clues(transcripts, rules), pages, rules)
+        attach_titles(_date_clues(transcripts, rules), titles)
         .where("body_date != title_date")
         .select("transcript_id", "video_id", "body_date", "title_date", days_apart)
     )

@@ -19,12 +19,13 @@ ERROR = "error"
 
 
 def read_sessions(
-    transcripts: DataFrame, roster: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES
+    transcripts: DataFrame, roster: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per transcript with all that the extractor finds in it.
 
-    ``bill_ids``, ``authors`` and ``statuses`` run in parallel, one entry per distinct bill. Only a
-    bill's first mention is read, so a later one never supplies a missing author.
+    ``titles`` is the result of ``dating.title_dates``. The arrays ``bill_ids``, ``authors`` and
+    ``statuses`` run in parallel, one entry per distinct bill. Only a bill's first mention is read,
+    so a later one never supplies a missing author.
 
     The text is read in one pass and dropped before the first join; only the few stretches that can
     hold a name travel on to meet the roster.
@@ -49,9 +50,11 @@ def read_sessions(
         }
     )
     outcome = (
-        F.when(~F.col("readable"), ERROR).when(F.isnull("session_date"), NO_DATE).otherwise(PROCESSED)
+        F.when(~F.col("readable"), ERROR)
+        .when(F.isnull("session_date"), NO_DATE)
+        .otherwise(PROCESSED)
     )
-    return dating.with_session_date(named, pages, rules).select(
+    return dating.with_session_date(named, titles).select(
         "transcript_id",
         *FILE,
         outcome.alias("outcome"),
@@ -69,13 +72,14 @@ def session_events(sessions: DataFrame) -> DataFrame:
 
     ``bill_no`` gives the order in which the bills came up in the transcript.
     """
-    bills = F.when(F.col("outcome") == PROCESSED, F.col("bill_ids"))
+    bills = F.when(F.col("outcome") == PROCESSED, F.arrays_zip("bill_ids", "authors", "statuses"))
     return (
-        sessions.select("*", F.posexplode(bills).alias("bill_no", "bill_id"))
+        sessions.select("*", F.posexplode(bills).alias("bill_no", "bill"))
         .withColumns(
             {
-                "author": F.get("authors", "bill_no"),
-                "status": F.get("statuses", "bill_no"),
+                "bill_id": F.col("bill.bill_ids"),
+                "author": F.col("bill.authors"),
+                "status": F.col("bill.statuses"),
                 "votes": F.lit(labels.NO_VOTES),
             }
         )
@@ -90,10 +94,10 @@ def first_loads(events: DataFrame) -> DataFrame:
 
 
 def extract_events(
-    transcripts: DataFrame, roster: DataFrame, pages: DataFrame, rules: Rules = DEFAULT_RULES
+    transcripts: DataFrame, roster: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The bill events in the transcripts, one per bill and file."""
-    return first_loads(session_events(read_sessions(transcripts, roster, pages, rules)))
+    return first_loads(session_events(read_sessions(transcripts, roster, titles, rules)))
 
 
 def file_outcomes(sessions: DataFrame) -> DataFrame:

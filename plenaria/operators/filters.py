@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from plenaria.columns import COUNCIL
 from plenaria.functions.outcomes import is_approved, is_complete
 from plenaria.functions.text import finds
+from plenaria.scale.groups import numbered
 from plenaria.scale.joins import lookup
+from plenaria.scale.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -35,13 +37,7 @@ class Selection:
 
 def filter_events(events: DataFrame, selection: Selection) -> DataFrame:
     """The events that a selection lets through."""
-    if selection.last_days is None:
-        events = filter_period(events, selection.start, selection.end)
-    else:
-        events = filter_recent(events, [selection.last_days]).select(events.columns)
-    events = filter_authors(events, selection.authors)
-    events = filter_statuses(events, selection.statuses)
-    return filter_bill(events, selection.bill_pattern)
+    return _in_period(events, selection).where(_passes_choices(selection))
 
 
 def filter_period(events: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
@@ -71,17 +67,46 @@ def filter_recent(events: DataFrame, periods: Sequence[int] = (30, 90, 180)) ->
 
 def filter_authors(events: DataFrame, authors: Sequence[str]) -> DataFrame:
     """The events of the given authors, or all events if none is given."""
-    return events.where(F.col("author").isin(*authors)) if authors else events
+    return filter_events(events, Selection(authors=authors))
 
 
 def filter_statuses(events: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """The events with the given statuses, or all events if none is given."""
-    return events.where(F.col("status").isin(*statuses)) if statuses else events
+    return filter_events(events, Selection(statuses=statuses))
 
 
 def filter_bill(events: DataFrame, pattern: str | None) -> DataFrame:
     """The events whose bill id holds the regular expression, or all events if it is empty."""
-    return events.where(finds("bill_id", pattern)) if pattern else events
+    return filter_events(events, Selection(bill_pattern=pattern))
+
+
+def facet_values(events: DataFrame, selection: Selection, author_search: str = "") -> DataFrame:
+    """Each council's pick lists for a selection, with every value's ``position`` in its list."""
+    in_period = _in_period(events, selection)
+    return pick_lists(in_period, COUNCIL, F.lit(author_search), _passes_choices(selection))
+
+
+def pick_lists(
+    in_period: DataFrame, by: Sequence[str], author_search: Column, is_selected: Column
+) -> DataFrame:
+    """The sorted statuses, authors and bills on offer in each group of events.
+
+    Statuses and authors are those of the whole period, so that a choice can be widened again; the
+    literal ``author_search`` narrows only the authors. Bills are those of the selected events.
+    """
+    is_sought = F.lower("author").contains(F.lower(author_search))
+    offers = F.create_map(
+        *(F.lit("status"), F.col("status")),
+        *(F.lit("author"), F.when(is_sought, F.col("author"))),
+        *(F.lit("bill"), F.when(is_selected, F.col("bill_id"))),
+    )
+    values = materialize(
+        in_period.select(*by, F.explode(offers).alias("facet", "facet_value"))
+        .where(F.isnotnull("facet_value"))
+        .distinct()
+    )
+    listed = numbered(values, [*by, "facet"], ["facet_value"], "position")
+    return listed.withColumn("position", F.col("position").cast("int"))
 
 
 def matches_search(term: Column | str) -> Column:
@@ -102,3 +127,20 @@ def approved_events(events: DataFrame) -> DataFrame:
 def complete_events(stored: DataFrame) -> DataFrame:
     """The events with both an identified outcome and an identified roll call."""
     return stored.where(is_complete())
+
+
+def _in_period(events: DataFrame, selection: Selection) -> DataFrame:
+    if selection.last_days is None:
+        return filter_period(events, selection.start, selection.end)
+    return filter_recent(events, [selection.last_days]).select(events.columns)
+
+
+def _passes_choices(selection: Selection) -> Column:
+    passes = F.lit(True)
+    if selection.authors:
+        passes &= F.col("author").isin(*selection.authors)
+    if selection.statuses:
+        passes &= F.col("status").isin(*selection.statuses)
+    if selection.bill_pattern:
+        passes &= finds("bill_id", selection.bill_pattern)
+    return passes

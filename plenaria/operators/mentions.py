@@ -71,7 +71,8 @@ def bill_speech(transcripts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         F.transform(outcome_rules(rules), status_of_rule),
     )
     return with_first_mentions(transcripts, rules).select(
-        *transcripts.drop("text").columns, F.inline(spoken).alias("bill_id", "speech", "rule_status")
+        *transcripts.drop("text").columns,
+        F.inline(spoken).alias("bill_id", "speech", "rule_status"),
     )
 
 

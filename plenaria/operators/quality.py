@@ -6,19 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria import labels
-from plenaria.columns import COUNCIL, EVENT_KEY
+from plenaria.columns import COUNCIL, EVENT_KEY, FILE
 from plenaria.functions.bills import bill_id_pattern
 from plenaria.functions.dates import iso_date
 from plenaria.functions.outcomes import is_complete, percentage
 from plenaria.functions.text import strip
-from plenaria.operators.cleaning import trim_fields
 from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.scale.joins import lookup
+from plenaria.scale.scratch import materialize
 
 
 def with_overall_row(per_council: DataFrame) -> DataFrame:
     """Counts per council, plus their sums in a row with a null ``council_id``."""
-    counts: Sequence[str] = per_council.drop(*COUNCIL).columns
+    counts = per_council.drop(*COUNCIL).columns
     overall = per_council.agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in counts))
     return per_council.unionByName(overall, allowMissingColumns=True)
 
@@ -47,7 +47,7 @@ def duplicate_stats(stored: DataFrame) -> DataFrame:
 
 
 def failing_events(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The rows that the extractor could not have written, unchanged, with their ``broken_rules``."""
+    """The rows that the extractor could not have written, unchanged, with ``broken_rules``."""
 
     def fails(test: Column) -> Column:
         return ~test.eqNullSafe(True)
@@ -56,15 +56,15 @@ def failing_events(stored: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     is_broken = {
         "bad_date": date.isNull(),
         "date_out_of_range": ~F.year(date).between(rules.first_year, rules.last_year),
-        "bad_bill": fails(strip("bill_id").rlike(rf"\A{bill_id_pattern(rules)}\z")),
+        "bad_bill": fails(F.col("bill").rlike(rf"\A{bill_id_pattern(rules)}\z")),
         "missing_author": fails(strip("author") != ""),
         "unknown_status": fails(strip("status").isin(*labels.STATUSES)),
         "missing_source": fails(F.col("source_file") != ""),
-        "repeated_key": F.col("is_repeat"),
+        "repeated_key": F.col("row_id") > F.col("first_row"),
     }
     broken = F.concat_ws(",", *(F.when(test, rule) for rule, test in is_broken.items()))
     return (
-        stored.join(_repeats(stored), "row_id", "left")
+        _with_first_row(stored.withColumn("bill", strip("bill_id")), [*FILE, "bill"])
         .where(broken != "")
         .select(*stored.columns, F.split(broken, ",").alias("broken_rules"))
     )
@@ -103,16 +103,7 @@ def summary_report(events: DataFrame) -> DataFrame:
     )
 
 
-def _repeats(stored: DataFrame) -> DataFrame:
-    """The ids of the rows that are not the first of their key."""
-    keyed = trim_fields(stored).select("row_id", *EVENT_KEY)
-    repeated_keys = (
-        keyed.groupBy(*EVENT_KEY)
-        .agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_rows"))
-        .where("n_rows > 1")
-    )
-    return (
-        lookup(keyed, repeated_keys, EVENT_KEY, "inner")
-        .where("row_id > first_row")
-        .select("row_id", F.lit(True).alias("is_repeat"))
-    )
+def _with_first_row(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``first_row``, the lowest row id of the row's key if that key repeats."""
+    keys = rows.groupBy(*key).agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_rows"))
+    return lookup(rows, materialize(keys.where("n_rows > 1").drop("n_rows")), key)

@@ -22,10 +22,9 @@ def same_session_recordings(events: DataFrame) -> DataFrame:
     hubs = heard.groupBy(*SESSION, "bill_id").agg(
         F.min("source_file").alias("source_file_2"), F.max("source_file").alias("last_file")
     )
-    shared = hubs.where("source_file_2 < last_file")
-    links = lookup(heard, shared, [*SESSION, "bill_id"], "inner").withColumnRenamed(
-        "source_file", "source_file_1"
-    )
+    shared = materialize(hubs.where("source_file_2 < last_file").drop("last_file"))
+    spokes = heard.withColumnRenamed("source_file", "source_file_1")
+    links = lookup(spokes, shared, [*SESSION, "bill_id"])
     grouped = materialize(with_component(heard, links, SESSION, "source_file", "main_file"))
     group = [*SESSION, "main_file"]
     sizes = grouped.groupBy(*group).agg(

@@ -43,6 +43,36 @@ def attendance(transcripts: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def declared_absences(transcripts: DataFrame, roster: DataFrame) -> DataFrame:
+    """The members whom a roll call declares absent, and whom ``attendance`` still counts.
+
+    A shared alias is reported for each of its members; ``is_certain`` is false for those.
+    """
+    stretches = names.before_absences(lower_case(names.roll_call("text")))
+    calls = transcripts.select("transcript_id", *COUNCIL, stretches.alias("stretches"))
+
+    def named_last(stretch: Column) -> Column:
+        return F.array_distinct(F.filter("aliases", lambda a: stretch.endswith(a["key"]))["member"])
+
+    return (
+        with_aliases(calls, roster, F.array_join("stretches", ""))
+        .select("transcript_id", F.explode(F.transform("stretches", named_last)).alias("members"))
+        .select("transcript_id", F.inline("members"), F.size("members").alias("n_members"))
+        .groupBy("transcript_id", "member_id", "member_name")
+        .agg((F.min("n_members") == 1).alias("is_certain"))
+    )
+
+
+def ambiguous_aliases(roster: DataFrame) -> DataFrame:
+    """Aliases that fit several members of a council, with the one who is credited for them."""
+    uses = _usable_aliases(roster).select(
+        *COUNCIL, lower_case("alias").alias("alias"), "member_id", "member_name"
+    )
+    sharing = uses.distinct().groupBy(*COUNCIL, "alias")
+    credited = F.min_by("member_name", "member_id").alias("credited_member")
+    return sharing.agg(F.count("*").alias("n_members"), credited).where("n_members > 1")
+
+
 def match_members(transcripts: DataFrame, roster: DataFrame) -> DataFrame:
     """Every member who is named anywhere in each transcript, with the offset of the first time."""
     marked = F.col("marked")
@@ -85,7 +115,7 @@ def with_aliases(rows: DataFrame, roster: DataFrame, searched: Column) -> DataFr
     transcript gets just the aliases whose first word it holds.
     """
     spark = rows.sparkSession
-    aliases = roster.withColumn("alias", F.explode("aliases")).where(F.col("alias") != "")
+    aliases = _usable_aliases(roster)
     size = F.octet_length("alias") * 3 + F.octet_length("member_name") + _BYTES_PER_ENTRY
     councils = aliases.groupBy(*COUNCIL).agg(F.count("*").alias("n"), F.sum(size).alias("size"))
     longest, n_bytes = councils.agg(F.max("n"), F.sum("size")).first()
@@ -147,8 +177,8 @@ def authors(clues: Column) -> Column:
     def in_tier(tier: int, texts: Column, fits: Callable[[Column, Column], Column]) -> Column:
         fitting = F.filter("aliases", lambda a: F.exists(texts, lambda text: fits(text, a["key"])))
         found = F.transform(
-            fitting,
-            lambda a: F.struct(a["member"]["member_name"].alias("author"), F.lit(tier).alias("tier")),
+            fitting["member"]["member_name"],
+            lambda name: F.struct(name.alias("author"), F.lit(tier).alias("tier")),
         )
         return F.when(F.size(texts) > 0, F.get(found, 0))
 
@@ -161,6 +191,10 @@ def authors(clues: Column) -> Column:
     )
 
 
+def _usable_aliases(roster: DataFrame) -> DataFrame:
+    return roster.withColumn("alias", F.explode("aliases")).where(F.col("alias") != "")
+
+
 def _marked_alias() -> Column:
     return names.mark_words(lower_case("alias"))
 

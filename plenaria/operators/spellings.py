@@ -145,5 +145,4 @@ def _spelling_links(spellings: DataFrame) -> DataFrame:
     neighbour = F.lag(F.struct("slot", "folded")).over(sharing.orderBy("slot", "folded"))
     shares_slot = (F.col("slot") > _WHOLE) & (neighbour["slot"] == F.col("slot"))
     target = F.when(is_spelling, F.col("variant")).when(shares_slot, neighbour["folded"])
-    links = variants.select(*COUNCIL, F.col("folded").alias("folded_1"), target.alias("folded_2"))
-    return links.where(F.isnotnull("folded_2"))
+    return variants.select(*COUNCIL, F.col("folded").alias("folded_1"), target.alias("folded_2"))

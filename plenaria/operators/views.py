@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plenaria.columns import COUNCIL
 from plenaria.functions.text import finds, is_valid_pattern
 from plenaria.operators.bills import summarize_hits
-from plenaria.operators.filters import latest_dates, matches_search
+from plenaria.operators.filters import latest_dates, matches_search, pick_lists
 from plenaria.operators.overview import DETAIL_COLUMNS, date_bounds, headline_figures
 from plenaria.scale.groups import numbered
 from plenaria.scale.joins import lookup
@@ -61,25 +61,9 @@ def view_kpis(views: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def view_facets(views: DataFrame, events: DataFrame) -> DataFrame:
-    """Every view's sorted pick lists.
-
-    Statuses and authors are those of the view's period, so that a choice can be widened again; the
-    author search narrows only the authors on offer. Bills are those that pass all filters.
-    """
-    search = F.lower(F.coalesce("author_search", F.lit("")))
-    offers = F.create_map(
-        *(F.lit("status"), F.col("status")),
-        *(F.lit("author"), F.when(F.lower("author").contains(search), F.col("author"))),
-        *(F.lit("bill"), F.when(_passes_filters(), F.col("bill_id"))),
-    )
-    values = materialize(
-        _events_in_period(views, events)
-        .select(*_VIEW, F.explode(offers).alias("facet", "facet_value"))
-        .where(F.isnotnull("facet_value"))
-        .distinct()
-    )
-    listed = numbered(values, [*_VIEW, "facet"], ["facet_value"], "position")
-    return listed.withColumn("position", F.col("position").cast("int"))
+    """Every view's pick lists, with each value's ``position`` in its list."""
+    search = F.coalesce("author_search", F.lit(""))
+    return pick_lists(_events_in_period(views, events), _VIEW, search, _passes_filters())
 
 
 def view_searches(views: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Building the tables that the dashboard shows."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,25 @@ from plenaria.plans.reports import EVENT_CSV
 from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.scale.scratch import materialize
 from plenaria.sources.event_csv import read_event_csv, write_event_csv
-from plenaria.sources.store import StoredTable, new_edition, publish
+from plenaria.sources.store import StoredTable, new_edition, publish, run_together
 
 logger = logging.getLogger(__name__)
 
+_HISTORY_TABLES = {"bill_timeline": bills.bill_timeline, "bill_lifecycle": bills.bill_lifecycle}
+_SELECTION_TABLES = {
+    "top_pairs": partnerships.top_pairs,
+    "detail": overview.detail_table,
+    "status_distribution": overview.status_distribution,
+    "monthly_counts": overview.monthly_counts,
+    "activity_pivot": lambda events: overview.activity_pivot(overview.activity_cells(events)),
+    "top_authors": authors.top_authors,
+    "top_approval_rates": authors.top_approval_rates,
+    "author_profile": authors.author_profile,
+    "author_status_distribution": authors.author_status_distribution,
+    "author_monthly_counts": authors.author_monthly_counts,
+    "author_bills": authors.author_bills,
+}
+
 
 def refresh_dashboard(
     events: DataFrame, output_dir: str, selection: Selection
@@ -28,30 +44,21 @@ def refresh_dashboard(
 
     All tables show the selected events, except that a bill's history is always told in full.
     """
+    spark = events.sparkSession
     selected = materialize(filter_events(events, selection))
-    tables = {
-        "headline": overview.headline_figures(selected, overview.date_bounds(events)),
-        "top_pairs": partnerships.top_pairs(selected),
-        "bill_timeline": bills.bill_timeline(events),
-        "bill_lifecycle": bills.bill_lifecycle(events),
-        "status_distribution": overview.status_distribution(selected),
-        "monthly_counts": overview.monthly_counts(selected),
-        "activity_pivot": overview.activity_pivot(overview.activity_cells(selected)),
-        "detail": overview.detail_table(selected),
-        "top_authors": authors.top_authors(selected),
-        "top_approval_rates": authors.top_approval_rates(selected),
-        "author_profile": authors.author_profile(selected),
-        "author_status_distribution": authors.author_status_distribution(selected),
-        "author_monthly_counts": authors.author_monthly_counts(selected),
-        "author_bills": authors.author_bills(selected),
+    builders = {
+        "headline": partial(overview.headline_figures, selected, overview.date_bounds(events)),
+        **{name: partial(build, events) for name, build in _HISTORY_TABLES.items()},
+        **{name: partial(build, selected) for name, build in _SELECTION_TABLES.items()},
     }
-    return publish(events.sparkSession, output_dir, tables)
+    tables = dict(zip(builders, run_together(spark, list(builders.values()))))
+    return publish(spark, output_dir, tables)
 
 
 def transcripts_to_dashboard(
     transcripts: DataFrame,
     roster: DataFrame,
-    pages: DataFrame,
+    titles: DataFrame,
     output_dir: str,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -60,7 +67,7 @@ def transcripts_to_dashboard(
     Returns the figures of every council with a transcript, also one that gave no event.
     """
     spark = transcripts.sparkSession
-    extracted = materialize(extract_events(transcripts, roster, pages, rules))
+    extracted = materialize(extract_events(transcripts, roster, titles, rules))
     loads = transcripts.groupBy(*COUNCIL).agg(F.count("*").alias("n_transcripts"))
     with new_edition(spark, output_dir) as folder:
         write_event_csv(extracted, f"{folder}/{EVENT_CSV}", EVENT_ORDER)

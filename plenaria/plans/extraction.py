@@ -41,7 +41,7 @@ class Rebuild(NamedTuple):
 def run_extraction(
     inbox_dir: str,
     roster: DataFrame,
-    pages: DataFrame,
+    titles: DataFrame,
     output_dir: str,
     rules: Rules = DEFAULT_RULES,
     per_council: bool = False,
@@ -52,9 +52,12 @@ def run_extraction(
     nothing is written and the last output stays.
     """
     transcripts = scan_transcripts(read_files(roster.sparkSession, inbox_dir))
-    sessions = materialize(extraction.read_sessions(transcripts, roster, pages, rules))
+    sessions = materialize(extraction.read_sessions(transcripts, roster, titles, rules))
     events, outcomes = extraction.session_events(sessions), extraction.file_outcomes(sessions)
     _report_outcomes(outcomes)
+    if events.isEmpty():
+        logger.warning("no events: %s is left as it is", output_dir)
+        return ExtractionRun(events, outcomes, None)
     audit = {
         "file_outcomes": outcomes.drop("transcript_id"),
         "run_totals": extraction.extraction_stats(outcomes),
@@ -67,12 +70,12 @@ def run_extraction(
 def rebuild_events(
     transcripts: DataFrame,
     roster: DataFrame,
-    pages: DataFrame,
+    titles: DataFrame,
     output_dir: str,
     rules: Rules = DEFAULT_RULES,
 ) -> Rebuild:
     """Replace the event table with the events of the whole archive, unless there are none."""
-    sessions = extraction.read_sessions(transcripts, roster, pages, rules)
+    sessions = extraction.read_sessions(transcripts, roster, titles, rules)
     candidates = materialize(extraction.session_events(sessions))
     n_candidates = candidates.count()
     if not n_candidates:
@@ -95,9 +98,9 @@ class IncrementalExtraction:
     """
 
     def __init__(
-        self, roster: DataFrame, pages: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES
+        self, roster: DataFrame, titles: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES
     ) -> None:
-        self._roster, self._pages, self._rules = roster, pages, rules
+        self._roster, self._titles, self._rules = roster, titles, rules
         self.events = StoredTable(roster.sparkSession, f"{output_dir}/events")
         self.finished = StoredTable(roster.sparkSession, f"{output_dir}/finished")
 
@@ -117,11 +120,11 @@ class IncrementalExtraction:
             (lowest,) = pending.agg(F.min("transcript_id")).first()
             recent = transcripts.where(F.col("transcript_id") >= F.lit(lowest))
             transcripts = recent.join(pending, "transcript_id", "left_semi")
-        sessions = extraction.read_sessions(transcripts, self._roster, self._pages, self._rules)
+        sessions = extraction.read_sessions(transcripts, self._roster, self._titles, self._rules)
         return materialize(sessions)
 
     def store_events(self, sessions: DataFrame) -> None:
-        """Step 2: add their events, in place of any that an interrupted attempt at this run left."""
+        """Step 2: add their events, in place of any from an interrupted attempt at this run."""
         self.events.add(extraction.session_events(sessions), number=self._run_no())
 
     def record_finished(self, sessions: DataFrame) -> None:

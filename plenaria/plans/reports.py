@@ -8,16 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.columns import CHRONOLOGICAL, COUNCIL, EVENT_FIELDS
+from plenaria.columns import CHRONOLOGICAL, COUNCIL
 from plenaria.labels import CALENDAR_HEADINGS, EVENT_HEADINGS
 from plenaria.operators.cleaning import calendar_columns, dedupe_events, parse_dates
 from plenaria.operators.filters import Selection, filter_events
 from plenaria.operators.overview import detail_order
 from plenaria.operators.quality import summary_report
 from plenaria.scale.groups import numbered
-from plenaria.scale.scratch import materialize
 from plenaria.sources.event_csv import read_event_csv, write_event_csv
-from plenaria.sources.store import new_edition, run_together
+from plenaria.sources.store import new_edition, parquet_writes, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -30,9 +29,16 @@ _EXPORT_HEADINGS = EVENT_HEADINGS | CALENDAR_HEADINGS
 
 
 def publish_report(stored: DataFrame, output_dir: str, per_council: bool = False) -> str | None:
-    """Publish the stored events that have a real date, however old, once per bill and file."""
-    events = materialize(dedupe_events(parse_dates(stored)))
-    return publish_events(events, output_dir, CHRONOLOGICAL, per_council)
+    """Publish the stored events that have a real date, however old, once per bill and file.
+
+    Returns the new edition's folder. Without such events nothing is written, the last edition
+    stays, and ``None`` is returned.
+    """
+    dated = parse_dates(stored)
+    if dated.isEmpty():
+        logger.warning("no events: %s is left as it is", output_dir)
+        return None
+    return publish_events(dedupe_events(dated), output_dir, CHRONOLOGICAL, per_council)
 
 
 def publish_events(
@@ -41,25 +47,18 @@ def publish_events(
     order: Sequence[str],
     per_council: bool = False,
     attachments: Mapping[str, DataFrame] | None = None,
-) -> str | None:
-    """Replace the event CSV, the detail, the summary and any attached tables, all together.
+) -> str:
+    """Replace the detail, the event CSV, the summary and any attached tables, all together.
 
-    ``events`` is read several times, so it should be a stored table. Returns the new edition's
-    folder. Without events nothing is written, the last edition stays, and ``None`` is returned.
+    The detail is written first and the CSV and the summary are made from it, so all three agree.
     """
-    if events.isEmpty():
-        logger.warning("no events: %s is left as it is", output_dir)
-        return None
     spark = events.sparkSession
-    tables = {
-        DETAIL: events.orderBy(*COUNCIL, *order).select(*COUNCIL, *EVENT_FIELDS),
-        SUMMARY: summary_report(events),
-        **(attachments or {}),
-    }
     with new_edition(spark, output_dir) as folder:
-        csv = partial(write_event_csv, events, f"{folder}/{EVENT_CSV}", order, per_council=per_council)
-        parquet = [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
-        run_together(spark, [csv, *parquet])
+        events.write.parquet(f"{folder}/{DETAIL}")
+        detail = spark.read.schema(events.schema).parquet(f"{folder}/{DETAIL}")
+        csv = partial(write_event_csv, detail, f"{folder}/{EVENT_CSV}", order, per_council)
+        tables = {SUMMARY: summary_report(detail), **(attachments or {})}
+        run_together(spark, [csv, *parquet_writes(folder, tables)])
     logger.info("published %s", folder)
     return folder
 
@@ -80,14 +79,14 @@ def export_view(
     order = detail_order(sort_by, ascending)
     rows = calendar_columns(filter_events(events, selection))
     with new_edition(events.sparkSession, f"{output_dir}/eventos_{day:%Y%m%d}") as folder:
-        write_event_csv(rows, folder, order, _EXPORT_HEADINGS, per_council)
+        write_event_csv(rows, folder, order, per_council, _EXPORT_HEADINGS)
     logger.info("exported %s", folder)
     return folder
 
 
 def read_export(spark: SparkSession, folder: str, per_council: bool = False) -> DataFrame:
     """An export's typed rows, with each row's ``position`` among those of its council."""
-    rows = read_event_csv(spark, folder, _EXPORT_HEADINGS, per_council)
+    rows = read_event_csv(spark, folder, per_council, _EXPORT_HEADINGS)
     numbers = ("session_year", "session_month", "session_quarter")
     return (
         numbered(rows, COUNCIL, ["row_id"], "position")

@@ -57,6 +57,16 @@ def filter_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_recent(events.drop("votes", "attendees", "source_file"))
 
 
+def facet_values(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = examples.ALL_FILTERS,
+    author_search: str = "",
+) -> DataFrame:
+    """The statuses, authors and bills that each council's pick lists offer for a selection."""
+    return filters.facet_values(inputs.events(spark, data_dir), selection, author_search)
+
+
 def approved_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that count as approvals."""
     return filters.approved_events(inputs.events(spark, data_dir)).drop("votes", "attendees")

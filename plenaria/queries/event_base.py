@@ -14,6 +14,7 @@ from plenaria.operators import (
 from plenaria.plans import event_base, reports
 from plenaria.queries import inputs
 from plenaria.scale.scratch import materialize, scratch_folder
+from plenaria.sources.event_csv import malformed_lines
 from plenaria.sources.tables import read_table
 
 
@@ -23,6 +24,11 @@ def load_event_base(spark: SparkSession, data_dir: str, output_dir: str | None =
     return event_base.load_event_base(lines, output_dir or scratch_folder(spark)).events
 
 
+def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all delivered CSVs, fallback files included, that cannot be loaded, and why."""
+    return malformed_lines(read_table(spark, data_dir, "event_csv_lines"))
+
+
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable events, typed, trimmed and with calendar columns."""
     return cleaning.calendar_columns(inputs.events(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.operators.cleaning import clean_events
+from plenaria.operators.dating import title_dates
 from plenaria.scale.groups import spread
 from plenaria.sources.tables import read_table
 
@@ -39,11 +40,16 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "video_pages")
 
 
+def titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's title and the date in it."""
+    return title_dates(pages(spark, data_dir))
+
+
 def views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved dashboard views."""
     return read_table(spark, data_dir, "saved_views")
 
 
 def for_extraction(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The transcripts, the roster and the pages."""
-    return transcripts(spark, data_dir), roster(spark, data_dir), pages(spark, data_dir)
+    """The transcripts, the roster and the titles."""
+    return transcripts(spark, data_dir), roster(spark, data_dir), titles(spark, data_dir)

@@ -26,6 +26,12 @@ def learned_status(
     return learned.predictions.drop("rule_status")
 
 
+def rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each fixed outcome rule agrees with what people read in the transcript."""
+    reviews = read_table(spark, data_dir, "status_reviews")
+    return outcomes.rule_accuracy(inputs.transcripts(spark, data_dir), reviews)
+
+
 def approval_forecast(
     spark: SparkSession,
     data_dir: str,

@@ -44,7 +44,7 @@ def title_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcripts without a spoken date, beside the video title that has to date them."""
     waiting = dating.awaiting_title(inputs.transcripts(spark, data_dir))
-    titled = dating.attach_titles(waiting, inputs.pages(spark, data_dir))
+    titled = dating.attach_titles(waiting, inputs.titles(spark, data_dir))
     return titled.select("transcript_id", "video_id", "title", "title_date")
 
 
@@ -60,7 +60,8 @@ def numeric_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transcript's date, from its text or else from its video's title."""
-    return dating.session_dates(inputs.transcripts(spark, data_dir), inputs.pages(spark, data_dir))
+    transcripts, titles = inputs.transcripts(spark, data_dir), inputs.titles(spark, data_dir)
+    return dating.session_dates(transcripts, titles)
 
 
 def pending_title_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,13 +72,14 @@ def pending_title_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transcripts whose text and video title give different dates."""
-    return dating.date_conflicts(inputs.transcripts(spark, data_dir), inputs.pages(spark, data_dir))
+    transcripts, titles = inputs.transcripts(spark, data_dir), inputs.titles(spark, data_dir)
+    return dating.date_conflicts(transcripts, titles)
 
 
 def files_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each council's dated transcripts per session date."""
     clues = dating.with_date_clues(inputs.transcripts(spark, data_dir))
-    return dating.files_per_date(dating.with_session_date(clues, inputs.pages(spark, data_dir)))
+    return dating.files_per_date(dating.with_session_date(clues, inputs.titles(spark, data_dir)))
 
 
 def roll_call_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +92,17 @@ def attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return speakers.attendance(inputs.transcripts(spark, data_dir), inputs.roster(spark, data_dir))
 
 
+def declared_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members whom a roll call names only to declare them absent."""
+    transcripts, roster = inputs.transcripts(spark, data_dir), inputs.roster(spark, data_dir)
+    return speakers.declared_absences(transcripts, roster)
+
+
+def ambiguous_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aliases that several members of a council share, and who gets their bills."""
+    return speakers.ambiguous_aliases(inputs.roster(spark, data_dir))
+
+
 def match_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members named anywhere in each transcript."""
     transcripts, roster = inputs.transcripts(spark, data_dir), inputs.roster(spark, data_dir)

@@ -26,8 +26,8 @@ def with_component(
 ) -> DataFrame:
     """Add to ``rows`` the column ``name``: the smallest node connected to the row's ``node``.
 
-    ``links`` has the ``scope`` columns and two non-null ends, ``<node>_1`` and ``<node>_2``. Chains
-    of links may be of any length. A node without links is its own component.
+    ``links`` has the ``scope`` columns and two ends, ``<node>_1`` and ``<node>_2``; a null end
+    links nothing. Chains may be of any length. A node without links is its own component.
     """
     ends = (f"{node}_1", f"{node}_2")
     edges = links.select(*scope, F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))

@@ -84,7 +84,7 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Order, name: str) ->
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Order, fields: Sequence[str]
 ) -> DataFrame:
-    """All rows, with ``fields`` of the row before in the struct ``previous``; null for the first."""
+    """All rows, with ``fields`` of the row before in the struct ``previous``, if there is one."""
     split = split_by_group_size(rows, group)
     previous = F.lag(F.struct(*fields)).over(Window.partitionBy(*group).orderBy(*order))
     result = split.ordinary.withColumn("previous", previous)

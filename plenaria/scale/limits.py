@@ -21,7 +21,7 @@ GROUP_ROWS = Limit("spark.plenaria.maxGroupRows", 250_000)
 # The members of one group that are paired with each other in a single task.
 PAIRED_MEMBERS = Limit("spark.plenaria.maxPairedMembers", 256)
 # The transcripts of one council that are joined to the roster under a single key.
-TEXTS_PER_KEY = Limit("spark.plenaria.maxTextsPerKey", 500)
+TEXTS_PER_KEY = Limit("spark.plenaria.maxTextsPerKey", 200)
 # The aliases of one council that are put beside each of its transcripts.
 ALIASES_PER_ROW = Limit("spark.plenaria.maxAliasesPerRow", 1000)
 # The size up to which the aliases of all councils are broadcast.

@@ -1,6 +1,5 @@
 """Intermediate tables in shared storage, where they outlive any executor."""
 
-import functools
 import tempfile
 import uuid
 
@@ -10,10 +9,16 @@ from plenaria.sources import filesystem
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in shared storage that nothing uses yet. It is removed when the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{uuid.uuid4().hex}"
+    shared_folder = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared_folder)
+    if owner not in _application_folders:
+        _application_folders[owner] = filesystem.make_temporary_folder(spark, shared_folder)
+    return f"{_application_folders[owner]}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,8 +41,3 @@ def _shared_folder(spark: SparkSession) -> str:
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return f"file://{tempfile.gettempdir()}"
-
-
-@functools.lru_cache(maxsize=16)
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
-    return filesystem.make_temporary_folder(spark, shared_folder)

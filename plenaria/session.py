@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Fixed once the application has started.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Micro-batches and the dashboard's many tables cycle through more generated classes than the
+    # default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression takes longer than many queries run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -21,6 +21,7 @@ from plenaria.sources import filesystem
 TRANSCRIPT_SUFFIX = ".txt"
 
 _BYTES_PER_TASK = 64 * 2**20
+_INSTANT = pa.timestamp("us", "UTC")
 
 
 def council_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +45,7 @@ def read_files(spark: SparkSession, root: str, folders: DataFrame | None = None)
     uri = filesystem.full_uri(spark, root)
     cores = spark.sparkContext.defaultParallelism
     folder_name = F.split_part("path", F.lit("/"), F.lit(-2))
-    # The listing is stored, so that a task that is run again sees the same files under the same ids.
+    # The listing is stored, so a task that is run again sees the same files under the same ids.
     listing = materialize(
         _entries(folders.repartition(cores), uri)
         .where("NOT is_folder")
@@ -80,7 +81,7 @@ def _entries(folders: DataFrame, uri: str) -> DataFrame:
                         "name": pa.array([e.base_name for e in found], pa.string()),
                         "is_folder": pa.array([not e.is_file for e in found], pa.bool_()),
                         "n_bytes": pa.array([e.size for e in found], pa.int64()),
-                        "modified_at": pa.array([e.mtime for e in found], pa.timestamp("us", "UTC")),
+                        "modified_at": pa.array([e.mtime for e in found], _INSTANT),
                     }
                 )
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,9 @@ _MARKER = "_COMMITTED"
 # A full commit supersedes everything before it; a delta adds to it.
 _FULL = "full"
 _DELTA = "delta"
-_CONCURRENT_WRITES = 6
+_CONCURRENT_ACTIONS = 6
+
+_Result = TypeVar("_Result")
 
 
 class _Commit(NamedTuple):
@@ -128,12 +130,11 @@ def parquet_writes(folder: str, tables: Mapping[str, DataFrame]) -> list[Callabl
     return [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], _Result]]) -> list[_Result]:
     """Run independent Spark actions at once, so that one's last tasks overlap with the others."""
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for action in started:
-        action.result()
+    return [action.result() for action in started]
 
 
 @contextmanager

@@ -15,7 +15,9 @@ from plenaria.sources.store import StoredTable
 from plenaria.streaming.sinks import RunningJob, start_batches, start_upserts
 
 
-def stream_monthly_status(stored: DataFrame, output_dir: str, every: str | None = None) -> RunningJob:
+def stream_monthly_status(
+    stored: DataFrame, output_dir: str, every: str | None = None
+) -> RunningJob:
     """Keep every council's monthly event count and approval rate current."""
     months = monthly_status(clean_events(stored))
     return start_upserts(months, [*COUNCIL, "month_start"], output_dir, "months", every)
@@ -26,7 +28,9 @@ def stream_bill_status(stored: DataFrame, output_dir: str, every: str | None = N
     return start_upserts(bill_lifecycle(clean_events(stored)), BILL, output_dir, "bills", every)
 
 
-def stream_dedupe_events(stored: DataFrame, output_dir: str, every: str | None = None) -> RunningJob:
+def stream_dedupe_events(
+    stored: DataFrame, output_dir: str, every: str | None = None
+) -> RunningJob:
     """Append the first event of each bill and file, and drop its repeats however late they come.
 
     ``dropDuplicates`` knows which keys are new, but keeps an arbitrary row of a batch. So it is

@@ -1,6 +1,7 @@
 """Jobs over a stream of transcripts."""
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from plenaria.functions.bills import mention_pattern
 from plenaria.functions.dates import spoken_date, utc_day
 from plenaria.operators import dating, extraction
 from plenaria.rules import DEFAULT_RULES, Rules
+from plenaria.scale.scratch import materialize
 from plenaria.sources.store import StoredTable
 from plenaria.streaming.sinks import RunningJob, start_batches, start_upserts
 
@@ -16,20 +18,21 @@ from plenaria.streaming.sinks import RunningJob, start_batches, start_upserts
 def stream_extract_events(
     transcripts: DataFrame,
     roster: DataFrame,
-    pages: DataFrame,
+    titles: DataFrame,
     output_dir: str,
     every: str | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> RunningJob:
-    """Append every arriving transcript's events to ``events``; the roster and pages are static.
+    """Append every arriving transcript's events to ``events``; the roster and titles are static.
 
     Transcripts that are unreadable or cannot be dated are listed in the table ``skipped``.
     """
     events = StoredTable(transcripts.sparkSession, f"{output_dir}/events")
     skipped = StoredTable(transcripts.sparkSession, f"{output_dir}/skipped")
+    stored_titles = materialize(titles)
 
     def extract(batch: DataFrame, number: int) -> None:
-        sessions = extraction.read_sessions(batch, roster, pages, rules).persist()
+        sessions = extraction.read_sessions(batch, roster, stored_titles, rules).persist()
         try:
             events.add(extraction.session_events(sessions), number)
             outcomes = extraction.file_outcomes(sessions)
@@ -72,7 +75,6 @@ def stream_title_dating(
     in any order. If neither is ever more than ``max_disorder`` (such as "1 day") out of time order,
     say so: state then expires, but a row that breaks the promise may miss its match.
     """
-    wait = max_wait // dt.timedelta(microseconds=1)
     waiting = dating.awaiting_title(transcripts, rules).select(
         "transcript_id", "video_id", "received_at"
     )
@@ -84,20 +86,27 @@ def stream_title_dating(
     if max_disorder:
         waiting = waiting.withWatermark("received_at", max_disorder)
         dated = dated.withWatermark("fetched_at", max_disorder)
+    matches = _fetched_in_time(waiting, dated.dropDuplicates(["page_id", "fetched_at"]), max_wait)
+    table = StoredTable(transcripts.sparkSession, f"{output_dir}/matches")
+    return RunningJob(start_batches(matches, table.add, output_dir, every), table)
+
+
+def _fetched_in_time(waiting: DataFrame, pages: DataFrame, max_wait: dt.timedelta) -> DataFrame:
+    """Join each transcript to the pages of its video that follow it within ``max_wait``.
+
+    Time is cut into periods of that length, so a match lies in the transcript's period or the next.
+    Joining on the period as well spreads a video that is loaded again and again, and compares each
+    load only with the fetches near it.
+    """
 
     def period(instant: str) -> Column:
-        return F.floor(F.unix_micros(instant).cast("decimal(19,0)") / wait)
+        return F.floor(F.unix_seconds(instant) / math.ceil(max_wait.total_seconds()))
 
-    # A match lies in the transcript's period or the next. Joining on that as well spreads a video
-    # that is loaded again and again, and compares each load only with the fetches near it.
     near = F.explode(F.array(period("received_at"), period("received_at") + 1))
-    deadline = F.col("received_at") + F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {wait / 1e6})")
+    received_at = F.col("received_at")
     matches = waiting.withColumn("period", near).join(
-        dated.dropDuplicates(["page_id", "fetched_at"]).withColumn("page_period", period("fetched_at")),
-        (F.col("video_id") == F.col("page_video"))
-        & (F.col("period") == F.col("page_period"))
-        & F.col("fetched_at").between(F.col("received_at"), deadline),
+        pages.withColumn("page_period", period("fetched_at")),
+        F.expr("video_id = page_video AND period = page_period")
+        & F.col("fetched_at").between(received_at, received_at + max_wait),
     )
-    table = StoredTable(transcripts.sparkSession, f"{output_dir}/matches")
-    rows = matches.select("transcript_id", "page_id", "video_id", "title_date")
-    return RunningJob(start_batches(rows, table.add, output_dir, every), table)
+    return matches.select("transcript_id", "page_id", "video_id", "title_date")

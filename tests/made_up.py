@@ -1,6 +1,7 @@
 """Small input tables full of odd rows. Every name, speech and broken file in them is made up."""
 
 import datetime as dt
+import json
 import random
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -47,9 +48,9 @@ _PADDING = [""] * 12 + [" ", "\t", "\xa0", "\N{IDEOGRAPHIC SPACE}\n"]
 _BILLS = ["7/2025", "007/2025", "26/2025", "226/2025", "1/2024", "31/2026", "1234/2025", "7/2023"]
 _NAMES = [
     *("Zilda", "Zilda Prado", "ZILDA PRADO", "Zilda Prata", "Zilda Prad", "Zilda Pradoo", "José"),
-    *(f"Jose{ACUTE}", "Jose Lima", "José Lima", "Ana", "Ana Reis", "Mariana", "Ana_", "Ana2", "ÉDER"),
-    *("Éder Sá", "Rui Jr.", "Rui Jr.x", '"Tatu"', 'Rui "Tatu" Neto', "Dr. B.", "(Beto)", "Lima"),
-    *("Poder Executivo", "Mesa Diretora", "A", "B"),
+    *(f"Jose{ACUTE}", "Jose Lima", "José Lima", "Ana", "Ana Reis", "Mariana", "Ana_", "Ana2"),
+    *("ÉDER", "Éder Sá", "Rui Jr.", "Rui Jr.x", '"Tatu"', 'Rui "Tatu" Neto', "Dr. B.", "(Beto)"),
+    *("Lima", "Poder Executivo", "Mesa Diretora", "A", "B"),
 ]
 _PHRASES = [
     *("de autoria do vereador", "autoriza", "Autor:", "vereador", "vereadora", "vereadores"),
@@ -68,18 +69,29 @@ _CITATIONS = [
 ]
 _TITLES = [
     *("Sessão 07/03/2025", "07.03-25 ao vivo", "2025-08-26", "07/03/2023 e 08/03/2025", "Aviso"),
-    *("31/04/2025, ou 1 de maio de 2025", "07/03/25x", r"08\/03\/2025", "cortado \\", "tab\t09/03/25"),
-    *("9 de mar" + "\\" + "u00e7o de 2026", "\\" + "ud83d\\" + "udd34 10-03-2024", r"d\'água 01/01/24"),
+    *("31/04/2025, ou 1 de maio de 2025", "07/03/25x", r"08\/03\/2025", "cortado \\"),
+    "tab\t09/03/25",
+    *(json.dumps(title)[1:-1] for title in ("9 de março de 2026", "🔴 10-03-2024")),
+    r"d\'água 01/01/24",
 ]
-_DATES = [f"202{year}-{month:02d}-{day:02d}" for year in (4, 5) for month in (3, 9) for day in (1, 28)]
+_DATES = [f"202{y}-0{month}-{day}" for y in (4, 5) for month in (3, 9) for day in ("01", "28")]
 _ODD_DATES = [
-    *("2024-01-01", "2025-12-31", "2026-02-03", "2026-06-30", "2031-01-05", "2023-12-31", "0001-01-01"),
-    *("1582-10-10", "0000-01-01", "2025-02-29", "2025-3-7", " 2025-03-07", "2025-03-07\n", "", None),
-    *("2025-03-07 00:00:00", "07/03/2025", "2025-03-7T"),
+    *("2024-01-01", "2025-12-31", "2026-02-03", "2026-06-30", "2031-01-05", "2023-12-31"),
+    *("0001-01-01", "1582-10-10", "0000-01-01", "2025-02-29", "2025-3-7", " 2025-03-07"),
+    *("2025-03-07\n", "", None, "2025-03-07 00:00:00", "07/03/2025", "2025-03-7T"),
+]
+_STATUSES = [
+    *labels.STATUSES * 3,
+    *("APROVADO", "Não aprovado", "Aprovada", "Adiado, com vista", "", None),
+]
+_FREE_TEXTS = [
+    *(" N/A ", "", None, 'a "b", c', "a\\", '\\"'),
+    *("a\nb", "a\r\nb", "a\rb", "#", '""', " "),
+]
+_PATTERNS = [
+    *(None, "", "", "^[0-9]{2}/", "2024|2026", "PL", "éder", "COMISSÃO", "."),
+    *("(7/2025", "*7"),
 ]
-_STATUSES = [*labels.STATUSES * 3, "APROVADO", "Não aprovado", "Aprovada", "Adiado, com vista", "", None]
-_FREE_TEXTS = [" N/A ", "", None, 'a "b", c', "a\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#", '""', " "]
-_PATTERNS = [None, "", "", "^[0-9]{2}/", "2024|2026", "PL", "éder", "COMISSÃO", ".", "(7/2025", "*7"]
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
@@ -136,15 +148,18 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
 
     def instant() -> dt.datetime:
         midnight = pick([dt.datetime(2025, 7, 1), dt.datetime(2026, 1, 1)]).replace(tzinfo=dt.UTC)
-        return midnight + dt.timedelta(hours=84 * rng.randint(-2, 2), microseconds=pick([0, 0, 1, -1]))
+        half_weeks = dt.timedelta(hours=84 * rng.randint(-2, 2))
+        return midnight + half_weeks + dt.timedelta(microseconds=pick([0, 0, 1, -1]))
 
     def fetch() -> tuple:
         _, url, at, _, html = page(0, pick(_VIDEOS), pick(_TITLES), instant())
-        return pick([url] * 9 + [LINK]), at, pick([200] * 5 + [404, None]), pick([html] * 9 + [None])
+        url, status = pick([url] * 9 + [LINK]), pick([200] * 5 + [404, None])
+        return url, at, status, pick([html] * 9 + [None])
 
     def file_content() -> bytes:
         text = pick(["", BOM]) + speech(rng).replace("\n", pick(["\n", "\r\n", "\r"]))
-        return pick([text.encode()] * 6 + [b"", "sessão".encode("latin-1"), text.encode() + b"\xc3"])
+        unusual = [b"", "sessão".encode("latin-1"), text.encode() + b"\xc3"]
+        return pick([text.encode()] * 6 + unusual)
 
     def view() -> tuple:
         start, end = (pick([None, dt.date.fromisoformat(pick(_DATES))]) for _ in range(2))
@@ -184,7 +199,8 @@ def speech(rng: random.Random) -> str:
         credit = f"{rng.choice(_PHRASES[:6])} {rng.choice(_NAMES)}"
         filler = rng.choice("x.é👏") * rng.choice([3, 40, 130, 170, 440, 950])
         rare = rng.choice([LINK + rng.choice(_VIDEOS), rng.choice(_SPOKEN_DATES)])
-        common = rng.choice(_PHRASES), rng.choice(_PHRASES), rng.choice(_NAMES)
+        called = rng.choice(_NAMES) + rng.choice(["", ", ausente"])
+        common = rng.choice(_PHRASES), rng.choice(_PHRASES), called
         return rng.choice([citation, f"{citation} {credit}", credit, filler, rare, *common])
 
     words = " ".join(fragment() for _ in range(rng.randint(1, 120))).split(" ")

@@ -15,7 +15,7 @@ from plenaria.scale import limits
 from plenaria.session import build_session
 from plenaria.sources.tables import SCHEMAS
 
-# Small tables behave like huge ones: nothing is broadcast, and the larger groups count as oversized.
+# Small tables behave like huge ones: nothing is broadcast, and larger groups count as oversized.
 # The time zone is far from UTC, on which no result may depend.
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -68,7 +68,7 @@ def test_from_an_incremental_extraction_to_a_report_that_loads_again(spark, run,
 def test_following_works_off_what_has_arrived(spark, run, tmp_path):
     run("follow-events --events ~/events --output ~/live")
     run(f"follow-transcripts --transcripts ~/transcripts {SOURCES} --output ~/live")
-    for table in ("base/events", "monthly/months", "status/bills", "intake/days", "extraction/events"):
+    for table in "base/events monthly/months status/bills intake/days extraction/events".split():
         assert read_output(spark, f"{tmp_path}/live/{table}").count() == 1
 
 

@@ -35,7 +35,7 @@ def row_ids(frame):
 
 
 def test_cleaning_keeps_only_exact_real_dates_of_the_term(spark):
-    refused = ["junk", None, "2023-12-31", "2025-02-29", "2025-3-7", "2025-03-07\n", "2025-03-07 00:00"]
+    refused = ["junk", None, "2023-12-31", "2025-02-29", "2025-3-7", "2025-03-07\n", "2025-03-07T"]
     rows = [{"session_date": text} for text in ["2024-01-01", "9999-12-31", *refused]]
     assert row_ids(clean_events(made_up.stored(spark, *rows))) == [1, 2]
 
@@ -62,6 +62,27 @@ def test_selections(events, selection, expected):
     assert row_ids(filters.filter_events(events, selection)) == expected
 
 
+def test_single_filters_chain(events):
+    chained = (
+        events.transform(filters.filter_authors, ["Ana Reis"])
+        .transform(filters.filter_statuses, [labels.APPROVED, labels.REJECTED])
+        .transform(filters.filter_bill, "^26")
+    )
+    assert row_ids(chained) == [2]
+
+
+def test_choices_narrow_only_the_bills_on_offer_and_the_search_only_the_authors(events):
+    selection = Selection(end=date(2025, 8, 24), authors=["Ana Reis"])
+    offered = filters.facet_values(events, selection, author_search="A P")
+    assert tuples(offered, "facet", "position", "facet_value") == [
+        ("author", 1, "Zilda Prado"),
+        ("bill", 1, "26/2025"),
+        ("status", 1, "APROVADO"),
+        ("status", 2, labels.APPROVED),
+        ("status", 3, labels.REFERRED),
+    ]
+
+
 def test_a_search_ignores_case_but_not_accents_and_an_empty_one_finds_nothing(events):
     found = {term: row_ids(filters.search_events(events, term)) for term in ("ÉDER|4/", "eder", "")}
     assert found == {"ÉDER|4/": [5, 6], "eder": [], "": []}
@@ -79,7 +100,8 @@ def test_a_pair_and_its_reverse_rank_separately_but_add_up_in_the_frequencies(ev
         ("Ana Reis & Zilda Prado", 1),
         ("Zilda Prado & Ana Reis", 1),
     ]
-    assert tuples(partnerships.pair_frequencies(events)) == [(1, "Ana Reis", "Zilda Prado", 2, 1, 1)]
+    frequencies = partnerships.pair_frequencies(events)
+    assert tuples(frequencies) == [(1, "Ana Reis", "Zilda Prado", 2, 1, 1)]
 
 
 def test_the_heat_map_has_a_column_per_year_and_labels_months_by_number(events):
@@ -101,7 +123,7 @@ def test_only_the_offered_columns_can_be_sorted_by(events):
 def test_a_refresh_replaces_all_tables_and_tells_histories_in_full(spark, events, tmp_path):
     first = dashboard.refresh_dashboard(events, str(tmp_path), Selection())
     empty = [name for name, table in first.items() if table.isEmpty()]
-    assert empty == ["top_approval_rates"], "nobody here has the three events that this one asks for"
+    assert empty == ["top_approval_rates"], "no author here has three events"
     dashboard.refresh_dashboard(events, str(tmp_path), Selection(authors=["Zilda Prado"]))
 
     assert [row[3:] for row in tuples(read_output(spark, f"{tmp_path}/headline"))] == [
@@ -112,7 +134,7 @@ def test_a_refresh_replaces_all_tables_and_tells_histories_in_full(spark, events
     assert {name: read_output(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
 
 
-def test_a_view_with_an_invalid_expression_is_reported_and_the_others_served(spark, events, tmp_path):
+def test_an_invalid_view_is_reported_and_the_others_are_served(spark, events, tmp_path):
     expressions = {1: ("(26", "rejeit"), 2: ("^4", "*26"), 3: (None, "")}
     rows = [(i, 1, *[None] * 6, *pair, None, None) for i, pair in expressions.items()]
     saved = made_up.table(spark, "saved_views", rows)

@@ -41,11 +41,10 @@ def test_a_header_link_beats_the_file_name(spark):
 
 
 def test_titles_are_decoded_only_if_they_are_valid_json(spark):
-    escape = "\\" + "u"
     cases = {
         " março ": " março ",
-        f"mar{escape}00e7o {escape}d83d{escape}dd34 1\\/2": "março 🔴 1/2",
-        f"mar{escape}00e7o \\": f"mar{escape}00e7o \\",
+        "mar\\u00e7o \\ud83d\\udd34 1\\/2": "março 🔴 1/2",
+        "mar\\u00e7o \\": "mar\\u00e7o \\",
         "d\\'água 1\\/2": "d\\'água 1\\/2",
         "tab\t1\\/2": "tab\t1\\/2",
     }
@@ -61,7 +60,8 @@ def test_the_earliest_usable_fetch_gives_the_title(spark):
         made_up.page(5, A, "mais tarde"),
         *[made_up.page(4, A, "Sessão")] * 2,
     ]
-    assert tuples(dating.page_titles(made_up.table(spark, "video_pages", rows))) == [(A, 4, "Sessão")]
+    titles = dating.page_titles(made_up.table(spark, "video_pages", rows))
+    assert tuples(titles) == [(A, 4, "Sessão")]
 
 
 def test_title_formats_are_tried_in_order(spark):
@@ -111,22 +111,24 @@ def test_the_title_dates_only_readable_transcripts_without_a_real_spoken_date(sp
     rows = [(i, 1, f"video-{A}.txt", NOON, text) for i, text in enumerate(texts)]
     transcripts = made_up.table(spark, "transcripts", [*rows, (4, 1, "ata.txt", NOON, "")])
     fetches = [made_up.page(1, A, "07/03/2025"), made_up.page(2, A, "08/03/2025")]
-    pages = made_up.table(spark, "video_pages", fetches)
-    assert tuples(dating.session_dates(transcripts, pages)) == [
+    titles = dating.title_dates(made_up.table(spark, "video_pages", fetches))
+    assert tuples(dating.session_dates(transcripts, titles)) == [
         (0, date(2025, 5, 1), "corpo"),
         (1, MARCH_7, "título"),
         (2, MARCH_7, "título"),
         (3, None, None),
         (4, None, None),
     ]
-    assert tuples(dating.date_conflicts(transcripts, pages)) == [(0, A, date(2025, 5, 1), MARCH_7, -55)]
+    conflicts = dating.date_conflicts(transcripts, titles)
+    assert tuples(conflicts) == [(0, A, date(2025, 5, 1), MARCH_7, -55)]
 
 
 def test_another_term_and_video_site(spark):
     rules = Rules(first_year=2029, last_year=2032, video_link="tv.example/v/")
     texts = "2 de maio de 2031", f"tv.example/v/{A} 2 de maio de 2025"
-    pages = made_up.table(spark, "video_pages", [(1, f"tv.example/v/{A}", NOON, 200, '"title":"03/05/30"')])
-    dated = dating.session_dates(made_up.transcripts(spark, *texts), pages, rules)
+    fetch = (1, f"tv.example/v/{A}", NOON, 200, '"title":"03/05/30"')
+    titles = dating.title_dates(made_up.table(spark, "video_pages", [fetch]), rules)
+    dated = dating.session_dates(made_up.transcripts(spark, *texts), titles, rules)
     assert tuples(dated) == [(0, date(2031, 5, 2), "corpo"), (1, date(2030, 5, 3), "título")]
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plenaria import labels
+from plenaria.operators.dating import title_dates
 from plenaria.operators.extraction import read_sessions, session_events
 from plenaria.plans import event_base, extraction
 from plenaria.scale.scratch import materialize
@@ -33,8 +34,8 @@ STORED = [
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    pages = made_up.table(spark, "video_pages", [])
-    return made_up.table(spark, "transcripts", LOADS), made_up.roster(spark), pages
+    titles = title_dates(made_up.table(spark, "video_pages", []))
+    return made_up.table(spark, "transcripts", LOADS), made_up.roster(spark), titles
 
 
 @pytest.fixture(scope="module")
@@ -43,9 +44,10 @@ def sessions(tables):
 
 
 def test_a_rebuild_keeps_each_bills_first_load_and_never_empties_the_table(spark, tables, tmp_path):
-    transcripts, roster, pages = tables
+    transcripts, roster, titles = tables
     assert extraction.rebuild_events(*tables, str(tmp_path))[1:] == (3, 1)
-    assert extraction.rebuild_events(transcripts, roster.limit(0), pages, str(tmp_path))[1:] == (0, 0)
+    fruitless = extraction.rebuild_events(transcripts, roster.limit(0), titles, str(tmp_path))
+    assert fruitless[1:] == (0, 0)
     assert tuples(read_output(spark, str(tmp_path)), "bill_id", "transcript_id", "author") == [
         ("1/2025", 1, "Ana Reis"),
         ("2/2025", 1, "Ana Reis"),
@@ -94,10 +96,10 @@ def test_a_backfill_replaces_whole_files_or_nothing(spark, sessions, tmp_path, m
 
 
 def test_an_interrupted_extraction_neither_loses_nor_doubles_events(tables, sessions, tmp_path):
-    transcripts, roster, pages = tables
+    transcripts, roster, titles = tables
 
     def start():
-        return extraction.IncrementalExtraction(roster, pages, str(tmp_path))
+        return extraction.IncrementalExtraction(roster, titles, str(tmp_path))
 
     start().run(transcripts.where(F.col("transcript_id").isin(2, 5)))
     interrupted = start()

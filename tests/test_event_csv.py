@@ -3,7 +3,6 @@
 import csv
 import datetime as dt
 import random
-from pathlib import Path
 
 import pytest
 
@@ -52,7 +51,8 @@ def test_well_formed_lines_are_parsed_as_the_csv_module_does(spark):
         return field if plain else '"' + field.replace('"', '""') + '"'
 
     lines = [",".join(map(written, random_fields(rng, 'aé ,""\\\t#\0'))) for _ in range(2000)]
-    table = made_up.table(spark, "event_csv_lines", [(i, 1, "basic", t) for i, t in enumerate(lines)])
+    rows = [(i, 1, "basic", line) for i, line in enumerate(lines)]
+    table = made_up.table(spark, "event_csv_lines", rows)
     assert tuples(event_csv.parse_lines(table)) == [
         (i, 1, *(field or None for field in fields)) for i, fields in enumerate(csv.reader(lines))
     ]
@@ -72,10 +72,10 @@ def test_loading_prefers_the_complete_file_and_sets_bad_lines_aside(spark, tmp_p
 
     event_base.load_event_base(event_csv.read_csv_lines(spark, str(root)), f"{tmp_path}/out")
 
-    fields = (dt.date(2025, 3, 7), "7/2025", "Ana", "Adiado, com vista", "N/A", 'Rui "Tatu", Ana', None)
+    fields = (dt.date(2025, 3, 7), "7/2025", "Ana", "Adiado, com vista", "N/A", 'Rui "Tatu", Ana')
     assert tuples(read_output(spark, f"{tmp_path}/out/events")) == [
-        (2, 2, *fields, 2025, 3, "March", 1),
-        (5, 1, *fields, 2025, 3, "March", 1),
+        (2, 2, *fields, None, 2025, 3, "March", 1),
+        (5, 1, *fields, None, 2025, 3, "March", 1),
     ]
     assert tuples(read_output(spark, f"{tmp_path}/out/malformed"), "line_id", "reason") == [
         (3, "expected 7 fields, found 3"),
@@ -110,12 +110,14 @@ def test_the_report_holds_the_same_rows_as_csv_detail_and_summary(spark, tmp_pat
 def test_a_report_without_rows_keeps_the_last_one(spark, tmp_path):
     reports.publish_report(made_up.stored(spark, {}), str(tmp_path))
     before = sorted(tmp_path.rglob("*"))
-    assert reports.publish_report(made_up.stored(spark, {"session_date": ""}), str(tmp_path)) is None
+    undated = made_up.stored(spark, {"session_date": ""})
+    assert reports.publish_report(undated, str(tmp_path)) is None
     assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_a_second_export_of_a_day_replaces_the_first(spark, tmp_path):
-    events = clean_events(made_up.stored(spark, *({"author": a} for a in ("Éder", None, "Ana", "Zé"))))
+    rows = [{"author": author} for author in ("Éder", None, "Ana", "Zé")]
+    events = clean_events(made_up.stored(spark, *rows))
     day = dt.date(2026, 2, 3)
     reports.export_view(events, str(tmp_path), day, Selection(authors=["Zé"]))
     reports.export_view(events, str(tmp_path), day, Selection(), "author", ascending=True)
@@ -124,4 +126,4 @@ def test_a_second_export_of_a_day_replaces_the_first(spark, tmp_path):
     header, *lines = csv_rows(folder)
     assert ",".join(header) == f"Câmara,{HEADER},Ano,Mês,Mês_Nome,Trimestre"
     assert [line[3] for line in lines] == ["Ana", "Zé", "Éder", ""]
-    assert [path.name for path in Path(tmp_path).iterdir()] == ["eventos_20260203"]
+    assert [path.name for path in tmp_path.iterdir()] == ["eventos_20260203"]

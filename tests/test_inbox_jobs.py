@@ -6,6 +6,7 @@ import os
 import pytest
 
 from plenaria import labels
+from plenaria.operators.dating import title_dates
 from plenaria.operators.inbox import scan_transcripts
 from plenaria.plans import archive, extraction
 from plenaria.sources.folders import read_files
@@ -17,7 +18,8 @@ from tests.support import csv_rows, tuples
 VIDEO = "aaaaaaaaa_-"
 SESSION = (
     "Em 9 de maio de 2025, chamada dos vereadores: Éder, Ana. Hino.\r\n"
-    "PL 8/2025 da vereadora Ana, aprovado." + "." * 3000 + "\rPL 7/2025 do vereador José.\r\nPL 9/2025"
+    f"PL 8/2025 da vereadora Ana, aprovado{'.' * 3000}\r"
+    "PL 7/2025 do vereador José.\r\nPL 9/2025"
 )
 FILES = {
     "1/sessão+1, 100%25: [a].txt": SESSION.encode(),
@@ -48,8 +50,9 @@ def inbox(tmp_path):
 
 
 @pytest.fixture
-def pages(spark):
-    return made_up.table(spark, "video_pages", [made_up.page(1, VIDEO, "Sessão 02/01/24")])
+def titles(spark):
+    fetch = made_up.page(1, VIDEO, "Sessão 02/01/24")
+    return title_dates(made_up.table(spark, "video_pages", [fetch]))
 
 
 def test_every_transcript_directly_in_a_councils_folder_is_stored(spark, inbox, tmp_path):
@@ -92,9 +95,9 @@ def test_a_missing_inbox_stops_the_job(spark, tmp_path):
         read_files(spark, f"{tmp_path}/missing")
 
 
-def test_an_extraction_writes_the_csv_the_report_and_the_audit(spark, inbox, pages, tmp_path):
+def test_an_extraction_writes_the_csv_the_report_and_the_audit(spark, inbox, titles, tmp_path):
     output = f"{tmp_path}/out"
-    run = extraction.run_extraction(inbox, made_up.roster(spark), pages, output)
+    run = extraction.run_extraction(inbox, made_up.roster(spark), titles, output)
 
     session = ["N/A", "Ana Reis, Éder Sá", "sessão+1, 100%25: [a].txt"]
     titled = ["N/A", labels.NO_ROLL_CALL, f"video-{VIDEO}.txt"]
@@ -111,11 +114,11 @@ def test_an_extraction_writes_the_csv_the_report_and_the_audit(spark, inbox, pag
     assert {name: read_output(spark, f"{output}/{name}").count() for name in sizes} == sizes
 
 
-def test_an_extraction_without_events_keeps_the_last_output(spark, inbox, pages, tmp_path):
+def test_an_extraction_without_events_keeps_the_last_output(spark, inbox, titles, tmp_path):
     output = tmp_path / "out"
-    extraction.run_extraction(inbox, made_up.roster(spark), pages, str(output))
+    extraction.run_extraction(inbox, made_up.roster(spark), titles, str(output))
     before = sorted(output.rglob("*"))
-    run = extraction.run_extraction(inbox, made_up.roster(spark).limit(0), pages, str(output))
+    run = extraction.run_extraction(inbox, made_up.roster(spark).limit(0), titles, str(output))
     assert (run.folder, run.outcomes.count()) == (None, 5)
     assert sorted(output.rglob("*")) == before
 

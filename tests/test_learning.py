@@ -6,9 +6,11 @@ from collections import Counter
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from plenaria import labels
+from plenaria.columns import BILL, CHRONOLOGICAL
 from plenaria.learning import approval, entities, outcomes, topics
 from plenaria.operators.cleaning import clean_events
 from plenaria.operators.mentions import bill_speech
@@ -49,20 +51,24 @@ def sample():
 
 
 def test_the_outcome_model_beats_the_rules_without_seeing_held_out_labels(spark, sample, tmp_path):
-    transcripts, reviews = inputs.transcripts(spark, sample), read_table(spark, sample, "status_reviews")
+    transcripts = inputs.transcripts(spark, sample)
+    reviews = read_table(spark, sample, "status_reviews")
     learned = outcomes.learn_outcomes(transcripts, reviews, f"{tmp_path}/all", NEW_YEAR)
     assert learned.accuracy.n_labelled > 200
     assert learned.accuracy.model > 0.8 > 0.6 > learned.accuracy.rules
 
-    earlier = reviews.join(transcripts.where(F.col("received_at") < NEW_YEAR), "transcript_id", "semi")
-    blind = outcomes.learn_outcomes(transcripts.repartition(3), earlier, f"{tmp_path}/blind", NEW_YEAR)
+    earlier = transcripts.where(F.col("received_at") < NEW_YEAR)
+    training_only = reviews.join(earlier, "transcript_id", "semi")
+    blind = outcomes.learn_outcomes(
+        transcripts.repartition(3), training_only, f"{tmp_path}/blind", NEW_YEAR
+    )
     shown = ("transcript_id", "bill_id", "predicted_status")
     assert tuples(blind.predictions, *shown) == tuples(learned.predictions, *shown)
 
     model = PipelineModel.load(f"{current_edition(spark, f'{tmp_path}/all')}/{outcomes.MODEL}")
     unseen = made_up.transcripts(spark, "PL 7/2025. O texto não foi aprovado e vai ao arquivo.")
-    predicted = outcomes.predict(model, bill_speech(unseen))
-    assert tuples(predicted, "rule_status", "predicted_status") == [(labels.APPROVED, labels.REJECTED)]
+    (row,) = outcomes.predict(model, bill_speech(unseen)).collect()
+    assert (row.rule_status, row.predicted_status) == (labels.APPROVED, labels.REJECTED)
 
 
 def test_every_first_mention_gets_its_last_valid_label_and_a_valid_prediction(spark, odd_dir):
@@ -86,13 +92,15 @@ def test_the_forecast_ranks_new_bills_without_seeing_their_future(spark, sample,
     events = inputs.events(spark, sample)
     forecast = approval.forecast_approvals(events, f"{tmp_path}/all", *SPLIT)
     rows = forecast.bills.collect()
-    approved, others = ([r.probability for r in rows if r.approved == fate] for fate in (True, False))
+    approved = [row.probability for row in rows if row.approved]
+    others = [row.probability for row in rows if not row.approved]
     wins = sum((a > b) + (a == b) / 2 for a in approved for b in others)
     assert wins / (len(approved) * len(others)) == pytest.approx(forecast.area_under_roc, abs=0.005)
     assert forecast.area_under_roc > 0.58
-    assert PipelineModel.load(f"{current_edition(spark, f'{tmp_path}/all')}/{approval.MODEL}").stages
+    folder = current_edition(spark, f"{tmp_path}/all")
+    assert PipelineModel.load(f"{folder}/{approval.MODEL}").stages
 
-    step = F.expr("row_number() OVER (PARTITION BY council_id, bill_id ORDER BY session_date, row_id)")
+    step = F.row_number().over(Window.partitionBy(*BILL).orderBy(*CHRONOLOGICAL))
     known = events.withColumn("step", step).where("step = 1 OR session_date < '2026-01-01'")
     blind = approval.forecast_approvals(known, f"{tmp_path}/blind", *SPLIT)
     assert blind.area_under_roc is None
@@ -188,8 +196,7 @@ def test_people_found_without_the_roster_agree_with_it(spark, sample):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [learning.learned_status, learning.approval_forecast, learning.named_entities, learning.topic_summary],
+    "name", ["learned_status", "approval_forecast", "named_entities", "topic_summary"]
 )
-def test_empty_tables_give_empty_results(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+def test_empty_tables_give_empty_results(spark, empty_dir, name):
+    assert getattr(learning, name)(spark, empty_dir).collect() == []

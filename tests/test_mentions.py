@@ -80,8 +80,15 @@ def test_vote_blocks_end_at_the_nearest_outcome(spark):
     ]
 
 
-def test_many_unclosed_votes_take_linear_time(spark):
-    assert mentions.vote_blocks(made_up.transcripts(spark, "votação do projeto " * 200_000)).isEmpty()
+def test_a_long_run_of_unclosed_votes_gives_no_block(spark):
+    transcripts = made_up.transcripts(spark, "votação do projeto " * 200_000)
+    assert mentions.vote_blocks(transcripts).isEmpty()
+
+
+def test_a_text_of_nothing_but_mentions_is_indexed_to_its_end(spark):
+    transcripts = made_up.transcripts(spark, "PL 7/2025 " * 200_000 + "PL 8/2025 rejeitado")
+    assert tuples(mentions.first_mentions(transcripts), "pos") == [(0,), (2_000_000,)]
+    assert tuples(mentions.classify_status(transcripts), "rule_no") == [(3,), (6,)]
 
 
 def test_a_bill_is_missed_only_if_no_accepted_wording_cites_it(spark):

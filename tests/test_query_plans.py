@@ -42,6 +42,7 @@ def test_the_extractor_searches_each_text_once_and_never_shuffles_it(spark):
     plan = executed_plan(extract_events(*inputs.for_extraction(spark, data_folder("sf0.001"))))
     assert plan.count("transcripts.parquet") == 1
     assert plan.count("Projeto") == 2, "once to cut the text and once to read a piece's id"
+    assert plan.count("tier, 1") == 1, "no filter repeats the search for authors"
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert shuffled and not any(re.search(r"\b(text|html)#", columns) for columns in shuffled)
     assert not re.search("Python|Cartesian|NestedLoop", plan)

@@ -45,8 +45,8 @@ def test_an_oversized_group_is_numbered_like_any_other(spark, skewed):
 
 
 def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(spark):
-    rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id % 999)"))
-    rows = materialize(rows)
+    key = F.expr("if(id % 3 = 0, 0, id % 999)")
+    rows = materialize(spark.range(60_000, numPartitions=8).withColumn("key", key))
     eager_to_split = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -107,9 +107,9 @@ def test_components_follow_chains_of_any_length(spark, max_group_rows):
 def test_influence_equals_pagerank_over_all_pairs(spark, max_group_rows):
     rng = random.Random(6)
     rows = [
-        (council, f"2025-01-{rng.randint(1, 28):02d}", rng.choice([None, "", *map(str, range(size))]))
-        for council, size in enumerate([1, 4, 30, 200])
-        for _ in range(size * 2)
+        (council, f"2025-01-{rng.randint(1, 28):02d}", rng.choice([None, "", *map(str, range(n))]))
+        for council, n in enumerate([1, 4, 30, 200])
+        for _ in range(n * 2)
     ]
     sessions = defaultdict(set)
     for council, day, author in rows:
@@ -131,7 +131,9 @@ def test_influence_equals_pagerank_over_all_pairs(spark, max_group_rows):
     events = clean_events(made_up.stored(spark, *(dict(zip(fields, row)) for row in rows)))
     with settings(spark, {limits.GROUP_ROWS.setting: max_group_rows}):
         found = tuples(partnerships.author_influence(events))
-    assert found == [(*a, len(weights[a]), pytest.approx(score[a], rel=1e-12)) for a in sorted(score)]
+    assert found == [
+        (*a, len(weights[a]), pytest.approx(score[a], rel=1e-12)) for a in sorted(score)
+    ]
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -44,12 +44,20 @@ def test_attendance_lists_whole_words_once_in_roster_order(spark):
         "chamada dos vereadores: Ana",
         None,
     )
-    assert tuples(speakers.attendance(made_up.transcripts(spark, *texts), made_up.roster(spark))) == [
+    present = speakers.attendance(made_up.transcripts(spark, *texts), made_up.roster(spark))
+    assert tuples(present) == [
         (0, "José Lima, Éder Sá", 2),
         *((i, NO_ROLL_CALL, 0) for i in (1, 2, 3)),
     ]
 
 
+@pytest.mark.usefixtures("each_route")
+def test_only_the_name_right_before_ausente_is_absent(spark):
+    text = "chamada dos vereadores: Zilda, presente. JOSÉ,\nausente. Mariana ausente. Éder Hino"
+    absent = speakers.declared_absences(made_up.transcripts(spark, text), made_up.roster(spark))
+    assert tuples(absent) == [(0, 2, "José Lima", True)]
+
+
 @pytest.mark.usefixtures("each_route")
 def test_authors_by_tier_and_roster_order(spark):
     def at(offset, phrase, lead="PL 7/2025"):

@@ -40,7 +40,7 @@ def test_each_spelling_gets_the_best_rule_that_any_member_meets(spark):
 
     def resolve(author):
         for rule, fits in rules.items():
-            found = [(i, n) for i, _, n, aliases in members if fits(folded(author), folded(n), aliases)]
+            found = [(i, n) for i, _, n, a in members if fits(folded(author), folded(n), a)]
             if found:
                 return rule, len(found), *min(found)
         return "none", 0, None, None
@@ -67,6 +67,6 @@ def test_groups_are_the_chains_of_close_spellings(spark):
             _, main = min((-authors[author], author) for author in group)
             expected += [(council, author, authors[author], main, len(group)) for author in group]
 
-    rows = [{"council_id": c, "author": a} for c, found in councils.items() for a in found.elements()]
+    rows = [{"council_id": c, "author": a} for c in councils for a in councils[c].elements()]
     groups = spellings.author_spelling_groups(made_up.stored(spark, *rows, {"author": " "}))
     assert_same_rows(groups.collect(), expected)

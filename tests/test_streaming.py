@@ -80,14 +80,14 @@ def test_only_the_first_event_of_a_key_gets_through(spark, odd_tables, odd_dir,
 
 
 def test_extraction_appends_events_and_lists_what_it_skips(spark, odd_tables, odd_dir, tmp_path):
-    archive, roster, pages = inputs.for_extraction(spark, odd_dir)
+    archive, roster, titles = inputs.for_extraction(spark, odd_dir)
 
     def start(stream, output_dir):
-        return transcripts.stream_extract_events(stream, roster, pages, output_dir)
+        return transcripts.stream_extract_events(stream, roster, titles, output_dir)
 
     feed = Feed(spark, tmp_path, start, "transcripts")
     table = feed.deliver_with_a_failure(odd_tables["transcripts"])
-    sessions = extraction.read_sessions(archive, roster, pages)
+    sessions = extraction.read_sessions(archive, roster, titles)
     assert_same_rows(table.collect(), extraction.session_events(sessions).collect())
     assert_same_rows(
         read_output(spark, f"{tmp_path}/out/skipped").collect(),
@@ -101,7 +101,8 @@ def test_a_late_transcript_counts_in_its_own_utc_day(spark, tmp_path):
     feed = Feed(spark, tmp_path, transcripts.stream_intake_counts, "transcripts")
     with settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
         feed.deliver([(1, 1, "a", midnight, text), (2, 1, "b", midnight + 52 * WEEK, "")])
-        days = feed.deliver([(3, 1, "c", midnight, "PL 8/2025"), (4, 1, "d", midnight - TICK, None)])
+        late = [(3, 1, "c", midnight, "PL 8/2025"), (4, 1, "d", midnight - TICK, None)]
+        days = feed.deliver(late)
     assert tuples(days) == [
         (dt.date(2025, 3, 6), 1, 1, 0, 0, 0),
         (dt.date(2025, 3, 7), 2, 0, 1, 2, len(text) + 9),
@@ -120,11 +121,13 @@ def fetch(page_id, fetched_at, title="07/03/2025"):
 def test_titles_match_within_a_week_whichever_side_comes_first(spark, tmp_path):
     feed = Feed(spark, tmp_path, transcripts.stream_title_dating, "transcripts", "video_pages")
     much_later = NOON + 99 * WEEK
-    feed.deliver([waiting(9, much_later)], [fetch(1, NOON), fetch(2, NOON - TICK), fetch(9, much_later)])
-    feed.deliver([waiting(1, NOON), waiting(2, NOON, None), waiting(3, NOON, "1 de maio de 2025")], [])
+    early = [fetch(1, NOON), fetch(2, NOON - TICK), fetch(9, much_later)]
+    feed.deliver([waiting(9, much_later)], early)
+    texts = {1: "", 2: None, 3: "1 de maio de 2025"}
+    feed.deliver([waiting(i, NOON, text) for i, text in texts.items()], [])
     feed.forget_last_batch()
-    late = [fetch(1, NOON), fetch(3, NOON + WEEK), fetch(4, NOON + WEEK + TICK), fetch(5, NOON, "?")]
-    matches = feed.deliver([], late * 2)
+    late = [fetch(1, NOON), fetch(3, NOON + WEEK), fetch(4, NOON + WEEK + TICK)]
+    matches = feed.deliver([], [*late, *late, fetch(5, NOON, "sem data")])
     assert tuples(matches, "transcript_id", "page_id") == [(1, 1), (1, 3), (9, 9)]
 
 
