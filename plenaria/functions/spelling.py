@@ -9,14 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from plenaria.functions.text import text_before
 
 
 def fold(text: Column | str) -> Column:
     """The text in lower case and without accents."""
-    return _drop_combining_marks(F.lower(text))
+    return F.arrow_udf(_drop_combining_marks, "string")(F.lower(text))
 
 
 def deletions(text: Column) -> Column:
@@ -40,7 +39,6 @@ def _positions(text: Column) -> Column:
     return F.array_remove(F.sequence(F.lit(0), F.length(text)), 0)
 
 
-@F.arrow_udf(StringType())
 def _drop_combining_marks(texts: pa.Array) -> pa.Array:
     """Spark has no Unicode normalisation, so this one step runs in Arrow."""
     return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"\pM", "")

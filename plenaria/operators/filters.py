@@ -95,11 +95,12 @@ def pick_lists(
     literal ``author_search`` narrows only the authors. Bills are those of the selected events.
     """
     is_sought = F.lower("author").contains(F.lower(author_search))
-    offers = F.create_map(
-        *(F.lit("status"), F.col("status")),
-        *(F.lit("author"), F.when(is_sought, F.col("author"))),
-        *(F.lit("bill"), F.when(is_selected, F.col("bill_id"))),
-    )
+    facets = {
+        "status": F.col("status"),
+        "author": F.when(is_sought, F.col("author")),
+        "bill": F.when(is_selected, F.col("bill_id")),
+    }
+    offers = F.map_from_arrays(F.lit(list(facets)), F.array(*facets.values()))
     values = materialize(
         in_period.select(*by, F.explode(offers).alias("facet", "facet_value"))
         .where(F.isnotnull("facet_value"))

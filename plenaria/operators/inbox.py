@@ -52,10 +52,9 @@ def preview_transcripts(files: DataFrame, preview_length: int = 500) -> DataFram
 
 def with_folder_counts(previews: DataFrame) -> DataFrame:
     """``preview_transcripts`` with the ``corpus_inventory`` of each file's folder."""
+    test_read = ("readable", "n_chars", "preview")
     return lookup(previews, corpus_inventory(previews), COUNCIL).select(
-        *COUNCIL,
-        *("file_name", "is_txt", "n_bytes", "folder_files", "folder_txt"),
-        *("readable", "n_chars", "preview"),
+        *COUNCIL, "file_name", "is_txt", "n_bytes", "folder_files", "folder_txt", *test_read
     )
 
 

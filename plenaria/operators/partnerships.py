@@ -4,7 +4,7 @@ Pairs grow with the square of a session's authors, so events are first reduced t
 author and date, and pairs are formed only where the answer cannot do without them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.columns import AUTHOR, COUNCIL, SESSION
@@ -53,10 +53,8 @@ def author_blocs(events: DataFrame, min_shared_dates: int = 3) -> DataFrame:
 
     A bloc is named after its first author in code-point order. An author alone is a bloc too.
     """
-    appearances = materialize(_with_n_dates(_appearances(events)))
-    regulars = appearances.where(F.col("n_dates") >= min_shared_dates)
-    meetings = ordered_pairs(regulars, SESSION, "author", "author").groupBy(*COUNCIL, *_PAIR)
-    links = meetings.count().where(F.col("count") >= min_shared_dates)
+    appearances = materialize(_appearances(events).drop("first_row"))
+    links = _regular_partners(appearances, min_shared_dates)
     authors = appearances.select(*AUTHOR).distinct()
     members = materialize(with_component(authors, links, COUNCIL, "author", "bloc"))
     sizes = members.groupBy(*COUNCIL, "bloc").agg(F.count("*").alias("bloc_size"))
@@ -75,11 +73,6 @@ def _appearances(events: DataFrame) -> DataFrame:
     return authored.groupBy(*SESSION, "author").agg(F.min("row_id").alias("first_row"))
 
 
-def _with_n_dates(appearances: DataFrame) -> DataFrame:
-    # One row per day of the calendar at most, however many events the author has.
-    return appearances.withColumn("n_dates", F.count("*").over(Window.partitionBy(*AUTHOR)))
-
-
 def _pairs(appearances: DataFrame) -> DataFrame:
     return ordered_pairs(appearances, SESSION, "author", "first_row")
 
@@ -106,6 +99,31 @@ def _contenders(appearances: DataFrame, k: int) -> DataFrame:
     return lookup(appearances, contenders, AUTHOR, "left_semi")
 
 
+def _regular_partners(appearances: DataFrame, min_shared_dates: int) -> DataFrame:
+    """The authors who share at least ``min_shared_dates``, found by prefix filtering.
+
+    The quietest date that such a pair shares has the other shared dates ranking above it. So each
+    author's most crowded ``min_shared_dates - 1`` dates need not be paired to find every candidate,
+    which spares a date on which a whole council has been dumped. Candidates are checked in full.
+    """
+    crowds = appearances.groupBy(*SESSION).agg(F.count("*").alias("crowd"))
+    # One entry per day of the calendar at most, however many events the author has.
+    by_crowd = F.sort_array(F.collect_list(F.struct("crowd", "session_date")))["session_date"]
+    regulars = materialize(
+        lookup(appearances, crowds, SESSION)
+        .groupBy(*AUTHOR)
+        .agg(by_crowd.alias("dates"))
+        .where(F.size("dates") >= min_shared_dates)
+    )
+    quiet_dates = F.slice("dates", 1, F.size("dates") - min_shared_dates + 1)
+    quiet = regulars.select(*AUTHOR, F.explode(quiet_dates).alias("session_date"))
+    candidates = ordered_pairs(quiet, SESSION, "author", "author").drop("session_date").distinct()
+    for end in (1, 2):
+        side = regulars.toDF(*COUNCIL, f"author_{end}", f"dates_{end}")
+        candidates = lookup(candidates, side, [*COUNCIL, f"author_{end}"])
+    return candidates.where(F.size(F.array_intersect("dates_1", "dates_2")) >= min_shared_dates)
+
+
 def _partner_counts(appearances: DataFrame) -> DataFrame:
     """Count partners without pairs: a session is a bitmap of authors, and an author ORs theirs."""
     seats = numbered(appearances.select(*AUTHOR).distinct(), COUNCIL, ["author"], "seat")

@@ -28,10 +28,9 @@ def transcripts_to_dashboard(
 ) -> DataFrame:
     """Every council's headline figures straight from its transcripts, by way of the event CSV."""
     tables = inputs.for_extraction(spark, data_dir)
-    return dashboard.transcripts_to_dashboard(*tables, output_dir or scratch_folder(spark)).select(
-        *("council_id", "n_transcripts", "n_events", "n_bills", "n_sessions"),
-        *("n_approved", "approval_pct", "top_author", "last_date"),
-    )
+    headline = dashboard.transcripts_to_dashboard(*tables, output_dir or scratch_folder(spark))
+    counts = ("n_transcripts", "n_events", "n_bills", "n_sessions", "n_approved")
+    return headline.select("council_id", *counts, "approval_pct", "top_author", "last_date")
 
 
 def headline_figures(
