@@ -52,6 +52,12 @@ def marked_tokens(marked: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(marked, _BOUNDARY)), "")
 
 
+def longest_token(marked: Column) -> Column:
+    """The longest of ``marked_tokens``, which in a name is usually the rarest."""
+    sized = F.transform(marked_tokens(marked), lambda t: F.struct(F.length(t), t.alias("token")))
+    return F.array_max(sized)["token"]
+
+
 def first_offset(marked: Column, marked_alias: Column) -> Column:
     """Where in the unmarked text an alias first occurs, given that it does."""
     return F.length(F.replace(text_before(marked, marked_alias), F.lit(_BOUNDARY)))

@@ -112,7 +112,7 @@ def with_aliases(rows: DataFrame, roster: DataFrame, searched: Column) -> DataFr
 
     Normally that is the council's whole list, broadcast if the roster is small and otherwise joined
     with large councils salted. If a list is too long to put beside each of its transcripts, a
-    transcript gets just the aliases whose first word it holds.
+    transcript gets just the aliases whose longest word it holds.
     """
     spark = rows.sparkSession
     aliases = _usable_aliases(roster)
@@ -208,7 +208,7 @@ def _with_shortlists(rows: DataFrame, aliases: DataFrame, searched: Column) -> D
     words = rows.where(F.isnull("aliases")).select(
         "transcript_id", *COUNCIL, F.explode(names.marked_tokens(searched)).alias("word")
     )
-    by_word = aliases.withColumn("word", F.get(names.marked_tokens(_marked_alias()), 0))
+    by_word = aliases.withColumn("word", names.longest_token(_marked_alias()))
     candidates = lookup(words, by_word, [*COUNCIL, "word"], "inner")
     shortlists = candidates.groupBy("transcript_id").agg(_alias_list().alias("shortlist"))
     return (

@@ -6,6 +6,7 @@ been edited by hand, so they are read line by line and each bad line is set asid
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,6 @@ from plenaria.functions.text import null_if_empty
 from plenaria.labels import COUNCIL_HEADING, EVENT_HEADINGS
 from plenaria.scale.groups import numbered
 from plenaria.scale.joins import lookup
-from plenaria.sources import filesystem
 
 HEADER_LINE = ",".join(EVENT_HEADINGS.values())
 
@@ -78,11 +78,12 @@ def read_event_csv(
 
 def read_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     """The numbered lines of every ``<root>/<council_id>/complete.csv`` and ``basic.csv``."""
-    if not filesystem.exists(spark, root):
-        raise FileNotFoundError(f"the folder of event CSVs {root} does not exist")
-    files = spark.read.text(
-        root, recursiveFileLookup=True, pathGlobFilter=f"{{{COMPLETE},{BASIC}}}.csv"
-    )
+    try:
+        files = spark.read.text(f"{root}/*[0-9]/{{{COMPLETE},{BASIC}}}.csv")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no event CSV found in any council's folder of {root}") from error
     folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
     lines = files.select(
         folder_name.cast("bigint").alias("council_id"),

@@ -35,6 +35,11 @@ def local_session(checkpoint_dir: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
+            # Thousands of tiny jobs finish sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
+            ),
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(checkpoint_dir),

@@ -85,11 +85,12 @@ def test_loading_prefers_the_complete_file_and_sets_bad_lines_aside(spark, tmp_p
     ]
 
 
-@pytest.mark.parametrize(("folder", "message"), [(".", "no event CSV"), ("gone", "does not exist")])
-def test_loading_without_any_file_stops_with_a_clear_message(spark, tmp_path, folder, message):
-    with pytest.raises(FileNotFoundError, match=message):
-        lines = event_csv.read_csv_lines(spark, str(tmp_path / folder))
-        event_base.load_event_base(lines, f"{tmp_path}/out")
+def test_loading_without_any_file_stops_with_a_clear_message(spark, tmp_path):
+    for folder in (tmp_path, tmp_path / "missing"):
+        with pytest.raises(FileNotFoundError, match="no event CSV"):
+            event_csv.read_csv_lines(spark, str(folder))
+    with pytest.raises(FileNotFoundError, match="no event CSV"):
+        event_base.load_event_base(made_up.table(spark, "event_csv_lines", []), str(tmp_path))
 
 
 def test_the_report_holds_the_same_rows_as_csv_detail_and_summary(spark, tmp_path):

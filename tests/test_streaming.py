@@ -142,6 +142,20 @@ def test_title_dating_forgets_old_rows_if_disorder_is_bounded(spark, tmp_path):
     assert sorted(kept) == [1, 3], "only the last page, and the last transcript in its two periods"
 
 
+def test_with_an_interval_a_job_keeps_running(spark, tmp_path):
+    folder = f"{tmp_path}/events"
+    made_up.stored(spark, {}).write.parquet(folder)
+    stream = stream_table(spark, folder, "bill_events", files_per_batch=1)
+    job = events.stream_monthly_status(stream, f"{tmp_path}/out", every="100 milliseconds")
+    try:
+        job.query.processAllAvailable()
+        made_up.stored(spark, {"row_id": 2}).write.mode("append").parquet(folder)
+        job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    assert tuples(job.table.read(), "n_events") == [(2,)]
+
+
 def test_an_upserted_table_is_compacted_as_it_goes(spark, tmp_path):
     def start(stream, output_dir):
         counts = stream.groupBy("council_id").count()
