@@ -66,7 +66,7 @@ def first_offset(marked: Column, marked_alias: Column) -> Column:
 def before_absences(roll_call: Column) -> Column:
     """The marked stretches of a roll call that each end right before a ", ausente"."""
     stretches = F.split(roll_call, rf"(?U)(?<![,\s])[,\s]++{_ABSENT}")
-    return bind(stretches, lambda s: F.transform(F.slice(s, 1, F.size(s) - 1), mark_words))
+    return bind(stretches, lambda s: F.transform(F.slice(s, 1, F.size(s) - 1), _mark_continuation))
 
 
 def after_authorship(window: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.columns import COUNCIL
+from plenaria.functions.spelling import fold
 from plenaria.functions.text import LETTER, words
 from plenaria.scale.groups import first_per_key
 from plenaria.scale.joins import lookup
@@ -37,8 +38,8 @@ _PARTICLE = r"(?:d[aeo]s?\s)?"
 # A capitalised word; one before a colon is a label, such as a speaker's, and continues no name.
 _NAME_WORD = r"\p{Lu}\p{M}*+\p{Ll}[\p{Ll}\p{M}]*+"
 _NAME = rf"{_NAME_WORD}(?:(?!\n{_NAME_WORD}:)\s{_PARTICLE}{_NAME_WORD})*+"
-# Capitals amid lower case, other than the abbreviation for a bill.
-_ACRONYM = rf"(?=[A-Z])(?<=\p{{Ll}}\s|\A)(?!PL[^A-Z])[A-Z]{{2,6}}+(?!\s*+\p{{Lu}}|{LETTER})"
+# Capitals amid lower case, other than the abbreviations for a bill and a doctor.
+_ACRONYM = rf"(?=[A-Z])(?<=\p{{Ll}}\s|\A)(?!PL[^A-Z]|DRA?\.)[A-Z]{{2,6}}+(?!\s*+\p{{Lu}}|{LETTER})"
 
 # Its groups are a title, a kind of place, the name, and the answer to a roll call.
 _CANDIDATE = (
@@ -57,7 +58,7 @@ def named_entities(transcripts: DataFrame) -> DataFrame:
     """One row per transcript, ``entity`` and ``entity_type``, with the number of mentions.
 
     ``n_cued`` of the mentions had a cue; the others were recognised from the council's sessions.
-    An entity is spelled as it most often is there.
+    Spellings that differ only in case or accents are one entity, spelled as it most often is there.
     """
     readable = transcripts.where(F.isnotnull("text"))
     ordinary = _ordinary_words(readable)
@@ -111,7 +112,7 @@ def _candidates(transcripts: DataFrame, ordinary: str) -> DataFrame:
     parts = F.split(F.regexp_replace("match", _CANDIDATE, "$1;$2;$3;$4"), ";")
     title, place_kind, name, answer = (F.get("parts", group) for group in range(4))
     entity = F.col("entity")
-    is_acronym = entity.rlike(r"\A[A-Z]+\z") & F.expr(f"key NOT IN ({ordinary})")
+    is_acronym = entity.rlike(r"\A[A-Z]+\z") & F.expr(f"lower(entity) NOT IN ({ordinary})")
     cued_type = (
         F.when(entity.rlike(rf"\A(?:{_INSTITUTIONS}) ") | is_acronym, ORGANISATION)
         .when((title != "") | (answer != ""), PERSON)
@@ -121,6 +122,6 @@ def _candidates(transcripts: DataFrame, ordinary: str) -> DataFrame:
         transcripts.select("transcript_id", *COUNCIL, F.explode(matches).alias("match"))
         .withColumn("parts", parts)
         .withColumn("entity", F.regexp_replace(name, r"(?U)\s", " "))
-        .withColumn("key", F.lower(entity))
-        .select("transcript_id", *COUNCIL, entity, "key", cued_type.alias("cued_type"))
+        .select("transcript_id", *COUNCIL, entity, cued_type.alias("cued_type"))
+        .withColumn("key", fold("entity"))
     )

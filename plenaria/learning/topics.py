@@ -3,9 +3,13 @@
 Debate is full of stock phrases that are too varied for a stop list. But a speaker who uses a word
 of the subject tends to use it again, while stock words fall at random. Words are therefore
 weighted by how much more they clump than chance predicts (Church and Gale's residual IDF, 1995),
-and the debates are clustered by k-means.
+and the debates are clustered by k-means. Since k-means alone often lumps two subjects and splits a
+third, it is asked for too many clusters, which are then merged.
 """
 
+from collections.abc import Sequence
+from itertools import combinations
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer
@@ -22,11 +26,12 @@ from plenaria.scale.scratch import materialize
 
 _MIN_WORD_LENGTH = 4
 _MAX_WORDS = 20_000
+_CLUSTERS_PER_TOPIC = 4
 _WORDS_IN_LABEL = 5
 
 
 def bill_topics(
-    transcripts: DataFrame, n_topics: int = 12, seed: int = 1, rules: Rules = DEFAULT_RULES
+    transcripts: DataFrame, n_topics: int = 10, seed: int = 1, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per bill with its topic, the number of transcripts that cite it, and its approval.
 
@@ -67,14 +72,34 @@ def _cluster(debates: DataFrame, n_topics: int, seed: int) -> tuple[DataFrame, l
     counted = materialize(counter.transform(worded).drop("speech", "words"))
     weigher = ElementwiseProduct(scalingVec=_clumping(counted), inputCol="counts", outputCol="raw")
     points = Normalizer(inputCol="raw", outputCol="features").transform(weigher.transform(counted))
-    # The block solver fails if there are fewer distinct debates than topics.
-    k_means = KMeans(k=n_topics, seed=seed, maxIter=15, tol=0.01, solver="row")
-    model = k_means.setPredictionCol("topic_id").fit(points)
+    # The block solver fails if there are fewer distinct debates than clusters.
+    k_means = KMeans(k=n_topics * _CLUSTERS_PER_TOPIC, seed=seed, maxIter=6, solver="row")
+    model = k_means.fit(points)
+    topic_of, centres = _merge(model.clusterCenters(), model.summary.clusterSizes, n_topics)
     labels = [
         ", ".join(vocabulary[i] for i in np.argsort(-centre)[:_WORDS_IN_LABEL] if centre[i] > 0)
-        for centre in model.clusterCenters()
+        for centre in centres
     ]
-    return model.transform(points), labels
+    topic_id = F.get(F.lit(topic_of), F.col("prediction"))
+    return model.transform(points).withColumn("topic_id", topic_id), labels
+
+
+def _merge(
+    centres: Sequence[np.ndarray], sizes: Sequence[int], n_topics: int
+) -> tuple[list[int], list[np.ndarray]]:
+    """Join clusters by Ward's criterion. Returns each cluster's topic and each topic's centre."""
+    groups = {(i,): (max(sizes[i], 1), centre) for i, centre in enumerate(centres)}
+
+    def added_variance(pair: tuple) -> float:
+        (n, a), (m, b) = map(groups.get, pair)
+        return n * m / (n + m) * np.square(a - b).sum()
+
+    while len(groups) > n_topics:
+        first, second = min(combinations(groups, 2), key=added_variance)
+        (n, a), (m, b) = groups.pop(first), groups.pop(second)
+        groups[first + second] = (n + m, (n * a + m * b) / (n + m))
+    topic_of = {cluster: topic for topic, clusters in enumerate(groups) for cluster in clusters}
+    return [topic_of[i] for i in range(len(centres))], [centre for _, centre in groups.values()]
 
 
 def _clumping(counted: DataFrame) -> np.ndarray:

@@ -8,6 +8,7 @@ from plenaria.columns import COUNCIL, EVENT_FIELDS, FILE
 from plenaria.functions.outcomes import status_of_rule
 from plenaria.functions.text import bind
 from plenaria.operators import dating, mentions, speakers
+from plenaria.operators.aliases import Roster, with_aliases
 from plenaria.operators.cleaning import dedupe_events
 from plenaria.operators.quality import with_overall_row
 from plenaria.rules import DEFAULT_RULES, Rules
@@ -19,7 +20,7 @@ ERROR = "error"
 
 
 def read_sessions(
-    transcripts: DataFrame, roster: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES
+    transcripts: DataFrame, roster: Roster, titles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per transcript with all that the extractor finds in it.
 
@@ -43,7 +44,7 @@ def read_sessions(
     )
     clues, roll_call = F.col("clues"), F.col("roll_call")
     searched = F.concat_ws("", roll_call, speakers.clue_text(clues))
-    named = speakers.with_aliases(read, roster, searched).withColumns(
+    named = with_aliases(read, roster, searched).withColumns(
         {
             "authors": speakers.authors(clues)["author"],
             "attendees": bind(speakers.present_members(roll_call), speakers.attendee_list),
@@ -94,7 +95,7 @@ def first_loads(events: DataFrame) -> DataFrame:
 
 
 def extract_events(
-    transcripts: DataFrame, roster: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES
+    transcripts: DataFrame, roster: Roster, titles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The bill events in the transcripts, one per bill and file."""
     return first_loads(session_events(read_sessions(transcripts, roster, titles, rules)))

@@ -56,8 +56,9 @@ def latest_dates(events: DataFrame) -> DataFrame:
 
 def filter_recent(events: DataFrame, periods: Sequence[int] = (30, 90, 180)) -> DataFrame:
     """For each of ``periods``, the events at most that many days before their council's latest."""
+    # Stored, the dates have a known size; if they can be broadcast, the events are not shuffled.
     return (
-        lookup(events, latest_dates(events), COUNCIL, "inner")
+        lookup(events, materialize(latest_dates(events)), COUNCIL, "inner")
         .withColumn("period_days", F.explode(F.lit(list(periods))))
         .withColumn("period_start", F.date_sub("latest_date", "period_days"))
         .where("session_date >= period_start")

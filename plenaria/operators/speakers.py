@@ -1,8 +1,4 @@
-"""Council members in the transcripts: who is present, who is named, and who wrote a bill.
-
-Each transcript is joined once to the list of its council's aliases and matched within the row, so
-no text is copied per member and nothing has to be grouped back together.
-"""
+"""Council members in the transcripts: who is present, who is named, and who wrote a bill."""
 
 from collections.abc import Callable
 
@@ -13,15 +9,9 @@ from plenaria.columns import COUNCIL
 from plenaria.functions import names
 from plenaria.functions.text import bind, excerpt, lower_case
 from plenaria.labels import NO_ROLL_CALL
+from plenaria.operators.aliases import Roster, with_aliases
 from plenaria.operators.mentions import with_first_mentions
 from plenaria.rules import DEFAULT_RULES, Rules
-from plenaria.scale import limits
-from plenaria.scale.groups import split_by_group_size
-from plenaria.scale.joins import lookup, salted_lookup
-from plenaria.scale.scratch import materialize
-
-# What an entry of an alias list takes beside its texts. Marking at most triples an alias.
-_BYTES_PER_ENTRY = 80
 
 
 def roll_call_blocks(transcripts: DataFrame) -> DataFrame:
@@ -29,7 +19,7 @@ def roll_call_blocks(transcripts: DataFrame) -> DataFrame:
     return transcripts.select("transcript_id", names.roll_call("text").alias("roll_call"))
 
 
-def attendance(transcripts: DataFrame, roster: DataFrame) -> DataFrame:
+def attendance(transcripts: DataFrame, roster: Roster) -> DataFrame:
     """The members named in each roll call, in roster order, even if they are declared absent."""
     calls = transcripts.select("transcript_id", *COUNCIL, marked_roll_call().alias("roll_call"))
     return (
@@ -43,7 +33,7 @@ def attendance(transcripts: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def declared_absences(transcripts: DataFrame, roster: DataFrame) -> DataFrame:
+def declared_absences(transcripts: DataFrame, roster: Roster) -> DataFrame:
     """The members whom a roll call declares absent, and whom ``attendance`` still counts.
 
     A shared alias is reported for each of its members; ``is_certain`` is false for those.
@@ -63,17 +53,7 @@ def declared_absences(transcripts: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def ambiguous_aliases(roster: DataFrame) -> DataFrame:
-    """Aliases that fit several members of a council, with the one who is credited for them."""
-    uses = _usable_aliases(roster).select(
-        *COUNCIL, lower_case("alias").alias("alias"), "member_id", "member_name"
-    )
-    sharing = uses.distinct().groupBy(*COUNCIL, "alias")
-    credited = F.min_by("member_name", "member_id").alias("credited_member")
-    return sharing.agg(F.count("*").alias("n_members"), credited).where("n_members > 1")
-
-
-def match_members(transcripts: DataFrame, roster: DataFrame) -> DataFrame:
+def match_members(transcripts: DataFrame, roster: Roster) -> DataFrame:
     """Every member who is named anywhere in each transcript, with the offset of the first time."""
     marked = F.col("marked")
     sightings = F.transform(
@@ -93,7 +73,7 @@ def match_members(transcripts: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def attribute_authors(
-    transcripts: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_RULES
+    transcripts: DataFrame, roster: Roster, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The author of each bill in each transcript, and the ``tier`` of the evidence."""
     mentioned = with_first_mentions(transcripts, rules).select(
@@ -107,30 +87,6 @@ def attribute_authors(
     )
 
 
-def with_aliases(rows: DataFrame, roster: DataFrame, searched: Column) -> DataFrame:
-    """Add ``aliases`` in roster order: at least all those that occur in the marked ``searched``.
-
-    Normally that is the council's whole list, broadcast if the roster is small and otherwise joined
-    with large councils salted. If a list is too long to put beside each of its transcripts, a
-    transcript gets just the aliases whose longest word it holds.
-    """
-    spark = rows.sparkSession
-    aliases = _usable_aliases(roster)
-    size = F.octet_length("alias") * 3 + F.octet_length("member_name") + _BYTES_PER_ENTRY
-    councils = aliases.groupBy(*COUNCIL).agg(F.count("*").alias("n"), F.sum(size).alias("size"))
-    longest, n_bytes = councils.agg(F.max("n"), F.sum("size")).first()
-    oversized = None
-    if (longest or 0) > limits.ALIASES_PER_ROW.of(spark):
-        aliases, _, oversized, _ = split_by_group_size(aliases, COUNCIL, limits.ALIASES_PER_ROW)
-
-    lists = aliases.groupBy(*COUNCIL).agg(_alias_list().alias("aliases"))
-    if (n_bytes or 0) <= limits.BROADCAST_BYTES.of(spark):
-        rows = rows.join(F.broadcast(lists), list(COUNCIL), "left")
-    else:
-        rows = salted_lookup(rows, lists, COUNCIL, "transcript_id", limits.TEXTS_PER_KEY.of(spark))
-    return rows if oversized is None else _with_shortlists(materialize(rows), oversized, searched)
-
-
 def marked_roll_call() -> Column:
     """A transcript's roll call, prepared for ``present_members``."""
     return names.mark_words(lower_case(names.roll_call("text")))
@@ -191,33 +147,6 @@ def authors(clues: Column) -> Column:
     )
 
 
-def _usable_aliases(roster: DataFrame) -> DataFrame:
-    return roster.withColumn("alias", F.explode("aliases")).where(F.col("alias") != "")
-
-
-def _marked_alias() -> Column:
-    return names.mark_words(lower_case("alias"))
-
-
-def _alias_list() -> Column:
-    member = F.struct("member_id", "member_name").alias("member")
-    return F.sort_array(F.collect_list(F.struct(member, _marked_alias().alias("key"))))
-
-
-def _with_shortlists(rows: DataFrame, aliases: DataFrame, searched: Column) -> DataFrame:
-    words = rows.where(F.isnull("aliases")).select(
-        "transcript_id", *COUNCIL, F.explode(names.marked_tokens(searched)).alias("word")
-    )
-    by_word = aliases.withColumn("word", names.longest_token(_marked_alias()))
-    candidates = lookup(words, by_word, [*COUNCIL, "word"], "inner")
-    shortlists = candidates.groupBy("transcript_id").agg(_alias_list().alias("shortlist"))
-    return (
-        rows.join(shortlists, "transcript_id", "left")
-        .withColumn("aliases", F.coalesce("aliases", "shortlist"))
-        .drop("shortlist")
-    )
-
-
 def _aliases_in(marked: Column) -> Column:
     return F.filter("aliases", lambda alias: marked.contains(alias["key"]))
 

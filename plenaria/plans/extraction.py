@@ -113,8 +113,8 @@ class IncrementalExtraction:
     def read_pending(self, transcripts: DataFrame) -> DataFrame:
         """Step 1: read the transcripts that are not recorded as finished."""
         if self.finished.exists():
-            # Comparing ids first keeps the finished texts out of the shuffle, and the lowest
-            # pending id lets the scan skip the files before it.
+            # Ids are compared first: a short list of pending ones can be broadcast, so that no
+            # text is shuffled, and the lowest of them lets the scan skip the files before it.
             ids = transcripts.select("transcript_id")
             pending = materialize(ids.join(self.finished.read(), "transcript_id", "left_anti"))
             (lowest,) = pending.agg(F.min("transcript_id")).first()

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plenaria.columns import FILE
-from plenaria.operators import dating, extraction, inbox, mentions, speakers
+from plenaria.operators import aliases, dating, extraction, inbox, mentions, speakers
 from plenaria.plans.archive import TranscriptArchive
 from plenaria.plans.extraction import rebuild_events
 from plenaria.queries import inputs
 from plenaria.scale.scratch import scratch_folder
+from plenaria.sources.tables import read_table
 
 
 def corpus_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def upsert_transcripts(
     """The archive after merging the inbox into it: the newest readable text of every file."""
     archive = TranscriptArchive(spark, output_dir or scratch_folder(spark))
     if not archive.table.exists():
-        archive.load(inputs.transcripts(spark, data_dir))
+        archive.load(read_table(spark, data_dir, "transcripts"))
     archive.merge(inputs.inbox_files(spark, data_dir))
     return archive.table.read().select(*FILE, "change_kind", "text")
 
@@ -100,7 +101,7 @@ def declared_absences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguous_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The aliases that several members of a council share, and who gets their bills."""
-    return speakers.ambiguous_aliases(inputs.roster(spark, data_dir))
+    return aliases.ambiguous_aliases(inputs.roster(spark, data_dir))
 
 
 def match_members(spark: SparkSession, data_dir: str) -> DataFrame:

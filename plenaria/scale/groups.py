@@ -58,18 +58,20 @@ def split_by_group_size(
     )
 
 
-def top(rows: DataFrame, group: Sequence[str], order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``position`` from 1.
+def top(
+    rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "position"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1.
 
     Spark applies the limit in every map task too, so a hot group shrinks before the shuffle.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= k)
+    return rows.withColumn(name, position).where(F.col(name) <= k)
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """The whole first row of each key."""
-    return top(rows, key, order, 1).drop("position")
+    return top(rows, key, order, 1, "_rank").drop("_rank")
 
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

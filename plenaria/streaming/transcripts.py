@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plenaria.functions.bills import mention_pattern
 from plenaria.functions.dates import spoken_date, utc_day
 from plenaria.operators import dating, extraction
+from plenaria.operators.aliases import index_aliases
 from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.scale.scratch import materialize
 from plenaria.sources.store import StoredTable
@@ -29,10 +30,10 @@ def stream_extract_events(
     """
     events = StoredTable(transcripts.sparkSession, f"{output_dir}/events")
     skipped = StoredTable(transcripts.sparkSession, f"{output_dir}/skipped")
-    stored_titles = materialize(titles)
+    static = index_aliases(roster).stored(), materialize(titles)
 
     def extract(batch: DataFrame, number: int) -> None:
-        sessions = extraction.read_sessions(batch, roster, stored_titles, rules).persist()
+        sessions = extraction.read_sessions(batch, *static, rules).persist()
         try:
             events.add(extraction.session_events(sessions), number)
             outcomes = extraction.file_outcomes(sessions)

@@ -162,7 +162,7 @@ def test_entities_are_found_by_cue_by_recurrence_and_in_any_case(spark):
         "Zilda Prado, presente. Hoje a vereadora Dra. Ana da Luz visitou a creche no bairro\n"
         "Alvorada e falou à CCJ. Ouvimos o HINO e o hino. Senhor presidente, o PL 7/2025 segue."
     )
-    uncued = "Ontem vi Zilda Prado em Alvorada. Depois li o Projeto de Lei."
+    uncued = "Ontem vi Zilda Prádo em Alvorada. Depois li o Projeto de Lei."
     caseless = "o vereador rui tavares visitou a creche no bairro alvorada e falou à ccj."
     transcripts = made_up.transcripts(spark, session, uncued, caseless, caseless.upper(), "", None)
     found = tuples(entities.named_entities(transcripts), "transcript_id", "entity", "entity_type")

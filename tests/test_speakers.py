@@ -53,7 +53,10 @@ def test_attendance_lists_whole_words_once_in_roster_order(spark):
 
 @pytest.mark.usefixtures("each_route")
 def test_only_the_name_right_before_ausente_is_absent(spark):
-    text = "chamada dos vereadores: Zilda, presente. JOSÉ,\nausente. Mariana ausente. Éder Hino"
+    text = (
+        "chamada dos vereadores: Zilda, presente. JOSÉ,\nausente. "
+        "Mariana ausenteAna ausente. Éder Hino"
+    )
     absent = speakers.declared_absences(made_up.transcripts(spark, text), made_up.roster(spark))
     assert tuples(absent) == [(0, 2, "José Lima", True)]
 
