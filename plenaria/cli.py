@@ -118,11 +118,11 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 def follow_events(spark: SparkSession, args: Arguments) -> None:
     """Deduplicate arriving events and keep the monthly figures and every bill's status current."""
-    stream = stream_table(spark, args.events, "bill_events")
+    stream, rules = stream_table(spark, args.events, "bill_events"), _rules(args)
     jobs = [
         event_streams.stream_dedupe_events(stream, f"{args.output}/base", args.every),
-        event_streams.stream_monthly_status(stream, f"{args.output}/monthly", args.every),
-        event_streams.stream_bill_status(stream, f"{args.output}/status", args.every),
+        event_streams.stream_monthly_status(stream, f"{args.output}/monthly", args.every, rules),
+        event_streams.stream_bill_status(stream, f"{args.output}/status", args.every, rules),
     ]
     await_all(jobs)
 
@@ -178,7 +178,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh, "events output", _rule_options, _filter_options)
     add(publish, "events output", _layout_options)
     add(export, "events output", _rule_options, _filter_options, _export_options, _layout_options)
-    add(follow_events, "events output", _stream_options)
+    add(follow_events, "events output", _rule_options, _stream_options)
     add(follow_transcripts, "transcripts roster pages output", _rule_options, _stream_options)
     add(query, "data", _query_options)
     return parser
@@ -225,7 +225,9 @@ def _stream_options(command: argparse.ArgumentParser) -> None:
 
 
 def _query_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    command.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "\n".join(f"{name:28}{run.__doc__}" for name, run in QUERIES.items())
     command.add_argument("--output", metavar="PATH", help=_PATHS["output"])
 
 

@@ -121,8 +121,9 @@ def _typo_fits(spellings: DataFrame, forms: DataFrame) -> DataFrame:
         *COUNCIL, "member_id", "member_name", F.inline(_whole_and_deletions())
     )
     one_edit = (F.col("typed") == F.col("slot")) | (F.least("typed", "slot") == _WHOLE)
+    # The planner does not know that both sides have been multiplied, so it must not broadcast one.
     return (
-        typed.join(official.hint("shuffle_hash"), [*COUNCIL, "variant"])
+        typed.join(official.hint("merge"), [*COUNCIL, "variant"])
         .where(one_edit)
         .select(*AUTHOR, _rule("typo").alias("rule"), "member_id", "member_name")
     )

@@ -132,5 +132,6 @@ class EventBase:
 
 def _base_rows(events: DataFrame) -> DataFrame:
     nulls = {name: F.lit(None).cast(kind) for name, kind in _PROVENANCE.items()}
-    rows = as_stored(events).withColumns({n: nulls[n] for n in nulls if n not in events.columns})
+    rows = as_stored(events).withColumnRenamed("line_id", "row_id")
+    rows = rows.withColumns({name: nulls[name] for name in nulls if name not in rows.columns})
     return rows.select("row_id", "transcript_id", *COUNCIL, *EVENT_FIELDS, "bill_no")

@@ -1,7 +1,8 @@
 """Jobs over a stream of stored events.
 
 Sessions are entered months late and dates are mistyped by years, so there is no watermark: state
-is kept for good, as a few fields per month, bill or key.
+is kept for good, as a few fields per month, bill or key. ``session.build_session`` puts it in
+RocksDB, so that it need not fit in memory.
 """
 
 from pyspark.sql import DataFrame
@@ -11,21 +12,25 @@ from plenaria.columns import BILL, COUNCIL, EVENT_KEY
 from plenaria.operators.bills import bill_lifecycle
 from plenaria.operators.cleaning import clean_events
 from plenaria.operators.overview import monthly_status
+from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.sources.store import StoredTable
 from plenaria.streaming.sinks import RunningJob, start_batches, start_upserts
 
 
 def stream_monthly_status(
-    stored: DataFrame, output_dir: str, every: str | None = None
+    stored: DataFrame, output_dir: str, every: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> RunningJob:
     """Keep every council's monthly event count and approval rate current."""
-    months = monthly_status(clean_events(stored))
+    months = monthly_status(clean_events(stored, rules.first_day))
     return start_upserts(months, [*COUNCIL, "month_start"], output_dir, "months", every)
 
 
-def stream_bill_status(stored: DataFrame, output_dir: str, every: str | None = None) -> RunningJob:
+def stream_bill_status(
+    stored: DataFrame, output_dir: str, every: str | None = None, rules: Rules = DEFAULT_RULES
+) -> RunningJob:
     """Keep every bill's author, status and days in process current, in whatever order rows come."""
-    return start_upserts(bill_lifecycle(clean_events(stored)), BILL, output_dir, "bills", every)
+    bills = bill_lifecycle(clean_events(stored, rules.first_day))
+    return start_upserts(bills, BILL, output_dir, "bills", every)
 
 
 def stream_dedupe_events(

@@ -1,5 +1,7 @@
 """The commands chain into each other on a made-up council."""
 
+import re
+
 import pytest
 
 from plenaria.cli import main
@@ -72,6 +74,12 @@ def test_following_works_off_what_has_arrived(spark, run, tmp_path):
         assert read_output(spark, f"{tmp_path}/live/{table}").count() == 1
 
 
+def test_the_help_says_what_each_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert re.search(r"top_authors +Each council's ten most active", capsys.readouterr().out)
+
+
 def test_a_query_is_shown_and_missing_input_is_explained(run, odd_dir, capsys):
     run(f"query quality_score --data {odd_dir}")
     assert "quality_pct" in capsys.readouterr().out

@@ -1,5 +1,7 @@
 """Every query that SQL can state must return exactly what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from plenaria.queries.catalog import QUERIES
@@ -9,25 +11,56 @@ from tests.support import AS_IF_HUGE, assert_matches_sql, data_folder, settings
 STATED_IN_SQL = [name for name in QUERIES if has_definition(name)]
 
 
+def compare_ahead(request, spark, data_dir):
+    """Start the comparisons of a class's selected tests; small queries leave most cores idle."""
+
+    def compare(name):
+        return assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 def test_only_estimates_scores_and_models_lack_sql():
-    assert set(QUERIES) - set(STATED_IN_SQL) == {
-        *("approx_days_in_process", "approx_monthly_kpis", "author_influence"),
-        *("learned_status", "approval_forecast", "named_entities", "bill_topics", "topic_summary"),
-    }
+    estimates = {"approx_days_in_process", "approx_monthly_kpis", "author_influence"}
+    models = {"learned_status", "approval_forecast", "named_entities", "bill_topics"}
+    assert set(QUERIES) - set(STATED_IN_SQL) == estimates | models | {"topic_summary"}
+
+
+class TestOnSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def n_matching_rows(request, spark):
+        yield from compare_ahead(request, spark, data_folder("sf0.01"))
+
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
+    def test_query(self, n_matching_rows, name):
+        assert n_matching_rows[name].result() > 0
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_sample_tables(spark, name):
-    data_dir = data_folder("sf0.01")
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir) > 0
+class TestOnOddRowsWithThePlansForHugeTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def n_matching_rows(request, spark, odd_dir):
+        with settings(spark, AS_IF_HUGE):
+            yield from compare_ahead(request, spark, odd_dir)
 
+    @pytest.mark.parametrize("name", STATED_IN_SQL)
+    def test_query(self, n_matching_rows, name):
+        assert n_matching_rows[name].result() > 0
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_odd_rows_with_the_plans_for_huge_tables(spark, odd_dir, name):
-    with settings(spark, AS_IF_HUGE):
-        assert assert_matches_sql(QUERIES[name](spark, odd_dir), definition(name), odd_dir) > 0
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def n_matching_rows(request, spark, empty_dir):
+        yield from compare_ahead(request, spark, empty_dir)
 
-@pytest.mark.parametrize("name", sorted(set(STATED_IN_SQL) - {"load_event_base"}))
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), definition(name), empty_dir)
+    # Without any file the loader stops instead; see the tests of the event CSV.
+    @pytest.mark.parametrize("name", [name for name in STATED_IN_SQL if name != "load_event_base"])
+    def test_query(self, n_matching_rows, name):
+        has_overall_row = name in ("quality_score", "extraction_stats")
+        assert n_matching_rows[name].result() == has_overall_row
