@@ -111,6 +111,7 @@ def files_per_date(dated: DataFrame) -> DataFrame:
     counts = dated.groupBy(*SESSION).agg(
         F.count_distinct("source_file").alias("n_files"), F.count("session_date").alias("n_loads")
     )
+    # Undated transcripts drop out here; filtered earlier, their dates might be worked out twice.
     return counts.where("n_loads > 0")
 
 

@@ -17,10 +17,19 @@ from plenaria.scale.scratch import materialize
 
 
 def with_overall_row(per_council: DataFrame) -> DataFrame:
-    """Counts per council, plus their sums in a row with a null ``council_id``."""
+    """Counts per council, plus their sums in a row with a null ``council_id``.
+
+    Unlike a rollup, this gives the overall row even if there is no council.
+    """
     counts = per_council.drop(*COUNCIL).columns
-    overall = per_council.agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in counts))
-    return per_council.unionByName(overall, allowMissingColumns=True)
+    own_and_overall = F.explode(F.array("council_id", F.lit(None)))
+    zeros = per_council.limit(0).agg(*(F.count(count).alias(count) for count in counts))
+    return (
+        per_council.withColumn("council_id", own_and_overall)
+        .unionByName(zeros, allowMissingColumns=True)
+        .groupBy(*COUNCIL)
+        .agg(*(F.sum(count).alias(count) for count in counts))
+    )
 
 
 def quality_score(stored: DataFrame) -> DataFrame:

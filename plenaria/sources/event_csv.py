@@ -15,6 +15,7 @@ from plenaria.functions.text import null_if_empty
 from plenaria.labels import COUNCIL_HEADING, EVENT_HEADINGS
 from plenaria.scale.groups import numbered
 from plenaria.scale.joins import lookup
+from plenaria.scale.scratch import materialize
 
 HEADER_LINE = ",".join(EVENT_HEADINGS.values())
 
@@ -98,7 +99,7 @@ def preferred_lines(lines: DataFrame) -> DataFrame:
     """Each council's complete file, even one with only a header, or else its basic one."""
     complete = lines.where(F.col("file_kind") == COMPLETE)
     basic = lines.where(F.col("file_kind") == BASIC)
-    covered = complete.select(*COUNCIL).distinct()
+    covered = materialize(complete.select(*COUNCIL).distinct())
     return complete.unionByName(lookup(basic, covered, COUNCIL, "left_anti"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plenaria.scale.groups import first_per_key
 from plenaria.scale.joins import lookup
+from plenaria.scale.scratch import materialize
 from plenaria.sources import filesystem
 
 # In a table with a key, the marker's name goes on with the key's columns: "_COMMITTED.a.b".
@@ -61,11 +62,11 @@ class StoredTable:
         key = commits[-1].key
         if not key or len(commits) == 1:
             return self._scan(commits)
-        # Only the later commits are sorted; the bulk of the table is just filtered by their keys.
         bulk, changes = self._scan(commits[:1]), self._scan(commits[1:])
         commit_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
         latest = first_per_key(changes.withColumn("_commit", commit_name), key, [F.desc("_commit")])
-        unchanged = lookup(bulk, changes.select(*key), key, "left_anti")
+        # Stored alone, the changed keys can usually be broadcast, so the bulk is not shuffled.
+        unchanged = lookup(bulk, materialize(changes.select(*key)), key, "left_anti")
         return unchanged.unionByName(latest.drop("_commit"))
 
     def replace(self, rows: DataFrame) -> None:
