@@ -135,7 +135,9 @@ def follow_transcripts(spark: SparkSession, args: Arguments) -> None:
     options = {"every": args.every, "rules": _rules(args)}
     jobs = [
         transcript_streams.stream_intake_counts(stream, f"{args.output}/intake", **options),
-        transcript_streams.stream_title_dating(stream, fetches, f"{args.output}/dating", **options),
+        transcript_streams.stream_title_dating(
+            stream, fetches, f"{args.output}/dating", max_disorder=args.max_disorder, **options
+        ),
         transcript_streams.stream_extract_events(
             stream, roster, titles, f"{args.output}/extraction", **options
         ),
@@ -179,7 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(publish, "events output", _layout_options)
     add(export, "events output", _rule_options, _filter_options, _export_options, _layout_options)
     add(follow_events, "events output", _rule_options, _stream_options)
-    add(follow_transcripts, "transcripts roster pages output", _rule_options, _stream_options)
+    add(follow_transcripts, "transcripts roster pages output", _rule_options, _join_options)
     add(query, "data", _query_options)
     return parser
 
@@ -224,6 +226,13 @@ def _stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--every", help='keep running, with a batch each "1 minute" or the like')
 
 
+def _join_options(command: argparse.ArgumentParser) -> None:
+    _stream_options(command)
+    command.add_argument(
+        "--max-disorder", help='how late a row can be, such as "1 day"; lets old join state expire'
+    )
+
+
 def _query_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     command.formatter_class = argparse.RawDescriptionHelpFormatter
