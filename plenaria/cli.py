@@ -6,7 +6,9 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plenaria.functions.text import is_valid_pattern
 from plenaria.operators.cleaning import as_stored, clean_events, with_row_order
 from plenaria.operators.dating import title_dates
 from plenaria.operators.extraction import read_sessions, session_events
@@ -17,9 +19,10 @@ from plenaria.queries.catalog import QUERIES
 from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.scale.scratch import materialize
 from plenaria.session import build_session
+from plenaria.sources import store
 from plenaria.sources.event_csv import read_csv_lines
 from plenaria.sources.folders import read_files
-from plenaria.sources.store import StoredTable, read_output
+from plenaria.sources.store import read_output
 from plenaria.sources.tables import stream_table
 from plenaria.streaming import events as event_streams
 from plenaria.streaming import transcripts as transcript_streams
@@ -42,7 +45,7 @@ _PATHS = {
 def diagnose(spark: SparkSession, args: Arguments) -> None:
     """Test-read the inbox and show what needs attention."""
     diagnosis = archive.diagnose_folders(spark, args.inbox, read_output(spark, args.roster))
-    StoredTable(spark, args.output).replace(diagnosis.files)
+    store.publish(spark, args.output, diagnosis._asdict())
     diagnosis.problems.show(truncate=False)
 
 
@@ -59,6 +62,11 @@ def extract_new(spark: SparkSession, args: Arguments) -> None:
 
 
 def rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Replace the event table with an extraction of the whole archive."""
+    extraction.rebuild_events(*_extraction_inputs(spark, args), args.output, _rules(args))
+
+
+def headlines(spark: SparkSession, args: Arguments) -> None:
     """Extract the whole archive to the event CSV and compute the headline figures from it."""
     dashboard.transcripts_to_dashboard(*_extraction_inputs(spark, args), args.output, _rules(args))
 
@@ -101,7 +109,7 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
 def refresh(spark: SparkSession, args: Arguments) -> None:
     """Replace all tables of the dashboard."""
     events = clean_events(_stored_events(spark, args), _rules(args).first_day)
-    dashboard.refresh_dashboard(events, args.output, _selection(args))
+    dashboard.refresh_dashboard(events, args.output, _selection(spark, args))
 
 
 def publish(spark: SparkSession, args: Arguments) -> None:
@@ -113,7 +121,7 @@ def export(spark: SparkSession, args: Arguments) -> None:
     """Export a filtered, sorted view as a dated CSV."""
     events = clean_events(_stored_events(spark, args), _rules(args).first_day)
     layout = {"sort_by": args.sort_by, "ascending": args.ascending, "per_council": args.per_council}
-    reports.export_view(events, args.output, args.day, _selection(args), **layout)
+    reports.export_view(events, args.output, args.day, _selection(spark, args), **layout)
 
 
 def follow_events(spark: SparkSession, args: Arguments) -> None:
@@ -149,7 +157,7 @@ def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query; show its first rows, or store them all with --output."""
     result = QUERIES[args.name](spark, args.data)
     if args.output:
-        StoredTable(spark, args.output).replace(result)
+        store.StoredTable(spark, args.output).replace(result)
     else:
         result.show()
 
@@ -172,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(extract, "inbox roster pages output", _rule_options, _layout_options)
     add(extract_new, "transcripts roster pages output", _rule_options)
     add(rebuild, "transcripts roster pages output", _rule_options)
+    add(headlines, "transcripts roster pages output", _rule_options)
     add(upsert, "transcripts inbox output")
     add(load, "csv output", _rule_options)
     add(validate, "events output", _rule_options)
@@ -244,7 +253,9 @@ def _rules(args: Arguments) -> Rules:
     return Rules(*args.term, video_link=args.video_link)
 
 
-def _selection(args: Arguments) -> Selection:
+def _selection(spark: SparkSession, args: Arguments) -> Selection:
+    if args.bill and spark.range(1).where(is_valid_pattern(F.lit(args.bill))).isEmpty():
+        raise SystemExit(f"plenaria: --bill {args.bill} is not a regular expression")
     return Selection(args.last_days, args.start, args.end, args.authors, args.statuses, args.bill)
 
 

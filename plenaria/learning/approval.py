@@ -59,7 +59,7 @@ def forecast_approvals(
         if base_rate is None:
             scored = bills.where(is_new).withColumn("probability", F.lit(0.5))
         else:
-            examples = _with_track_records(bills, base_rate)
+            examples = _with_track_records(bills, base_rate, folder)
             model = _train(examples.where("trains"))
             model.save(f"{folder}/{MODEL}")
             scored = model.transform(examples.where(is_new)).withColumn(
@@ -97,8 +97,11 @@ def open_bills(events: DataFrame, horizon_days: int) -> DataFrame:
     )
 
 
-def _with_track_records(bills: DataFrame, base_rate: float) -> DataFrame:
-    """Add smoothed approval rates. A training bill is left out of its own track records."""
+def _with_track_records(bills: DataFrame, base_rate: float, folder: str) -> DataFrame:
+    """Add smoothed approval rates, whose counts are stored beside the model that needs them.
+
+    A training bill is left out of its own track records.
+    """
     own_count = F.col("trains").cast("int")
     n_approved = F.zeroifnull("n_approved") - own_count * F.col("label") + _PRIOR_BILLS * base_rate
     n_bills = F.zeroifnull("n_bills") - own_count + _PRIOR_BILLS
@@ -107,8 +110,10 @@ def _with_track_records(bills: DataFrame, base_rate: float) -> DataFrame:
         record = training.groupBy(*group).agg(
             F.sum("label").alias("n_approved"), F.count("*").alias("n_bills")
         )
+        record.write.parquet(f"{folder}/{name}")
+        stored = bills.sparkSession.read.schema(record.schema).parquet(f"{folder}/{name}")
         rate = (n_approved / n_bills).alias(name)
-        bills = lookup(bills, record, group).select(*bills.columns, rate)
+        bills = lookup(bills, stored, group).select(*bills.columns, rate)
     return bills
 
 

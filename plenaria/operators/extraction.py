@@ -71,7 +71,7 @@ def read_sessions(
 def session_events(sessions: DataFrame) -> DataFrame:
     """One event for each bill with an author in each dated row of ``read_sessions``.
 
-    ``bill_no`` gives the order in which the bills came up in the transcript.
+    ``bill_no`` counts a transcript's bills from 1, in the order in which they came up.
     """
     bills = F.when(F.col("outcome") == PROCESSED, F.arrays_zip("bill_ids", "authors", "statuses"))
     return (
@@ -82,6 +82,7 @@ def session_events(sessions: DataFrame) -> DataFrame:
                 "author": F.col("bill.authors"),
                 "status": F.col("bill.statuses"),
                 "votes": F.lit(labels.NO_VOTES),
+                "bill_no": F.col("bill_no") + 1,
             }
         )
         .where(F.isnotnull("author"))

@@ -59,7 +59,6 @@ def publish_events(
         csv = partial(write_event_csv, detail, f"{folder}/{EVENT_CSV}", order, per_council)
         tables = {SUMMARY: summary_report(detail), **(attachments or {})}
         run_together(spark, [csv, *parquet_writes(folder, tables)])
-    logger.info("published %s", folder)
     return folder
 
 
@@ -80,7 +79,6 @@ def export_view(
     rows = calendar_columns(filter_events(events, selection))
     with new_edition(events.sparkSession, f"{output_dir}/eventos_{day:%Y%m%d}") as folder:
         write_event_csv(rows, folder, order, per_council, _EXPORT_HEADINGS)
-    logger.info("exported %s", folder)
     return folder
 
 

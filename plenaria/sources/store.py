@@ -6,6 +6,7 @@ old content in force. An output takes one writer at a time. Nothing is ever dele
 that sort before the last "full" one are superseded, and whoever owns the storage may clear them.
 """
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -21,6 +22,8 @@ from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
 from plenaria.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 # In a table with a key, the marker's name goes on with the key's columns: "_COMMITTED.a.b".
 _MARKER = "_COMMITTED"
 # A full commit supersedes everything before it; a delta adds to it.
@@ -122,7 +125,9 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.parquet(path)
     output, _, name = path.rstrip("/").rpartition("/")
     if output and _last_number(spark, output):
-        return spark.read.parquet(f"{current_edition(spark, output)}/{name}")
+        published = f"{current_edition(spark, output)}/{name}"
+        if filesystem.exists(spark, published):
+            return spark.read.parquet(published)
     raise FileNotFoundError(f"there is no table at {path}")
 
 
@@ -148,6 +153,7 @@ def _commit(
     folder = f"{path}/{stem}-{max(attempts, default=0) + 1:04d}"
     yield folder
     filesystem.touch(spark, f"{folder}/{'.'.join([_MARKER, *key])}")
+    logger.info("committed %s", folder)
 
 
 def _commits_in_force(spark: SparkSession, path: str) -> list[_Commit]:

@@ -104,10 +104,11 @@ def _fetched_in_time(waiting: DataFrame, pages: DataFrame, max_wait: dt.timedelt
         return F.floor(F.unix_seconds(instant) / math.ceil(max_wait.total_seconds()))
 
     near = F.explode(F.array(period("received_at"), period("received_at") + 1))
-    received_at = F.col("received_at")
+    # In seconds, because Spark adds whole days by the local clock, which daylight saving shifts.
+    deadline = F.col("received_at") + F.make_interval(secs=F.lit(max_wait.total_seconds()))
     matches = waiting.withColumn("period", near).join(
         pages.withColumn("page_period", period("fetched_at")),
         F.expr("video_id = page_video AND period = page_period")
-        & F.col("fetched_at").between(received_at, received_at + max_wait),
+        & F.col("fetched_at").between(F.col("received_at"), deadline),
     )
     return matches.select("transcript_id", "page_id", "video_id", "title_date")

@@ -38,7 +38,7 @@ def test_from_the_inbox_to_an_export(spark, run, tmp_path):
     run("export --events ~/report/PLs --output ~ --day 2031-06-01 --last-days 30 --bill ^7/")
     _, line = csv_rows(current_edition(spark, f"{tmp_path}/eventos_20310601"))
     assert line[:4] == ["1", "2031-05-09", "7/2031", "Ana Reis"]
-    assert tuples(read_output(spark, f"{tmp_path}/diagnosis"), "preview") == [(SESSION,)]
+    assert tuples(read_output(spark, f"{tmp_path}/diagnosis/files"), "preview") == [(SESSION,)]
 
 
 def test_from_a_merge_to_the_dashboard(spark, run, tmp_path):
@@ -67,6 +67,13 @@ def test_from_an_incremental_extraction_to_a_report_that_loads_again(spark, run,
     assert tuples(loaded, "line_id", "bill_id", "month_name") == [(2, "7/2031", "May")]
 
 
+def test_a_rebuild_and_the_headlines_cover_the_whole_archive(spark, run, tmp_path):
+    run(f"rebuild --transcripts ~/transcripts {SOURCES} --output ~/rebuilt")
+    run(f"headlines --transcripts ~/transcripts {SOURCES} --output ~/figures")
+    assert tuples(read_output(spark, f"{tmp_path}/rebuilt"), "author") == [("Ana Reis",)]
+    assert tuples(read_output(spark, f"{tmp_path}/figures/headline"), "n_approved") == [(1,)]
+
+
 def test_following_works_off_what_has_arrived(spark, run, tmp_path):
     run("follow-events --events ~/events --output ~/live")
     run(f"follow-transcripts --transcripts ~/transcripts {SOURCES} --output ~/live")
@@ -80,8 +87,10 @@ def test_the_help_says_what_each_query_returns(capsys):
     assert re.search(r"top_authors +Each council's ten most active", capsys.readouterr().out)
 
 
-def test_a_query_is_shown_and_missing_input_is_explained(run, odd_dir, capsys):
+def test_a_query_is_shown_and_bad_input_is_explained(run, odd_dir, capsys):
     run(f"query quality_score --data {odd_dir}")
     assert "quality_pct" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="there is no table at"):
         run("publish --events ~/missing --output ~/report")
+    with pytest.raises(SystemExit, match="not a regular expression"):
+        run("refresh --events ~/events --bill (7 --output ~/dashboard")

@@ -17,6 +17,7 @@ from tests import made_up
 from tests.support import assert_same_rows, connected_groups, executed_plan, settings, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
 
 @pytest.fixture(scope="module")
@@ -94,7 +95,7 @@ def test_components_follow_chains_of_any_length(spark, max_group_rows):
         for node in group
     ]
     links = [(scope, *edge) for scope, edges in scopes.items() for edge in edges]
-    with settings(spark, {limits.GROUP_ROWS.setting: max_group_rows}):
+    with settings(spark, SMALL_ARROW_BATCHES | {limits.GROUP_ROWS.setting: max_group_rows}):
         labelled = graphs.with_component(
             spark.createDataFrame([row[:2] for row in expected], "scope INT, node STRING"),
             spark.createDataFrame(links, "scope INT, node_1 STRING, node_2 STRING"),
@@ -129,7 +130,7 @@ def test_influence_equals_pagerank_over_all_pairs(spark, max_group_rows):
 
     fields = ("council_id", "session_date", "author")
     events = clean_events(made_up.stored(spark, *(dict(zip(fields, row)) for row in rows)))
-    with settings(spark, {limits.GROUP_ROWS.setting: max_group_rows}):
+    with settings(spark, SMALL_ARROW_BATCHES | {limits.GROUP_ROWS.setting: max_group_rows}):
         found = tuples(partnerships.author_influence(events))
     assert found == [
         (*a, len(weights[a]), pytest.approx(score[a], rel=1e-12)) for a in sorted(score)

@@ -64,5 +64,6 @@ def test_other_files_in_the_output_folder_are_left_alone(spark, tmp_path):
 def test_reading_what_was_never_stored_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nothing has been stored"):
         current_edition(spark, str(tmp_path))
+    publish(spark, str(tmp_path), {"other": rows(spark, ("a", 1))})
     with pytest.raises(FileNotFoundError, match="no table"):
         read_output(spark, f"{tmp_path}/missing")

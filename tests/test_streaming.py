@@ -51,8 +51,9 @@ class Feed:
 
 
 @pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+def small_state_in_a_zone_whose_clocks_change_that_week(spark):
+    chosen = {"spark.sql.shuffle.partitions": "2", "spark.sql.session.timeZone": "America/New_York"}
+    with settings(spark, chosen):
         yield
 
 
@@ -99,10 +100,8 @@ def test_a_late_transcript_counts_in_its_own_utc_day(spark, tmp_path):
     midnight = dt.datetime(2025, 3, 7, tzinfo=dt.UTC)
     text = "7 de março de 2025, PL 7/2025 👏"
     feed = Feed(spark, tmp_path, transcripts.stream_intake_counts, "transcripts")
-    with settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        feed.deliver([(1, 1, "a", midnight, text), (2, 1, "b", midnight + 52 * WEEK, "")])
-        late = [(3, 1, "c", midnight, "PL 8/2025"), (4, 1, "d", midnight - TICK, None)]
-        days = feed.deliver(late)
+    feed.deliver([(1, 1, "a", midnight, text), (2, 1, "b", midnight + 52 * WEEK, "")])
+    days = feed.deliver([(3, 1, "c", midnight, "PL 8/2025"), (4, 1, "d", midnight - TICK, None)])
     assert tuples(days) == [
         (dt.date(2025, 3, 6), 1, 1, 0, 0, 0),
         (dt.date(2025, 3, 7), 2, 0, 1, 2, len(text) + 9),
