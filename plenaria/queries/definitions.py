@@ -1,8 +1,9 @@
 """What the queries return, restated as plain DuckDB SQL in the ``sql`` folder.
 
-The statements favour clarity over speed and share no code with the Spark queries, so that each can
-be checked against the other. They read the input tables as views. A first line ``-- uses: a, b``
-names other statements that a statement reads like tables.
+The statements share no code with the Spark queries, so that each can be checked against the other.
+They favour clarity, and some compare all pairs, so they are for small tables only. They read the
+input tables as views. A first line ``-- uses: a, b`` names other statements that a statement reads
+like tables.
 """
 
 from importlib import resources

@@ -1,14 +1,19 @@
 -- uses: clean_events
 WITH RECURSIVE heard AS (
-    SELECT DISTINCT council_id, session_date, source_file, bill_id
+    SELECT DISTINCT
+        council_id, session_date, source_file, bill_id,
+        min(source_file) OVER (PARTITION BY council_id, session_date, bill_id) AS first_file
     FROM clean_events
     WHERE bill_id <> '' AND source_file <> ''
 ), links AS (
-    SELECT DISTINCT council_id, session_date, a.source_file, b.source_file AS other
-    FROM heard AS a
-    JOIN heard AS b USING (council_id, session_date, bill_id)
+    SELECT
+        council_id,
+        session_date,
+        unnest([h.source_file, first_file]) AS source_file,
+        unnest([first_file, h.source_file]) AS other
+    FROM heard AS h
 ), reached AS (
-    SELECT council_id, session_date, source_file, source_file AS origin FROM heard
+    SELECT council_id, session_date, first_file AS source_file, first_file AS origin FROM heard
     UNION
     SELECT council_id, session_date, other, origin
     FROM reached
