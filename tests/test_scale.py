@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from plenaria.operators import partnerships
 from plenaria.operators.cleaning import clean_events
 from plenaria.scale import graphs, groups, joins, limits
-from plenaria.scale.scratch import materialize
+from plenaria.scale.scratch import materialize, scratch_folder
 from tests import made_up
 from tests.support import assert_same_rows, connected_groups, executed_plan, settings, tuples
 
@@ -140,3 +141,20 @@ def test_influence_equals_pagerank_over_all_pairs(spark, max_group_rows):
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_crowded_date_does_not_hide_a_bloc_or_a_top_pair(spark):
+    crowd = [{"author": f"guest {i}"} for i in range(300)]
+    days = ("2025-03-07", "2025-03-14", "2025-03-21")
+    regulars = [{"author": author, "session_date": day} for day in days for author in "abcde"]
+    events = clean_events(made_up.stored(spark, *crowd, *regulars))
+    blocs = partnerships.author_blocs(events)
+    assert tuples(blocs.where("bloc_size > 1")) == [(1, author, "a", 5) for author in "abcde"]
+    pairs = tuples(partnerships.top_pairs(events), "author_1", "author_2", "frequency")
+    assert pairs == [(*pair, 3) for pair in combinations("abcde", 2)]
