@@ -30,7 +30,7 @@ class SizeSplit(NamedTuple):
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table that is too small to occupy the cores; larger ones are left as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def largest_group(rows: DataFrame, group: Sequence[str]) -> int:

@@ -20,8 +20,9 @@ _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # One council can hold a third of a table; splitting it is worth another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Text shrinks about tenfold in Parquet, so even a small split is worth a task of its own.
+    # These tables compress about tenfold, so even a small piece is worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The JVM lower-cases Portuguese just as ICU does, without the seconds that ICU takes to load.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.parquet.compression.codec": "zstd",
