@@ -5,7 +5,7 @@ functions here measure the groups first and take a second, exact route for overs
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -99,28 +99,40 @@ def with_previous(
     return result
 
 
+def running_totals(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    amounts: Mapping[str, Column],
+    n_ranges: int | None = None,
+) -> DataFrame:
+    """All rows, with each of ``amounts`` summed over their group up to and including the row.
+
+    The sorted rows are cut into ranges, each range is summed by itself, and the totals of the
+    ranges before it are added. So no task sees the whole of a large group.
+    """
+    partitioning = [n_ranges, *group, *order] if n_ranges else [*group, *order]
+    # Range boundaries come from a sample. Storing the ranges makes both readers see the same ones.
+    ranges = materialize(
+        rows.repartitionByRange(*partitioning).withColumn("_range", F.spark_partition_id())
+    )
+    piece = [*group, "_range"]
+    start = Window.unboundedPreceding
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(start, -1)
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(start, Window.currentRow)
+    before = [F.sum(F.sum(amount)).over(earlier).alias(name) for name, amount in amounts.items()]
+    offsets = ranges.groupBy(*piece).agg(F.struct(*before).alias("_before"))
+    totals = {
+        name: F.coalesce(F.col("_before")[name], F.lit(0)) + F.sum(amount).over(so_far)
+        for name, amount in amounts.items()
+    }
+    return lookup(ranges, offsets, piece).withColumns(totals).drop("_range", "_before")
+
+
 def _row_number(group: Sequence[str], order: Order) -> Column:
     return F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
 
 
 def _number_oversized(split: SizeSplit, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Cut the sorted rows into ranges, number each range, and add the size of those before it."""
     n_ranges = math.ceil(split.n_oversized / limits.GROUP_ROWS.of(split.oversized.sparkSession))
-    # Range boundaries come from a sample. Storing the ranges makes both readers see the same ones.
-    ranges = materialize(
-        split.oversized.repartitionByRange(n_ranges, *group, *order).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    )
-    piece = [*group, "_range"]
-    running_total = F.sum("count").over(Window.partitionBy(*group).orderBy("_range"))
-    offsets = (
-        ranges.groupBy(*piece)
-        .count()
-        .select(*piece, (running_total - F.col("count")).alias("_offset"))
-    )
-    return (
-        lookup(ranges, offsets, piece)
-        .withColumn(name, F.col("_offset") + _row_number(piece, order))
-        .drop("_range", "_offset")
-    )
+    return running_totals(split.oversized, group, order, {name: F.lit(1)}, n_ranges)

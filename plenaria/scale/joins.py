@@ -24,6 +24,11 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "le
     return rows.join(side.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_small(side: DataFrame, n_bytes: int) -> DataFrame:
+    """``side``, marked for broadcast if its measured ``n_bytes`` allow it and else left to shuffle."""
+    return F.broadcast(side) if n_bytes <= limits.BROADCAST_BYTES.of(side.sparkSession) else side
+
+
 def salted_lookup(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], row_id: str, rows_per_key: int
 ) -> DataFrame:
