@@ -29,6 +29,9 @@ def with_component(
     ``links`` has the ``scope`` columns and two ends, ``<node>_1`` and ``<node>_2``; a null end
     links nothing. Chains may be of any length. A node without links is its own component.
     """
+    if not scope:
+        rows, links = (table.withColumn("_graph", F.lit(0)) for table in (rows, links))
+        return with_component(rows, links, ["_graph"], node, name).drop("_graph")
     ends = (f"{node}_1", f"{node}_2")
     edges = links.select(*scope, F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where("high != low"))

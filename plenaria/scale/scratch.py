@@ -1,15 +1,20 @@
 """Intermediate tables in shared storage, where they outlive any executor."""
 
+import contextlib
 import tempfile
 import uuid
+import weakref
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plenaria.sources import filesystem
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -25,12 +30,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a stored table.
 
     This cuts the lineage, lets several readers each scan only their own columns, and tells the
-    planner the table's real size.
+    planner the table's real size. The shuffles that led to it are freed at once.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(folder, compression="zstd")
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            filesystem.remove_folder(table.sparkSession, folder)
+
+
+@contextlib.contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, do not leave shuffle files to the garbage collector."""
+    is_unset = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def _shared_folder(spark: SparkSession) -> str:

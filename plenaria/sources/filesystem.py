@@ -39,6 +39,12 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has made, with all that is in it."""
+    store, location = _locate(spark, path)
+    store.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
