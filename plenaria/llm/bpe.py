@@ -1,12 +1,14 @@
 """Byte-level BPE encoding and decoding with a vocabulary in the ``tokenizers`` JSON format.
 
-A task cuts its texts at spaces where no token can span the cut, and encodes each distinct chunk
+A task cuts its texts at places that no token can span, and encodes each distinct chunk only
 once. Merges are applied from a priority queue of ranks over a doubly linked list of symbols, so a
 word of n bytes takes O(n log n) steps. Neither direction shuffles.
 """
 
 import heapq
 import json
+import re
+import string
 from array import array
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -14,9 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from plenaria.llm import batches
 
@@ -137,18 +140,26 @@ class _Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self.byte_ids, self.merges, self.added = vocabulary[1:]
-        self.piece = regex.compile(_PIECE)
-        longest_first = map(regex.escape, sorted(self.added, key=len, reverse=True))
-        self.added_token = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        # Regex engines differ in which letters they know; the format's own engine decides.
+        self.splitter = Split(Regex(_PIECE), "isolated")
+        longest_first = map(re.escape, sorted(self.added, key=len, reverse=True))
+        self.added_token = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         # A space before one of these bytes opens a piece, whatever precedes it.
         self.opens_piece = np.arange(256) > 0x20
         self.opens_piece[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in self.added)]] = False
+        # So does an ASCII sign after a letter, unless it may be inside an added token.
+        self.is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        signs = set(string.punctuation).difference(*self.added)
+        self.is_sign = np.isin(np.arange(256), [ord(sign) for sign in signs])
         self.cache: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> batches.Columns:
         data, text_offsets = batches.flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & self.opens_piece[data[1:]]
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        is_cut[spaces] = self.opens_piece[data[spaces + 1]]
+        signs = np.flatnonzero(self.is_sign[data])
+        is_cut[signs] = self.is_letter[data[signs - 1]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = pc.dictionary_encode(batches.binary_values(data, cuts))
@@ -166,7 +177,7 @@ class _Encoder:
             if part in self.added:
                 ids.append(self.added[part])
                 continue
-            for piece in self.piece.findall(part):
+            for piece, _ in self.splitter.pre_tokenize_str(part):
                 symbols = [self.byte_ids[byte] for byte in piece.encode()]
                 ids.fromlist(merge_symbols(symbols, self.merges))
         packed = ids.tobytes()

@@ -2,10 +2,22 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenaria.llm import bpe, mixing, quality, search, sharding, url_filter
+from plenaria.llm import (
+    bpe,
+    language,
+    language_model,
+    mixing,
+    near_duplicates,
+    quality,
+    repeated_spans,
+    search,
+    sharding,
+    url_filter,
+)
+from plenaria.llm.corpus import in_fold
 from plenaria.llm.url_filter import ALLOW, BLOCK, SiteRule
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize, scratch_folder
@@ -62,6 +74,42 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, as learned from the three quarters that are not held out."""
+    docs, held_out = read_table(spark, data_dir), held_out_of_language_training()
+    found = language.identify("text", language.train_identifier(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id",
+        "held_out",
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        F.size("found.runs").alias("n_runs"),
+    )
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under models of the nine tenths that are not held out."""
+    return language_model.score_documents(read_table(spark, data_dir), in_fold(0, n_folds=10))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies."""
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir))
+
+
+def span_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is repeated text, with a digest of the rest."""
+    text, spans = F.col("row.text"), F.col("spans")
+    n_removed = F.aggregate(spans, F.lit(0), lambda n, span: n + span["stop"] - span["start"])
+    return repeated_spans.find_repeated_spans(read_table(spark, data_dir)).select(
+        "row.doc_id",
+        F.zeroifnull(F.octet_length(text)).cast("bigint").alias("n_bytes"),
+        n_removed.cast("bigint").alias("n_removed"),
+        F.size(spans).cast("bigint").alias("n_spans"),
+        F.sha2(repeated_spans.remaining_bytes(text, spans), 256).alias("kept_sha256"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all others."""
     vector = search.quantize(F.col("embedding")).alias("vector")
@@ -74,6 +122,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return digest_tokens(read_table(spark, data_dir))
 
 
+def held_out_of_language_training() -> Column:
+    """Whether a document is in the quarter on which language identification is measured."""
+    return in_fold(2, n_folds=4)
+
+
 def default_vocabulary() -> bpe.Vocabulary:
     """The production vocabulary, from the folder that ``TOKENIZER_DIR`` names."""
     return bpe.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
