@@ -177,7 +177,7 @@ class _Encoder:
             if part in self.added:
                 ids.append(self.added[part])
                 continue
-            for piece, _ in self.splitter.pre_tokenize_str(part):
+            for piece in self._pieces(part):
                 symbols = [self.byte_ids[byte] for byte in piece.encode()]
                 ids.fromlist(merge_symbols(symbols, self.merges))
         packed = ids.tobytes()
@@ -186,3 +186,8 @@ class _Encoder:
                 self.cache.clear()
             self.cache[chunk] = packed
         return packed
+
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() and text.removeprefix(" ").isalpha():
+            return [text]
+        return [piece for piece, _ in self.splitter.pre_tokenize_str(text)]
