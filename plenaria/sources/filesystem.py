@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +19,21 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toUri().toASCIIString()
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below a folder that match a pattern. The folder's own name is taken literally."""
-    store, location = _locate(spark, re.sub(r"[][{}*?]", r"\\\g<0>", folder) + f"/{pattern}")
-    return [match.getPath().toString() for match in store.globStatus(location) or ()]
+def below(folder: str, pattern: str) -> str:
+    """A pattern for paths below a folder whose own name is taken literally."""
+    return re.sub(r"[][{}*?]", r"\\\g<0>", folder) + f"/{pattern}"
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[str]:
+    """The sorted paths ``below`` a folder that match a pattern."""
+    store, location = _locate(spark, below(folder, pattern))
+    return _Paths(store.globStatus(location) or ())
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -45,6 +57,19 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     store.delete(location, True)
 
 
+class _Paths(Sequence[str]):
+    """A listing that stays in the JVM, since every path that is fetched takes round trips."""
+
+    def __init__(self, statuses) -> None:
+        self._statuses, self._length = statuses, len(statuses)
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, index: int) -> str:
+        return self._statuses[range(self._length)[index]].getPath().toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

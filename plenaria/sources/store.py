@@ -2,10 +2,12 @@
 
 Every write goes to a new, numbered subfolder, which counts once its marker file exists. A reader
 therefore sees the old content or the new, never a mix, and a job that stops half-way leaves the
-old content in force. An output takes one writer at a time. Nothing is ever deleted; subfolders
-that sort before the last "full" one are superseded, and whoever owns the storage may clear them.
+old content in force. An output takes one writer at a time. Nothing is ever deleted. A "full"
+subfolder supersedes all before it and a "from<n>" one those numbered from n on; whoever owns the
+storage may clear what is superseded.
 """
 
+import bisect
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,9 +28,13 @@ logger = logging.getLogger(__name__)
 
 # In a table with a key, the marker's name goes on with the key's columns: "_COMMITTED.a.b".
 _MARKER = "_COMMITTED"
-# A full commit supersedes everything before it; a delta adds to it.
-_FULL = "full"
+# A delta adds to the table. A merged commit supersedes the commits from a number on, and a full
+# one all before it. Commits of one number sort in this order, and the last counts.
 _DELTA = "delta"
+_MERGED = "from"
+_FULL = "full"
+# Appended commits of this size are not merged any further.
+_SETTLED_BYTES = 256 * 2**20
 _CONCURRENT_ACTIONS = 6
 
 _Result = TypeVar("_Result")
@@ -66,11 +72,9 @@ class StoredTable:
         if not key or len(commits) == 1:
             return self._scan(commits)
         bulk, changes = self._scan(commits[:1]), self._scan(commits[1:])
-        commit_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-        latest = first_per_key(changes.withColumn("_commit", commit_name), key, [F.desc("_commit")])
         # Stored alone, the changed keys can usually be broadcast, so the bulk is not shuffled.
         unchanged = lookup(bulk, materialize(changes.select(*key)), key, "left_anti")
-        return unchanged.unionByName(latest.drop("_commit"))
+        return unchanged.unionByName(_latest(changes, key))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -87,6 +91,24 @@ class StoredTable:
         """Rewrite the table as one full commit, so that readers have no deltas to resolve."""
         self._write(self.read(), _FULL, self.last_commit())
 
+    def merge_recent(self) -> None:
+        """Merge the latest commits into one, going back while they outweigh the next older one.
+
+        So a row is rewritten only when its commit at least doubles, and few commits stay in force.
+        """
+        commits = _required_commits(self.spark, self.path)
+        recent, n_bytes = [], 0
+        for commit in reversed(commits):
+            size = filesystem.size(self.spark, commit.folder)
+            is_settled = size >= _SETTLED_BYTES and not self._key
+            if is_settled or len(recent) > 1 and size > n_bytes:
+                break
+            recent, n_bytes = [commit, *recent], n_bytes + size
+        if len(recent) > 1:
+            rows = _latest(self._scan(recent), self._key) if self._key else self._scan(recent)
+            kind = _FULL if recent == commits else f"{_MERGED}{recent[0].number:010d}"
+            self._write(rows.hint("rebalance"), kind, commits[-1].number)
+
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         return self.spark.read.parquet(*(commit.folder for commit in commits))
 
@@ -124,13 +146,18 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
     if filesystem.exists(spark, path):
         return spark.read.parquet(path)
     output, _, name = path.rstrip("/").rpartition("/")
-    if output and _last_number(spark, output):
-        published = f"{current_edition(spark, output)}/{name}"
-        if filesystem.exists(spark, published):
-            return spark.read.parquet(published)
+    if published := output and published_part(spark, output, name):
+        return spark.read.parquet(published)
     raise FileNotFoundError(f"there is no table at {path}")
 
 
+def published_part(spark: SparkSession, output: str, name: str) -> str | None:
+    """The folder ``name`` in the edition last published at ``output``, if there is one."""
+    latest = next(_commits_in_force(spark, output), None)
+    folder = latest and f"{latest.folder}/{name}"
+    return folder if folder and filesystem.exists(spark, folder) else None
+
+
 def parquet_writes(folder: str, tables: Mapping[str, DataFrame]) -> list[Callable[[], None]]:
     """For ``run_together``: the actions that write each table to ``<folder>/<name>``."""
     return [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
@@ -156,24 +183,34 @@ def _commit(
     logger.info("committed %s", folder)
 
 
-def _commits_in_force(spark: SparkSession, path: str) -> list[_Commit]:
-    """The last full commit, if there is one, and the deltas after it, oldest first."""
-    in_force: dict[int, _Commit] = {}
-    for marker in sorted(filesystem.glob(spark, path, f"[0-9]*-*-*/{_MARKER}*")):
-        folder, _, marker_name = marker.rpartition("/")
-        number, kind, _ = folder.rpartition("/")[2].split("-")
-        if kind == _FULL:
-            in_force.clear()
-        in_force[int(number)] = _Commit(int(number), folder, marker_name.split(".")[1:])
-    return list(in_force.values())
+def _commits_in_force(spark: SparkSession, path: str) -> Iterator[_Commit]:
+    """The commits that make up the table, newest first. Superseded folders are not looked into."""
+    folders = filesystem.glob(spark, path, "[0-9]" * 10 + "-*-*")
+    n_left = len(folders)
+    while n_left:
+        n_left -= 1
+        parent, _, name = folders[n_left].rpartition("/")
+        number, kind, _ = name.split("-", 2)
+        if markers := filesystem.glob(spark, f"{parent}/{name}", f"{_MARKER}*"):
+            key = markers[0].rpartition("/")[2].split(".")[1:]
+            yield _Commit(int(number), f"{parent}/{name}", key)
+            first = {_FULL: "", _DELTA: number}.get(kind, kind.removeprefix(_MERGED))
+            n_left = bisect.bisect_left(folders, f"{parent}/{first}", hi=n_left)
 
 
 def _required_commits(spark: SparkSession, path: str) -> list[_Commit]:
-    commits = _commits_in_force(spark, path)
+    commits = list(_commits_in_force(spark, path))
     if not commits:
         raise FileNotFoundError(f"nothing has been stored at {path}")
-    return commits
+    return commits[::-1]
 
 
 def _last_number(spark: SparkSession, path: str) -> int:
-    return max((commit.number for commit in _commits_in_force(spark, path)), default=0)
+    return next((commit.number for commit in _commits_in_force(spark, path)), 0)
+
+
+def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of the rows of several commits, the one from the last commit for each key."""
+    commit_name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
+    latest = first_per_key(changes.withColumn("_commit", commit_name), key, [F.desc("_commit")])
+    return latest.drop("_commit")

@@ -14,7 +14,7 @@ from plenaria.operators.cleaning import clean_events
 from plenaria.operators.overview import monthly_status
 from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.sources.store import StoredTable
-from plenaria.streaming.sinks import RunningJob, start_batches, start_upserts
+from plenaria.streaming.sinks import RunningJob, commit_batch, start_batches, start_upserts
 
 
 def stream_monthly_status(
@@ -49,7 +49,7 @@ def stream_dedupe_events(
         keys = batch.groupBy(*EVENT_KEY).agg(
             F.min_by("event", "event.row_id").alias("event"), F.bool_or("is_new").alias("is_new")
         )
-        table.add(keys.where("is_new").select("event.*"), number)
+        commit_batch(table, keys.where("is_new").select("event.*"), number)
 
     both = arrivals.unionByName(new_keys, allowMissingColumns=True)
     return RunningJob(start_batches(both, append_firsts, output_dir, every), table)

@@ -1,9 +1,11 @@
 """Writing a stream to a ``StoredTable``, one commit per micro-batch.
 
 A commit bears its batch's number, so a batch that is run again after a failure counts once.
+Every few batches the latest small commits are merged, without rewriting the rest of the table.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plenaria.sources.store import StoredTable
 
-_COMMITS_BETWEEN_COMPACTIONS = 100
+_COMMITS_BETWEEN_MERGES = 10
 
 
 class RunningJob(NamedTuple):
@@ -32,6 +34,15 @@ def await_all(jobs: Sequence[RunningJob]) -> None:
         jobs = [job for job in jobs if not job.query.awaitTermination(timeout=1)]
 
 
+def commit_batch(
+    table: StoredTable, rows: DataFrame, number: int, compact_every: int | None = None
+) -> None:
+    """Add a micro-batch to a table, and merge the recent commits when it is time."""
+    table.add(rows, number)
+    if number % (compact_every or _COMMITS_BETWEEN_MERGES) == 0:
+        table.merge_recent()
+
+
 def start_batches(
     rows: DataFrame,
     commit: Callable[[DataFrame, int], None],
@@ -56,14 +67,9 @@ def start_upserts(
     output_dir: str,
     name: str,
     every: str | None,
-    compact_every: int = _COMMITS_BETWEEN_COMPACTIONS,
+    compact_every: int | None = None,
 ) -> RunningJob:
     """Keep the table ``name`` equal to a streaming aggregate, writing only the changed rows."""
     table = StoredTable(aggregate.sparkSession, f"{output_dir}/{name}", key)
-
-    def upsert(changes: DataFrame, number: int) -> None:
-        table.add(changes, number)
-        if number % compact_every == 0:
-            table.compact()
-
+    upsert = partial(commit_batch, table, compact_every=compact_every)
     return RunningJob(start_batches(aggregate, upsert, output_dir, every, "update"), table)

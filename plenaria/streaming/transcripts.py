@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from plenaria.operators.aliases import index_aliases
 from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.scale.scratch import materialize
 from plenaria.sources.store import StoredTable
-from plenaria.streaming.sinks import RunningJob, start_batches, start_upserts
+from plenaria.streaming.sinks import RunningJob, commit_batch, start_batches, start_upserts
 
 
 def stream_extract_events(
@@ -35,9 +36,9 @@ def stream_extract_events(
     def extract(batch: DataFrame, number: int) -> None:
         sessions = extraction.read_sessions(batch, *static, rules).persist()
         try:
-            events.add(extraction.session_events(sessions), number)
+            commit_batch(events, extraction.session_events(sessions), number)
             outcomes = extraction.file_outcomes(sessions)
-            skipped.add(outcomes.where(F.col("outcome") != extraction.PROCESSED), number)
+            commit_batch(skipped, outcomes.where(F.col("outcome") != extraction.PROCESSED), number)
         finally:
             sessions.unpersist()
 
@@ -89,7 +90,8 @@ def stream_title_dating(
         dated = dated.withWatermark("fetched_at", max_disorder)
     matches = _fetched_in_time(waiting, dated.dropDuplicates(["page_id", "fetched_at"]), max_wait)
     table = StoredTable(transcripts.sparkSession, f"{output_dir}/matches")
-    return RunningJob(start_batches(matches, table.add, output_dir, every), table)
+    append = partial(commit_batch, table)
+    return RunningJob(start_batches(matches, append, output_dir, every), table)
 
 
 def _fetched_in_time(waiting: DataFrame, pages: DataFrame, max_wait: dt.timedelta) -> DataFrame:

@@ -37,6 +37,22 @@ def test_later_rows_supersede_those_of_their_key_before_and_after_compaction(spa
     assert tuples(read_output(spark, table.path)) == [(None, 2), ("a", 3), ("b", 4), ("c", 3)]
 
 
+@pytest.mark.parametrize("key", [[], ["key"]])
+def test_small_commits_are_merged_without_rewriting_a_large_one(spark, tmp_path, key):
+    table = StoredTable(spark, str(tmp_path), key)
+    table.add(spark.range(5000).selectExpr("md5(string(id)) AS key", "0 AS value"))
+    bulk = set(table.read().inputFiles())
+    for value in (2, 3, 4):
+        table.add(rows(spark, ("a", value)))
+    table.merge_recent()
+    table.add(rows(spark, ("a", 4)), number=4)
+    table.add(rows(spark, ("b", 5)))
+    appended = [] if key else [("a", 2), ("a", 3)]
+    assert tuples(table.read().where("value > 0")) == [*appended, ("a", 4), ("b", 5)]
+    files = {file for file in table.read().inputFiles() if str(tmp_path) in file}
+    assert bulk < files and len(files - bulk) == 2
+
+
 def test_a_table_can_be_replaced_by_rows_computed_from_it(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(rows(spark, ("a", 1), ("b", 2)))

@@ -155,6 +155,14 @@ def test_with_an_interval_a_job_keeps_running(spark, tmp_path):
     assert tuples(job.table.read(), "n_events") == [(2,)]
 
 
+def test_an_appended_table_is_merged_as_it_goes(spark, odd_tables, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "_COMMITS_BETWEEN_MERGES", 2)
+    feed = Feed(spark, tmp_path, events.stream_dedupe_events, "bill_events")
+    table = feed.deliver_with_a_failure(sorted(odd_tables["bill_events"]))
+    assert_same_rows(table.collect(), cleaning.dedupe_events(inputs.stored(spark, odd_dir)).collect())
+    assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == 2
+
+
 def test_an_upserted_table_is_compacted_as_it_goes(spark, tmp_path):
     def start(stream, output_dir):
         counts = stream.groupBy("council_id").count()
