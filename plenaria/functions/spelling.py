@@ -1,42 +1,24 @@
-"""Keys under which different spellings of one name meet.
-
-Two texts are one edit apart exactly when one of them is a deletion of the other, or when deleting
-the same position from both leaves the same text. Joining on deletions therefore finds every typo
-without comparing all names with each other.
-"""
+"""Comparing spellings of a name."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plenaria.functions.text import text_before
-
 
 def fold(text: Column | str) -> Column:
     """The text in lower case and without accents."""
     return F.arrow_udf(_drop_combining_marks, "string")(F.lower(text))
 
 
-def deletions(text: Column) -> Column:
-    """``array<struct<variant, slot>>``: the text without its character at each position."""
-    return F.transform(
-        _positions(text),
-        lambda slot: F.struct(
-            F.overlay(text, F.lit(""), slot, 1).alias("variant"), slot.alias("slot")
-        ),
-    )
-
-
-def leading_words(text: Column) -> Column:
-    """The text cut off at each of its spaces: "ana da luz" gives "ana" and "ana da"."""
-    space = F.lit(" ")
-    copies = F.array_repeat(text, F.regexp_count(text, space))
-    return F.transform(copies, lambda copy, i: text_before(copy, space, i + 1))
+def within_one_edit(first: Column | str, second: Column | str) -> Column:
+    """Whether one insertion, deletion or replacement at most parts the texts; linear in length."""
+    return F.levenshtein(first, second, 1) >= 0
 
 
-def _positions(text: Column) -> Column:
-    return F.array_remove(F.sequence(F.lit(0), F.length(text)), 0)
+def leads(words: str, text: str) -> Column:
+    """Whether one column holds the leading words of another, as "ana da" of "ana da luz"."""
+    return F.startswith(text, F.concat(words, F.lit(" ")))
 
 
 def _drop_combining_marks(texts: pa.Array) -> pa.Array:

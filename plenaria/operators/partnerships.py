@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from plenaria.columns import AUTHOR, COUNCIL, SESSION
 from plenaria.scale import limits
 from plenaria.scale.graphs import co_membership_rank, with_component
-from plenaria.scale.groups import largest_group, numbered, top
-from plenaria.scale.joins import lookup, ordered_pairs
+from plenaria.scale.groups import numbered, split_by_group_size, top
+from plenaria.scale.joins import lookup
+from plenaria.scale.pairs import ordered_pairs, pairs_between, pairs_of_small_groups, tiled_join
 from plenaria.scale.scratch import materialize
 
 _PAIR = ("author_1", "author_2")
+_BY_FIRST_ROW = (SESSION, "author", "first_row")
 
 
 def session_pairs(events: DataFrame) -> DataFrame:
     """Every two authors of a session date, the one who appears first in the table first."""
-    return _pairs(_appearances(events))
+    return ordered_pairs(materialize(_appearances(events)), *_BY_FIRST_ROW)
 
 
 def pair_frequencies(events: DataFrame) -> DataFrame:
@@ -41,9 +43,15 @@ def pair_frequencies(events: DataFrame) -> DataFrame:
 def top_pairs(events: DataFrame, k: int = 10) -> DataFrame:
     """Each council's ``k`` most frequent ``session_pairs``; (A, B) and (B, A) count separately."""
     appearances = materialize(_appearances(events))
-    if largest_group(appearances, SESSION) > limits.PAIRED_MEMBERS.of(events.sparkSession):
-        appearances = materialize(_contenders(appearances, k))
-    return _most_frequent(appearances, k).select(
+    split = split_by_group_size(appearances, SESSION, limits.PAIRED_MEMBERS)
+    if split.n_oversized:
+        councils = materialize(split.oversized.select(*COUNCIL).distinct())
+        crowded = materialize(lookup(appearances, councils, COUNCIL, "left_semi"))
+        calm = lookup(appearances, councils, COUNCIL, "left_anti")
+        counted = _count(pairs_of_small_groups(calm, *_BY_FIRST_ROW)).union(_contenders(crowded, k))
+    else:
+        counted = _count(pairs_of_small_groups(appearances, *_BY_FIRST_ROW))
+    return _most_frequent(counted, k).select(
         *COUNCIL, "position", *_PAIR, "frequency", F.concat_ws(" & ", *_PAIR).alias("label")
     )
 
@@ -54,7 +62,9 @@ def author_blocs(events: DataFrame, min_shared_dates: int = 3) -> DataFrame:
     A bloc is named after its first author in code-point order. An author alone is a bloc too.
     """
     appearances = materialize(_appearances(events).drop("first_row"))
-    links = _regular_partners(appearances, min_shared_dates)
+    regulars = _calendars(appearances).where(F.size("dates") >= min_shared_dates)
+    alike = regulars.select(*AUTHOR, "proxy").toDF(*COUNCIL, *_PAIR)
+    links = alike.union(_regular_partners(regulars.where("author = proxy"), min_shared_dates))
     authors = appearances.select(*AUTHOR).distinct()
     members = materialize(with_component(authors, links, COUNCIL, "author", "bloc"))
     sizes = members.groupBy(*COUNCIL, "bloc").agg(F.count("*").alias("bloc_size"))
@@ -73,69 +83,90 @@ def _appearances(events: DataFrame) -> DataFrame:
     return authored.groupBy(*SESSION, "author").agg(F.min("row_id").alias("first_row"))
 
 
-def _pairs(appearances: DataFrame) -> DataFrame:
-    return ordered_pairs(appearances, SESSION, "author", "first_row")
+def _count(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*COUNCIL, *_PAIR).agg(F.count("*").alias("frequency"))
 
 
-def _most_frequent(appearances: DataFrame, k: int) -> DataFrame:
-    counted = _pairs(appearances).groupBy(*COUNCIL, *_PAIR).agg(F.count("*").alias("frequency"))
+def _most_frequent(counted: DataFrame, k: int) -> DataFrame:
     return top(counted, COUNCIL, [F.desc("frequency"), *_PAIR], k)
 
 
 def _contenders(appearances: DataFrame, k: int) -> DataFrame:
-    """The appearances of the authors who can be in one of their council's first ``k`` pairs.
+    """Each council's first ``k`` counted pairs, found without pairing everyone.
 
-    The pairs among the busiest authors show what frequency that takes at least, and no pair is more
-    frequent than either author's number of dates.
+    A pair is at most as frequent as the dates on which its first author is not the last to appear.
+    Authors are tried as first in the order of that bound and their name, which is the order of the
+    ranking, in growing batches until nobody is left who could displace the k-th pair.
     """
-    authors = appearances.groupBy(*AUTHOR).agg(F.count("*").alias("n_dates"))
-    busiest = top(authors, COUNCIL, [F.desc("n_dates"), "author"], k)
-    bar = (
-        _most_frequent(lookup(appearances, busiest, AUTHOR, "left_semi"), k)
-        .where(F.col("position") == k)
-        .select(*COUNCIL, F.col("frequency").alias("bar"))
-    )
-    contenders = lookup(authors, bar, COUNCIL).where("bar IS NULL OR n_dates >= bar")
-    return lookup(appearances, contenders, AUTHOR, "left_semi")
+    ends = appearances.groupBy(*SESSION).agg(F.max("first_row").alias("last_row"))
+    leading = lookup(appearances, ends, SESSION).where("first_row < last_row")
+    untried = materialize(leading.groupBy(*AUTHOR).agg(F.count("*").alias("bound")))
+    best, batch_size = None, k
+    while True:
+        batch = materialize(top(untried, COUNCIL, [F.desc("bound"), "author"], batch_size))
+        firsts = lookup(appearances, batch, AUTHOR, "left_semi")
+        counted = _count(pairs_between(firsts, appearances, *_BY_FIRST_ROW))
+        ranked = materialize(_most_frequent(counted if best is None else counted.union(best), k))
+        best = ranked.drop("position")
+        rest = lookup(untried, batch, AUTHOR, "left_anti")
+        untried = materialize(
+            lookup(rest, ranked.where(F.col("position") == k), COUNCIL)
+            .where("frequency IS NULL OR bound > frequency OR bound = frequency AND author < author_1")
+            .select(*AUTHOR, "bound")
+        )
+        if untried.isEmpty():
+            return best
+        batch_size *= 8
+
+
+def _calendars(appearances: DataFrame) -> DataFrame:
+    """The ``dates`` that each author shares with anyone, the quietest first, and their ``proxy``.
+
+    Authors with the same dates have the same partners, so the first of them can stand for all.
+    """
+    crowds = appearances.groupBy(*SESSION).agg(F.count("*").alias("crowd")).where("crowd > 1")
+    # One entry per day of the calendar at most, however many events the author has.
+    by_crowd = F.sort_array(F.collect_list(F.struct("crowd", "session_date")))["session_date"]
+    shared = lookup(appearances, crowds, SESSION, "inner")
+    calendars = materialize(shared.groupBy(*AUTHOR).agg(by_crowd.alias("dates")))
+    proxies = calendars.groupBy(*COUNCIL, "dates").agg(F.min("author").alias("proxy"))
+    return materialize(lookup(calendars, proxies, [*COUNCIL, "dates"]))
 
 
-def _regular_partners(appearances: DataFrame, min_shared_dates: int) -> DataFrame:
-    """The authors who share at least ``min_shared_dates``, found by prefix filtering.
+def _regular_partners(regulars: DataFrame, min_shared_dates: int) -> DataFrame:
+    """The pairs of ``_calendars`` that share at least ``min_shared_dates``, by prefix filtering.
 
     The quietest date that such a pair shares has the other shared dates ranking above it. So each
     author's most crowded ``min_shared_dates - 1`` dates need not be paired to find every candidate,
     which spares a date on which a whole council has been dumped. Candidates are checked in full.
     """
-    crowds = appearances.groupBy(*SESSION).agg(F.count("*").alias("crowd"))
-    # One entry per day of the calendar at most, however many events the author has.
-    by_crowd = F.sort_array(F.collect_list(F.struct("crowd", "session_date")))["session_date"]
-    regulars = materialize(
-        lookup(appearances, crowds, SESSION)
-        .groupBy(*AUTHOR)
-        .agg(by_crowd.alias("dates"))
-        .where(F.size("dates") >= min_shared_dates)
-    )
     quiet_dates = F.slice("dates", 1, F.size("dates") - min_shared_dates + 1)
     quiet = regulars.select(*AUTHOR, F.explode(quiet_dates).alias("session_date"))
     candidates = ordered_pairs(quiet, SESSION, "author", "author").drop("session_date").distinct()
     for end in (1, 2):
-        side = regulars.toDF(*COUNCIL, f"author_{end}", f"dates_{end}")
+        side = regulars.select(*AUTHOR, "dates").toDF(*COUNCIL, f"author_{end}", f"dates_{end}")
         candidates = lookup(candidates, side, [*COUNCIL, f"author_{end}"])
-    return candidates.where(F.size(F.array_intersect("dates_1", "dates_2")) >= min_shared_dates)
+    n_shared = F.size(F.array_intersect("dates_1", "dates_2"))
+    return candidates.where(n_shared >= min_shared_dates).select(*COUNCIL, *_PAIR)
 
 
 def _partner_counts(appearances: DataFrame) -> DataFrame:
-    """Count partners without pairs: a session is a bitmap of authors, and an author ORs theirs."""
-    seats = numbered(appearances.select(*AUTHOR).distinct(), COUNCIL, ["author"], "seat")
-    bitmaps = (
+    """Count partners without pairs: a session is a bitmap of authors, and a proxy ORs theirs."""
+    calendars = _calendars(appearances)
+    seats = numbered(calendars.select(*AUTHOR), COUNCIL, ["author"], "seat")
+    bitmaps = materialize(
         lookup(appearances, seats, AUTHOR, "inner")
         .groupBy(*SESSION, F.expr("seat DIV 64").alias("word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(seat % 64)))").alias("bits"))
     )
-    return (
-        lookup(appearances, bitmaps, SESSION, "inner")
-        .groupBy(*AUTHOR, "word")
+    attended = calendars.where("author = proxy").select(
+        *COUNCIL, "proxy", F.explode("dates").alias("session_date")
+    )
+    counts = (
+        tiled_join(attended, bitmaps, SESSION)
+        .groupBy(*COUNCIL, "proxy", "word")
         .agg(F.bit_count(F.bit_or("bits")).alias("n_met"))
-        .groupBy(*AUTHOR)
+        .groupBy(*COUNCIL, "proxy")
         .agg((F.sum("n_met") - 1).alias("n_partners"))
     )
+    return lookup(calendars, counts, [*COUNCIL, "proxy"]).select(*AUTHOR, "n_partners")

@@ -1,13 +1,19 @@
-"""The many spellings of one author: aliases, cut-off names, lost accents and typos."""
+"""The many spellings of one author: aliases, cut-off names, lost accents and typos.
+
+Two texts are one edit apart exactly when one of them is a deletion of the other, or when deleting
+the same position from both leaves the same text. Joining on such variants therefore finds every
+typo without comparing all names. Only their hashes are built, so the work is linear in a name's
+length, and each match is then verified on the names themselves.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plenaria.columns import AUTHOR, COUNCIL
-from plenaria.functions.spelling import deletions, fold, leading_words
+from plenaria.functions.spelling import fold, leads, within_one_edit
 from plenaria.operators.cleaning import trim_fields
+from plenaria.scale import limits
 from plenaria.scale.graphs import with_component
-from plenaria.scale.groups import spread
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
 
@@ -18,6 +24,9 @@ MATCH_RULES = ("name", "alias", "prefix", "typo")
 _WHOLE = 0
 _LEADING_WORDS = -1
 
+_VARIANT = [*COUNCIL, "variant"]
+_ENDS = ("id_1", "id_2")
+
 
 def author_spellings(stored: DataFrame) -> DataFrame:
     """Each council's distinct authors, with their number of events and their ``folded`` form."""
@@ -39,7 +48,7 @@ def resolve_author_names(stored: DataFrame, roster: DataFrame) -> DataFrame:
     """
     spellings = materialize(author_spellings(stored))
     forms = materialize(_member_forms(roster))
-    fits = _literal_fits(spellings, forms).unionByName(_typo_fits(spellings, forms)).distinct()
+    fits = _literal_fits(spellings, forms).unionByName(_near_fits(spellings, forms)).distinct()
     per_rule = fits.groupBy(*AUTHOR, "rule").agg(
         F.count("*").cast("int").alias("n_candidates"),
         F.min(F.struct("member_id", "member_name")).alias("member"),
@@ -79,34 +88,13 @@ def _rule(name: str) -> Column:
     return F.lit(MATCH_RULES.index(name))
 
 
-def _variant(text: Column, slot: int) -> Column:
-    return F.struct(text.alias("variant"), F.lit(slot).alias("slot"))
-
-
-def _whole_and_deletions() -> Column:
-    folded = F.col("folded")
-    return F.concat(F.array(_variant(folded, _WHOLE)), deletions(folded))
-
-
 def _member_forms(roster: DataFrame) -> DataFrame:
     """Every folded text that names a member outright, with the rule under which it does."""
     member = (*COUNCIL, "member_id", "member_name")
     written = F.posexplode(F.concat(F.array("member_name"), "aliases")).alias("index", "written")
-    is_name, folded = F.col("index") == 0, F.col("folded")
-
-    def form(text: Column, rule: str) -> Column:
-        return F.struct(text.alias("folded"), _rule(rule).alias("rule"))
-
-    name_forms = F.concat(
-        F.array(form(folded, "name")),
-        F.transform(leading_words(folded), lambda words: form(words, "prefix")),
-    )
-    forms = F.when(is_name, name_forms).otherwise(F.array(form(folded, "alias")))
-    return (
-        roster.select(*member, written)
-        .withColumn("folded", fold("written"))
-        .select(*member, F.inline(forms))
-    )
+    rule = F.when(F.col("index") == 0, _rule("name")).otherwise(_rule("alias"))
+    forms = roster.select(*member, written)
+    return forms.select(*member, fold("written").alias("folded"), rule.alias("rule"))
 
 
 def _literal_fits(spellings: DataFrame, forms: DataFrame) -> DataFrame:
@@ -114,36 +102,82 @@ def _literal_fits(spellings: DataFrame, forms: DataFrame) -> DataFrame:
     return matched.select(*AUTHOR, "rule", "member_id", "member_name")
 
 
-def _typo_fits(spellings: DataFrame, forms: DataFrame) -> DataFrame:
-    unmatched = spellings.join(forms, [*COUNCIL, "folded"], "left_anti")
-    typed = unmatched.select(*AUTHOR, F.inline(_whole_and_deletions()).alias("variant", "typed"))
-    official = forms.where(F.col("rule") == _rule("name")).select(
-        *COUNCIL, "member_id", "member_name", F.inline(_whole_and_deletions())
-    )
-    one_edit = (F.col("typed") == F.col("slot")) | (F.least("typed", "slot") == _WHOLE)
-    # The planner does not know that both sides have been multiplied, so it must not broadcast one.
-    return (
-        typed.join(official.hint("merge"), [*COUNCIL, "variant"])
-        .where(one_edit)
-        .select(*AUTHOR, _rule("typo").alias("rule"), "member_id", "member_name")
-    )
+def _near_fits(spellings: DataFrame, forms: DataFrame) -> DataFrame:
+    """The members whose official name a spelling starts, or misses by one edit."""
+    members = forms.where(F.col("rule") == _rule("name")).drop("rule")
+    typed = _distinct_texts(spellings.join(forms, [*COUNCIL, "folded"], "left_anti"))
+    official = _distinct_texts(members)
+    first, second = _end(_variants(typed), 1), _end(_variants(official), 2)
+    replaced = lookup(first.where(F.col("slot") > _WHOLE), second, [*_VARIANT, "slot"], "inner")
+    candidates = replaced.select(*_ENDS).union(_cut(first, second)).union(_cut(second, first))
+    rule = F.when(leads("folded_1", "folded_2"), _rule("prefix")).otherwise(_rule("typo"))
+    fits = _verified(candidates, typed, official).withColumn("rule", rule)
+    for end, side in enumerate((spellings, members), start=1):
+        side = side.withColumnRenamed("folded", f"folded_{end}")
+        fits = lookup(fits, side, [*COUNCIL, f"folded_{end}"], "inner")
+    return fits.select(*AUTHOR, "rule", "member_id", "member_name")
 
 
 def _spelling_links(spellings: DataFrame) -> DataFrame:
-    """Enough links to connect every group, at most one per spelling and variant.
+    """Enough links to connect every group, at most two per spelling and variant.
 
-    All spellings that share a variant are linked to it if it is itself a spelling. Otherwise those
-    that share its slot are linked to one of their number.
+    All spellings that share a variant are linked to it if it is itself a spelling, and those that
+    share its slot too are linked to one of their number.
     """
-    cut_short = F.transform(
-        leading_words(F.col("folded")), lambda words: _variant(words, _LEADING_WORDS)
+    texts = _distinct_texts(spellings)
+    variants = _variants(texts)
+    deletions, place = variants.where(F.col("slot") > _WHOLE), [*_VARIANT, "slot"]
+    hubs = deletions.groupBy(*place).agg(F.min("id").alias("id_1"), F.count("*").alias("n_sharing"))
+    replaced = lookup(_end(deletions, 2), hubs.where("n_sharing > 1"), place, "inner")
+    candidates = replaced.select(*_ENDS).union(_cut(_end(variants, 2), _end(variants, 1)))
+    return _verified(candidates.where("id_1 != id_2"), texts, texts)
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    texts = rows.select(*COUNCIL, "folded").distinct()
+    return materialize(texts.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _variants(texts: DataFrame) -> DataFrame:
+    """The hash of each text whole, with each character deleted, and cut off at each space.
+
+    A text's hash is the XOR of a hash for every character and its position. Running XORs then give
+    each variant's hash: those of the characters before the slot, and of those after it moved up.
+    """
+    characters = F.array_prepend(F.array_remove(F.split("folded", ""), ""), "")
+    spelled = texts.repartition(limits.shuffle_partitions(texts.sparkSession), "id").select(
+        *COUNCIL, "id", F.posexplode(characters).alias("slot", "character")
     )
-    variants = spread(spellings).select(
-        *COUNCIL, "folded", F.inline(F.concat(_whole_and_deletions(), cut_short))
+    slot = F.col("slot")
+    here, moved = (
+        F.when(slot > _WHOLE, F.xxhash64("character", slot - shift)).otherwise(0) for shift in (0, 1)
     )
-    sharing = Window.partitionBy(*COUNCIL, "variant")
-    is_spelling = F.bool_or(F.col("slot") == _WHOLE).over(sharing)
-    neighbour = F.lag(F.struct("slot", "folded")).over(sharing.orderBy("slot", "folded"))
-    shares_slot = (F.col("slot") > _WHOLE) & (neighbour["slot"] == F.col("slot"))
-    target = F.when(is_spelling, F.col("variant")).when(shares_slot, neighbour["folded"])
-    return variants.select(*COUNCIL, F.col("folded").alias("folded_1"), target.alias("folded_2"))
+    in_order = Window.partitionBy("id").orderBy("slot")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(here).over(so_far).bitwiseXOR(here)
+    after = F.bit_xor(moved).over(whole).bitwiseXOR(F.bit_xor(moved).over(so_far))
+    variant = F.when(slot == _WHOLE, F.bit_xor(here).over(whole)).otherwise(before.bitwiseXOR(after))
+    hashed = spelled.withColumns({"variant": variant, "before": before})
+
+    cut_off = F.struct(F.col("before").alias("variant"), F.lit(_LEADING_WORDS).alias("slot"))
+    n_kinds = F.when(F.col("character") == " ", 2).otherwise(1)
+    kinds = F.slice(F.array(F.struct("variant", "slot"), cut_off), 1, n_kinds)
+    return materialize(hashed.select(*COUNCIL, "id", F.inline(kinds)))
+
+
+def _end(rows: DataFrame, end: int) -> DataFrame:
+    return rows.withColumnsRenamed({"id": f"id_{end}", "folded": f"folded_{end}"})
+
+
+def _cut(longer: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The pairs in which a variant of one text is the whole of the other."""
+    wholes = shorter.where(F.col("slot") == _WHOLE).drop("slot")
+    return lookup(longer, wholes, _VARIANT, "inner").select(*_ENDS)
+
+
+def _verified(candidates: DataFrame, firsts: DataFrame, seconds: DataFrame) -> DataFrame:
+    """The candidates, with both texts, whose first leads the second or is an edit away from it."""
+    pairs = lookup(candidates.distinct(), _end(firsts, 1), ["id_1"], "inner")
+    pairs = lookup(pairs, _end(seconds, 2).drop(*COUNCIL), ["id_2"], "inner")
+    return pairs.where(leads("folded_1", "folded_2") | within_one_edit("folded_1", "folded_2"))

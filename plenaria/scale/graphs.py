@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from plenaria.scale import limits
 from plenaria.scale.groups import SizeSplit, split_by_group_size
 from plenaria.scale.joins import lookup
-from plenaria.scale.scratch import materialize
+from plenaria.scale.scratch import materialize, release
 
 
 def with_component(
@@ -128,12 +128,14 @@ def _joined_stars(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
             .select(*scope, "high", F.coalesce("smallest", "low").alias("low"))
             .distinct()
         )
+        release(edges)
         leaf = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
         edges = materialize(
             lookup(lifted, smallest_neighbours(lifted), [*scope, "high"])
             .select(*scope, leaf.alias("high"), F.col("smallest").alias("low"))
             .distinct()
         )
+        release(lifted)
     return edges
 
 
@@ -170,8 +172,11 @@ def _joined_rank(
     nodes = lookup(weights, uniform, scope).withColumn("score", F.col("uniform"))
     brought = F.col("score") / F.col("weight")
     next_score = (1 - damping) * F.col("uniform") + damping * F.sum(F.col("pooled") - brought)
+    stored = nodes
     for _ in range(iterations):
-        seated = lookup(seats, materialize(nodes), [*scope, node])
+        earlier, stored = stored, materialize(nodes)
+        release(earlier)
+        seated = lookup(seats, stored, [*scope, node])
         pools = seated.groupBy(*scope, meeting).agg(F.sum(brought).alias("pooled"))
         nodes = (
             lookup(seated, pools, [*scope, meeting])

@@ -33,11 +33,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
-    """The number of rows in the largest group."""
-    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-
-
 def split_by_group_size(
     rows: DataFrame, group: Sequence[str], limit: limits.Limit = limits.GROUP_ROWS
 ) -> SizeSplit:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.scale import limits
@@ -25,7 +25,7 @@ def lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "le
 
 
 def broadcast_if_small(side: DataFrame, n_bytes: int) -> DataFrame:
-    """``side``, marked for broadcast if its measured ``n_bytes`` allow it and else left to shuffle."""
+    """``side``, marked for broadcast if its measured ``n_bytes`` allow; else left to shuffle."""
     return F.broadcast(side) if n_bytes <= limits.BROADCAST_BYTES.of(side.sparkSession) else side
 
 
@@ -35,53 +35,21 @@ def salted_lookup(
     """A left ``lookup`` that deals each hot key out in shares of about ``rows_per_key`` rows.
 
     Adaptive execution judges a partition by its bytes. This is for rows that are small but costly
-    to process after the join. Only the rows of ``side`` that belong to hot keys are copied.
+    to process after the join. Only the rows of ``side`` that belong to hot keys are copied, and
+    no more often than there are shuffle partitions to send them to.
     """
+    n_partitions = limits.shuffle_partitions(rows.sparkSession)
     sizes = rows.groupBy(*keys).count().where(F.col("count") > rows_per_key)
     hot = F.broadcast(
         sizes.orderBy(F.desc("count"), *keys)
         .limit(_MAX_SALTED_KEYS)
         .select(*keys, F.ceil(F.col("count") / rows_per_key).alias("_n_salts"))
     )
-    n_salts = F.coalesce("_n_salts", F.lit(1))
+    n_salts = F.least(F.coalesce("_n_salts", F.lit(1)), F.lit(n_partitions))
 
     def salted(table: DataFrame, salt: Column) -> DataFrame:
         return lookup(table, hot, keys).withColumn("_salt", salt).drop("_n_salts")
 
-    shares, copies = salted(rows, _one_of(n_salts, row_id)), salted(side, _each_of(n_salts))
+    shares = salted(rows, F.pmod(F.xxhash64(row_id), n_salts))
+    copies = salted(side, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return lookup(shares, copies, [*keys, "_salt"]).drop("_salt")
-
-
-def ordered_pairs(members: DataFrame, group: Sequence[str], member: str, order: str) -> DataFrame:
-    """Each two members of a group as ``<member>_1`` and ``<member>_2``, the lower ``order`` first.
-
-    The square of a large group is cut into tiles, each with a join key of its own. One task counts
-    a group's members, but none is left with all of its pairs.
-    """
-    size = F.count("*").over(Window.partitionBy(*group))
-    striped = members.withColumn("_size", size).where("_size > 1")
-    n_strips = F.ceil(F.col("_size") / limits.PAIRED_MEMBERS.of(members.sparkSession))
-
-    def side(number: int, own: str, other: str) -> DataFrame:
-        return striped.select(
-            *group,
-            F.col(member).alias(f"{member}_{number}"),
-            F.col(order).alias(f"_order_{number}"),
-            _one_of(n_strips, member).alias(own),
-            _each_of(n_strips).alias(other),
-        )
-
-    return (
-        side(1, "_row", "_column")
-        .join(side(2, "_column", "_row").hint("merge"), [*group, "_row", "_column"])
-        .where("_order_1 < _order_2")
-        .select(*group, f"{member}_1", f"{member}_2")
-    )
-
-
-def _one_of(n_shares: Column, identity: str) -> Column:
-    return F.pmod(F.xxhash64(identity), n_shares)
-
-
-def _each_of(n_shares: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), n_shares - 1))

@@ -26,3 +26,8 @@ TEXTS_PER_KEY = Limit("spark.plenaria.maxTextsPerKey", 200)
 ALIASES_PER_ROW = Limit("spark.plenaria.maxAliasesPerRow", 1000)
 # The size up to which the aliases of all councils are broadcast.
 BROADCAST_BYTES = Limit("spark.plenaria.maxBroadcastBytes", 32 * 2**20)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

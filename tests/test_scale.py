@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from plenaria.operators import partnerships
 from plenaria.operators.cleaning import clean_events
-from plenaria.scale import graphs, groups, joins, limits
-from plenaria.scale.scratch import materialize, scratch_folder
+from plenaria.scale import graphs, groups, joins, limits, pairs
+from plenaria.scale.scratch import materialize, release, scratch_folder
 from tests import made_up
 from tests.support import assert_same_rows, connected_groups, executed_plan, settings, tuples
 
@@ -71,12 +71,21 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, skewed):
     assert max(Counter(row.task for row in rows if row.key is None).values()) < 300
 
 
+def test_a_hot_keys_side_is_copied_no_more_often_than_there_are_partitions(spark, monkeypatch):
+    sides = []
+    lookup = joins.lookup
+    monkeypatch.setattr(joins, "lookup", lambda *args: sides.append(args[1]) or lookup(*args))
+    rows = spark.range(5000).withColumn("key", F.lit(1))
+    joins.salted_lookup(rows, rows.groupBy("key").count(), ["key"], "id", rows_per_key=2)
+    assert sides[-1].count() == limits.shuffle_partitions(spark)
+
+
 def test_tiles_yield_every_pair_once(spark):
     members = [(size, member) for size in (1, 2, 5, 6, 41) for member in range(size)]
     frame = spark.createDataFrame(members, "size INT, member INT")
     with settings(spark, {limits.PAIRED_MEMBERS.setting: "5"}):
-        pairs = tuples(joins.ordered_pairs(frame, ["size"], "member", "member"))
-    assert pairs == [(n, *pair) for n in (2, 5, 6, 41) for pair in combinations(range(n), 2)]
+        found = tuples(pairs.ordered_pairs(frame, ["size"], "member", "member"))
+    assert found == [(n, *pair) for n in (2, 5, 6, 41) for pair in combinations(range(n), 2)]
 
 
 @pytest.mark.parametrize("max_group_rows", ["100000", "40"])
@@ -143,6 +152,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file://")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_intermediate_tables_can_be_released(spark):
+    table = materialize(spark.range(3, numPartitions=1))
+    file = Path(table.inputFiles()[0].removeprefix("file://"))
+    release(spark.read.parquet(str(file.parent)), table.select("id"))
+    assert file.exists()
+    release(table)
+    assert not file.parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
@@ -158,3 +176,30 @@ def test_a_crowded_date_does_not_hide_a_bloc_or_a_top_pair(spark):
     assert tuples(blocs.where("bloc_size > 1")) == [(1, author, "a", 5) for author in "abcde"]
     pairs = tuples(partnerships.top_pairs(events), "author_1", "author_2", "frequency")
     assert pairs == [(*pair, 3) for pair in combinations("abcde", 2)]
+
+
+@pytest.mark.parametrize("n_dates", [1, 3])
+def test_a_crowd_of_twenty_thousand_is_never_paired(spark, monkeypatch, n_dates):
+    n_authors, n_joined, tiled_join = 20_000, [], pairs.tiled_join
+
+    def counting(*arguments):
+        joined = materialize(tiled_join(*arguments))
+        n_joined.append(joined.count())
+        return joined
+
+    for module in (pairs, partnerships):
+        monkeypatch.setattr(module, "tiled_join", counting)
+    events = spark.range(n_authors * n_dates).selectExpr(
+        "id AS row_id",
+        "1L AS council_id",
+        f"date_add(DATE '2025-03-01', int(id DIV {n_authors})) AS session_date",
+        f"format_string('%05d', id % {n_authors}) AS author",
+    )
+    ranked = tuples(partnerships.top_pairs(events), "author_1", "author_2", "frequency")
+    assert ranked == [("00000", f"{second:05d}", n_dates) for second in range(1, 11)]
+    blocs = partnerships.author_blocs(events).groupBy("bloc_size").count()
+    assert tuples(blocs) == [(n_authors if n_dates == 3 else 1, n_authors)]
+    influence = partnerships.author_influence(events)
+    scores = influence.groupBy("n_partners", F.round("score", 12).alias("score")).count()
+    assert tuples(scores) == [(n_authors - 1, 1 / n_authors, n_authors)]
+    assert sum(n_joined) < 11 * n_authors * n_dates

@@ -6,7 +6,7 @@ from collections import Counter
 
 from plenaria.operators import spellings
 from tests import made_up
-from tests.support import assert_same_rows, connected_groups
+from tests.support import assert_same_rows, connected_groups, tuples
 
 LETTERS = "aaAábç ßøж한👏" + made_up.ACUTE
 
@@ -70,3 +70,20 @@ def test_groups_are_the_chains_of_close_spellings(spark):
     rows = [{"council_id": c, "author": a} for c in councils for a in councils[c].elements()]
     groups = spellings.author_spelling_groups(made_up.stored(spark, *rows, {"author": " "}))
     assert_same_rows(groups.collect(), expected)
+
+
+def test_a_name_of_a_hundred_thousand_characters_is_matched_exactly(spark):
+    name = "ab " * 20_000 + "c" * 40_000
+    fits = {
+        name[:50_000] + "x" + name[50_001:]: "typo",
+        name + "c": "typo",
+        name[:29_999]: "prefix",
+        name.upper(): "name",
+        "xy" + name[2:]: "none",
+    }
+    stored = made_up.stored(spark, *({"author": author} for author in fits))
+    roster = made_up.table(spark, "roster", [(1, 1, name, [])])
+    resolved = dict(tuples(spellings.resolve_author_names(stored, roster), "author", "match_rule"))
+    assert [resolved[author] for author in fits] == list(fits.values())
+    sizes = dict(tuples(spellings.author_spelling_groups(stored), "author", "group_size"))
+    assert [sizes[author] for author in fits] == [4, 4, 4, 4, 1]
