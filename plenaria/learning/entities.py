@@ -1,18 +1,23 @@
 """People, places and organisations in the transcripts, found without a roster or a language model.
 
-A name is a run of capitalised words, and a cue beside it tells its type. The corpus fills the two
-gaps that this leaves: it shows which words are ordinary ones, so that captions written all in one
-case get their capitals back, and a name that is cued anywhere in a council's sessions is also
-recognised there without a cue.
+A name is a run of capitalised words, and a cue beside it tells its type. The corpus fills the gaps
+that this leaves. It shows which words are ordinary ones, so that the word that opens a sentence is
+not taken for a name and lines written all in one case get their capitals back. And the names that
+do have a cue somewhere teach in which company each type appears, which types all the others.
 """
 
+import re
+
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plenaria.columns import COUNCIL
+from plenaria.functions.outcomes import percentage
 from plenaria.functions.spelling import fold
 from plenaria.functions.text import LETTER, words
+from plenaria.labels import MONTH_NAMES
 from plenaria.scale.groups import first_per_key
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
@@ -21,107 +26,232 @@ PERSON = "person"
 PLACE = "place"
 ORGANISATION = "organisation"
 
+# The types as readers mark them.
+_MARKED_TYPES = {"PER": PERSON, "LOC": PLACE, "ORG": ORGANISATION}
+
 # Cues: what precedes the name of a person or a place, what follows a name in a roll call, and the
 # words with which the name of an organisation begins.
 _TITLES = (
-    r"vereadora?|prefeit[oa]|secretári[oa]|deputad[oa]|governadora?|senhora?|doutora?|dra?\."
-    r"|professora?|pastora?|mestr[ea]|autoria\sde"
+    r"vereadora?|prefeit[oa]|president[ea]|secretári[oa]|deputad[oa]|governadora?|senhora?"
+    r"|doutora?|[ds]ra?\.|professora?|pastora?|mestr[ea]|autoria\sde"
 )
 _PLACE_KINDS = "bairro|vila|estrada|rua|avenida|praça|alto|distrito|município|cidade"
 _ROLL_CALL_ANSWERS = "presente|ausente"
 _INSTITUTIONS = (
-    "Câmara|Prefeitura|Secretaria|Comissão|Conselho|Poder|Mesa|Tribunal|Ministério|Associação"
-    "|Sindicato|Instituto|Fundação|Universidade|Escola|Hospital"
-)
+    "câmara prefeitura secretaria comissão conselho poder mesa tribunal ministério associação "
+    "sindicato instituto fundação universidade escola hospital"
+).split()
+
+# Often capitalised, but no names: what qualifies an office, forms of address, and documents.
+_OFFICE_QUALIFIERS = "municipal|estadual|federal|geral|interin[oa]"
+_ADDRESSES = "excelência|excelentíssim[oa]|vossa|vice|senhor[ea]s|vereador[ea]s|[ds]ra?"
+_DOCUMENTS = (
+    "projeto lei emenda requerimento indicação moção decreto ofício ata sessão ordem hino"
+).split()
 
+# Adverbs that open sentences. With the stop words, they are ordinary even in a tiny corpus.
+_OPENERS = "ontem hoje amanhã agora então assim ainda aqui ali lá antes porém contudo logo".split()
+
+# What the word before a name, or its shape, suggests until the corpus has shown better.
+_SEED_CLUES = {
+    PLACE: ["after em", "after no", "after na", "after ao", "after até", "after para"],
+    PERSON: ["after com", "after por", "after segundo", "shape full name"],
+    ORGANISATION: ["after da", "after pela", "after à", "after empresa"],
+}
+
+# Follows a capital that was guessed. It is an invisible combining mark, so folding drops it.
+_GUESSED = "\N{COMBINING GRAPHEME JOINER}"
+
+_ONE_CASE_LINE = r"(?md)^(?:[^\p{Lu}\n]++|[^\p{Ll}\n]++)$"
 _PARTICLE = r"(?:d[aeo]s?\s)?"
 # A capitalised word; one before a colon is a label, such as a speaker's, and continues no name.
-_NAME_WORD = r"\p{Lu}\p{M}*+\p{Ll}[\p{Ll}\p{M}]*+"
+_NAME_WORD = (
+    rf"(?=\p{{Lu}})(?!(?i:{_TITLES}|{_ADDRESSES})(?!{LETTER}))"
+    r"\p{Lu}\p{M}*+\p{Ll}[\p{Ll}\p{M}]*+"
+)
 _NAME = rf"{_NAME_WORD}(?:(?!\n{_NAME_WORD}:)\s{_PARTICLE}{_NAME_WORD})*+"
 # Capitals amid lower case, other than the abbreviations for a bill and a doctor.
 _ACRONYM = rf"(?=[A-Z])(?<=\p{{Ll}}\s|\A)(?!PL[^A-Z]|DRA?\.)[A-Z]{{2,6}}+(?!\s*+\p{{Lu}}|{LETTER})"
 
-# Its groups are a title, a kind of place, the name, and the answer to a roll call.
+# Its groups are a title, a kind of place, any other word before the name, the name, and the answer
+# to a roll call.
 _CANDIDATE = (
     rf"(?U)(?<!{LETTER})"
-    rf"(?:(?i:({_TITLES})\s)++|(?i:({_PLACE_KINDS}))\s{_PARTICLE})?"
+    rf"(?:(?i:({_TITLES})\s(?:(?:{_OFFICE_QUALIFIERS})\s)?)++|(?i:({_PLACE_KINDS}))\s{_PARTICLE}"
+    rf"|(\p{{Ll}}{LETTER}*+,?)\s(?=\p{{Lu}})(?!(?i:{_PLACE_KINDS})\s))?"
     rf"({_NAME}|{_ACRONYM})"
     rf"(,\s(?:{_ROLL_CALL_ANSWERS}))?"
 )
 
-# Ordinary prose has a capitalised word at least once in this many characters.
-_MAX_CHARACTERS_PER_CAPITAL = 250
-_MAX_ORDINARY_WORDS = 30_000
+_NAMED = [*COUNCIL, "key"]
 
 
 def named_entities(transcripts: DataFrame) -> DataFrame:
     """One row per transcript, ``entity`` and ``entity_type``, with the number of mentions.
 
-    ``n_cued`` of the mentions had a cue; the others were recognised from the council's sessions.
+    ``n_cued`` of the mentions had a cue. The others have the type that the name's cues in the
+    council's sessions give it or, if it has none, the type of the names that keep such company.
     Spellings that differ only in case or accents are one entity, spelled as it most often is there.
     """
-    readable = transcripts.where(F.isnotnull("text"))
-    ordinary = _ordinary_words(readable)
-    found = materialize(_candidates(_with_capitals(readable, ordinary), ordinary))
-    name = [*COUNCIL, "key"]
-    votes = found.where(F.isnotnull("cued_type")).groupBy(*name, "cued_type", "entity").count()
-    known = first_per_key(votes, name, [F.desc("count"), "cued_type", "entity"]).select(
-        *name, "entity", F.col("cued_type").alias("usual_type")
-    )
+    readable = transcripts.where(F.isnotnull("text")).select("transcript_id", *COUNCIL, "text")
+    ordinary = materialize(_ordinary_words(readable))
+    found = materialize(_mentions(_with_capitals(readable, ordinary), ordinary))
+
+    # A guessed capital, or one that opens a sentence, does not make a name by itself.
+    evident = found.where("is_evident")
+    spelled = _most_frequent(evident, "entity", F.when(F.col("is_guessed"), 0.01).otherwise(1))
+    cued = materialize(_most_frequent(evident.where(F.isnotnull("cued_type")), "cued_type"))
+    types = cued.toDF(*_NAMED, "usual_type").union(_types_by_company(evident, cued))
     return (
-        lookup(found.drop("entity"), known, name, "inner")
-        .withColumn("entity_type", F.coalesce("cued_type", "usual_type"))
+        lookup(found.drop("entity"), spelled.join(types, _NAMED, "left"), _NAMED, "inner")
+        .withColumn("entity_type", F.coalesce("cued_type", "usual_type", F.lit(PERSON)))
         .groupBy("transcript_id", *COUNCIL, "entity", "entity_type")
-        .agg(F.count("*").alias("n_mentions"), F.count("cued_type").alias("n_cued"))
+        .agg(
+            F.sum("n").alias("n_mentions"),
+            F.sum(F.when(F.isnotnull("cued_type"), F.col("n")).otherwise(0)).alias("n_cued"),
+        )
     )
 
 
-def _is_cased() -> Column:
-    n_capitalised = F.regexp_count("text", F.lit(r"\p{Lu}\p{Ll}"))
-    return n_capitalised > F.length("text") / _MAX_CHARACTERS_PER_CAPITAL
-
+def entity_accuracy(entities: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per type, how many names that readers marked in a transcript were found, and typed alike."""
+    key = fold(F.regexp_replace("entity", r"(?U)\s", " ")).alias("key")
+    types = F.map_from_arrays(F.lit(list(_MARKED_TYPES)), F.lit(list(_MARKED_TYPES.values())))
+    marked = (
+        reviews.select("transcript_id", F.inline("marks"))
+        .select("transcript_id", key, F.try_element_at(types, "entity_type").alias("entity_type"))
+        .dropna()
+        .distinct()
+    )
+    found = entities.select("transcript_id", key, "entity_type").groupBy("transcript_id", "key")
+    found = found.agg(F.collect_set("entity_type").alias("found_as"))
+    tally = (
+        marked.join(found, ["transcript_id", "key"], "left")
+        .groupBy("entity_type")
+        .agg(
+            F.count("*").alias("n_marked"),
+            F.count("found_as").alias("n_found"),
+            F.count_if(F.array_contains("found_as", F.col("entity_type"))).alias("n_right"),
+        )
+    )
+    return tally.withColumn("recall_pct", percentage("n_right", "n_marked"))
 
-def _ordinary_words(transcripts: DataFrame) -> str:
-    """The most widespread words that properly cased texts write in lower case, as an SQL list.
 
-    One list is parsed far faster than thousands of literals are built. A word holds only letters.
-    """
-    counts = (
-        transcripts.select(F.explode(F.when(_is_cased(), F.array_distinct(words("text")))))
-        .toDF("word")
-        .groupBy("word")
-        .count()
-        .where(F.lower("word") == F.col("word"))
+def _ordinary_words(transcripts: DataFrame) -> DataFrame:
+    """Every ``word`` that lines of mixed case more often write small than capitalise in passing."""
+    written = rf"(?U)(?<!{LETTER})(?:\p{{Ll}}|(?<=[\p{{Ll}},] )\p{{Lu}}){LETTER}*+"
+    mixed = F.regexp_replace("text", _ONE_CASE_LINE, "")
+    uses = transcripts.select(
+        F.explode(F.array_distinct(F.regexp_extract_all(mixed, F.lit(written), 0))).alias("written")
     )
-    widespread = counts.orderBy(F.desc("count"), "word").limit(_MAX_ORDINARY_WORDS).collect()
-    stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
-    return ", ".join(f"'{word}'" for word in [*(row.word for row in widespread), *stop_words])
+    word = F.lower("written")
+    lead = F.sum(F.when(word == F.col("written"), F.col("count")).otherwise(-F.col("count")))
+    learned = uses.groupBy("written").count().groupBy(word.alias("word")).agg(lead.alias("lead"))
+    listed = " ".join([*StopWordsRemover.loadDefaultStopWords("portuguese"), *_OPENERS])
+    given = transcripts.sparkSession.range(1).select(F.explode(F.split(F.lit(listed), " ")))
+    return learned.where("lead >= 0").select("word").union(given).distinct()
 
 
-def _with_capitals(transcripts: DataFrame, ordinary: str) -> DataFrame:
-    """In texts that are all in one case, capitalise exactly the words that are not ordinary."""
-    tokens = F.regexp_extract_all(F.lower("text"), F.lit(rf"(?s){LETTER}++|."), 0)
-    restored = F.expr(f"transform(tokens, t -> if(t IN ({ordinary}), t, initcap(t)))")
-    return transcripts.withColumn("tokens", F.when(~_is_cased(), tokens)).withColumn(
-        "text", F.coalesce(F.array_join(restored, ""), "text")
+def _with_capitals(transcripts: DataFrame, ordinary: DataFrame) -> DataFrame:
+    """In lines that are all in one case, capitalise exactly the words that are not ordinary."""
+    caseless = F.array_join(F.regexp_extract_all("text", F.lit(_ONE_CASE_LINE), 0), "\n")
+    used = F.explode(F.array_distinct(words(F.lower(caseless)))).alias("word")
+    cues = rf"\A(?:{_TITLES}|{_ADDRESSES}|{_OFFICE_QUALIFIERS}|{_PLACE_KINDS}|{_ROLL_CALL_ANSWERS})\z"
+    small = ordinary.where(~F.col("word").isin(_INSTITUTIONS))
+    unusual = (
+        lookup(transcripts.select("transcript_id", used), small, ["word"], "left_anti")
+        .where(~F.col("word").rlike(cues))
+        .groupBy("transcript_id")
+        .agg(F.collect_list("word").alias("unusual"))
     )
+    affected = F.when(F.isnotnull("unusual"), F.col("text"))
+    restored = F.arrow_udf(_restore_capitals, "string")(affected, "unusual")
+    return transcripts.join(materialize(unusual), "transcript_id", "left").select(
+        "transcript_id", *COUNCIL, F.coalesce(restored, "text").alias("text")
+    )
+
+
+def _restore_capitals(texts: pa.Array, unusual: pa.Array) -> pa.Array:
+    """Spark would search the list for every word; a set keeps a long text linear."""
+    word = re.compile(r"(?:[^\W\d_]|[̀-ͯ])+")
+
+    def restore(text: str, names: list[str]) -> str:
+        capitalised = {name: name[0].upper() + _GUESSED + name[1:] for name in names}
+        return "\n".join(
+            word.sub(lambda match: capitalised.get(match[0], match[0]), line.lower())
+            if line.islower() or line.isupper()
+            else line
+            for line in text.split("\n")
+        )
 
+    pairs = zip(texts.to_pylist(), unusual.to_pylist())
+    return pa.array([text and restore(text, names) for text, names in pairs], pa.string())
 
-def _candidates(transcripts: DataFrame, ordinary: str) -> DataFrame:
-    matches = F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)
-    parts = F.split(F.regexp_replace("match", _CANDIDATE, "$1;$2;$3;$4"), ";")
-    title, place_kind, name, answer = (F.get("parts", group) for group in range(4))
-    entity = F.col("entity")
-    is_acronym = entity.rlike(r"\A[A-Z]+\z") & F.expr(f"lower(entity) NOT IN ({ordinary})")
+
+def _mentions(transcripts: DataFrame, ordinary: DataFrame) -> DataFrame:
+    """Each transcript's candidate names, ``n`` times each, with their cue and the word ``before``."""
+    matches = F.explode(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)).alias("match")
+    groups = F.regexp_replace("match", _CANDIDATE, "$1;$2;$3;$4;$5")
+    parts = F.split(F.regexp_replace(F.replace(groups, F.lit(_GUESSED)), r"(?U)\s", " "), ";")
+    title, place_kind, before, name, answer = (F.get("parts", group) for group in range(5))
+    candidates = (
+        transcripts.select("transcript_id", *COUNCIL, matches)
+        .groupBy("transcript_id", *COUNCIL, "match")
+        .agg(F.count("*").alias("n"))
+        .withColumn("parts", parts)
+        .withColumn("word", F.lower(F.substring_index(name, " ", 1)))
+    )
+    head, is_ordinary, is_single = F.col("word"), F.isnotnull("is_ordinary"), ~name.contains(" ")
+    is_institution = head.isin(_INSTITUTIONS)
     cued_type = (
-        F.when(entity.rlike(rf"\A(?:{_INSTITUTIONS}) ") | is_acronym, ORGANISATION)
+        F.when(is_institution & ~is_single | name.rlike(r"\A[A-Z]+\z") & ~is_ordinary, ORGANISATION)
         .when((title != "") | (answer != ""), PERSON)
         .when(place_kind != "", PLACE)
     )
+    is_uncued, is_guessed = F.isnull("cued_type"), F.col("match").contains(_GUESSED)
+    has_idle_head = is_uncued & (is_ordinary | is_institution) & (is_single | (before == ""))
+    entity = F.when(has_idle_head, F.regexp_replace(name, rf"\A\S+ ?{_PARTICLE}", "")).otherwise(name)
+    is_evident = ~is_uncued | ~is_guessed & (~is_single | (before != ""))
     return (
-        transcripts.select("transcript_id", *COUNCIL, F.explode(matches).alias("match"))
-        .withColumn("parts", parts)
-        .withColumn("entity", F.regexp_replace(name, r"(?U)\s", " "))
-        .select("transcript_id", *COUNCIL, entity, cued_type.alias("cued_type"))
+        lookup(candidates, ordinary.withColumn("is_ordinary", F.lit(True)), ["word"])
+        .withColumn("cued_type", cued_type)
+        .where(~head.rlike(rf"\A(?:{_OFFICE_QUALIFIERS})\z"))
+        .where(~(is_uncued & head.isin(*_DOCUMENTS, *MONTH_NAMES)))
+        .select(
+            *("transcript_id", *COUNCIL, "n", "cued_type"),
+            entity.alias("entity"),
+            before.alias("before"),
+            is_guessed.alias("is_guessed"),
+            is_evident.alias("is_evident"),
+        )
+        .where("entity != ''")
         .withColumn("key", fold("entity"))
     )
+
+
+def _most_frequent(mentions: DataFrame, column: str, weight: Column | int = 1) -> DataFrame:
+    votes = mentions.groupBy(*_NAMED, column).agg(F.sum(F.col("n") * weight).alias("votes"))
+    return first_per_key(votes, _NAMED, [F.round("votes", 6).desc(), column]).drop("votes")
+
+
+def _types_by_company(mentions: DataFrame, cued: DataFrame) -> DataFrame:
+    """Type each name without a cue by a vote of its clues, weighted by what they mean elsewhere."""
+    clues = F.array(
+        F.when(F.col("before") != "", F.concat(F.lit("after "), "before")),
+        F.concat(F.lit("name "), "key"),
+        F.concat(F.lit("first word "), F.substring_index("key", " ", 1)),
+        F.when(F.col("entity").rlike(r"\A\S+ \p{Lu}"), "shape full name"),
+    )
+    seen = mentions.select(*_NAMED, F.explode(F.array_compact(clues)).alias("clue")).distinct()
+    seen = materialize(lookup(seen, cued, _NAMED))
+    seeds = [(clue, kind) for kind, listed in _SEED_CLUES.items() for clue in listed]
+    seeds = mentions.sparkSession.createDataFrame(pa.table(list(zip(*seeds)), ["clue", "kind"]))
+    share = F.col("count") / (F.sum("count").over(Window.partitionBy("clue")) + 1)
+    meanings = (
+        seeds.union(seen.where(F.isnotnull("cued_type")).select("clue", "cued_type"))
+        .groupBy("clue", "kind")
+        .count()
+        .select("clue", "kind", share.alias("n"))
+    )
+    votes = lookup(seen.where(F.isnull("cued_type")), meanings, ["clue"], "inner")
+    return _most_frequent(votes, "kind")

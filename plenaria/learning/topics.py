@@ -1,54 +1,84 @@
 """Grouping bills by subject, from what is said about them.
 
 Debate is full of stock phrases that are too varied for a stop list. But a speaker who uses a word
-of the subject tends to use it again, while stock words fall at random. Words are therefore
-weighted by how much more they clump than chance predicts (Church and Gale's residual IDF, 1995),
-and the debates are clustered by k-means. Since k-means alone often lumps two subjects and splits a
-third, it is asked for too many clusters, which are then merged.
+of the subject tends to use it again, while stock words fall at random. All words are therefore
+weighted by how much more they clump than chance predicts (Church and Gale's residual IDF, 1995)
+and hashed into features, and the debates are clustered by k-means.
 """
 
-from collections.abc import Sequence
-from itertools import combinations
-
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, Normalizer
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.columns import BILL
 from plenaria.functions.outcomes import is_approved, percentage
 from plenaria.functions.text import words
+from plenaria.learning import kmeans
 from plenaria.operators.mentions import bill_speech
 from plenaria.rules import DEFAULT_RULES, Rules
-from plenaria.scale.scratch import materialize
+from plenaria.scale.groups import first_per_key, top
+from plenaria.scale.joins import lookup
+from plenaria.scale.scratch import materialize, release
+from plenaria.sources.store import publish
+
+# The stored tables: the bills with their topics, and the model's word weights and centres.
+BILLS = "bills"
+WORDS = "words"
+CENTRES = "centres"
 
-_MIN_WORD_LENGTH = 4
-_MAX_WORDS = 20_000
-_CLUSTERS_PER_TOPIC = 4
+_DEBATE = ["transcript_id", "bill_id"]
 _WORDS_IN_LABEL = 5
 
 
 def bill_topics(
-    transcripts: DataFrame, n_topics: int = 10, seed: int = 1, rules: Rules = DEFAULT_RULES
+    transcripts: DataFrame,
+    output_dir: str,
+    n_topics: int = 10,
+    seed: int = 1,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """One row per bill with its topic, the number of transcripts that cite it, and its approval.
+    """Fit and store a model, and return one row per bill with its topic, reach and approval.
 
-    A bill takes the topic of most of its debates. ``topic_terms`` are the words that weigh most
-    in the topic. ``approved`` says whether the fixed rules find an approval in any of the debates.
+    A bill takes the topic of most of its debates that say anything telling, and topic 0 if none
+    does. ``topic_terms`` are the words that weigh most in the topic, and topics are numbered in
+    the order of these. ``approved`` says whether the fixed rules find an approval in any debate.
+    The same transcripts always give the same result.
     """
-    debates = bill_speech(transcripts, rules).select(
-        *BILL, "speech", is_approved("rule_status").alias("approved")
+    spark = transcripts.sparkSession
+    debates = materialize(
+        bill_speech(transcripts, rules).select(
+            "council_id",
+            *_DEBATE,
+            words("speech").alias("words"),
+            is_approved("rule_status").alias("approved"),
+        )
     )
-    assigned, labels = _cluster(materialize(debates), n_topics, seed)
-    bills = assigned.groupBy(*BILL).agg(
-        F.mode("topic_id", deterministic=True).alias("topic_id"),
-        F.count("*").alias("n_transcripts"),
-        F.bool_or("approved").alias("approved"),
+    uses = debates.select(*_DEBATE, F.explode("words").alias("word"))
+    uses = materialize(uses.groupBy(*_DEBATE, "word").count())
+    weights = materialize(_clumping(uses, debates))
+    terms = lookup(uses, weights, ["word"], "inner").withColumn(
+        "value", F.ceil((1 + F.log("count")) * F.col("weight") * kmeans.UNIT)
     )
-    terms = F.get(F.lit(labels), F.col("topic_id")).alias("topic_terms")
-    return bills.select(*BILL, "topic_id", terms, "n_transcripts", "approved")
+    points = materialize(_unit_vectors(terms, seed))
+    centres = kmeans.fit(points, n_topics, seed)
+    assigned = materialize(points.select(*_DEBATE, "norm", kmeans.nearest(centres).alias("cluster")))
+    topics = _number_topics(terms.join(assigned, _DEBATE))
+
+    bills = (
+        debates.join(assigned.join(topics, "cluster"), _DEBATE, "left")
+        .groupBy(*BILL)
+        .agg(
+            F.zeroifnull(F.mode("topic_id", deterministic=True)).alias("topic_id"),
+            F.count("*").alias("n_transcripts"),
+            F.bool_or("approved").alias("approved"),
+        )
+        .join(topics, "topic_id")
+        .select(*BILL, "topic_id", "topic_terms", "n_transcripts", "approved")
+    )
+    model = {WORDS: weights, CENTRES: _as_table(spark, centres).join(topics, "cluster")}
+    stored = publish(spark, output_dir, {BILLS: bills, **model})
+    release(debates, uses, weights, points, assigned)
+    return stored[BILLS]
 
 
 def topic_summary(topics: DataFrame) -> DataFrame:
@@ -61,50 +91,65 @@ def topic_summary(topics: DataFrame) -> DataFrame:
     return totals.withColumn("approval_pct", percentage("n_approved", "n_bills"))
 
 
-def _cluster(debates: DataFrame, n_topics: int, seed: int) -> tuple[DataFrame, list[str]]:
-    """The debates with their ``topic_id``, and the weightiest words of each topic."""
-    worded = debates.withColumn("words", words("speech", _MIN_WORD_LENGTH))
-    vectorizer = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_MAX_WORDS)
-    counter = vectorizer.fit(worded)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return debates.withColumn("topic_id", F.lit(0)), [""]
-    counted = materialize(counter.transform(worded).drop("speech", "words"))
-    weigher = ElementwiseProduct(scalingVec=_clumping(counted), inputCol="counts", outputCol="raw")
-    points = Normalizer(inputCol="raw", outputCol="features").transform(weigher.transform(counted))
-    # The block solver fails if there are fewer distinct debates than clusters.
-    k_means = KMeans(k=n_topics * _CLUSTERS_PER_TOPIC, seed=seed, maxIter=6, solver="row")
-    model = k_means.fit(points)
-    topic_of, centres = _merge(model.clusterCenters(), model.summary.clusterSizes, n_topics)
-    labels = [
-        ", ".join(vocabulary[i] for i in np.argsort(-centre)[:_WORDS_IN_LABEL] if centre[i] > 0)
-        for centre in centres
-    ]
-    topic_id = F.get(F.lit(topic_of), F.col("prediction"))
-    return model.transform(points).withColumn("topic_id", topic_id), labels
-
-
-def _merge(
-    centres: Sequence[np.ndarray], sizes: Sequence[int], n_topics: int
-) -> tuple[list[int], list[np.ndarray]]:
-    """Join clusters by Ward's criterion. Returns each cluster's topic and each topic's centre."""
-    groups = {(i,): (max(sizes[i], 1), centre) for i, centre in enumerate(centres)}
-
-    def added_variance(pair: tuple) -> float:
-        (n, a), (m, b) = map(groups.get, pair)
-        return n * m / (n + m) * np.square(a - b).sum()
-
-    while len(groups) > n_topics:
-        first, second = min(combinations(groups, 2), key=added_variance)
-        (n, a), (m, b) = groups.pop(first), groups.pop(second)
-        groups[first + second] = (n + m, (n * a + m * b) / (n + m))
-    topic_of = {cluster: topic for topic, clusters in enumerate(groups) for cluster in clusters}
-    return [topic_of[i] for i in range(len(centres))], [centre for _, centre in groups.values()]
-
-
-def _clumping(counted: DataFrame) -> np.ndarray:
-    """Per word: the log of the debates that it would reach by chance over those that it does."""
-    summary = Summarizer.metrics("count", "mean", "numNonZeros").summary(F.col("counts"))
-    ((n_debates, mean_count, n_reached),) = counted.select(summary).first()
-    by_chance = -n_debates * np.expm1(-mean_count.toArray())
-    return np.log(by_chance / n_reached.toArray()).clip(min=0)
+def topic_subjects(topics: DataFrame, filings: DataFrame) -> DataFrame:
+    """The ``subject`` under which clerks last filed most of each topic's bills, and its share."""
+    filed = filings.where(F.col("subject") != "").groupBy(*BILL)
+    filed = filed.agg(F.max_by("subject", "filing_id").alias("subject"))
+    counts = topics.join(filed, list(BILL)).groupBy("topic_id", "topic_terms", "subject")
+    counts = counts.agg(F.count("*").alias("n_agreeing"))
+    totals = counts.groupBy("topic_id").agg(F.sum("n_agreeing").alias("n_filed"))
+    leading = first_per_key(counts, ["topic_id"], [F.desc("n_agreeing"), "subject"])
+    purity = percentage("n_agreeing", "n_filed")
+    return leading.join(totals, "topic_id").withColumn("purity_pct", purity)
+
+
+def _clumping(uses: DataFrame, debates: DataFrame) -> DataFrame:
+    """The words that reach fewer debates than by chance; their ``weight`` is the log of the ratio.
+
+    Chance depends on how long the debates are, so these are counted in classes of like length.
+    """
+    length = F.size("words")
+    classes = debates.where(length > 0).groupBy(F.floor(2 * F.log2(length)))
+    classes = sorted(classes.agg(F.count("*"), F.sum(length)).collect())
+    rate = F.sum("count") / max(sum(n_words for _, _, n_words in classes), 1)
+    by_chance = sum((-n * F.expm1(-rate * n_words / n) for _, n, n_words in classes), F.lit(0.0))
+    return (
+        uses.groupBy("word")
+        .agg(F.log(by_chance / F.count("*")).alias("weight"))
+        .where("weight > 0")
+        .withColumn("feature", F.pmod(F.xxhash64("word"), F.lit(kmeans.N_FEATURES)))
+    )
+
+
+def _unit_vectors(terms: DataFrame, seed: int) -> DataFrame:
+    """Each debate as a point for ``kmeans``, with its weightiest features first."""
+    entries = terms.groupBy(*_DEBATE, "feature").agg(F.sum("value").cast("double").alias("value"))
+    listed = F.sort_array(F.collect_list(F.struct("value", "feature")), asc=False)
+    norm = F.aggregate("entries.value", F.lit(0.0), lambda total, x: total + x * x, F.sqrt)
+    scaled = F.transform("entries.value", lambda x: F.floor(x / F.col("norm") * kmeans.UNIT))
+    return (
+        entries.groupBy(*_DEBATE)
+        .agg(listed.alias("entries"))
+        .withColumns({"norm": norm, "draw": F.xxhash64(*_DEBATE, F.lit(seed))})
+        .withColumns({"features": F.col("entries.feature"), "values": scaled})
+        .drop("entries")
+    )
+
+
+def _number_topics(terms: DataFrame) -> DataFrame:
+    """One row for each ``cluster``, with its ``topic_id`` and ``topic_terms``."""
+    share = F.floor(F.col("value") / F.col("norm") * kmeans.UNIT)
+    mass = terms.groupBy("cluster", "word").agg(F.sum(share).alias("mass"))
+    leading = top(mass, ["cluster"], [F.desc("mass"), "word"], _WORDS_IN_LABEL)
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("position", "word")))["word"], ", ")
+    labels = leading.groupBy("cluster").agg(label).collect() or [(0, "")]
+    clusters, labels = zip(*sorted(labels, key=lambda row: row[::-1]))
+    ids = pa.array(range(len(labels)), pa.int32())
+    table = pa.table({"cluster": clusters, "topic_id": ids, "topic_terms": labels})
+    return F.broadcast(terms.sparkSession.createDataFrame(table))
+
+
+def _as_table(spark: SparkSession, centres: kmeans.Centres) -> DataFrame:
+    clusters, columns = centres.values.nonzero()
+    entries = [clusters, centres.features[columns], centres.values[clusters, columns]]
+    return spark.createDataFrame(pa.table(entries, ["cluster", "feature", "value"]))

@@ -11,5 +11,5 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
     for module in (transcripts, event_base, dashboard, bills, people, learning)
     for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__
+    if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }

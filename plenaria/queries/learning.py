@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plenaria.learning import approval, entities, outcomes, topics
 from plenaria.queries import inputs
 from plenaria.scale.scratch import scratch_folder
+from plenaria.sources.store import read_output
 from plenaria.sources.tables import read_table
 
 
@@ -49,11 +50,28 @@ def named_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.named_entities(inputs.transcripts(spark, data_dir))
 
 
-def bill_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cited bill with the topic of the debate around it."""
-    return topics.bill_topics(inputs.transcripts(spark, data_dir))
+def entity_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the names that readers marked are found, and given the same type."""
+    reviews = read_table(spark, data_dir, "entity_reviews")
+    return entities.entity_accuracy(named_entities(spark, data_dir), reviews)
 
 
-def topic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of bills and the approval rate of each topic."""
-    return topics.topic_summary(bill_topics(spark, data_dir))
+def bill_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every cited bill with the topic of the debate around it; the model is stored too."""
+    transcripts = inputs.transcripts(spark, data_dir)
+    return topics.bill_topics(transcripts, output_dir or scratch_folder(spark))
+
+
+def topic_summary(spark: SparkSession, data_dir: str, topics_dir: str | None = None) -> DataFrame:
+    """The number of bills and the approval rate of each topic, of stored topics if given."""
+    return topics.topic_summary(_stored_topics(spark, data_dir, topics_dir))
+
+
+def topic_subjects(spark: SparkSession, data_dir: str, topics_dir: str | None = None) -> DataFrame:
+    """The clerks' subject that fits each topic best, and how many of its filed bills have it."""
+    filings = read_table(spark, data_dir, "subject_reviews")
+    return topics.topic_subjects(_stored_topics(spark, data_dir, topics_dir), filings)
+
+
+def _stored_topics(spark: SparkSession, data_dir: str, topics_dir: str | None) -> DataFrame:
+    return read_output(spark, topics_dir) if topics_dir else bill_topics(spark, data_dir)

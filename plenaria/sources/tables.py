@@ -35,6 +35,13 @@ SCHEMAS = {
     "status_reviews": (
         "review_id BIGINT, transcript_id BIGINT, bill_id STRING, reviewed_status STRING"
     ),
+    # One row per passage in which a person has marked the names.
+    "entity_reviews": (
+        "passage_id BIGINT, transcript_id BIGINT, "
+        "marks ARRAY<STRUCT<pos: INT, entity: STRING, entity_type: STRING>>"
+    ),
+    # One row per filing of a bill under a subject.
+    "subject_reviews": "filing_id BIGINT, council_id BIGINT, bill_id STRING, subject STRING",
 }
 
 

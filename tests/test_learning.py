@@ -1,6 +1,7 @@
 """Models are judged on held-out rows. The speeches and names that the tests build are made up."""
 
 import datetime as dt
+import itertools
 import random
 from collections import Counter
 
@@ -16,10 +17,10 @@ from plenaria.operators.cleaning import clean_events
 from plenaria.operators.mentions import bill_speech
 from plenaria.queries import inputs, learning
 from plenaria.queries.definitions import expand
-from plenaria.sources.store import current_edition
+from plenaria.sources.store import current_edition, read_output
 from plenaria.sources.tables import read_table
 from tests import made_up
-from tests.support import assert_matches_sql, data_folder, tuples
+from tests.support import assert_matches_sql, data_folder, settings, tuples
 
 NEW_YEAR = dt.datetime(2026, 1, 1, tzinfo=dt.UTC)
 SPLIT = dt.date(2025, 7, 1), dt.date(2026, 1, 1)
@@ -128,34 +129,98 @@ def test_a_forecast_refuses_training_bills_whose_fate_is_still_open(spark, tmp_p
         approval.forecast_approvals(spark.range(0), str(tmp_path), dt.date(2025, 12, 1), SPLIT[1])
 
 
-def test_topics_recover_planted_subjects_despite_stock_phrases(spark):
+def unrelated_words(n):
+    return ["".join(word) for word in itertools.islice(itertools.product("bcdfgkpqwxz", repeat=5), n)]
+
+
+SUBJECTS = [
+    "creche merenda escola uniforme alunos".split(),
+    "posto vacina sus upa farmácia".split(),
+    "ônibus ciclovia tarifa estacionamento táxi".split(),
+]
+
+
+def planted_debates(n_bills):
     rng = random.Random(7)
-    subjects = [
-        "creche merenda escola uniforme alunos".split(),
-        "posto vacina exames ambulância farmácia".split(),
-        "ônibus ciclovia tarifa estacionamento táxi".split(),
-    ]
     stock = ["senhor presidente", "caros colegas", "como falei nesta tribuna", "todo mundo sabe"]
 
     def debate(bill):
-        sentences = (f"{rng.choice(stock)}, {rng.choice(subjects[bill % 3])}." for _ in range(8))
+        sentences = (f"{rng.choice(stock)}, {rng.choice(SUBJECTS[bill % 3])}." for _ in range(8))
         return f"PL {bill}/2025. {' '.join(sentences)} {'Aprovado.' * (bill % 3 == 0)}"
 
-    found = topics.bill_topics(made_up.transcripts(spark, *map(debate, range(90))), n_topics=3)
-    rows = found.collect()
-    assert len(rows) == 90
+    return [debate(bill) for bill in range(n_bills)]
+
+
+def assert_planted_subjects(rows, n_bills):
+    assert len(rows) == n_bills
     for row in rows:
-        assert set(row.topic_terms.split(", ")) == set(subjects[int(row.bill_id[:-5]) % 3])
-    summary = tuples(topics.topic_summary(found), "n_bills", "approval_pct")
-    assert summary == [(30, 0.0), (30, 0.0), (30, 100.0)]
+        assert set(row.topic_terms.split(", ")) == set(SUBJECTS[int(row.bill_id[:-5]) % 3])
+
+
+def test_topics_recover_planted_subjects_despite_stock_phrases(spark, tmp_path):
+    transcripts = made_up.transcripts(spark, *planted_debates(90))
+    found = topics.bill_topics(transcripts, str(tmp_path), n_topics=3)
+    assert_planted_subjects(found.collect(), 90)
+    summary = learning.topic_summary(spark, "unused", topics_dir=f"{tmp_path}/{topics.BILLS}")
+    assert tuples(summary, "n_bills", "approval_pct") == [(30, 0.0), (30, 0.0), (30, 100.0)]
+    centres = read_output(spark, f"{tmp_path}/{topics.CENTRES}")
+    assert tuples(centres.select("topic_id").distinct()) == [(0,), (1,), (2,)]
+
+
+def test_subjects_survive_beside_fifty_thousand_more_frequent_words(spark, tmp_path):
+    filler = " ".join(unrelated_words(50_000))
+    texts = [*planted_debates(9), *(f"PL {bill}/2024. {filler}" for bill in range(10))]
+    found = topics.bill_topics(made_up.transcripts(spark, *texts), str(tmp_path), n_topics=3)
+    planted = tuples(found.where("bill_id LIKE '%2025'"), "bill_id", "topic_id")
+    ids = [topic_id for _, topic_id in planted]
+    assert ids == ids[:3] * 3 and len(set(ids)) == 3
+
+
+def test_topics_fit_the_clerks_subjects_however_the_rows_are_partitioned(spark, sample, tmp_path):
+    transcripts = read_table(spark, sample, "transcripts")
+    found = topics.bill_topics(transcripts.repartition(4), f"{tmp_path}/four")
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        again = topics.bill_topics(transcripts.repartition(7), f"{tmp_path}/seven")
+    assert tuples(again) == tuples(found)
+    fits = topics.topic_subjects(found, read_table(spark, sample, "subject_reviews")).collect()
+    assert len({row.subject for row in fits}) >= 9
+    assert sum(row.n_agreeing for row in fits) > 0.8 * sum(row.n_filed for row in fits)
 
 
 @pytest.mark.parametrize("text", ["PL 7/2025", "PL 7/2025 sobre a creche"])
-def test_a_bill_gets_a_topic_even_with_next_to_nothing_to_go_on(spark, text):
-    found = topics.bill_topics(made_up.transcripts(spark, text, None, ""))
+def test_a_bill_gets_a_topic_even_with_next_to_nothing_to_go_on(spark, tmp_path, text):
+    found = topics.bill_topics(made_up.transcripts(spark, text, None, ""), str(tmp_path))
     assert tuples(found, "bill_id", "topic_id") == [("7/2025", 0)]
 
 
+# Sentences with every name marked by hand as a person, a place or an organisation.
+MARKED = {
+    "Ontem João Pereira esteve em Petrópolis com Maria Souza, da Petrobras, e voltou ao Rio de "
+    "Janeiro.": (["João Pereira", "Maria Souza"], ["Petrópolis", "Rio de Janeiro"], ["Petrobras"]),
+    "Senhor Presidente, o Prefeito Municipal vetou a Lei Orgânica em Março.": ([], [], []),
+    "O Prefeito Municipal Caio Neves visitou obras na Rua Aurora.": (["Caio Neves"], ["Aurora"], []),
+    "o vereador rui tavares visitou obras.": (["Rui Tavares"], [], []),
+    "Vossa Excelência ouviu a Secretaria de Obras.": ([], [], ["Secretaria de Obras"]),
+    f"falou o senhor Lobo Branco {'do lobo branco e ' * 99}": (["Lobo Branco"], [], []),
+    "Lemos o edital.
+A DRA. LIA MOTA ESTEVE EM PETRÓPOLIS": (["Lia Mota"], ["Petrópolis"], []),
+}
+
+
+@pytest.mark.parametrize("n_unrelated", [0, 50_000])
+def test_exactly_the_marked_names_are_found_whatever_the_vocabulary(spark, n_unrelated):
+    filler = " ".join(["E", *unrelated_words(n_unrelated)])
+    transcripts = made_up.transcripts(spark, *MARKED, filler, filler, filler.upper())
+    found = tuples(entities.named_entities(transcripts), "transcript_id", "entity", "entity_type")
+    kinds = (entities.PERSON, entities.PLACE, entities.ORGANISATION)
+    assert found == sorted(
+        (transcript_id, name, kind)
+        for transcript_id, marks in enumerate(MARKED.values())
+        for kind, names in zip(kinds, marks)
+        for name in names
+    )
+
+
 def test_entities_are_found_by_cue_by_recurrence_and_in_any_case(spark):
     session = (
         "Câmara de Serra Azul\nIdioma: português\n"
@@ -179,14 +244,19 @@ def test_entities_are_found_by_cue_by_recurrence_and_in_any_case(spark):
     ]
 
 
-def test_people_found_without_the_roster_agree_with_it(spark, sample):
+def test_names_found_in_the_sample_agree_with_its_readers_and_its_roster(spark, sample):
+    found = learning.named_entities(spark, sample)
+    accuracy = entities.entity_accuracy(found, read_table(spark, sample, "entity_reviews"))
+    recall = dict(tuples(accuracy, "entity_type", "recall_pct"))
+    assert min(recall["person"], recall["place"]) > 90 and recall["organisation"] > 75
+
     roster = inputs.roster(spark, sample).collect()
     spoken = {(m.council_id, name.lower()) for m in roster for name in [m.member_name, *m.aliases]}
     # A title such as "doutora" is a cue, not part of the name that is found.
     spoken |= {(council, name.partition(" ")[2]) for council, name in spoken}
     councils = {member.council_id for member in roster}
     tally = Counter()
-    for row in learning.named_entities(spark, sample).collect():
+    for row in found.collect():
         if row.council_id in councils:
             is_member = (row.council_id, row.entity.lower()) in spoken
             tally[row.entity_type == entities.PERSON, is_member] += row.n_mentions
