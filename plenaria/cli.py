@@ -2,6 +2,7 @@
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -12,7 +13,7 @@ from plenaria.functions.text import is_valid_pattern
 from plenaria.operators.cleaning import as_stored, clean_events, with_row_order
 from plenaria.operators.dating import title_dates
 from plenaria.operators.extraction import read_sessions, session_events
-from plenaria.operators.filters import Selection
+from plenaria.operators.filters import Selection, narrow_to_period, only
 from plenaria.operators.overview import SORT_COLUMNS
 from plenaria.plans import archive, dashboard, event_base, extraction, reports
 from plenaria.queries.catalog import QUERIES
@@ -20,7 +21,6 @@ from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.scale.scratch import materialize
 from plenaria.session import build_session
 from plenaria.sources import store
-from plenaria.sources.event_csv import read_csv_lines
 from plenaria.sources.folders import read_files
 from plenaria.sources.store import read_output
 from plenaria.sources.tables import stream_table
@@ -32,7 +32,7 @@ Arguments = argparse.Namespace
 
 _PATHS = {
     "inbox": "folder with one subfolder of transcript files per council",
-    "csv": "folder with <council_id>/complete.csv or <council_id>/basic.csv",
+    "csv": "output of extract or publish, or folder with <council_id>/complete.csv or basic.csv",
     "transcripts": "table of transcripts",
     "roster": "table of council members",
     "pages": "table of stored video pages",
@@ -51,14 +51,20 @@ def diagnose(spark: SparkSession, args: Arguments) -> None:
 
 def extract(spark: SparkSession, args: Arguments) -> None:
     """Turn the inbox into the event CSV, the report and an audit of the run."""
-    lookups = _roster_and_titles(spark, args)
+    lookups = _roster_and_pages(spark, args)
     extraction.run_extraction(args.inbox, *lookups, args.output, _rules(args), args.per_council)
 
 
 def extract_new(spark: SparkSession, args: Arguments) -> None:
     """Extract the transcripts that no earlier run has finished."""
-    transcripts, roster, titles = _extraction_inputs(spark, args)
-    extraction.IncrementalExtraction(roster, titles, args.output, _rules(args)).run(transcripts)
+    transcripts, roster, pages = _extraction_inputs(spark, args)
+    extraction.IncrementalExtraction(roster, pages, args.output, _rules(args)).run(transcripts)
+
+
+def retry_undated(spark: SparkSession, args: Arguments) -> None:
+    """Add the events of transcripts that extract-new left undated and whose title has arrived."""
+    lookups = _roster_and_pages(spark, args)
+    extraction.IncrementalExtraction(*lookups, args.output, _rules(args)).retry_undated()
 
 
 def rebuild(spark: SparkSession, args: Arguments) -> None:
@@ -80,8 +86,8 @@ def upsert(spark: SparkSession, args: Arguments) -> None:
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
-    """Load the councils' event CSVs and set malformed lines aside."""
-    event_base.load_event_base(read_csv_lines(spark, args.csv), args.output, _rules(args))
+    """Load published or delivered event CSVs, and set malformed lines and stray folders aside."""
+    event_base.load_csv_folder(spark, args.csv, args.output, _rules(args))
 
 
 def validate(spark: SparkSession, args: Arguments) -> None:
@@ -119,9 +125,25 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Export a filtered, sorted view as a dated CSV."""
-    events = clean_events(_stored_events(spark, args), _rules(args).first_day)
+    selection = _selection(spark, args)
+    stored = narrow_to_period(_stored_events(spark, args), selection)
+    events = clean_events(stored, _rules(args).first_day)
     layout = {"sort_by": args.sort_by, "ascending": args.ascending, "per_council": args.per_council}
-    reports.export_view(events, args.output, args.day, _selection(spark, args), **layout)
+    reports.export_view(events, args.output, args.day, selection, **layout)
+
+
+def author_page(spark: SparkSession, args: Arguments) -> None:
+    """Build the page of one author of a council, or of all, under your own filters."""
+    events, selection = _council_events(spark, args), _selection(spark, args)
+    pages = dashboard.request_author_pages(events, args.output, selection, args.author)
+    pages.events.orderBy("author", "position").show()
+
+
+def bill_page(spark: SparkSession, args: Arguments) -> None:
+    """Build the page of one bill of a council, or of those that your filters or search find."""
+    request = (_selection(spark, args), _pattern(spark, "--search", args.search), args.bill_id)
+    pages = dashboard.request_bill_pages(_council_events(spark, args), args.output, *request)
+    pages.history.orderBy("bill_id", "step").show()
 
 
 def follow_events(spark: SparkSession, args: Arguments) -> None:
@@ -139,7 +161,8 @@ def follow_transcripts(spark: SparkSession, args: Arguments) -> None:
     """Extract arriving transcripts, count them per day, and date them as their pages arrive."""
     stream = stream_table(spark, args.transcripts, "transcripts")
     fetches = stream_table(spark, args.pages, "video_pages")
-    roster, titles = _roster_and_titles(spark, args)
+    roster, pages = _roster_and_pages(spark, args)
+    titles = title_dates(pages, _rules(args))
     options = {"every": args.every, "rules": _rules(args)}
     jobs = [
         transcript_streams.stream_intake_counts(stream, f"{args.output}/intake", **options),
@@ -155,7 +178,21 @@ def follow_transcripts(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query; show its first rows, or store them all with --output."""
-    result = QUERIES[args.name](spark, args.data)
+    run, selection = QUERIES[args.name], _selection(spark, args)
+    options = {
+        "selection": None if selection == Selection() else selection,
+        "term": _pattern(spark, "--search", args.search),
+        "author": args.author,
+        "bill_id": args.bill_id,
+        "topics_dir": args.topics,
+    }
+    given = {name: value for name, value in options.items() if value is not None}
+    accepted = inspect.signature(run).parameters
+    if refused := given.keys() - accepted.keys():
+        raise SystemExit(f"plenaria: {args.name} takes no {' or '.join(sorted(refused))}")
+    if args.output and "output_dir" in accepted:
+        given["output_dir"] = f"{args.output}/job"
+    result = run(spark, args.data, **given)
     if args.output:
         store.StoredTable(spark, args.output).replace(result)
     else:
@@ -179,6 +216,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(diagnose, "inbox roster output")
     add(extract, "inbox roster pages output", _rule_options, _layout_options)
     add(extract_new, "transcripts roster pages output", _rule_options)
+    add(retry_undated, "roster pages output", _rule_options)
     add(rebuild, "transcripts roster pages output", _rule_options)
     add(headlines, "transcripts roster pages output", _rule_options)
     add(upsert, "transcripts inbox output")
@@ -189,9 +227,11 @@ def build_parser() -> argparse.ArgumentParser:
     add(refresh, "events output", _rule_options, _filter_options)
     add(publish, "events output", _layout_options)
     add(export, "events output", _rule_options, _filter_options, _export_options, _layout_options)
+    add(author_page, "events output", _page_options, _author_options)
+    add(bill_page, "events output", _page_options, _bill_options)
     add(follow_events, "events output", _rule_options, _stream_options)
     add(follow_transcripts, "transcripts roster pages output", _rule_options, _join_options)
-    add(query, "data", _query_options)
+    add(query, "data", _query_options, _filter_options, _author_options, _bill_options)
     return parser
 
 
@@ -221,6 +261,21 @@ def _filter_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--bill", help="regular expression to find in the bill id")
 
 
+def _page_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--council", type=int, required=True)
+    _rule_options(command)
+    _filter_options(command)
+
+
+def _author_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--author", help="answer for this author alone")
+
+
+def _bill_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--bill-id", help="answer for this bill alone")
+    command.add_argument("--search", help="regular expression to find in bill, author or status")
+
+
 def _export_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--day", type=dt.date.fromisoformat, default=dt.date.today())
     command.add_argument("--sort-by", choices=SORT_COLUMNS, default=SORT_COLUMNS[0])
@@ -246,26 +301,37 @@ def _query_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
     command.formatter_class = argparse.RawDescriptionHelpFormatter
     command.epilog = "\n".join(f"{name:28}{run.__doc__}" for name, run in QUERIES.items())
-    command.add_argument("--output", metavar="PATH", help=_PATHS["output"])
+    kept = "where the result is stored, with the query's models and other tables under job/"
+    command.add_argument("--output", metavar="PATH", help=kept)
+    command.add_argument("--topics", metavar="PATH", help="stored result of bill_topics to build on")
 
 
 def _rules(args: Arguments) -> Rules:
     return Rules(*args.term, video_link=args.video_link)
 
 
+def _pattern(spark: SparkSession, option: str, pattern: str | None) -> str | None:
+    if pattern and spark.range(1).where(is_valid_pattern(F.lit(pattern))).isEmpty():
+        raise SystemExit(f"plenaria: {option} {pattern} is not a regular expression")
+    return pattern
+
+
 def _selection(spark: SparkSession, args: Arguments) -> Selection:
-    if args.bill and spark.range(1).where(is_valid_pattern(F.lit(args.bill))).isEmpty():
-        raise SystemExit(f"plenaria: --bill {args.bill} is not a regular expression")
-    return Selection(args.last_days, args.start, args.end, args.authors, args.statuses, args.bill)
+    bill = _pattern(spark, "--bill", args.bill)
+    return Selection(args.last_days, args.start, args.end, args.authors, args.statuses, bill)
 
 
-def _roster_and_titles(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
-    titles = title_dates(read_output(spark, args.pages), _rules(args))
-    return read_output(spark, args.roster), titles
+def _roster_and_pages(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    return read_output(spark, args.roster), read_output(spark, args.pages)
 
 
 def _extraction_inputs(spark: SparkSession, args: Arguments) -> tuple[DataFrame, ...]:
-    return read_output(spark, args.transcripts), *_roster_and_titles(spark, args)
+    return read_output(spark, args.transcripts), *_roster_and_pages(spark, args)
+
+
+def _council_events(spark: SparkSession, args: Arguments) -> DataFrame:
+    stored = only(_stored_events(spark, args), "council_id", args.council)
+    return clean_events(stored, _rules(args).first_day)
 
 
 def _stored_events(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -12,6 +12,9 @@ BILL = ("council_id", "bill_id")
 SESSION = ("council_id", "session_date")
 FILE = ("council_id", "source_file")
 
+# A saved view belongs to one council, and its id is unique among all.
+VIEW = ("view_id",)
+
 # An event is one bill in one recording.
 EVENT_KEY = ("council_id", "source_file", "bill_id")
 EVENT_FIELDS = tuple(EVENT_HEADINGS)

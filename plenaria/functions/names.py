@@ -25,10 +25,15 @@ from plenaria.rules import Rules
 
 _BOUNDARY = "B"
 
-# The phrase that opens a roll call, the words that close it, and what is said of an absent member.
+# The phrase that opens a roll call, the words that close it, and what it says of a member.
 _ROLL_CALL_OPENING = r"chamada\s+dos\s+vereadores"
 _ROLL_CALL_CLOSING = "questão|peço|execução|hino"
-_ABSENT = "ausente"
+ABSENT = "ausente"
+_VERDICT = f"(presente|{ABSENT})"
+# A verdict is about the names after it if it is plural, or followed by a colon or an article.
+_HEADING = rf"(?U)\A{_VERDICT}(?:s|\s*:|\s+[oa]s?\s)"
+# The dot of an abbreviated title ends no sentence.
+_FIRST_SENTENCE = r"(?U)\A(?:\s[ds]ra?\.|[^.;])*+"
 
 # What precedes the name of a bill's author: an authorship phrase, or just a form of address.
 _AUTHORSHIP = r"autor[^\n]*?vereador"
@@ -63,10 +68,27 @@ def first_offset(marked: Column, marked_alias: Column) -> Column:
     return F.length(F.replace(text_before(marked, marked_alias), F.lit(_BOUNDARY)))
 
 
-def before_absences(roll_call: Column) -> Column:
-    """The marked stretches of a roll call that each end right before a ", ausente"."""
-    stretches = F.split(roll_call, rf"(?U)(?<![,\s])[,\s]++{_ABSENT}")
-    return bind(stretches, lambda s: F.transform(F.slice(s, 1, F.size(s) - 1), _mark_continuation))
+def roll_call_clauses(roll_call: Column) -> Column:
+    """A roll call cut before every "presente" and "ausente", as an array of structs.
+
+    A clause's ``heading`` is a verdict on the names in its marked ``listing``. Its ``answer``, from
+    the start of the next clause, is a verdict on the name that ends its marked ``calling``.
+    """
+
+    def clause(piece: Column, following: Column) -> Column:
+        heading = capture(piece, _HEADING)
+        answer = F.when(~following.rlike(_HEADING), capture(following, _VERDICT))
+        listing = mark_words(F.regexp_extract(piece, _FIRST_SENTENCE, 0))
+        calling = mark_words(F.rtrim(piece, F.lit(",:?" + WHITE_SPACE)))
+        return F.struct(
+            heading.alias("heading"),
+            F.when(heading.isNotNull(), listing).alias("listing"),
+            answer.alias("answer"),
+            F.when(answer.isNotNull(), calling).alias("calling"),
+        )
+
+    seam = f"(?=[pa])(?<![{WORD_CHARACTERS}])(?={_VERDICT}s?(?![{WORD_CHARACTERS}]))"
+    return bind(F.split(roll_call, seam), lambda p: F.zip_with(p, F.slice(p, 2, F.size(p)), clause))
 
 
 def after_authorship(window: Column) -> Column:

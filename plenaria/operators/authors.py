@@ -1,40 +1,51 @@
-"""Activity and success per author. Authors are compared as spelled, and counts are of events."""
+"""Activity and success per author. Authors are compared as spelled, and counts are of events.
+
+Given an ``author``, a function answers for that author alone.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.columns import AUTHOR, COUNCIL
 from plenaria.functions.outcomes import is_approved, percentage
+from plenaria.operators.filters import only
 from plenaria.operators.overview import detail_order, monthly_counts, status_distribution
 from plenaria.scale.groups import numbered, top
 
 
-def author_profile(events: DataFrame) -> DataFrame:
-    """Every author's number of events, approval rate and first and last session."""
-    totals = events.groupBy(*AUTHOR).agg(
+def activity_figures(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's number of events, approval rate and first and last session."""
+    totals = events.groupBy(*by).agg(
         F.count("*").alias("n_events"),
         F.count_if(is_approved()).alias("n_approved"),
         F.min("session_date").alias("first_date"),
         F.max("session_date").alias("last_date"),
     )
     rate = percentage("n_approved", "n_events").alias("approval_pct")
-    return totals.select(*AUTHOR, "n_events", "n_approved", rate, "first_date", "last_date")
+    return totals.select(*by, "n_events", "n_approved", rate, "first_date", "last_date")
+
+
+def author_profile(events: DataFrame, author: str | None = None) -> DataFrame:
+    """Every author's ``activity_figures``."""
+    return activity_figures(only(events, "author", author), AUTHOR)
 
 
-def author_status_distribution(events: DataFrame) -> DataFrame:
+def author_status_distribution(events: DataFrame, author: str | None = None) -> DataFrame:
     """The mix of statuses in every author's events."""
-    return status_distribution(events, AUTHOR)
+    return status_distribution(only(events, "author", author), AUTHOR)
 
 
-def author_monthly_counts(events: DataFrame) -> DataFrame:
+def author_monthly_counts(events: DataFrame, author: str | None = None) -> DataFrame:
     """Every author's events per month."""
-    return monthly_counts(events, AUTHOR)
+    return monthly_counts(only(events, "author", author), AUTHOR)
 
 
-def author_bills(events: DataFrame) -> DataFrame:
+def author_bills(events: DataFrame, author: str | None = None) -> DataFrame:
     """Every author's events with their ``position``, newest first."""
     listed = events.select("row_id", "council_id", "session_date", "bill_id", "author", "status")
-    return numbered(listed, AUTHOR, detail_order("session_date", ascending=False), "position")
+    return numbered(only(listed, "author", author), AUTHOR, detail_order(), "position")
 
 
 def top_authors(events: DataFrame, k: int = 10) -> DataFrame:

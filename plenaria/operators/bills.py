@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plenaria import labels
 from plenaria.columns import BILL, CHRONOLOGICAL, COUNCIL
 from plenaria.functions.outcomes import is_approved, percentage
-from plenaria.operators.filters import latest_dates, search_events
+from plenaria.operators.filters import latest_dates, only, search_events
 from plenaria.scale.groups import numbered, with_previous
 from plenaria.scale.joins import lookup
 
@@ -23,21 +23,21 @@ def first_approval_date() -> Column:
     return F.min(F.when(is_approved(), F.col("session_date")))
 
 
-def bill_lifecycle(events: DataFrame) -> DataFrame:
-    """Every bill's earliest author, latest status and days in process. Also takes a stream."""
+def bill_lifecycle(events: DataFrame, bill_id: str | None = None) -> DataFrame:
+    """One or every bill's first author, last status and days in process. Also takes a stream."""
     days = F.datediff("last_date", "first_date").alias("days_in_process")
-    return _first_and_last(events, CHRONOLOGICAL).select(
+    return _first_and_last(only(events, "bill_id", bill_id), CHRONOLOGICAL).select(
         *BILL, "author", "current_status", "first_date", "last_date", days, "n_events"
     )
 
 
-def bill_timeline(events: DataFrame) -> DataFrame:
-    """Every bill's events as numbered steps in date order, each with the marker of its status."""
+def bill_timeline(events: DataFrame, bill_id: str | None = None) -> DataFrame:
+    """One or every bill's events as numbered steps in date order, each with a status marker."""
     markers = F.map_from_arrays(
         F.lit(list(labels.STATUS_MARKERS)), F.lit(list(labels.STATUS_MARKERS.values()))
     )
     marker = F.coalesce(F.try_element_at(markers, "status"), F.lit(labels.OTHER_MARKER))
-    return numbered(events, BILL, CHRONOLOGICAL, "step").select(
+    return numbered(only(events, "bill_id", bill_id), BILL, CHRONOLOGICAL, "step").select(
         "row_id", *BILL, "step", "session_date", "status", marker.alias("marker"), "source_file"
     )
 

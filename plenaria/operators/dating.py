@@ -7,9 +7,12 @@ from plenaria import labels
 from plenaria.columns import SESSION
 from plenaria.functions import dates, videos
 from plenaria.rules import DEFAULT_RULES, Rules
+from plenaria.scale import limits
 from plenaria.scale.joins import lookup
+from plenaria.scale.scratch import materialize
 
 _HTTP_OK = 200
+_BYTES_PER_BROADCAST_ID = 64
 
 
 def video_ids(transcripts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -88,12 +91,26 @@ def attach_titles(clues: DataFrame, titles: DataFrame) -> DataFrame:
     return lookup(clues.withColumn("_video", key), side, ["_video"]).drop("_video")
 
 
-def with_session_date(clues: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add ``session_date`` and ``date_origin``. A title never overrides a spoken date."""
+def with_session_date(
+    clues: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Add ``session_date`` and ``date_origin``. A title never overrides a spoken date.
+
+    ``titles`` is the result of ``title_dates`` or, better for a large archive, the pages themselves:
+    then the clues are stored without their text, and only the pages that they wait for are parsed.
+    """
+    if "title_date" in titles.columns:
+        titled = attach_titles(clues, titles)
+    else:
+        clues = materialize(clues.drop("text"))
+        waits = F.isnull("body_date") & F.isnotnull("video_id")
+        waiting = clues.where(waits)
+        titled = attach_titles(waiting, title_dates(_awaited_pages(titles, waiting, rules), rules))
+        titled = titled.unionByName(clues.where(~waits), allowMissingColumns=True)
     origin = F.when(F.isnotnull("body_date"), labels.FROM_BODY).when(
         F.isnotnull("title_date"), labels.FROM_TITLE
     )
-    return attach_titles(clues, titles).withColumns(
+    return titled.withColumns(
         {"session_date": F.coalesce("body_date", "title_date"), "date_origin": origin}
     )
 
@@ -102,7 +119,7 @@ def session_dates(
     transcripts: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Every transcript's session date and where it was read; both null if it cannot be dated."""
-    dated = with_session_date(with_date_clues(transcripts, rules), titles)
+    dated = with_session_date(with_date_clues(transcripts, rules), titles, rules)
     return dated.select("transcript_id", "session_date", "date_origin")
 
 
@@ -154,6 +171,14 @@ def pending_title_lookups(
     )
 
 
+def _awaited_pages(pages: DataFrame, waiting: DataFrame, rules: Rules) -> DataFrame:
+    """With too many ids to broadcast, parsing every page costs less than shuffling them all."""
+    if waiting.count() * _BYTES_PER_BROADCAST_ID > limits.BROADCAST_BYTES.of(pages.sparkSession):
+        return pages
+    is_awaited = videos.linked_video_id("url", rules) == F.col("video_id")
+    return pages.join(F.broadcast(waiting.select("video_id")), is_awaited, "left_semi")
+
+
 def _has_title() -> Column:
     return (F.col("http_status") == _HTTP_OK) & videos.embedded_title("html").isNotNull()
 

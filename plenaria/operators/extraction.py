@@ -18,15 +18,18 @@ PROCESSED = "processed"
 NO_DATE = "no_date"
 ERROR = "error"
 
+# What a transcript yields whether or not it can be dated.
+_FINDINGS = ("transcript_id", *FILE, "video_id", "attendees", "bill_ids", "authors", "statuses")
+
 
 def read_sessions(
     transcripts: DataFrame, roster: Roster, titles: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """One row per transcript with all that the extractor finds in it.
 
-    ``titles`` is the result of ``dating.title_dates``. The arrays ``bill_ids``, ``authors`` and
-    ``statuses`` run in parallel, one entry per distinct bill. Only a bill's first mention is read,
-    so a later one never supplies a missing author.
+    ``titles`` are the stored video pages or their ``dating.title_dates``. The arrays ``bill_ids``,
+    ``authors`` and ``statuses`` run in parallel, one entry per distinct bill. Only a bill's first
+    mention is read, so a later one never supplies a missing author.
 
     The text is read in one pass and dropped before the first join; only the few stretches that can
     hold a name travel on to meet the roster.
@@ -48,24 +51,16 @@ def read_sessions(
         {
             "authors": speakers.authors(clues)["author"],
             "attendees": bind(speakers.present_members(roll_call), speakers.attendee_list),
+            "statuses": F.transform("outcome_rules", status_of_rule),
         }
     )
-    outcome = (
-        F.when(~F.col("readable"), ERROR)
-        .when(F.isnull("session_date"), NO_DATE)
-        .otherwise(PROCESSED)
-    )
-    return dating.with_session_date(named, titles).select(
-        "transcript_id",
-        *FILE,
-        outcome.alias("outcome"),
-        "session_date",
-        "date_origin",
-        "attendees",
-        "bill_ids",
-        "authors",
-        F.transform("outcome_rules", status_of_rule).alias("statuses"),
-    )
+    return _dated(named.select(*_FINDINGS, "readable", "body_date"), titles, rules)
+
+
+def redate_sessions(undated: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows that ``read_sessions`` left without a date, tried with newer titles. No text is read."""
+    known = {"readable": F.lit(True), "body_date": F.lit(None).cast("date")}
+    return _dated(undated.select(*_FINDINGS).withColumns(known), titles, rules)
 
 
 def session_events(sessions: DataFrame) -> DataFrame:
@@ -131,3 +126,13 @@ def extraction_stats(outcomes: DataFrame) -> DataFrame:
             F.sum("n_no_author").alias("n_no_author"),
         )
     )
+
+
+def _dated(findings: DataFrame, titles: DataFrame, rules: Rules) -> DataFrame:
+    outcome = (
+        F.when(~F.col("readable"), ERROR)
+        .when(F.isnull("session_date"), NO_DATE)
+        .otherwise(PROCESSED)
+    )
+    dated = dating.with_session_date(findings, titles, rules)
+    return dated.select(*_FINDINGS, outcome.alias("outcome"), "session_date", "date_origin")

@@ -40,7 +40,20 @@ def filter_events(events: DataFrame, selection: Selection) -> DataFrame:
     return _in_period(events, selection).where(_passes_choices(selection))
 
 
-def filter_period(events: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+def narrow_to_period(stored: DataFrame, selection: Selection) -> DataFrame:
+    """The stored rows that can be in a selection's custom period, to be cleaned and filtered.
+
+    ISO dates sort as text, and only a comparison with the stored text reaches the file scan.
+    """
+    if selection.last_days is not None:
+        return stored
+    start, end = (day and day.isoformat() for day in (selection.start, selection.end))
+    return filter_period(stored, start, end)
+
+
+def filter_period(
+    events: DataFrame, start: dt.date | str | None, end: dt.date | str | None
+) -> DataFrame:
     """The events from ``start`` to ``end``, both included; ``None`` leaves that end open."""
     if start is not None:
         events = events.where(F.col("session_date") >= start)
@@ -81,6 +94,11 @@ def filter_bill(events: DataFrame, pattern: str | None) -> DataFrame:
     return filter_events(events, Selection(bill_pattern=pattern))
 
 
+def only(events: DataFrame, field: str, value: object) -> DataFrame:
+    """The events with exactly this value in a field, or all events if it is ``None``."""
+    return events if value is None else events.where(F.col(field) == value)
+
+
 def facet_values(events: DataFrame, selection: Selection, author_search: str = "") -> DataFrame:
     """Each council's pick lists for a selection, with every value's ``position`` in its list."""
     in_period = _in_period(events, selection)
@@ -111,7 +129,7 @@ def pick_lists(
     return listed.withColumn("position", F.col("position").cast("int"))
 
 
-def matches_search(term: Column | str) -> Column:
+def matches_search(term: str) -> Column:
     """Whether the regular expression occurs in an event's bill, author or status."""
     return finds("bill_id", term) | finds("author", term) | finds("status", term)
 

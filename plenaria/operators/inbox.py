@@ -11,9 +11,6 @@ from plenaria.sources.folders import TRANSCRIPT_SUFFIX
 
 def scan_transcripts(files: DataFrame) -> DataFrame:
     """The text of every transcript file, or the ``error`` that kept it from being read."""
-    error = F.when(F.isnull("content"), "the file could not be opened").when(
-        F.isnull("text"), "the file is not valid UTF-8"
-    )
     return (
         files.where(_is_transcript())
         .withColumn("text", decode_text_file(F.col("content")))
@@ -24,7 +21,7 @@ def scan_transcripts(files: DataFrame) -> DataFrame:
             F.col("modified_at").alias("received_at"),
             F.isnotnull("text").alias("readable"),
             "text",
-            error.alias("error"),
+            _error(),
         )
     )
 
@@ -47,6 +44,7 @@ def preview_transcripts(files: DataFrame, preview_length: int = 500) -> DataFram
         F.when(_is_transcript(), F.isnotnull("text")).alias("readable"),
         F.length("text").alias("n_chars"),
         F.substring("text", 1, preview_length).alias("preview"),
+        _error(),
     )
 
 
@@ -67,7 +65,7 @@ def inbox_problems(previews: DataFrame, folders: DataFrame, expected: DataFrame)
     present = folders.select(*COUNCIL)
     missing = expected.select(*COUNCIL).subtract(present)
     idle = present.subtract(previews.where("is_txt").select(*COUNCIL).distinct())
-    unreadable = previews.where("NOT readable").select(*COUNCIL, "file_name")
+    unreadable = previews.where("NOT readable").select(*COUNCIL, "file_name", "error")
     return (
         flagged(unreadable, "unreadable_file")
         .unionByName(flagged(missing, "missing_folder"), allowMissingColumns=True)
@@ -75,5 +73,10 @@ def inbox_problems(previews: DataFrame, folders: DataFrame, expected: DataFrame)
     )
 
 
+def _error() -> Column:
+    reason = F.coalesce("problem", F.lit("the file is not valid UTF-8"))
+    return F.when(_is_transcript() & F.isnull("text"), reason).alias("error")
+
+
 def _is_transcript() -> Column:
     return F.col("file_name").endswith(TRANSCRIPT_SUFFIX)

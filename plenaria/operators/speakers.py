@@ -34,22 +34,25 @@ def attendance(transcripts: DataFrame, roster: Roster) -> DataFrame:
 
 
 def declared_absences(transcripts: DataFrame, roster: Roster) -> DataFrame:
-    """The members whom a roll call declares absent, and whom ``attendance`` still counts.
+    """The members whom a roll call names only to declare them absent; ``attendance`` counts them.
 
-    A shared alias is reported for each of its members; ``is_certain`` is false for those.
+    The verdict may follow a name or head a list of names, and whoever is also declared present is
+    left out. A shared alias stands for each of its members, so then ``is_certain`` is false.
     """
-    stretches = names.before_absences(lower_case(names.roll_call("text")))
-    calls = transcripts.select("transcript_id", *COUNCIL, stretches.alias("stretches"))
-
-    def named_last(stretch: Column) -> Column:
-        return F.array_distinct(F.filter("aliases", lambda a: stretch.endswith(a["key"]))["member"])
-
+    clauses = names.roll_call_clauses(lower_case(names.roll_call("text")))
+    calls = transcripts.select("transcript_id", *COUNCIL, clauses.alias("clauses"))
+    searched = F.array_join(F.concat("clauses.listing", "clauses.calling"), "")
+    is_absent, is_sure = F.col("verdict") == names.ABSENT, F.col("is_sure")
     return (
-        with_aliases(calls, roster, F.array_join("stretches", ""))
-        .select("transcript_id", F.explode(F.transform("stretches", named_last)).alias("members"))
-        .select("transcript_id", F.inline("members"), F.size("members").alias("n_members"))
-        .groupBy("transcript_id", "member_id", "member_name")
-        .agg((F.min("n_members") == 1).alias("is_certain"))
+        with_aliases(calls, roster, searched)
+        .select("transcript_id", F.inline(F.flatten(F.transform("clauses", _verdicts))))
+        .groupBy("transcript_id", "member.member_id", "member.member_name")
+        .agg(
+            (F.bool_or(is_sure) & F.bool_and(is_absent)).alias("is_certain"),
+            (F.bool_or(is_absent) & ~F.bool_or(is_sure & ~is_absent)).alias("is_reported"),
+        )
+        .where("is_reported")
+        .drop("is_reported")
     )
 
 
@@ -62,11 +65,11 @@ def match_members(transcripts: DataFrame, roster: Roster) -> DataFrame:
             alias["member"].alias("member"), names.first_offset(marked, alias["key"]).alias("pos")
         ),
     )
-    texts = transcripts.select(
-        "transcript_id", *COUNCIL, names.mark_words(lower_case("text")).alias("marked")
-    )
+    # Marks make a text half as long again, so they are added after the join, which may shuffle.
+    marking = names.mark_words(lower_case("text"))
     return (
-        with_aliases(texts, roster, marked)
+        with_aliases(transcripts.select("transcript_id", *COUNCIL, "text"), roster, marking)
+        .withColumn("marked", marking)
         .select("transcript_id", F.inline(bind(F.sort_array(sightings), _first_per_member)))
         .select("transcript_id", "member.*", F.col("pos").alias("first_pos"))
     )
@@ -147,6 +150,32 @@ def authors(clues: Column) -> Column:
     )
 
 
+def _verdicts(clause: Column) -> Column:
+    """What a roll-call clause says of each ``member``. Of aliases that end it, the longest counts."""
+
+    def declared(aliases: Column, verdict: Column) -> Column:
+        def entry(alias: Column) -> Column:
+            namesakes = F.filter(aliases, lambda other: other["key"] == alias["key"])["member"]
+            is_sure = (F.size(F.array_distinct(namesakes)) == 1).alias("is_sure")
+            return F.struct(alias["member"].alias("member"), verdict.alias("verdict"), is_sure)
+
+        return F.transform(aliases, entry)
+
+    def longest(aliases: Column) -> Column:
+        length = F.array_max(F.transform(aliases["key"], F.length))
+        return F.filter(aliases, lambda alias: F.length(alias["key"]) == length)
+
+    def with_listed(called: Column) -> Column:
+        listed = F.filter(
+            _aliases_in(clause["listing"]), lambda a: ~F.array_contains(called["member"], a["member"])
+        )
+        headed = bind(listed, lambda aliases: declared(aliases, clause["heading"]))
+        return F.concat(declared(called, clause["answer"]), headed)
+
+    ending = F.filter("aliases", lambda alias: clause["calling"].endswith(alias["key"]))
+    return bind(bind(ending, longest), with_listed)
+
+
 def _aliases_in(marked: Column) -> Column:
     return F.filter("aliases", lambda alias: marked.contains(alias["key"]))
 

@@ -3,23 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.columns import COUNCIL
+from plenaria.columns import COUNCIL, VIEW
 from plenaria.functions.text import finds, is_valid_pattern
 from plenaria.operators.bills import summarize_hits
-from plenaria.operators.filters import latest_dates, matches_search, pick_lists
+from plenaria.operators.filters import latest_dates, pick_lists
 from plenaria.operators.overview import DETAIL_COLUMNS, date_bounds, headline_figures
 from plenaria.scale.groups import numbered
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
 
-_VIEW = ("view_id",)
-_MATCHES_NOTHING = "(?!)"
+_SEARCHED = ("bill_id", "author", "status")
 
 
 def invalid_views(views: DataFrame, field: str) -> DataFrame:
     """The views whose ``bill_pattern`` or ``search_term`` is not a regular expression."""
     return views.where(F.isnotnull(field) & ~is_valid_pattern(F.col(field))).select(
-        *_VIEW, *COUNCIL, F.lit(field).alias("field"), F.col(field).alias("expression")
+        *VIEW, *COUNCIL, F.lit(field).alias("field"), F.col(field).alias("expression")
     )
 
 
@@ -40,45 +39,52 @@ def view_detail_tables(views: DataFrame, events: DataFrame) -> DataFrame:
     ascending = F.col("sort_ascending").eqNullSafe(True)
     # One sort serves both directions, because a view fills only one of the two keys.
     listed = view_events(views, events).select(
-        *_VIEW,
+        *VIEW,
         "row_id",
         *DETAIL_COLUMNS,
         F.when(ascending, sort_text).alias("rising"),
         F.when(~ascending, sort_text).alias("falling"),
     )
     order = [F.asc_nulls_last("rising"), F.desc_nulls_last("falling"), F.asc("row_id")]
-    return numbered(listed, _VIEW, order, "position").select(
-        *_VIEW, "position", "row_id", *DETAIL_COLUMNS
+    return numbered(materialize(listed), VIEW, order, "position").select(
+        *VIEW, "position", "row_id", *DETAIL_COLUMNS
     )
 
 
 def view_kpis(views: DataFrame, events: DataFrame) -> DataFrame:
     """The headline figures of every view, also of one that selects nothing."""
     totals = lookup(views, date_bounds(events), COUNCIL).select(
-        *_VIEW, F.zeroifnull("n_total").alias("n_total")
+        *VIEW, F.zeroifnull("n_total").alias("n_total")
     )
-    return headline_figures(view_events(views, events), totals, _VIEW).drop("top_first_name")
+    return headline_figures(view_events(views, events), totals, VIEW).drop("top_first_name")
 
 
 def view_facets(views: DataFrame, events: DataFrame) -> DataFrame:
     """Every view's pick lists, with each value's ``position`` in its list."""
     search = F.coalesce("author_search", F.lit(""))
-    return pick_lists(_events_in_period(views, events), _VIEW, search, _passes_filters())
+    return pick_lists(_events_in_period(views, events), VIEW, search, _passes_filters())
+
+
+def view_hits(views: DataFrame, events: DataFrame) -> DataFrame:
+    """One row for each view and event that its search term finds, whatever its other filters."""
+    values = events.withColumn("value", F.explode(F.array(*_SEARCHED)))
+    searches = views.select(*VIEW, *COUNCIL, "search_term")
+    matches = _matching_values(searches, "search_term", values, "value")
+    hits = lookup(values, matches, [*COUNCIL, "value"], "inner").drop("value", "votes", "attendees")
+    return lookup(hits.distinct(), searches, [*COUNCIL, "search_term"], "inner")
 
 
 def view_searches(views: DataFrame, events: DataFrame) -> DataFrame:
-    """One summary per view and bill that its search term finds, whatever its other filters."""
-    searches = views.where(F.col("search_term") != "").select(
-        *_VIEW, *COUNCIL, _runnable("search_term").alias("search_term")
-    )
-    hits = lookup(events, searches, COUNCIL, "inner").where(matches_search(F.col("search_term")))
-    return summarize_hits(hits, [*_VIEW, "bill_id"])
+    """One summary per view and bill among its ``view_hits``."""
+    return summarize_hits(view_hits(views, events.drop("source_file")), [*VIEW, "bill_id"])
 
 
-def _runnable(field: str) -> Column:
-    """A view's regular expression made safe to run: "" for none, and no match if it is invalid."""
-    pattern = F.coalesce(field, F.lit(""))
-    return F.when(is_valid_pattern(pattern), pattern).otherwise(_MATCHES_NOTHING)
+def _matching_values(views: DataFrame, field: str, rows: DataFrame, column: str) -> DataFrame:
+    """Each council's valid patterns with the values that they find, each distinct pair run once."""
+    patterns = views.where(F.col(field) != "").select(*COUNCIL, field).distinct()
+    valid = materialize(patterns.where(is_valid_pattern(F.col(field))))
+    values = rows.select(*COUNCIL, column).distinct()
+    return materialize(lookup(values, valid, COUNCIL, "inner").where(finds(column, F.col(field))))
 
 
 def _events_in_period(views: DataFrame, events: DataFrame) -> DataFrame:
@@ -86,10 +92,10 @@ def _events_in_period(views: DataFrame, events: DataFrame) -> DataFrame:
     in_quick_period = F.datediff("latest_date", date) <= F.col("period_days")
     in_custom_period = date.between(F.coalesce("start_date", date), F.coalesce("end_date", date))
     in_period = F.when(F.isnull("period_days"), in_custom_period).otherwise(in_quick_period)
-    prepared = views.withColumn("bill_pattern", _runnable("bill_pattern")).join(
-        latest_dates(events), list(COUNCIL)
-    )
-    return lookup(events, materialize(prepared), COUNCIL, "inner").where(in_period)
+    prepared = materialize(views.join(latest_dates(events), list(COUNCIL)))
+    joined = lookup(events, prepared, COUNCIL, "inner").where(in_period)
+    bills = _matching_values(views, "bill_pattern", events, "bill_id")
+    return lookup(joined, bills.withColumn("fits_pattern", F.lit(True)), bills.columns)
 
 
 def _passes_filters() -> Column:
@@ -97,9 +103,9 @@ def _passes_filters() -> Column:
         nothing_chosen = F.zeroifnull(F.array_size(choices)) == 0
         return nothing_chosen | F.array_contains(choices, F.col(value))
 
-    pattern = F.col("bill_pattern")
+    has_no_pattern = F.coalesce("bill_pattern", F.lit("")) == ""
     return (
         is_chosen("author", "authors")
         & is_chosen("status", "statuses")
-        & ((pattern == "") | finds("bill_id", pattern))
+        & (has_no_pattern | F.isnotnull("fits_pattern"))
     )

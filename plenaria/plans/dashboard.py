@@ -6,17 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.columns import COUNCIL
+from plenaria.columns import COUNCIL, VIEW
 from plenaria.operators import authors, bills, overview, partnerships
 from plenaria.operators.cleaning import clean_events
 from plenaria.operators.extraction import extract_events
-from plenaria.operators.filters import Selection, filter_events
-from plenaria.operators.views import invalid_views
+from plenaria.operators.filters import Selection, filter_events, only, search_events
+from plenaria.operators.pages import AuthorPages, BillPages, author_pages, bill_pages
+from plenaria.operators.views import invalid_views, view_events, view_hits
 from plenaria.plans.extraction import EVENT_ORDER
-from plenaria.plans.reports import EVENT_CSV
 from plenaria.rules import DEFAULT_RULES, Rules
-from plenaria.scale.scratch import materialize
-from plenaria.sources.event_csv import read_event_csv, write_event_csv
+from plenaria.scale.scratch import materialize, release
+from plenaria.sources.event_csv import EVENT_CSV, read_event_csv, write_event_csv
 from plenaria.sources.store import StoredTable, new_edition, publish, run_together
 
 logger = logging.getLogger(__name__)
@@ -46,13 +46,16 @@ def refresh_dashboard(
     """
     spark = events.sparkSession
     selected = materialize(filter_events(events, selection))
+    history = materialize(events.drop("votes", "attendees"))
     builders = {
-        "headline": partial(overview.headline_figures, selected, overview.date_bounds(events)),
-        **{name: partial(build, events) for name, build in _HISTORY_TABLES.items()},
+        "headline": partial(overview.headline_figures, selected, overview.date_bounds(history)),
+        **{name: partial(build, history) for name, build in _HISTORY_TABLES.items()},
         **{name: partial(build, selected) for name, build in _SELECTION_TABLES.items()},
     }
     tables = dict(zip(builders, run_together(spark, list(builders.values()))))
-    return publish(spark, output_dir, tables)
+    published = publish(spark, output_dir, tables)
+    release(selected, history)
+    return published
 
 
 def transcripts_to_dashboard(
@@ -77,6 +80,48 @@ def transcripts_to_dashboard(
     return spark.read.parquet(f"{folder}/headline")
 
 
+def serve_author_pages(views: DataFrame, events: DataFrame, output_dir: str) -> AuthorPages:
+    """Store the page of every author on offer in every view, and report views that cannot run."""
+    report_invalid_views(views, "bill_pattern", output_dir)
+    pages = author_pages(view_events(views, events), VIEW)
+    return AuthorPages(**publish(events.sparkSession, output_dir, pages._asdict()))
+
+
+def serve_bill_pages(views: DataFrame, events: DataFrame, output_dir: str) -> BillPages:
+    """Store the page of every bill that a view selects or finds, and report what cannot run."""
+    for field in ("bill_pattern", "search_term"):
+        report_invalid_views(views, field, output_dir)
+    pages = bill_pages(events, view_events(views, events), view_hits(views, events), VIEW)
+    return BillPages(**publish(events.sparkSession, output_dir, pages._asdict()))
+
+
+def request_author_pages(
+    events: DataFrame, output_dir: str, selection: Selection, author: str | None = None
+) -> AuthorPages:
+    """Store the page of one author, or of all, under one user's filters."""
+    # A quick period counts back from the council's latest session, not from the author's.
+    pages = author_pages(only(filter_events(events, selection), "author", author), COUNCIL)
+    return AuthorPages(**publish(events.sparkSession, output_dir, pages._asdict()))
+
+
+def request_bill_pages(
+    events: DataFrame,
+    output_dir: str,
+    selection: Selection = Selection(),
+    term: str | None = None,
+    bill_id: str | None = None,
+) -> BillPages:
+    """Store the pages of the bills that one user's filters select or search finds.
+
+    A search without any filter selects nothing more. A ``bill_id`` limits the pages to that bill.
+    """
+    is_pure_search = term and selection == Selection()
+    selected = events.limit(0) if is_pure_search else filter_events(events, selection)
+    parts = (only(rows, "bill_id", bill_id) for rows in (events, selected, search_events(events, term)))
+    pages = bill_pages(*parts, COUNCIL)
+    return BillPages(**publish(events.sparkSession, output_dir, pages._asdict()))
+
+
 def report_invalid_views(views: DataFrame, field: str, output_dir: str) -> DataFrame:
     """Store and return the views whose ``field`` cannot run, so that their owners can be told."""
     table = StoredTable(views.sparkSession, f"{output_dir}/invalid_{field}")

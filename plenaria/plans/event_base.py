@@ -25,10 +25,11 @@ _PROVENANCE = {"transcript_id": "bigint", "bill_no": "int", "row_id": "bigint"}
 
 
 class Load(NamedTuple):
-    """The cleaned events of a CSV load and the lines that were set aside."""
+    """The cleaned events of a CSV load, the lines set aside, and the folders passed over."""
 
     events: DataFrame
     malformed: DataFrame
+    stray_folders: DataFrame
 
 
 class Audit(NamedTuple):
@@ -53,19 +54,30 @@ class Backfill(NamedTuple):
     n_added: int
 
 
+def load_csv_folder(
+    spark: SparkSession, path: str, output_dir: str, rules: Rules = DEFAULT_RULES
+) -> Load:
+    """Load the CSV that a job has published at ``path``, or the files that councils put there.
+
+    A folder of CSVs that belongs to no council is reported and does not stop the load.
+    """
+    written = event_csv.find_written_csv(spark, path)
+    if written:
+        events = event_csv.read_written_events(spark, written)
+        malformed = events.limit(0).select("line_id", *COUNCIL, F.lit("").alias("reason"))
+    else:
+        events, malformed = _parse_delivered(event_csv.read_csv_lines(spark, path))
+    strays = event_csv.stray_folders(spark, *{path, written or path})
+    loaded = _store_load(Load(events, malformed, strays), output_dir, rules)
+    if count := loaded.stray_folders.count():
+        logger.warning("%d folders belong to no council and were passed over", count)
+    return loaded
+
+
 def load_event_base(lines: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES) -> Load:
     """Parse and clean each council's preferred CSV, and store the events for the dashboard."""
-    if lines.isEmpty():
-        raise FileNotFoundError("no event CSV found: no council has a complete or a basic file")
-    preferred = event_csv.preferred_lines(lines)
-    tables = {
-        "events": calendar_columns(clean_events(event_csv.parse_lines(preferred), rules.first_day)),
-        "malformed": event_csv.malformed_lines(preferred),
-    }
-    loaded = Load(**publish(lines.sparkSession, output_dir, tables))
-    if count := loaded.malformed.count():
-        logger.warning("%d malformed lines were set aside", count)
-    return loaded
+    no_folders = event_csv.stray_folders(lines.sparkSession)
+    return _store_load(Load(*_parse_delivered(lines), no_folders), output_dir, rules)
 
 
 def validate_event_base(stored: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES) -> Audit:
@@ -100,7 +112,8 @@ class EventBase:
             base = self.table.read()
             n_before = base.count()
             # Narrowed to the arriving keys first, so that a small merge never shuffles the base.
-            known = lookup(base.select(*EVENT_KEY), arriving, EVENT_KEY, "left_semi")
+            keys = arriving.select(*EVENT_KEY).distinct()
+            known = lookup(base.select(*EVENT_KEY), keys, EVENT_KEY, "left_semi").distinct()
             additions = lookup(additions, known, EVENT_KEY, "left_anti")
         self.table.add(additions)
         n_added = self.table.read().count() - n_before
@@ -130,6 +143,21 @@ class EventBase:
         return self.table.read().select(*COUNCIL, *EVENT_FIELDS, origin.alias("origin"))
 
 
+def _store_load(load: Load, output_dir: str, rules: Rules) -> Load:
+    cleaned = load._replace(events=calendar_columns(clean_events(load.events, rules.first_day)))
+    stored = Load(**publish(load.events.sparkSession, output_dir, cleaned._asdict()))
+    if count := stored.malformed.count():
+        logger.warning("%d malformed lines were set aside", count)
+    return stored
+
+
+def _parse_delivered(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    if lines.isEmpty():
+        raise FileNotFoundError("no event CSV found: no council has a complete or a basic file")
+    preferred = event_csv.preferred_lines(lines)
+    return event_csv.parse_lines(preferred), event_csv.malformed_lines(preferred)
+
+
 def _base_rows(events: DataFrame) -> DataFrame:
     nulls = {name: F.lit(None).cast(kind) for name, kind in _PROVENANCE.items()}
     rows = as_stored(events).withColumnRenamed("line_id", "row_id")

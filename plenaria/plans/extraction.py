@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plenaria.columns import COUNCIL
+from plenaria.columns import COUNCIL, EVENT_KEY
 from plenaria.operators import extraction
 from plenaria.operators.dating import files_per_date
 from plenaria.operators.inbox import scan_transcripts
@@ -38,6 +38,14 @@ class Rebuild(NamedTuple):
     n_duplicates: int
 
 
+class Retry(NamedTuple):
+    """The transcripts that a retry dated, the events that it added, and those still undated."""
+
+    n_dated: int
+    n_events: int
+    n_undated: int
+
+
 def run_extraction(
     inbox_dir: str,
     roster: DataFrame,
@@ -76,17 +84,21 @@ def rebuild_events(
 ) -> Rebuild:
     """Replace the event table with the events of the whole archive, unless there are none."""
     sessions = extraction.read_sessions(transcripts, roster, titles, rules)
-    candidates = materialize(extraction.session_events(sessions))
-    n_candidates = candidates.count()
-    if not n_candidates:
+    # Stored once deduplicated, since the sort reads its input twice.
+    firsts = materialize(
+        extraction.session_events(sessions)
+        .groupBy(*EVENT_KEY)
+        .agg(F.min_by(F.struct("*"), "transcript_id").alias("event"), F.count("*").alias("n_loads"))
+    )
+    events = firsts.select("event.*")
+    n_events, n_duplicates = firsts.agg(F.count("*"), F.sum(F.col("n_loads") - 1)).first()
+    if not n_events:
         logger.warning("no events: %s is left as it is", output_dir)
-        return Rebuild(candidates, 0, 0)
+        return Rebuild(events, 0, 0)
     table = StoredTable(transcripts.sparkSession, output_dir)
-    table.replace(extraction.first_loads(candidates).orderBy(*COUNCIL, *EVENT_ORDER))
-    events = table.read()
-    n_events = events.count()
-    logger.info("stored %d events, removed %d duplicates", n_events, n_candidates - n_events)
-    return Rebuild(events, n_events, n_candidates - n_events)
+    table.replace(events.orderBy(*COUNCIL, *EVENT_ORDER))
+    logger.info("stored %d events, removed %d duplicates", n_events, n_duplicates)
+    return Rebuild(table.read(), n_events, n_duplicates)
 
 
 class IncrementalExtraction:
@@ -95,14 +107,17 @@ class IncrementalExtraction:
     Attributes:
         events: The events of every load that has been handled.
         finished: Each handled transcript's outcome and the number of the run that handled it.
+        undated: All that was found in the transcripts that had no date when they were read.
     """
 
     def __init__(
         self, roster: DataFrame, titles: DataFrame, output_dir: str, rules: Rules = DEFAULT_RULES
     ) -> None:
         self._roster, self._titles, self._rules = roster, titles, rules
-        self.events = StoredTable(roster.sparkSession, f"{output_dir}/events")
-        self.finished = StoredTable(roster.sparkSession, f"{output_dir}/finished")
+        spark = roster.sparkSession
+        self.events = StoredTable(spark, f"{output_dir}/events")
+        self.finished = StoredTable(spark, f"{output_dir}/finished", key=["transcript_id"])
+        self.undated = StoredTable(spark, f"{output_dir}/undated")
 
     def run(self, transcripts: DataFrame) -> None:
         """Handle the transcripts that are not finished. After a stop, just run again."""
@@ -110,6 +125,23 @@ class IncrementalExtraction:
         self.store_events(sessions)
         self.record_finished(sessions)
 
+    def retry_undated(self) -> Retry:
+        """Make a run of the undated transcripts that a title can date by now, without their texts.
+
+        If there are none, nothing is written. After a stop, just retry again.
+        """
+        open_ids = self.finished.read().where(F.col("outcome") == extraction.NO_DATE)
+        waiting = self.undated.read().join(open_ids, "transcript_id", "left_semi")
+        sessions = materialize(extraction.redate_sessions(waiting, self._titles, self._rules))
+        is_dated = F.col("outcome") == extraction.PROCESSED
+        counts = [F.count_if(is_dated), F.zeroifnull(F.sum("n_bills")), F.count_if(~is_dated)]
+        retry = Retry(*extraction.file_outcomes(sessions).agg(*counts).first())
+        if retry.n_dated:
+            self.store_events(sessions.where(is_dated))
+            self.record_finished(sessions.where(is_dated))
+        logger.info("%s: %s", self.events.path, retry)
+        return retry
+
     def read_pending(self, transcripts: DataFrame) -> DataFrame:
         """Step 1: read the transcripts that are not recorded as finished."""
         if self.finished.exists():
@@ -124,8 +156,10 @@ class IncrementalExtraction:
         return materialize(sessions)
 
     def store_events(self, sessions: DataFrame) -> None:
-        """Step 2: add their events, in place of any from an interrupted attempt at this run."""
-        self.events.add(extraction.session_events(sessions), number=self._run_no())
+        """Step 2: store what they gave, in place of what an interrupted attempt has stored."""
+        run_no = self._run_no()
+        self.events.add(extraction.session_events(sessions), run_no)
+        self.undated.add(sessions.where(F.col("outcome") == extraction.NO_DATE), run_no)
 
     def record_finished(self, sessions: DataFrame) -> None:
         """Step 3: record them as finished, which ends the run."""
@@ -142,6 +176,11 @@ class IncrementalExtraction:
             .select("transcript_id", "run_no", "outcome", F.zeroifnull("count").alias("n_events"))
         )
 
+    def events_by_run(self) -> DataFrame:
+        """The stored events, each with the ``run_no`` of the run that dated its transcript."""
+        runs = self.finished.read().select("transcript_id", "run_no")
+        return self.events.read().join(runs, "transcript_id")
+
     def _run_no(self) -> int:
         return self.finished.last_commit() + 1
 

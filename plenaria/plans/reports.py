@@ -15,13 +15,12 @@ from plenaria.operators.filters import Selection, filter_events
 from plenaria.operators.overview import detail_order
 from plenaria.operators.quality import summary_report
 from plenaria.scale.groups import numbered
-from plenaria.sources.event_csv import read_event_csv, write_event_csv
+from plenaria.sources.event_csv import EVENT_CSV, read_event_csv, write_event_csv
 from plenaria.sources.store import new_edition, parquet_writes, run_together
 
 logger = logging.getLogger(__name__)
 
-# The parts of a published report.
-EVENT_CSV = "events_csv"
+# The tables that a published report has beside its event CSV.
 DETAIL = "PLs"
 SUMMARY = "Resumo"
 

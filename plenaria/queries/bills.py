@@ -6,14 +6,14 @@ from plenaria.operators import bills, estimates
 from plenaria.queries import examples, inputs
 
 
-def bill_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def bill_lifecycle(spark: SparkSession, data_dir: str, bill_id: str | None = None) -> DataFrame:
     """Every bill's author, current status and days in process."""
-    return bills.bill_lifecycle(inputs.events(spark, data_dir))
+    return bills.bill_lifecycle(inputs.events(spark, data_dir), bill_id)
 
 
-def bill_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def bill_timeline(spark: SparkSession, data_dir: str, bill_id: str | None = None) -> DataFrame:
     """Every bill's history in date order."""
-    return bills.bill_timeline(inputs.events(spark, data_dir))
+    return bills.bill_timeline(inputs.events(spark, data_dir), bill_id)
 
 
 def search_history(

@@ -37,16 +37,15 @@ def headline_figures(
     spark: SparkSession, data_dir: str, selection: Selection = examples.ONE_YEAR
 ) -> DataFrame:
     """Every council's period covered and its headline figures for a selection; stores nothing."""
-    events = inputs.events(spark, data_dir)
-    selected = filters.filter_events(events, selection)
-    return overview.headline_figures(selected, overview.date_bounds(events))
+    selected = filters.filter_events(inputs.events(spark, data_dir, selection), selection)
+    return overview.headline_figures(selected, overview.date_bounds(inputs.events(spark, data_dir)))
 
 
 def filter_events(
     spark: SparkSession, data_dir: str, selection: Selection = examples.ALL_FILTERS
 ) -> DataFrame:
     """The events that pass a period, authors, statuses and a bill pattern together."""
-    selected = filters.filter_events(inputs.events(spark, data_dir), selection)
+    selected = filters.filter_events(inputs.events(spark, data_dir, selection), selection)
     return selected.drop("votes", "attendees")
 
 
@@ -63,7 +62,7 @@ def facet_values(
     author_search: str = "",
 ) -> DataFrame:
     """The statuses, authors and bills that each council's pick lists offer for a selection."""
-    return filters.facet_values(inputs.events(spark, data_dir), selection, author_search)
+    return filters.facet_values(inputs.events(spark, data_dir, selection), selection, author_search)
 
 
 def approved_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +84,8 @@ def export_view(
     selection: Selection = examples.ONE_YEAR,
 ) -> DataFrame:
     """The content of today's CSV export of a selection, newest first."""
-    events, output_dir = inputs.events(spark, data_dir), output_dir or scratch_folder(spark)
+    events = inputs.events(spark, data_dir, selection)
+    output_dir = output_dir or scratch_folder(spark)
     folder = reports.export_view(events, output_dir, dt.date.today(), selection)
     return reports.read_export(spark, folder)
 
@@ -140,3 +140,15 @@ def view_searches(spark: SparkSession, data_dir: str, output_dir: str | None = N
     saved = inputs.views(spark, data_dir)
     dashboard.report_invalid_views(saved, "search_term", output_dir or scratch_folder(spark))
     return views.view_searches(saved, inputs.events(spark, data_dir))
+
+
+def author_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The page of every author on offer in every saved view; its charts' tables are stored too."""
+    saved, events = inputs.views(spark, data_dir), inputs.events(spark, data_dir)
+    return dashboard.serve_author_pages(saved, events, output_dir or scratch_folder(spark)).events
+
+
+def bill_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole history of every bill that a saved view selects or finds; hits are stored too."""
+    saved, events = inputs.views(spark, data_dir), inputs.events(spark, data_dir)
+    return dashboard.serve_bill_pages(saved, events, output_dir or scratch_folder(spark)).history

@@ -12,6 +12,7 @@ from plenaria.operators import (
     recordings,
 )
 from plenaria.plans import event_base, reports
+from plenaria.plans.dashboard import refresh_dashboard
 from plenaria.queries import inputs
 from plenaria.scale.scratch import materialize, scratch_folder
 from plenaria.sources.event_csv import malformed_lines
@@ -109,3 +110,15 @@ def publish_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     if folder is None:
         return quality.summary_report(cleaning.parse_dates(stored.limit(0)))
     return spark.read.parquet(f"{folder}/{reports.SUMMARY}")
+
+
+def reload_published_base(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The events as the loader reads them from the published CSV; the dashboard is built on them."""
+    stored, output_dir = inputs.stored(spark, data_dir), output_dir or scratch_folder(spark)
+    if reports.publish_report(stored, f"{output_dir}/report") is None:
+        return clean_events(spark, data_dir).withColumnRenamed("row_id", "line_id")
+    events = event_base.load_csv_folder(spark, f"{output_dir}/report", f"{output_dir}/loaded").events
+    refresh_dashboard(cleaning.with_row_order(events), f"{output_dir}/dashboard", filters.Selection())
+    return events

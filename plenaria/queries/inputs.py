@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plenaria.operators.cleaning import clean_events
 from plenaria.operators.dating import title_dates
+from plenaria.operators.filters import Selection, narrow_to_period
 from plenaria.scale.groups import spread
 from plenaria.sources.tables import read_table
 
@@ -14,9 +15,9 @@ def stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bill_events")
 
 
-def events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned events."""
-    return clean_events(stored(spark, data_dir))
+def events(spark: SparkSession, data_dir: str, period_of: Selection = Selection()) -> DataFrame:
+    """The cleaned events. Those outside a selection's custom period are not even read."""
+    return clean_events(narrow_to_period(stored(spark, data_dir), period_of))
 
 
 def transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,8 @@ def transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 def inbox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inbox table, shaped like the result of reading its folders."""
     files = read_table(spark, data_dir, "inbox_files")
-    return files.withColumn("n_bytes", F.octet_length("content").cast("bigint"))
+    n_bytes = F.octet_length("content").cast("bigint")
+    return files.withColumns({"n_bytes": n_bytes, "problem": F.lit(None).cast("string")})
 
 
 def roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +53,5 @@ def views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def for_extraction(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The transcripts, the roster and the titles."""
-    return transcripts(spark, data_dir), roster(spark, data_dir), titles(spark, data_dir)
+    """The transcripts, the roster and the video pages."""
+    return transcripts(spark, data_dir), roster(spark, data_dir), pages(spark, data_dir)

@@ -21,24 +21,28 @@ def top_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.top_approval_rates(inputs.events(spark, data_dir))
 
 
-def author_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_profile(spark: SparkSession, data_dir: str, author: str | None = None) -> DataFrame:
     """Every author's volume, approval rate and active span."""
-    return authors.author_profile(inputs.events(spark, data_dir))
+    return authors.author_profile(inputs.events(spark, data_dir), author)
 
 
-def author_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_status_distribution(
+    spark: SparkSession, data_dir: str, author: str | None = None
+) -> DataFrame:
     """The mix of statuses in every author's events."""
-    return authors.author_status_distribution(inputs.events(spark, data_dir))
+    return authors.author_status_distribution(inputs.events(spark, data_dir), author)
 
 
-def author_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_monthly_counts(
+    spark: SparkSession, data_dir: str, author: str | None = None
+) -> DataFrame:
     """Every author's events per month."""
-    return authors.author_monthly_counts(inputs.events(spark, data_dir))
+    return authors.author_monthly_counts(inputs.events(spark, data_dir), author)
 
 
-def author_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_bills(spark: SparkSession, data_dir: str, author: str | None = None) -> DataFrame:
     """Every author's events, newest first."""
-    return authors.author_bills(inputs.events(spark, data_dir))
+    return authors.author_bills(inputs.events(spark, data_dir), author)
 
 
 def session_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

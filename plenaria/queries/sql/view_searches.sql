@@ -1,4 +1,4 @@
--- uses: clean_events
+-- uses: view_hits
 SELECT
     view_id,
     bill_id,
@@ -7,11 +7,5 @@ SELECT
     min(session_date) AS first_date,
     max(session_date) AS last_date,
     count(*) AS n_hits
-FROM saved_views
-JOIN clean_events USING (council_id)
-WHERE search_term <> '' AND (
-    try(regexp_matches(bill_id, search_term, 'i'))
-    OR try(regexp_matches(author, search_term, 'i'))
-    OR try(regexp_matches(status, search_term, 'i'))
-)
+FROM view_hits
 GROUP BY view_id, bill_id

@@ -6,16 +6,20 @@ been edited by hand, so they are read line by line and each bad line is set asid
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plenaria.columns import COUNCIL, EVENT_FIELDS
 from plenaria.functions.text import null_if_empty
 from plenaria.labels import COUNCIL_HEADING, EVENT_HEADINGS
-from plenaria.scale.groups import numbered
+from plenaria.scale.groups import running_totals
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
+from plenaria.sources import filesystem
+from plenaria.sources.store import published_part
+
+# The folder of the event CSV within a published edition.
+EVENT_CSV = "events_csv"
 
 HEADER_LINE = ",".join(EVENT_HEADINGS.values())
 
@@ -23,6 +27,9 @@ HEADER_LINE = ",".join(EVENT_HEADINGS.values())
 COMPLETE = "complete"
 BASIC = "basic"
 
+_DELIVERED_FILES = f"*/{{{COMPLETE},{BASIC}}}.csv"
+_WRITTEN_FILES = {False: "part-*.csv", True: "council_id=*/part-*.csv"}
+
 _DIALECT = {
     "escape": '"',
     # Unless it is set, the NUL character takes this role and vanishes from the data.
@@ -64,35 +71,49 @@ def read_event_csv(
 
     An empty field is null. A file with other headings fails the job.
     """
-    fields = [f"`{heading}` STRING" for heading in headings.values()]
-    schema = ", ".join(fields if per_council else [f"`{COUNCIL_HEADING}` BIGINT", *fields])
-    reader = spark.read.schema(schema).options(
-        header=True, enforceSchema=False, mode="FAILFAST", multiLine=True, lineSep="\n", **_DIALECT
-    )
     part = F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).try_cast("int")
-    return reader.csv(folder).select(
-        F.struct(part.alias("part"), F.monotonically_increasing_id().alias("row")).alias("row_id"),
-        F.col("council_id" if per_council else COUNCIL_HEADING).cast("bigint").alias("council_id"),
-        *(F.col(heading).alias(column) for column, heading in headings.items()),
-    )
+    row_id = F.struct(part.alias("part"), F.monotonically_increasing_id().alias("row"))
+    return _read_written(spark, folder, per_council, headings, row_id.alias("row_id"))
+
+
+def find_written_csv(spark: SparkSession, path: str) -> str | None:
+    """The folder of a CSV that this library wrote: ``path`` itself or that of the output there."""
+    output = path.rstrip("/").removesuffix(f"/{EVENT_CSV}")
+    folder = published_part(spark, output, EVENT_CSV) or path
+    is_written = any(filesystem.glob(spark, folder, files) for files in _WRITTEN_FILES.values())
+    return folder if is_written else None
+
+
+def read_written_events(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``write_event_csv`` wrote in either layout, with a unique ``line_id`` in its order."""
+    per_council = not filesystem.glob(spark, folder, _WRITTEN_FILES[False])
+    rows = _read_written(spark, folder, per_council, EVENT_HEADINGS, _block())
+    return _number_lines(rows).select("line_id", *COUNCIL, *EVENT_FIELDS)
 
 
 def read_csv_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The numbered lines of every ``<root>/<council_id>/complete.csv`` and ``basic.csv``."""
-    try:
-        files = spark.read.text(f"{root}/*[0-9]/{{{COMPLETE},{BASIC}}}.csv")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"no event CSV found in any council's folder of {root}") from error
-    folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-    lines = files.select(
-        folder_name.cast("bigint").alias("council_id"),
+    """The lines of every ``<root>/<council_id>/complete.csv`` and ``basic.csv``.
+
+    ``line_id`` runs through all files, and ``line_no`` through each one.
+    """
+    if not filesystem.glob(spark, root, _DELIVERED_FILES):
+        raise FileNotFoundError(f"no event CSV found in any council's folder of {root}")
+    lines = spark.read.text(filesystem.below(root, _DELIVERED_FILES)).select(
+        _folder_council(),
         F.substring_index("_metadata.file_name", ".", 1).alias("file_kind"),
         F.col("value").alias("csv_line"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        _block(),
     )
-    return numbered(lines, [*COUNCIL, "file_kind"], ["place"], "line_id").drop("place")
+    return _number_lines(lines.where(F.isnotnull("council_id")))
+
+
+def stray_folders(spark: SparkSession, *roots: str) -> DataFrame:
+    """Each ``folder`` directly below the roots that holds CSV files but names no council."""
+    patterns = [filesystem.below(r, "*/*.csv") for r in roots if filesystem.glob(spark, r, "*/*.csv")]
+    if not patterns:
+        return spark.range(0).select(F.lit("").alias("folder"))
+    files = spark.read.format("binaryFile").load(patterns).where(F.isnull(_folder_council()))
+    return files.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct()
 
 
 def preferred_lines(lines: DataFrame) -> DataFrame:
@@ -126,6 +147,47 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return _data_lines(lines).where(~_is_well_formed()).withColumn("reason", reason)
 
 
+def _read_written(
+    spark: SparkSession, folder: str, per_council: bool, headings: Mapping[str, str], place: Column
+) -> DataFrame:
+    fields = [f"`{heading}` STRING" for heading in headings.values()]
+    schema = ", ".join(fields if per_council else [f"`{COUNCIL_HEADING}` BIGINT", *fields])
+    reader = spark.read.schema(schema).options(
+        header=True, enforceSchema=False, mode="FAILFAST", multiLine=True, lineSep="\n", **_DIALECT
+    )
+    rows = reader.csv(filesystem.below(folder, _WRITTEN_FILES[per_council]))
+    council = F.col(COUNCIL_HEADING).alias("council_id")
+    if per_council:
+        rows, council = rows.where(F.isnotnull(_folder_council())), _folder_council()
+    renamed = [F.col(heading).alias(column) for column, heading in headings.items()]
+    return rows.select(place, council, *renamed)
+
+
+def _folder_council() -> Column:
+    name = F.regexp_extract("_metadata.file_path", r"/(?:council_id=)?(-?[0-9]+)/[^/]*$", 1)
+    return name.try_cast("bigint").alias("council_id")
+
+
+def _block() -> Column:
+    """The split of a file that a row is in. Sorted, a council's blocks are in the order written."""
+    name_length = F.length("_metadata.file_name").alias("name_length")
+    return F.struct(name_length, "_metadata.file_path", "_metadata.file_block_start").alias("block")
+
+
+def _number_lines(rows: DataFrame) -> DataFrame:
+    """A task numbers a block's rows in sequence, so only the blocks' sizes have to be added up."""
+    placed = materialize(rows.withColumn("place", F.monotonically_increasing_id()))
+    blocks = placed.groupBy("block").agg(F.count("*").alias("n"), F.max("place").alias("last"))
+    ends = running_totals(materialize(blocks), [], ["block"], {"end": F.col("n")})
+    before_file = F.min(F.col("end") - F.col("n")).over(Window.partitionBy("block.file_path"))
+    shifts = ends.select("block", F.expr("end - last AS shift"), before_file.alias("before_file"))
+    return lookup(placed, materialize(shifts), ["block"]).select(
+        F.expr("place + shift AS line_id"),
+        *rows.drop("block").columns,
+        F.expr("place + shift - before_file AS line_no"),
+    )
+
+
 def _data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("csv_line").isin("", HEADER_LINE))
 

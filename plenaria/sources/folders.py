@@ -2,18 +2,24 @@
 
 Spark's ``binaryFile`` source leaves out empty files and names that start with "_" or ".", and it
 gathers the listing of all folders in one process. An audit has to account for every file, so the
-folders are listed and read in tasks instead, through Arrow's file systems.
+folders are listed and read in tasks instead, through Arrow's file systems. A file that cannot be
+read, for whatever reason, becomes a row that says why.
 """
 
+import datetime as dt
+import itertools
 import math
+import os
 import re
+import stat
+import time
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from plenaria.scale.scratch import materialize
 from plenaria.sources import filesystem
@@ -21,7 +27,20 @@ from plenaria.sources import filesystem
 TRANSCRIPT_SUFFIX = ".txt"
 
 _BYTES_PER_TASK = 64 * 2**20
-_INSTANT = pa.timestamp("us", "UTC")
+_ENTRIES_PER_BATCH = 10_000
+# The pauses, in seconds, after which a failed read is tried again.
+_RETRY_PAUSES = (0.1, 1.0)
+
+_ENTRY = pa.schema(
+    {
+        "path": pa.string(),
+        "name": pa.string(),
+        "is_folder": pa.bool_(),
+        "n_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "problem": pa.string(),
+    }
+)
 
 
 def council_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -38,8 +57,8 @@ def council_folders(spark: SparkSession, root: str) -> DataFrame:
 def read_files(spark: SparkSession, root: str, folders: DataFrame | None = None) -> DataFrame:
     """One row per file directly in a council's folder, with its ``content`` if it is a transcript.
 
-    ``folders`` are the ``council_folders`` to read, by default all. A file that cannot be opened
-    has null content and does not stop the job.
+    ``folders`` are the ``council_folders`` to read, by default all. A file that cannot be read has
+    a ``problem`` instead, and does not stop the job.
     """
     folders = council_folders(spark, root) if folders is None else folders
     uri = filesystem.full_uri(spark, root)
@@ -56,6 +75,7 @@ def read_files(spark: SparkSession, root: str, folders: DataFrame | None = None)
             "modified_at",
             "n_bytes",
             "path",
+            "problem",
         )
     )
     (n_bytes,) = listing.agg(F.zeroifnull(F.sum("n_bytes"))).first()
@@ -69,40 +89,79 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
+def list_folder(store: fs.FileSystem, folder: str) -> Iterator[pa.RecordBatch]:
+    """A folder's entries in bounded batches. Arrow still fetches a remote listing in one piece."""
+    if isinstance(store, fs.LocalFileSystem):
+        entries = map(_local_entry, os.scandir(os.fsencode(folder)))
+    else:
+        entries = map(_remote_entry, store.get_file_info(fs.FileSelector(folder)))
+    while some := list(itertools.islice(entries, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRY)
+
+
+def read_file(store: fs.FileSystem, path: str) -> tuple[bytes | None, str | None]:
+    """A file's content, or else why it could not be read. Errors that may pass are retried."""
+    pauses = list(_RETRY_PAUSES)
+    while True:
+        try:
+            with store.open_input_stream(path, compression=None) as file:
+                return file.read(), None
+        except (OSError, pa.ArrowException) as error:
+            if not pauses or isinstance(error, FileNotFoundError | PermissionError):
+                return None, _failure(error)
+            time.sleep(pauses.pop(0))
+
+
 def _entries(folders: DataFrame, uri: str) -> DataFrame:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_store(uri)
         for batch in batches:
             for folder in batch["path"].to_pylist():
-                found = store.get_file_info(fs.FileSelector(folder))
-                yield pa.record_batch(
-                    {
-                        "path": pa.array([e.path for e in found], pa.string()),
-                        "name": pa.array([e.base_name for e in found], pa.string()),
-                        "is_folder": pa.array([not e.is_file for e in found], pa.bool_()),
-                        "n_bytes": pa.array([e.size for e in found], pa.int64()),
-                        "modified_at": pa.array([e.mtime for e in found], _INSTANT),
-                    }
-                )
+                yield from list_folder(store, folder)
 
-    schema = "path STRING, name STRING, is_folder BOOLEAN, n_bytes BIGINT, modified_at TIMESTAMP"
-    return folders.mapInArrow(list_folders, schema)
+    return folders.mapInArrow(list_folders, from_arrow_schema(_ENTRY))
 
 
-def _with_content(listing: DataFrame, uri: str) -> DataFrame:
-    @F.arrow_udf(BinaryType())
-    def read(paths: pa.Array) -> pa.Array:
-        store, _ = open_store(uri)
-        return pa.array([_content(store, path) for path in paths.to_pylist()], pa.binary())
-
-    return listing.withColumn("content", read("path"))
+def _local_entry(found: os.DirEntry) -> dict:
+    entry = _named(found.path)
+    try:
+        facts = found.stat()
+        modified_at = dt.datetime.fromtimestamp(facts.st_mtime, dt.UTC)
+    except (OSError, ValueError) as error:
+        return entry | {"is_folder": False, "problem": _failure(error)}
+    is_folder = not stat.S_ISREG(facts.st_mode)
+    return entry | {"is_folder": is_folder, "n_bytes": facts.st_size, "modified_at": modified_at}
 
 
-def _content(store: fs.FileSystem, path: str) -> bytes | None:
-    if not path.endswith(TRANSCRIPT_SUFFIX):
-        return None
+def _remote_entry(found: fs.FileInfo) -> dict:
     try:
-        with store.open_input_file(path) as file:
-            return file.read()
-    except (FileNotFoundError, PermissionError):
-        return None
+        path = found.path.encode()
+    except UnicodeDecodeError as error:
+        path = error.object
+    facts = {"is_folder": not found.is_file, "n_bytes": found.size, "modified_at": found.mtime}
+    return _named(path) | facts
+
+
+def _named(path: bytes) -> dict:
+    text = path.decode(errors="backslashreplace")
+    problem = None if text.encode() == path else "the file's name is not valid UTF-8"
+    return {"path": text, "name": text.rpartition("/")[2], "problem": problem}
+
+
+def _failure(error: Exception) -> str:
+    number = getattr(error, "errno", None)
+    return f"the file could not be read: {os.strerror(number) if number else error}"
+
+
+def _with_content(listing: DataFrame, uri: str) -> DataFrame:
+    @F.arrow_udf("content BINARY, problem STRING")
+    def read(paths: pa.Array, problems: pa.Array) -> pa.Array:
+        store, _ = open_store(uri)
+        results = [
+            (None, problem) if problem or not path.endswith(TRANSCRIPT_SUFFIX) else read_file(store, path)
+            for path, problem in zip(paths.to_pylist(), problems.to_pylist())
+        ]
+        return pa.array(results, pa.struct({"content": pa.binary(), "problem": pa.string()}))
+
+    with_result = listing.withColumn("result", read("path", "problem"))
+    return with_result.select(*listing.drop("problem").columns, "result.*")

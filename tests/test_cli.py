@@ -35,6 +35,8 @@ SOURCES = "--roster ~/roster --pages ~/pages --term 2025 2032"
 def test_from_the_inbox_to_an_export(spark, run, tmp_path):
     run("diagnose --inbox ~/inbox --roster ~/roster --output ~/diagnosis")
     run(f"extract --inbox ~/inbox {SOURCES} --output ~/report")
+    run("load --csv ~/report/events_csv --output ~/loaded")
+    assert tuples(read_output(spark, f"{tmp_path}/loaded/events"), "bill_id") == [("7/2031",)]
     run("export --events ~/report/PLs --output ~ --day 2031-06-01 --last-days 30 --bill ^7/")
     _, line = csv_rows(current_edition(spark, f"{tmp_path}/eventos_20310601"))
     assert line[:4] == ["1", "2031-05-09", "7/2031", "Ana Reis"]
@@ -59,12 +61,44 @@ def test_from_the_archive_to_a_backfill_and_its_audit(spark, run, tmp_path):
 
 def test_from_an_incremental_extraction_to_a_report_that_loads_again(spark, run, tmp_path):
     run(f"extract-new --transcripts ~/transcripts {SOURCES} --output ~/new")
-    run("publish --events ~/new/events --output ~/report --per-council")
-    (part,) = tmp_path.glob("report/*/events_csv/council_id=1/*.csv")
-    (tmp_path / "inbox" / "1" / "basic.csv").write_bytes(part.read_bytes())
-    run("load --csv ~/inbox --output ~/loaded")
+    run(f"retry-undated {SOURCES} --output ~/new")
+    run("publish --events ~/new/events --output ~/report")
+    run("load --csv ~/report --output ~/loaded")
+    run("refresh --events ~/loaded/events --output ~/dashboard")
     loaded = read_output(spark, f"{tmp_path}/loaded/events")
-    assert tuples(loaded, "line_id", "bill_id", "month_name") == [(2, "7/2031", "May")]
+    assert tuples(loaded, "line_id", "bill_id", "month_name") == [(1, "7/2031", "May")]
+    assert tuples(read_output(spark, f"{tmp_path}/dashboard/headline"), "n_approved") == [(1,)]
+
+
+def test_users_ask_for_their_own_author_bill_and_search(spark, run, tmp_path):
+    rows = [
+        {"author": "Zé", "session_date": "2025-01-01"},
+        {"author": "Zé", "bill_id": "8/2025"},
+        {"author": "Lia"},
+        {"author": "Zé", "council_id": 2},
+    ]
+    made_up.stored(spark, *rows).write.parquet(f"{tmp_path}/bill_events.parquet")
+
+    def answer(command, table, *columns):
+        run(f"{command} --output ~/answer")
+        return tuples(read_output(spark, f"{tmp_path}/answer/{table}"), *columns)
+
+    page = "-page --events ~/bill_events.parquet --council 1"
+    assert answer(f"author{page} --last-days 30 --author Zé", "events", "row_id") == [(2,)]
+    assert answer(f"bill{page} --bill-id 8/2025", "history", "row_id") == [(2,)]
+    found = answer(f"bill{page} --search ^li", "history", "row_id", "found_by")
+    assert found == [(1, "search"), (3, "search")]
+    assert answer("query search_summary --data ~ --search ^8/", "", "bill_id") == [("8/2025",)]
+    assert answer("query filter_events --data ~ --authors Lia", "", "row_id") == [(3,)]
+    assert answer("query author_bills --data ~ --author Lia", "", "row_id") == [(3,)]
+    assert answer("query bill_timeline --data ~ --bill-id 8/2025", "", "row_id") == [(2,)]
+    with pytest.raises(SystemExit, match="top_authors takes no term"):
+        run("query top_authors --data ~ --search x")
+
+
+def test_a_stored_query_keeps_its_model(run, odd_dir, tmp_path):
+    run(f"query learned_status --data {odd_dir} --output ~/learned")
+    assert list(tmp_path.glob("learned/job/*/model/metadata"))
 
 
 def test_a_rebuild_and_the_headlines_cover_the_whole_archive(spark, run, tmp_path):

@@ -69,15 +69,18 @@ def test_loading_prefers_the_complete_file_and_sets_bad_lines_aside(spark, tmp_p
     deliver(root, 2, "basic", HEADER, sound)
     deliver(root, 3, "basic", HEADER, sound)
     deliver(root, 3, "complete", HEADER)
+    deliver(root, "backup2024", "complete", HEADER, sound)
 
-    event_base.load_event_base(event_csv.read_csv_lines(spark, str(root)), f"{tmp_path}/out")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        loaded = event_base.load_csv_folder(spark, str(root), f"{tmp_path}/out")
 
     fields = (dt.date(2025, 3, 7), "7/2025", "Ana", "Adiado, com vista", "N/A", 'Rui "Tatu", Ana')
     assert tuples(read_output(spark, f"{tmp_path}/out/events")) == [
-        (2, 2, *fields, None, 2025, 3, "March", 1),
-        (5, 1, *fields, None, 2025, 3, "March", 1),
+        (4, 2, *fields, None, 2025, 3, "March", 1),
+        (11, 1, *fields, None, 2025, 3, "March", 1),
     ]
-    assert tuples(read_output(spark, f"{tmp_path}/out/malformed"), "line_id", "reason") == [
+    assert tuples(loaded.stray_folders) == [(f"file:{root}/backup2024",)]
+    assert tuples(read_output(spark, f"{tmp_path}/out/malformed"), "line_no", "reason") == [
         (3, "expected 7 fields, found 3"),
         (6, "expected 7 fields, found 8"),
         (7, "a quote is unclosed or does not enclose a whole field"),
@@ -85,6 +88,28 @@ def test_loading_prefers_the_complete_file_and_sets_bad_lines_aside(spark, tmp_p
     ]
 
 
+@pytest.mark.parametrize("per_council", [False, True])
+def test_a_published_csv_loads_from_where_it_was_written(spark, tmp_path, per_council):
+    rows = [
+        {"council_id": 2, "author": 'Rui "Tatu",\nNeto'},
+        {"council_id": 1, "session_date": "2025-09-01", "bill_id": " 8/2025", "author": ""},
+        {"council_id": 1},
+    ]
+    report = tmp_path / "report 1, 100%"
+    reports.publish_report(made_up.stored(spark, *rows), str(report), per_council)
+    (written,) = report.glob(f"*/{event_csv.EVENT_CSV}")
+    deliver(written, "council_id=old", "part-00000", "not an event")
+
+    loaded = event_base.load_csv_folder(spark, str(report), f"{tmp_path}/out")
+    assert tuples(loaded.events, "line_id", "council_id", "bill_id", "author") == [
+        (1, 1, "7/2025", "Ana Reis"),
+        (2, 1, "8/2025", None),
+        (3, 2, "7/2025", 'Rui "Tatu",\nNeto'),
+    ]
+    assert loaded.malformed.isEmpty()
+    assert loaded.stray_folders.first().folder.endswith("council_id=old")
+
+
 def test_loading_without_any_file_stops_with_a_clear_message(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "missing"):
         with pytest.raises(FileNotFoundError, match="no event CSV"):
@@ -100,7 +125,7 @@ def test_the_report_holds_the_same_rows_as_csv_detail_and_summary(spark, tmp_pat
 
     folder = reports.publish_report(stored, str(tmp_path), per_council=True)
 
-    header, first, *others = csv_rows(f"{folder}/{reports.EVENT_CSV}/council_id=1")
+    header, first, *others = csv_rows(f"{folder}/{event_csv.EVENT_CSV}/council_id=1")
     assert (",".join(header), first[:2], len(others)) == (HEADER, ["2015-03-16", "99/2025"], 15)
     assert read_output(spark, f"{tmp_path}/PLs").count() == 16
     assert [row[3] for row in tuples(read_output(spark, f"{tmp_path}/Resumo"))] == [

@@ -1,14 +1,19 @@
 """Jobs that read real folders. The files, the corrupt ones too, are made up."""
 
 import datetime as dt
+import errno
 import os
+from unittest import mock
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 
 from plenaria import labels
 from plenaria.operators.dating import title_dates
 from plenaria.operators.inbox import scan_transcripts
 from plenaria.plans import archive, extraction
+from plenaria.sources import folders
 from plenaria.sources.folders import read_files
 from plenaria.sources.store import read_output
 from tests import made_up
@@ -70,15 +75,48 @@ def test_a_file_that_vanishes_after_the_listing_is_reported(spark, tmp_path):
     files = read_files(spark, write_files(tmp_path, {"1/a.txt": b"a", "1/b.txt": b"b"}))
     (tmp_path / "1/a.txt").unlink()
     assert tuples(scan_transcripts(files), "text", "error") == [
-        (None, "the file could not be opened"),
+        (None, f"the file could not be read: {os.strerror(errno.ENOENT)}"),
         ("b", None),
     ]
 
 
+def test_a_bad_name_and_a_failing_read_are_reported_by_all_three_jobs(spark, titles, tmp_path):
+    latin_name = os.fsdecode("1/sessão.txt".encode("latin-1"))
+    inbox = write_files(tmp_path / "inbox", {"1/ata.txt": SESSION.encode(), latin_name: b"a"})
+    (tmp_path / "inbox/1/loop.txt").symlink_to("loop.txt")
+    reported = [
+        ("loop.txt", f"the file could not be read: {os.strerror(errno.ELOOP)}"),
+        ("sess\\xe3o.txt", "the file's name is not valid UTF-8"),
+    ]
+    texts = archive.store_transcripts(spark, inbox, f"{tmp_path}/texts")
+    assert tuples(texts, "source_file", "error") == [("ata.txt", None), *reported]
+    roster = made_up.roster(spark)
+    problems = archive.diagnose_folders(spark, inbox, roster).problems
+    assert tuples(problems, "file_name", "error") == reported
+    run = extraction.run_extraction(inbox, roster, titles, f"{tmp_path}/out")
+    assert tuples(run.outcomes, "outcome", "n_bills") == [("error", 0)] * 2 + [("processed", 2)]
+
+
+def test_a_failed_read_is_tried_again_before_it_is_reported(monkeypatch):
+    monkeypatch.setattr(folders.time, "sleep", lambda seconds: None)
+    store, timeout = mock.Mock(), OSError("the store timed out")
+    store.open_input_stream.side_effect = [timeout, pa.BufferReader(b"a"), *[timeout] * 3]
+    assert folders.read_file(store, "a.txt") == (b"a", None)
+    assert folders.read_file(store, "a.txt") == (None, f"the file could not be read: {timeout}")
+
+
+def test_a_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_ENTRIES_PER_BATCH", 4)
+    write_files(tmp_path, {f"1/{number}.txt": b"" for number in range(10)})
+    local = fs.LocalFileSystem()
+    for store, folder in (local, f"{tmp_path}/1"), (fs.SubTreeFileSystem(str(tmp_path), local), "1"):
+        assert [batch.num_rows for batch in folders.list_folder(store, folder)] == [4, 4, 2]
+
+
 def test_the_diagnosis_names_missing_and_idle_folders_and_bad_files(spark, inbox):
     councils = spark.createDataFrame([(1,), (4,), (4,)], "council_id BIGINT")
     diagnosis = archive.diagnose_folders(spark, inbox, councils)
-    assert tuples(diagnosis.problems) == [
+    assert tuples(diagnosis.problems, "council_id", "file_name", "problem") == [
         (1, "latin.txt", "unreadable_file"),
         (2, None, "no_transcripts"),
         (3, None, "no_transcripts"),
@@ -123,6 +161,31 @@ def test_an_extraction_without_events_keeps_the_last_output(spark, inbox, titles
     assert sorted(output.rglob("*")) == before
 
 
+def test_a_late_title_yields_its_events_once_despite_a_stop_and_a_rerun(spark, tmp_path):
+    rows = [
+        (1, 1, f"video-{VIDEO}.txt", NOON, "PL 1/2024 da vereadora Zilda, rejeitado"),
+        (2, 1, "ata.txt", NOON, "9 de maio de 2025. PL 8/2025 da vereadora Ana"),
+        (3, 1, "sem video.txt", NOON, "PL 9/2025 da vereadora Ana"),
+    ]
+    transcripts, roster = made_up.table(spark, "transcripts", rows), made_up.roster(spark)
+    pages = made_up.table(spark, "video_pages", [made_up.page(1, VIDEO, "Sessão 02/01/24")] * 2)
+    extraction.IncrementalExtraction(roster, pages.limit(0), str(tmp_path)).run(transcripts)
+
+    job = extraction.IncrementalExtraction(roster, pages, str(tmp_path))
+    with mock.patch.object(job, "record_finished", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            job.retry_undated()
+    assert job.retry_undated() == (1, 1, 1)
+    before = sorted(tmp_path.rglob("*"))
+    assert job.retry_undated() == (0, 0, 1)
+    assert sorted(tmp_path.rglob("*")) == before
+    assert tuples(job.events_by_run(), "bill_id", "session_date", "run_no") == [
+        ("1/2024", dt.date(2024, 1, 2), 2),
+        ("8/2025", dt.date(2025, 5, 9), 1),
+    ]
+    assert tuples(job.progress(), "outcome") == [("no_date",), ("processed",), ("processed",)]
+
+
 def test_the_archive_keeps_the_newest_readable_version(spark, tmp_path):
     hour = dt.timedelta(hours=1)
     loads = [

@@ -1,33 +1,26 @@
 """Every query that SQL can state must return exactly what its SQL returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from plenaria.queries.catalog import QUERIES
 from plenaria.queries.definitions import definition, has_definition
-from tests.support import AS_IF_HUGE, assert_matches_sql, data_folder, settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, data_folder, run_ahead, settings
 
 STATED_IN_SQL = [name for name in QUERIES if has_definition(name)]
 
 
 def compare_ahead(request, spark, data_dir):
-    """Start the comparisons of a class's selected tests; small queries leave most cores idle."""
-
     def compare(name):
         return assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
 
-    selected = [item for item in request.session.items if item.cls is request.cls]
-    names = [item.callspec.params["name"] for item in selected]
-    with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(compare, name) for name in names}
-        pool.shutdown(cancel_futures=True)
+    return run_ahead(request, compare)
 
 
 def test_only_estimates_scores_and_models_lack_sql():
     estimates = {"approx_days_in_process", "approx_monthly_kpis", "author_influence"}
     models = {"learned_status", "approval_forecast", "named_entities", "bill_topics"}
-    assert set(QUERIES) - set(STATED_IN_SQL) == estimates | models | {"topic_summary"}
+    of_models = {"topic_summary", "topic_subjects", "entity_accuracy"}
+    assert set(QUERIES) - set(STATED_IN_SQL) == estimates | models | of_models
 
 
 class TestOnSampleTables:

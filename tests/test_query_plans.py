@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from plenaria.operators import dating
 from plenaria.operators.extraction import extract_events
 from plenaria.queries import inputs
 from plenaria.queries.catalog import QUERIES
-from tests.support import data_folder, executed_plan, settings
+from tests import made_up
+from tests.support import AS_IF_HUGE, data_folder, executed_plan, settings, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -26,6 +28,38 @@ def test_the_date_floor_reaches_the_scan_and_only_needed_columns_are_read(spark)
     assert "struct<council_id:bigint,session_date:string,author:string>" in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "start", "end"),
+    [("filter_events", "2024-03-01", "2026-06-30"), ("headline_figures", "2025-01-01", "2025-12-31")],
+)
+def test_both_ends_of_a_period_reach_the_scan(spark, name, start, end):
+    bounds = rf"GreaterThanOrEqual\(session_date,{start}\).*LessThanOrEqual\(session_date,{end}\)"
+    assert re.search(f"PushedFilters: .*{bounds}", plan_of(spark, name))
+
+
+@pytest.mark.parametrize("name", ["view_kpis", "view_searches"])
+def test_no_saved_pattern_runs_on_the_join_of_views_and_events(spark, name):
+    assert not re.search(r"(?i)(rlike|regexp).*(bill_pattern|search_term)", plan_of(spark, name))
+
+
+def test_matching_members_shuffles_no_marked_text(spark):
+    with settings(spark, AS_IF_HUGE | {"spark.plenaria.maxAliasesPerRow": "1000"}):
+        shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(spark, "match_members"))
+    assert "text#" in "".join(shuffled) and "marked#" not in "".join(shuffled)
+
+
+def test_only_the_pages_of_waiting_videos_are_parsed(spark, monkeypatch):
+    parsed, title_dates = [], dating.title_dates
+    monkeypatch.setattr(dating, "title_dates", lambda *a: parsed.append(a[0]) or title_dates(*a))
+    awaited, dated, _ = videos = [letter * 11 for letter in "abc"]
+    texts = [made_up.LINK + awaited, f"{made_up.LINK}{dated} 1 de maio de 2025"]
+    fetches = [made_up.page(n, video, "07/03/2025") for n, video in enumerate(videos)]
+    pages = made_up.table(spark, "video_pages", fetches)
+    found = dating.session_dates(made_up.transcripts(spark, *texts), pages)
+    assert [str(day) for _, day, _ in tuples(found)] == ["2025-03-07", "2025-05-01"]
+    assert [tuples(rows, "page_id") for rows in parsed] == [[(0,)]]
+
+
 @pytest.mark.parametrize("name", ["earliest_events", "dedupe_events", "top_approval_rates"])
 def test_a_limit_per_group_applies_before_the_shuffle(spark, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(spark, name))
@@ -39,7 +73,8 @@ def test_reading_a_text_needs_neither_a_shuffle_nor_python(spark, name):
 
 
 def test_the_extractor_searches_each_text_once_and_never_shuffles_it(spark):
-    plan = executed_plan(extract_events(*inputs.for_extraction(spark, data_folder("sf0.001"))))
+    tables = (inputs.transcripts, inputs.roster, inputs.titles)
+    plan = executed_plan(extract_events(*(read(spark, data_folder("sf0.001")) for read in tables)))
     assert plan.count("transcripts.parquet") == 1
     assert plan.count("Projeto") == 2, "once to cut the text and once to read a piece's id"
     assert plan.count("tier, 1") == 1, "no filter repeats the search for authors"

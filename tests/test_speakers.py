@@ -61,6 +61,27 @@ def test_only_the_name_right_before_ausente_is_absent(spark):
     assert tuples(absent) == [(0, 2, "José Lima", True)]
 
 
+@pytest.mark.usefixtures("each_route")
+def test_a_verdict_may_head_its_names_and_a_late_arrival_is_not_absent(spark):
+    cases = {
+        "Ana, ausente. José, presente. Chegou agora: Ana, presente.": [],
+        "Presente a vereadora Ana, ausente o vereador José.": [("José Lima", True)],
+        "Presentes: Ana\nAusentes: José.": [("José Lima", True)],
+        "Ausentes: Dra. Zilda e Éder. Ana lê a ata.": [("Zilda Prado", True), ("Éder Sá", True)],
+        "Presentes: Zilda\nAna Reis, ausente.": [("Ana Reis", True)],
+        "vereador josé ausente vereadora zilda presente": [("José Lima", True)],
+        "Sá, ausente.": [("Lia Sá", False), ("Rui Sá", False)],
+        "Sá, ausente. Rui Sá, presente. Éder Sá, presente.": [("Lia Sá", False)],
+    }
+    namesakes = [(8, 1, "Rui Sá", ["Rui Sá", "Sá"]), (9, 1, "Lia Sá", ["Sá"])]
+    roster = made_up.roster(spark).union(made_up.table(spark, "roster", namesakes))
+    calls = made_up.transcripts(spark, *(f"chamada dos vereadores. {case} Hino" for case in cases))
+    absent = speakers.declared_absences(calls, roster)
+    assert tuples(absent, "transcript_id", "member_name", "is_certain") == [
+        (number, *member) for number, members in enumerate(cases.values()) for member in members
+    ]
+
+
 @pytest.mark.usefixtures("each_route")
 def test_authors_by_tier_and_roster_order(spark):
     def at(offset, phrase, lead="PL 7/2025"):
