@@ -59,17 +59,27 @@ def find_repeated_spans(
     runs = materialize(anchor_runs(texts, min_bytes))
     pieces = materialize(_route(runs, max(shard_bytes // STRETCH_BYTES, 1)))
     release(runs)
-    repeats = _find_repeats(pieces, texts, min_bytes, shard_bytes)
+    # The corpus is shuffled only here. From now on, just the documents with pieces move.
+    rows = docs.select(*document_key(), F.struct("*").alias("row"))
+    rows = materialize(lookup(rows, pieces, _KEY))
+    suspects = rows.where(F.isnotnull("pieces"))
+    repeats = _find_repeats(suspects, min_bytes, *_count_shards(pieces, min_bytes, shard_bytes))
     release(pieces)
 
-    windows = F.sort_array(F.collect_set(F.struct("first", "last"))).alias("windows")
+    def span(windows: Column) -> Column:
+        return F.struct(windows["first"].alias("start"), (windows["last"] + min_bytes).alias("stop"))
+
     covering = _join_up(F.col("windows"), lambda a, b: b["first"] <= a["last"] + min_bytes)
-    spans = F.transform(
-        covering, lambda r: F.struct(r["first"].alias("start"), (r["last"] + min_bytes).alias("stop"))
+    found = materialize(
+        repeats.groupBy(*_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("windows"))
+        .select(*_KEY, F.transform(covering, span).alias("spans"))
+    )
+    return (
+        lookup(suspects, found, _KEY)
+        .unionByName(rows.where(F.isnull("pieces")), allowMissingColumns=True)
+        .select("row", F.coalesce("spans", F.array()).alias("spans"))
     )
-    found = materialize(repeats.groupBy(*_KEY).agg(windows).select(*_KEY, spans.alias("spans")))
-    rows = docs.select(*document_key(), F.struct("*").alias("row"))
-    return lookup(rows, found, _KEY).select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
@@ -137,14 +147,17 @@ def _join_up(ranges: Column, joins: Callable[[Column, Column], Column]) -> Colum
     return bind(is_seam, merge)
 
 
-def _find_repeats(pieces: DataFrame, texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """Cut the pieces out of their texts, search them shard by shard, and compare the digests."""
+def _count_shards(pieces: DataFrame, length: int, shard_bytes: int) -> tuple[int, int]:
+    """How many shards the pieces need, and how many buckets the digests between them."""
     n_windows = F.col("last") - F.col("first") + 1
-    totals = [F.sum(n_windows + length), F.sum(F.when(F.col("is_dealt"), n_windows))]
-    n_bytes, n_dealt = pieces.select(F.inline("pieces")).agg(*map(F.zeroifnull, totals)).first()
+    totals = [F.sum(n_windows + length), F.sum(F.when(F.col("is_dealt"), 8 * n_windows))]
+    sizes = pieces.select(F.inline("pieces")).agg(*map(F.zeroifnull, totals)).first()
     n_cores = pieces.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_bytes / shard_bytes), n_cores)
-    n_buckets = max(math.ceil(8 * n_dealt / shard_bytes), n_cores)
+    return tuple(max(math.ceil(n_bytes / shard_bytes), n_cores) for n_bytes in sizes)
+
+
+def _find_repeats(suspects: DataFrame, length: int, n_shards: int, n_buckets: int) -> DataFrame:
+    """Cut the pieces out of their texts, search them shard by shard, and compare the digests."""
 
     def with_bytes(data: Column) -> Column:
         def cut(p: Column) -> Column:
@@ -152,9 +165,8 @@ def _find_repeats(pieces: DataFrame, texts: DataFrame, length: int, shard_bytes:
 
         return F.transform("pieces", lambda piece: piece.withField("bytes", cut(piece)))
 
-    cut_out = lookup(texts, pieces, _KEY, "inner").select(
-        *_KEY, F.inline(bind(F.col("bytes"), with_bytes))
-    )
+    cut_out = suspects.select(*_KEY, F.inline(bind(F.col("row.text").cast("binary"), with_bytes)))
+    n_cores = suspects.sparkSession.sparkContext.defaultParallelism
     # A shard is small in bytes for the work it takes, so its tasks are not left to coalescing.
     searched = materialize(
         cut_out.select(*_KEY, "first", "is_dealt", "bytes", F.pmod("route", n_shards).alias("shard"))
