@@ -173,7 +173,7 @@ def _with_capitals(transcripts: DataFrame, ordinary: DataFrame) -> DataFrame:
 
 def _restore_capitals(texts: pa.Array, unusual: pa.Array) -> pa.Array:
     """Spark would search the list for every word; a set keeps a long text linear."""
-    word = re.compile(r"(?:[^\W\d_]|[̀-ͯ])+")
+    word = re.compile(r"(?:[^\W\d_]|[\u0300-\u036f])+")
 
     def restore(text: str, names: list[str]) -> str:
         capitalised = {name: name[0].upper() + _GUESSED + name[1:] for name in names}

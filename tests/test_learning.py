@@ -202,8 +202,7 @@ MARKED = {
     "o vereador rui tavares visitou obras.": (["Rui Tavares"], [], []),
     "Vossa Excelência ouviu a Secretaria de Obras.": ([], [], ["Secretaria de Obras"]),
     f"falou o senhor Lobo Branco {'do lobo branco e ' * 99}": (["Lobo Branco"], [], []),
-    "Lemos o edital.
-A DRA. LIA MOTA ESTEVE EM PETRÓPOLIS": (["Lia Mota"], ["Petrópolis"], []),
+    "Lemos o edital.\nA DRA. LIA MOTA ESTEVE EM PETRÓPOLIS": (["Lia Mota"], ["Petrópolis"], []),
 }
 
 
