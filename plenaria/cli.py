@@ -303,7 +303,7 @@ def _query_options(command: argparse.ArgumentParser) -> None:
     command.epilog = "\n".join(f"{name:28}{run.__doc__}" for name, run in QUERIES.items())
     kept = "where the result is stored, with the query's models and other tables under job/"
     command.add_argument("--output", metavar="PATH", help=kept)
-    command.add_argument("--topics", metavar="PATH", help="stored result of bill_topics to build on")
+    command.add_argument("--topics", metavar="PATH", help="a stored result of bill_topics")
 
 
 def _rules(args: Arguments) -> Rules:

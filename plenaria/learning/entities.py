@@ -156,11 +156,11 @@ def _with_capitals(transcripts: DataFrame, ordinary: DataFrame) -> DataFrame:
     """In lines that are all in one case, capitalise exactly the words that are not ordinary."""
     caseless = F.array_join(F.regexp_extract_all("text", F.lit(_ONE_CASE_LINE), 0), "\n")
     used = F.explode(F.array_distinct(words(F.lower(caseless)))).alias("word")
-    cues = rf"\A(?:{_TITLES}|{_ADDRESSES}|{_OFFICE_QUALIFIERS}|{_PLACE_KINDS}|{_ROLL_CALL_ANSWERS})\z"
+    cues = "|".join([_TITLES, _ADDRESSES, _OFFICE_QUALIFIERS, _PLACE_KINDS, _ROLL_CALL_ANSWERS])
     small = ordinary.where(~F.col("word").isin(_INSTITUTIONS))
     unusual = (
         lookup(transcripts.select("transcript_id", used), small, ["word"], "left_anti")
-        .where(~F.col("word").rlike(cues))
+        .where(~F.col("word").rlike(rf"\A(?:{cues})\z"))
         .groupBy("transcript_id")
         .agg(F.collect_list("word").alias("unusual"))
     )
@@ -189,7 +189,7 @@ def _restore_capitals(texts: pa.Array, unusual: pa.Array) -> pa.Array:
 
 
 def _mentions(transcripts: DataFrame, ordinary: DataFrame) -> DataFrame:
-    """Each transcript's candidate names, ``n`` times each, with their cue and the word ``before``."""
+    """Each transcript's candidate names, with their number ``n``, cue and the word ``before``."""
     matches = F.explode(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0)).alias("match")
     groups = F.regexp_replace("match", _CANDIDATE, "$1;$2;$3;$4;$5")
     parts = F.split(F.regexp_replace(F.replace(groups, F.lit(_GUESSED)), r"(?U)\s", " "), ";")
@@ -210,7 +210,8 @@ def _mentions(transcripts: DataFrame, ordinary: DataFrame) -> DataFrame:
     )
     is_uncued, is_guessed = F.isnull("cued_type"), F.col("match").contains(_GUESSED)
     has_idle_head = is_uncued & (is_ordinary | is_institution) & (is_single | (before == ""))
-    entity = F.when(has_idle_head, F.regexp_replace(name, rf"\A\S+ ?{_PARTICLE}", "")).otherwise(name)
+    headless = F.regexp_replace(name, rf"\A\S+ ?{_PARTICLE}", "")
+    entity = F.when(has_idle_head, headless).otherwise(name)
     is_evident = ~is_uncued | ~is_guessed & (~is_single | (before != ""))
     return (
         lookup(candidates, ordinary.withColumn("is_ordinary", F.lit(True)), ["word"])

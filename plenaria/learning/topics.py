@@ -61,7 +61,8 @@ def bill_topics(
     )
     points = materialize(_unit_vectors(terms, seed))
     centres = kmeans.fit(points, n_topics, seed)
-    assigned = materialize(points.select(*_DEBATE, "norm", kmeans.nearest(centres).alias("cluster")))
+    cluster = kmeans.nearest(centres).alias("cluster")
+    assigned = materialize(points.select(*_DEBATE, "norm", cluster))
     topics = _number_topics(terms.join(assigned, _DEBATE))
 
     bills = (

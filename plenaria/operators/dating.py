@@ -96,8 +96,8 @@ def with_session_date(
 ) -> DataFrame:
     """Add ``session_date`` and ``date_origin``. A title never overrides a spoken date.
 
-    ``titles`` is the result of ``title_dates`` or, better for a large archive, the pages themselves:
-    then the clues are stored without their text, and only the pages that they wait for are parsed.
+    ``titles`` is the result of ``title_dates`` or, better for a large archive, the pages: then the
+    clues are stored without their text, and only the pages that they wait for are parsed.
     """
     if "title_date" in titles.columns:
         titled = attach_titles(clues, titles)

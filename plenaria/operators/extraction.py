@@ -57,7 +57,9 @@ def read_sessions(
     return _dated(named.select(*_FINDINGS, "readable", "body_date"), titles, rules)
 
 
-def redate_sessions(undated: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def redate_sessions(
+    undated: DataFrame, titles: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Rows that ``read_sessions`` left without a date, tried with newer titles. No text is read."""
     known = {"readable": F.lit(True), "body_date": F.lit(None).cast("date")}
     return _dated(undated.select(*_FINDINGS).withColumns(known), titles, rules)

@@ -101,6 +101,7 @@ def _contenders(appearances: DataFrame, k: int) -> DataFrame:
     ends = appearances.groupBy(*SESSION).agg(F.max("first_row").alias("last_row"))
     leading = lookup(appearances, ends, SESSION).where("first_row < last_row")
     untried = materialize(leading.groupBy(*AUTHOR).agg(F.count("*").alias("bound")))
+    could_displace = "bound > frequency OR bound = frequency AND author < author_1"
     best, batch_size = None, k
     while True:
         batch = materialize(top(untried, COUNCIL, [F.desc("bound"), "author"], batch_size))
@@ -111,7 +112,7 @@ def _contenders(appearances: DataFrame, k: int) -> DataFrame:
         rest = lookup(untried, batch, AUTHOR, "left_anti")
         untried = materialize(
             lookup(rest, ranked.where(F.col("position") == k), COUNCIL)
-            .where("frequency IS NULL OR bound > frequency OR bound = frequency AND author < author_1")
+            .where(f"frequency IS NULL OR {could_displace}")
             .select(*AUTHOR, "bound")
         )
         if untried.isEmpty():

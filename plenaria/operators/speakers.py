@@ -151,7 +151,7 @@ def authors(clues: Column) -> Column:
 
 
 def _verdicts(clause: Column) -> Column:
-    """What a roll-call clause says of each ``member``. Of aliases that end it, the longest counts."""
+    """What a clause says of each ``member``. Of the aliases that end it, the longest counts."""
 
     def declared(aliases: Column, verdict: Column) -> Column:
         def entry(alias: Column) -> Column:
@@ -166,9 +166,8 @@ def _verdicts(clause: Column) -> Column:
         return F.filter(aliases, lambda alias: F.length(alias["key"]) == length)
 
     def with_listed(called: Column) -> Column:
-        listed = F.filter(
-            _aliases_in(clause["listing"]), lambda a: ~F.array_contains(called["member"], a["member"])
-        )
+        named = _aliases_in(clause["listing"])
+        listed = F.filter(named, lambda alias: ~F.array_contains(called["member"], alias["member"]))
         headed = bind(listed, lambda aliases: declared(aliases, clause["heading"]))
         return F.concat(declared(called, clause["answer"]), headed)
 

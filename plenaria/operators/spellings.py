@@ -150,14 +150,15 @@ def _variants(texts: DataFrame) -> DataFrame:
     )
     slot = F.col("slot")
     here, moved = (
-        F.when(slot > _WHOLE, F.xxhash64("character", slot - shift)).otherwise(0) for shift in (0, 1)
+        F.when(slot > _WHOLE, F.xxhash64("character", slot - back)).otherwise(0) for back in (0, 1)
     )
     in_order = Window.partitionBy("id").orderBy("slot")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = F.bit_xor(here).over(so_far).bitwiseXOR(here)
     after = F.bit_xor(moved).over(whole).bitwiseXOR(F.bit_xor(moved).over(so_far))
-    variant = F.when(slot == _WHOLE, F.bit_xor(here).over(whole)).otherwise(before.bitwiseXOR(after))
+    unchanged = F.bit_xor(here).over(whole)
+    variant = F.when(slot == _WHOLE, unchanged).otherwise(before.bitwiseXOR(after))
     hashed = spelled.withColumns({"variant": variant, "before": before})
 
     cut_off = F.struct(F.col("before").alias("variant"), F.lit(_LEADING_WORDS).alias("slot"))

@@ -117,7 +117,8 @@ def request_bill_pages(
     """
     is_pure_search = term and selection == Selection()
     selected = events.limit(0) if is_pure_search else filter_events(events, selection)
-    parts = (only(rows, "bill_id", bill_id) for rows in (events, selected, search_events(events, term)))
+    hits = search_events(events, term)
+    parts = (only(rows, "bill_id", bill_id) for rows in (events, selected, hits))
     pages = bill_pages(*parts, COUNCIL)
     return BillPages(**publish(events.sparkSession, output_dir, pages._asdict()))
 

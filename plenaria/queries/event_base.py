@@ -115,10 +115,11 @@ def publish_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def reload_published_base(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The events as the loader reads them from the published CSV; the dashboard is built on them."""
+    """The events as loaded from the published CSV; the dashboard is built on them."""
     stored, output_dir = inputs.stored(spark, data_dir), output_dir or scratch_folder(spark)
     if reports.publish_report(stored, f"{output_dir}/report") is None:
         return clean_events(spark, data_dir).withColumnRenamed("row_id", "line_id")
-    events = event_base.load_csv_folder(spark, f"{output_dir}/report", f"{output_dir}/loaded").events
-    refresh_dashboard(cleaning.with_row_order(events), f"{output_dir}/dashboard", filters.Selection())
-    return events
+    loaded = event_base.load_csv_folder(spark, f"{output_dir}/report", f"{output_dir}/loaded")
+    events = cleaning.with_row_order(loaded.events)
+    refresh_dashboard(events, f"{output_dir}/dashboard", filters.Selection())
+    return loaded.events

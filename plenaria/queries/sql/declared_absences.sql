@@ -28,7 +28,8 @@ WITH cut AS (
 ), sightings AS (
     SELECT
         *,
-        answer <> '' AND ends_with('B' || regexp_replace(calling, '[^\pL\pN_]', 'B\0B', 'g') || 'B', key)
+        answer <> ''
+            AND ends_with('B' || regexp_replace(calling, '[^\pL\pN_]', 'B\0B', 'g') || 'B', key)
             AS is_last,
         heading <> '' AND contains(regexp_replace(listing, '[^\pL\pN_]', 'B\0B', 'g') || 'B', key)
             AS is_listed
@@ -49,7 +50,8 @@ WITH cut AS (
     FROM (
         SELECT *, answer AS verdict FROM called
         UNION ALL
-        SELECT *, heading FROM sightings ANTI JOIN called USING (transcript_id, clause_no, member_id)
+        SELECT *, heading FROM sightings
+        ANTI JOIN called USING (transcript_id, clause_no, member_id)
         WHERE is_listed
     )
 )

@@ -1,4 +1,4 @@
-"""Pairs within groups, for the results that consist of them. No task gets all of a large group's."""
+"""Pairs within groups, for results that consist of them. No task gets all of a large group's."""
 
 from collections.abc import Sequence
 

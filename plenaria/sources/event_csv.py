@@ -109,7 +109,8 @@ def read_csv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def stray_folders(spark: SparkSession, *roots: str) -> DataFrame:
     """Each ``folder`` directly below the roots that holds CSV files but names no council."""
-    patterns = [filesystem.below(r, "*/*.csv") for r in roots if filesystem.glob(spark, r, "*/*.csv")]
+    searched = [root for root in roots if filesystem.glob(spark, root, "*/*.csv")]
+    patterns = [filesystem.below(root, "*/*.csv") for root in searched]
     if not patterns:
         return spark.range(0).select(F.lit("").alias("folder"))
     files = spark.read.format("binaryFile").load(patterns).where(F.isnull(_folder_council()))

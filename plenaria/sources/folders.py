@@ -158,8 +158,8 @@ def _with_content(listing: DataFrame, uri: str) -> DataFrame:
     def read(paths: pa.Array, problems: pa.Array) -> pa.Array:
         store, _ = open_store(uri)
         results = [
-            (None, problem) if problem or not path.endswith(TRANSCRIPT_SUFFIX) else read_file(store, path)
-            for path, problem in zip(paths.to_pylist(), problems.to_pylist())
+            read_file(store, path) if path.endswith(TRANSCRIPT_SUFFIX) and not why else (None, why)
+            for path, why in zip(paths.to_pylist(), problems.to_pylist())
         ]
         return pa.array(results, pa.struct({"content": pa.binary(), "problem": pa.string()}))
 

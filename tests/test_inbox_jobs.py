@@ -109,7 +109,8 @@ def test_a_folder_is_listed_in_bounded_batches(tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "_ENTRIES_PER_BATCH", 4)
     write_files(tmp_path, {f"1/{number}.txt": b"" for number in range(10)})
     local = fs.LocalFileSystem()
-    for store, folder in (local, f"{tmp_path}/1"), (fs.SubTreeFileSystem(str(tmp_path), local), "1"):
+    as_if_remote = fs.SubTreeFileSystem(str(tmp_path), local)
+    for store, folder in [(local, f"{tmp_path}/1"), (as_if_remote, "1")]:
         assert [batch.num_rows for batch in folders.list_folder(store, folder)] == [4, 4, 2]
 
 

@@ -130,7 +130,7 @@ def test_a_forecast_refuses_training_bills_whose_fate_is_still_open(spark, tmp_p
 
 
 def unrelated_words(n):
-    return ["".join(word) for word in itertools.islice(itertools.product("bcdfgkpqwxz", repeat=5), n)]
+    return list(map("".join, itertools.product("bcdfgkpqwxz", repeat=5)))[:n]
 
 
 SUBJECTS = [
@@ -198,7 +198,7 @@ MARKED = {
     "Ontem João Pereira esteve em Petrópolis com Maria Souza, da Petrobras, e voltou ao Rio de "
     "Janeiro.": (["João Pereira", "Maria Souza"], ["Petrópolis", "Rio de Janeiro"], ["Petrobras"]),
     "Senhor Presidente, o Prefeito Municipal vetou a Lei Orgânica em Março.": ([], [], []),
-    "O Prefeito Municipal Caio Neves visitou obras na Rua Aurora.": (["Caio Neves"], ["Aurora"], []),
+    "O Prefeito Municipal Caio Neves visitou obras na Rua Tupi.": (["Caio Neves"], ["Tupi"], []),
     "o vereador rui tavares visitou obras.": (["Rui Tavares"], [], []),
     "Vossa Excelência ouviu a Secretaria de Obras.": ([], [], ["Secretaria de Obras"]),
     f"falou o senhor Lobo Branco {'do lobo branco e ' * 99}": (["Lobo Branco"], [], []),

@@ -30,7 +30,10 @@ def test_the_date_floor_reaches_the_scan_and_only_needed_columns_are_read(spark)
 
 @pytest.mark.parametrize(
     ("name", "start", "end"),
-    [("filter_events", "2024-03-01", "2026-06-30"), ("headline_figures", "2025-01-01", "2025-12-31")],
+    [
+        ("filter_events", "2024-03-01", "2026-06-30"),
+        ("headline_figures", "2025-01-01", "2025-12-31"),
+    ],
 )
 def test_both_ends_of_a_period_reach_the_scan(spark, name, start, end):
     bounds = rf"GreaterThanOrEqual\(session_date,{start}\).*LessThanOrEqual\(session_date,{end}\)"

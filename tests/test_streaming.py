@@ -159,7 +159,8 @@ def test_an_appended_table_is_merged_as_it_goes(spark, odd_tables, odd_dir, tmp_
     monkeypatch.setattr(sinks, "_COMMITS_BETWEEN_MERGES", 2)
     feed = Feed(spark, tmp_path, events.stream_dedupe_events, "bill_events")
     table = feed.deliver_with_a_failure(sorted(odd_tables["bill_events"]))
-    assert_same_rows(table.collect(), cleaning.dedupe_events(inputs.stored(spark, odd_dir)).collect())
+    expected = cleaning.dedupe_events(inputs.stored(spark, odd_dir))
+    assert_same_rows(table.collect(), expected.collect())
     assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == 2
 
 
