@@ -1,4 +1,4 @@
-"""Sets of word shingles, their MinHash signatures, and their exact overlap."""
+"""Sets of word shingles and their MinHash signatures."""
 
 from itertools import pairwise
 
@@ -6,8 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from plenaria.llm import batches
 from plenaria.llm.batches import Words
@@ -43,39 +42,11 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """Replace ``text`` by ``shingles``: the sorted 64-bit hashes of all its distinct shingles."""
 
     def compute(texts: pa.Array) -> batches.Columns:
-        return {"shingles": batches.binary_values(*_shingle_sets(texts, width))}
-
-    return batches.map_column(docs, "text", compute, "shingles BINARY")
-
-
-def n_shared_shingles(first: Column | str, second: Column | str) -> Column:
-    """The size of the intersection of two ``shingle_sets``."""
-
-    @F.arrow_udf("bigint")
-    def count_shared(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        counts = np.zeros(len(firsts), np.int64)
-        for row, pair in enumerate(zip(firsts, seconds)):
-            one, other = (np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in pair)
-            if len(one):
-                counts[row] = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
-        return pa.array(counts)
-
-    return count_shared(first, second)
-
-
-def n_equal_labels(first: Column | str, second: Column | str) -> Column:
-    """In how many places two signatures' ``labels`` agree."""
-
-    @F.arrow_udf("bigint")
-    def count_equal(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array((label_matrix(firsts) == label_matrix(seconds)).sum(axis=1))
-
-    return count_equal(first, second)
-
+        shingles, offsets = _shingle_sets(texts, width)
+        lists = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
+        return {"shingles": lists}
 
-def label_matrix(labels: pa.Array) -> np.ndarray:
-    """One row of bytes per signature."""
-    return batches.flat_bytes(labels)[0].reshape(len(labels), -1)
+    return batches.map_column(docs, "text", compute, "shingles ARRAY<BIGINT>")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

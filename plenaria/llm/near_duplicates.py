@@ -5,29 +5,33 @@ agree in the first few labels form a *region*. A document's candidates are its n
 longest common prefix: all of a small region, and in a crowded one the subtree at whatever depth
 the crowd has thinned out. Every link is confirmed on the full sets of shingles.
 
-Groups of copies cost linear work. Equal sets enter the forest once. Each document is then tried
-against the most central member of its regions, and those that this has joined are not compared.
+Groups of copies cost linear work. Equal sets enter the forest once, and in a crowd a document is
+tried only against its best neighbour and the crowd's most central member. An exact check by rarest
+shingles then finds any link in a crowd between documents that this has left unconnected.
 
 See Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search", WWW 2005.
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plenaria.llm import minhash
+from plenaria.functions.text import bind
+from plenaria.llm import batches, minhash
 from plenaria.scale.graphs import with_component
-from plenaria.scale.groups import first_per_key, running_totals
-from plenaria.scale.joins import lookup
+from plenaria.scale.groups import first_per_key
+from plenaria.scale.joins import broadcast_if_small, lookup
 from plenaria.scale.scratch import materialize, release
 
 _PAIR = ("doc_id_1", "doc_id_2")
 # Signatures of a true link agree this far below their mean about once in ten million times.
 _TOLERATED_DEVIATIONS = 5.5
+_BYTES_PER_ID = 16
 
 
 class Forest(NamedTuple):
@@ -36,15 +40,14 @@ class Forest(NamedTuple):
     Two sets with the similarity s share no region with the probability
     ``(1 - s**root_depth)**n_trees``: by default 5 in a million at the threshold, and far less
     above it. A region is descended for as long as a document keeps ``n_neighbours`` in its
-    subtree. ``block_rows`` only sets how many rows of the sorted trees a task walks at once.
+    subtree, which changes the work but not the result.
     """
 
     shingle_words: int = 5
     min_similarity_pct: int = 75
     n_trees: int = 32
     root_depth: int = 4
-    n_neighbours: int = 32
-    block_rows: int = 4096
+    n_neighbours: int = 16
     seed: int = 0
 
     @property
@@ -54,6 +57,10 @@ class Forest(NamedTuple):
         mean = self.n_trees * self.root_depth * share
         return mean - _TOLERATED_DEVIATIONS * math.sqrt(mean * (1 - share))
 
+    def is_enough(self, n_shared: Column, n_both: Column) -> Column:
+        """Whether two sets with ``n_both`` shingles between them are linked by this overlap."""
+        return 100 * n_shared >= self.min_similarity_pct * (n_both - n_shared)
+
 
 def find_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """For each row of ``doc_id`` and ``text``: ``n_shingles``, ``component_id`` and ``kept``.
@@ -91,90 +98,98 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 
 def _near_links(originals: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """Enough confirmed links between different sets to connect all that the forest can."""
-    members = materialize(_region_members(originals))
-    their_texts = materialize(texts.join(members, "doc_id", "left_semi"))
-    to_hubs = _confirm(_hub_candidates(members, forest), their_texts, forest)
-    hubs = to_hubs.groupBy(F.col("doc_id_1").alias("doc_id")).agg(F.min("doc_id_2").alias("hub"))
-    grouped = members.join(hubs, "doc_id", "left").withColumn("hub", F.coalesce("hub", "doc_id"))
-    to_neighbours = _confirm(_neighbour_candidates(grouped, forest), their_texts, forest)
-    release(members, their_texts)
-    return to_hubs.union(to_neighbours)
-
-
-def _region_members(originals: DataFrame) -> DataFrame:
+    """Enough confirmed links between different sets to connect all that share a region."""
+    members = materialize(_region_members(originals, forest))
+    ids = broadcast_if_small(members.select("doc_id"), members.count() * _BYTES_PER_ID)
+    their_texts = texts.join(ids, "doc_id", "left_semi")
+    sets = materialize(minhash.shingle_sets(their_texts, forest.shingle_words))
+    places = members.select("*", F.inline("regions")).drop("regions")
+    crowds = places.where("is_crowded")
+    links = _confirm(_neighbours(places, forest).union(_hubs(crowds)), sets, forest)
+
+    crowds = with_component(crowds.select("doc_id", "root"), links, [], "doc_id", "part")
+    divided = crowds.groupBy("root").agg((F.min("part") < F.max("part")).alias("is_divided"))
+    unsettled = lookup(crowds, divided.where("is_divided"), ["root"], "left_semi")
+    unsettled = materialize(sets.join(unsettled.select("doc_id", "part").distinct(), "doc_id"))
+    if not unsettled.isEmpty():
+        links = links.union(_confirm(_overlooked(unsettled, forest), unsettled, forest))
+    release(members, sets, unsettled)
+    return links
+
+
+def _region_members(originals: DataFrame, forest: Forest) -> DataFrame:
     """The sets that share ``regions``, with the total size of those as their ``centrality``."""
     # The signature tells apart the texts of a repeated id.
     keyed = originals.withColumn("variant", F.hash("labels"))
     places = keyed.select("doc_id", "variant", F.posexplode("roots").alias("tree", "root"))
     shared = places.groupBy("root").count().where("count > 1")
+    is_crowded = (F.col("count") > forest.n_neighbours + 1).alias("is_crowded")
     return (
         lookup(places, shared, ["root"], "inner")
         .groupBy("doc_id", "variant")
         .agg(
-            F.collect_list(F.struct("tree", "root")).alias("regions"),
+            F.collect_list(F.struct("tree", "root", is_crowded)).alias("regions"),
             F.sum("count").alias("centrality"),
         )
         .join(keyed.select("doc_id", "variant", "n_shingles", "labels"), ["doc_id", "variant"])
     )
 
 
-def _hub_candidates(members: DataFrame, forest: Forest) -> DataFrame:
-    """Each member with the most central of its regions, which in a group is what was copied."""
+def _hubs(crowds: DataFrame) -> DataFrame:
+    """Each document with the most central member of its crowds, which is often what was copied."""
     rank = F.struct(-F.col("centrality"), "n_shingles", "doc_id")
-    places = members.select("doc_id", rank.alias("rank"), F.explode("regions.root").alias("root"))
-    leaders = places.groupBy("root").agg(F.min("rank").alias("leader"))
-    hubs = lookup(places, leaders, ["root"]).groupBy("doc_id").agg(F.min("leader")["doc_id"])
-    pairs = _with_ends(hubs.toDF(*_PAIR).where("doc_id_1 != doc_id_2"), members, "labels")
-    agreement = minhash.n_equal_labels("labels_1", "labels_2")
-    return pairs.where(agreement >= forest.min_equal_labels).select(*_PAIR)
-
-
-def _neighbour_candidates(members: DataFrame, forest: Forest) -> DataFrame:
-    """Sort the regions that have several hubs, and walk them in blocks that overlap at the ends."""
-    places = members.select("doc_id", "hub", "n_shingles", "labels", F.inline("regions"))
-    mixed = places.groupBy("root").agg((F.min("hub") != F.max("hub")).alias("is_mixed"))
+    leaders = crowds.groupBy("root").agg(F.min(rank).alias("leader"))
+    # A far larger set cannot be linked, and would be copied once for each that is tried against it.
+    led = lookup(crowds, leaders, ["root"]).where("leader.n_shingles <= 2 * n_shingles")
+    return led.groupBy("doc_id").agg(F.min("leader")["doc_id"]).toDF(*_PAIR)
+
+
+def _neighbours(places: DataFrame, forest: Forest) -> DataFrame:
+    """Sort all trees and walk along them. Only a crowded region may be cut between tasks."""
+
+    def walk(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        overlap = []
+        for part in parts:
+            rows = pa.concat_batches([*overlap, part])
+            overlap = [rows[-forest.n_neighbours :]]
+            yield _nearest_in_order(rows, forest)
+
     start, n_labels = F.col("tree") * forest.root_depth + 1, forest.n_trees * forest.root_depth
-    path = F.substring(F.concat("labels", "labels"), start, n_labels)
-    paths = materialize(
-        lookup(places, mixed.where("is_mixed"), ["root"], "left_semi").select(
-            "root", path.alias("path"), "doc_id", "hub", "n_shingles"
-        )
-    )
-    ordered = running_totals(paths, [], ["root", "path", "doc_id"], {"position": F.lit(1)})
-    release(paths)
-    nearest, farthest = (
-        F.expr(f"(position {sign} {forest.n_neighbours}) DIV {forest.block_rows}") for sign in "-+"
-    )
-    return (
-        ordered.withColumn("block", F.explode(F.sequence(nearest, farthest)))
-        .groupBy("block")
-        .applyInArrow(lambda block: _walk(block, forest), "doc_id_1 BIGINT, doc_id_2 BIGINT")
-        .distinct()
+    path = F.substring(F.concat("labels", "labels"), start, n_labels).alias("path")
+    found = (
+        places.select("root", path, "doc_id", "n_shingles", "is_crowded")
+        .repartitionByRange("root", F.when(F.col("is_crowded"), F.struct("path", "doc_id")))
+        .sortWithinPartitions("root", "path", "doc_id")
+        .mapInArrow(walk, "doc_id BIGINT, other BIGINT, n_equal BIGINT, is_crowded BOOLEAN")
     )
+    # Every neighbour from a small region is kept, and of those from crowds the best.
+    kept_apart = F.when(~F.col("is_crowded"), F.col("other"))
+    best = F.max(F.struct("n_equal", "other"))["other"].alias("best")
+    return found.groupBy("doc_id", kept_apart).agg(best).select("doc_id", "best").toDF(*_PAIR)
 
 
-def _walk(block: pa.Table, forest: Forest) -> pa.Table:
-    """The candidates of the block's own rows that sizes and signatures do not rule out."""
-    block = block.sort_by("position")
-    ids, hubs, sizes, roots, positions = (
-        block[name].to_numpy() for name in ("doc_id", "hub", "n_shingles", "root", "position")
+def _nearest_in_order(rows: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
+    """The neighbours in each row's subtree that sizes and signatures do not rule out."""
+    ids, sizes, roots, is_crowded = (
+        rows[name].to_numpy(zero_copy_only=False)
+        for name in ("doc_id", "n_shingles", "root", "is_crowded")
     )
-    paths = minhash.label_matrix(block["path"].combine_chunks())
+    paths = batches.flat_bytes(rows["path"])[0].reshape(len(ids), -1)
     steps, prefixes = _common_prefixes(roots, paths, forest.n_neighbours)
     depths = np.maximum(np.sort(prefixes, axis=0)[-forest.n_neighbours], forest.root_depth)
-    is_own = positions // forest.block_rows == block["block"][0].as_py()
 
-    pairs = []
+    found = []
     for step, prefix in zip(steps, prefixes):
-        rows = np.flatnonzero(is_own & (prefix >= depths))
-        rows = rows[hubs[rows] != hubs[rows + step]]
-        smaller, larger = np.sort([sizes[rows], sizes[rows + step]], axis=0)
-        rows = rows[100 * smaller >= forest.min_similarity_pct * larger]
-        rows = rows[(paths[rows] == paths[rows + step]).sum(axis=1) >= forest.min_equal_labels]
-        pairs.append(np.sort([ids[rows], ids[rows + step]], axis=0))
-    found = pa.table(list(np.concatenate(pairs, axis=1)), names=_PAIR)
-    return found.group_by(_PAIR, use_threads=False).aggregate([])
+        own = np.flatnonzero(prefix >= depths)
+        smaller, larger = np.sort([sizes[own], sizes[own + step]], axis=0)
+        own = own[100 * smaller >= forest.min_similarity_pct * larger]
+        n_equal = (paths[own] == paths[own + step]).sum(axis=1)
+        found.append(np.stack([own, own + step, n_equal])[:, n_equal >= forest.min_equal_labels])
+    found = np.concatenate(found, axis=1)
+    own, other, n_equal = found[:, np.lexsort((-found[2], found[0]))]
+    kept = np.where(is_crowded[own], batches.run_starts(own), ids[own] > ids[other])
+    columns = [ids[own], ids[other], n_equal, is_crowded[own]]
+    return pa.record_batch(columns, names=["doc_id", "other", "n_equal", "is_crowded"]).filter(kept)
 
 
 def _common_prefixes(
@@ -191,24 +206,55 @@ def _common_prefixes(
     return steps, prefixes.reshape(2 * reach, -1)
 
 
-def _confirm(candidates: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """The candidate pairs whose full sets are similar enough."""
-    pairs = materialize(candidates)
-    ends = pairs.select(F.explode(F.array(*_PAIR)).alias("doc_id")).distinct()
-    needed = texts.join(ends, "doc_id", "left_semi")
-    sets = materialize(minhash.shingle_sets(needed, forest.shingle_words))
-    n_shared = minhash.n_shared_shingles("shingles_1", "shingles_2")
-    n_both = F.expr("length(shingles_1) DIV 8 + length(shingles_2) DIV 8")
-    # The union is both sizes less the intersection.
-    is_link = (100 + forest.min_similarity_pct) * n_shared >= forest.min_similarity_pct * n_both
-    links = materialize(_with_ends(pairs, sets, "shingles").where(is_link).select(*_PAIR))
-    release(pairs, sets)
-    return links
+def _overlooked(sets: DataFrame, forest: Forest) -> DataFrame:
+    """All pairs from different ``part``s that may be linked, by prefix and positional filtering.
+
+    With shingles ordered from rare to common, two sets overlap by no more than either has left
+    from the first that they share. So only a set's rarest quarter can open a link, and for a text
+    that merely quotes a common passage, that quarter is its own. See Xiao et al., "Efficient
+    Similarity Joins for Near Duplicate Detection", WWW 2008.
+    """
+    sized = sets.withColumns({"size": F.size("shingles"), "variant": F.hash("shingles")})
+    uses = sized.select("doc_id", "variant", "part", "size", F.explode("shingles").alias("shingle"))
+    shared = uses.groupBy("shingle").count().where("count > 1")
+    backwards = Window.partitionBy("doc_id", "variant").orderBy(F.desc("count"), F.desc("shingle"))
+    n_left, size = F.col("n_left").cast("bigint"), F.col("size").cast("bigint")
+    openings = materialize(
+        lookup(uses, shared, ["shingle"], "inner")
+        .select("shingle", "doc_id", "part", "size", F.row_number().over(backwards).alias("n_left"))
+        .where(100 * n_left >= forest.min_similarity_pct * size)
+    )
+
+    # Only sets outside a shingle's largest part look for partners, so no group is paired in itself.
+    parts = openings.groupBy("shingle", "part").agg(
+        F.count("*").alias("n"), F.min(size).alias("size")
+    )
+    summary = parts.groupBy("shingle").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main_part"), F.min(size).alias("least")
+    )
+    seekers = (
+        lookup(openings, summary, ["shingle"])
+        .where("part != main_part")
+        .where(forest.is_enough(n_left, size + F.col("least")))
+        .select("shingle", F.struct("doc_id", "part", "size", "n_left").alias("seeker"))
+    )
+    can_link = forest.is_enough(F.least(n_left, "seeker.n_left"), size + F.col("seeker.size"))
+    return (
+        lookup(openings, seekers, ["shingle"], "inner")
+        .where((F.col("part") != F.col("seeker.part")) & can_link)
+        .select("doc_id", "seeker.doc_id")
+        .toDF(*_PAIR)
+        .distinct()
+    )
 
 
-def _with_ends(pairs: DataFrame, documents: DataFrame, column: str) -> DataFrame:
-    """Add a column of both ends. The second end may be hot, so it is joined last."""
+def _confirm(candidates: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """The pairs whose full sets are similar enough. The second end may be hot, so it joins last."""
+    pairs = candidates.where("doc_id_1 != doc_id_2")
     for end in (1, 2):
-        side = documents.select("doc_id", column).toDF(f"doc_id_{end}", f"{column}_{end}")
+        side = sets.select("doc_id", "shingles").toDF(f"doc_id_{end}", f"shingles_{end}")
         pairs = lookup(pairs, side, [f"doc_id_{end}"], "inner")
-    return pairs
+    n_shared = F.size(F.array_intersect("shingles_1", "shingles_2")).cast("bigint")
+    n_both = F.size("shingles_1") + F.size("shingles_2")
+    is_link = bind(n_shared, lambda n: forest.is_enough(n, n_both))
+    return materialize(pairs.where(is_link).select(*_PAIR))

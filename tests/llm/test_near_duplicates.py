@@ -53,13 +53,15 @@ def test_crowded_regions_match_brute_force_with_the_plans_for_huge_tables(spark)
     quoting = [f"{passage} {prose(n, 50)}" for n in range(150)]
     texts = quoting + [edited(text, 4, n) for n, text in enumerate(quoting[:40])]
     texts += [edited(stretch(500, 620), 3, n) for n in range(120)] + [stretch(500, 620)]
-    forest = Forest(n_neighbours=4, block_rows=50)
+    # These link only through what the whole crowd shares, and only with each other.
+    texts += [f"{stretch(0, 80)} {prose(n, 12)}" for n in (300, 301)] + [passage]
+    forest = Forest(n_neighbours=1)
     with settings(spark, AS_IF_HUGE):
         found = find_near_duplicates(documents(spark, numbered(texts)), forest).collect()
     assert_same_rows(found, compare_all_pairs(numbered(texts)))
 
 
-def test_large_groups_of_copies_cost_about_one_comparison_per_text(spark, monkeypatch):
+def test_large_groups_of_copies_cost_a_few_comparisons_per_text(spark, monkeypatch):
     confirm, compared = near_duplicates._confirm, []
 
     def counting(candidates, *rest):
@@ -70,7 +72,7 @@ def test_large_groups_of_copies_cost_about_one_comparison_per_text(spark, monkey
     texts = [edited(stretch(0, 150), 1, n) for n in range(1500)] + [stretch(200, 300)] * 1500
     found = find_near_duplicates(documents(spark, numbered(texts)))
     assert sorted(found.groupBy("component_id").count().collect()) == [(0, 1500), (1500, 1500)]
-    assert sum(compared) < 2000
+    assert sum(compared) < 5 * 1500
 
 
 def test_one_whole_row_of_each_group_stays(spark):
