@@ -80,22 +80,28 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list, null ids and unknown ids spell nothing. Bytes that are no UTF-8 become U+FFFD.
     """
     rows = encoded.drop("text")
-    spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
+    decoder = _Decoder(vocabulary)
 
     def spell(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            lengths = pc.list_value_length(part["ids"]).fill_null(0).to_numpy()
-            for some in batches.bounded_slices(lengths, batches.BATCH_BYTES // 4):
-                ids = part["ids"][some].flatten().fill_null(-1).to_numpy()
-                ids = np.where((ids < 0) | (ids >= len(spellings)), len(spellings) - 1, ids)
-                data, offsets = batches.flat_bytes(spellings.take(ids))
-                joined = batches.binary_values(data, offsets[batches.offsets_of(lengths[some])])
-                texts = [text.decode(errors="replace") for text in joined.to_pylist()]
-                yield part[some].append_column("text", pa.array(texts, pa.string()))
+            for some in batches.bounded_slices(_lengths(part["ids"]), batches.BATCH_BYTES // 4):
+                yield part[some].append_column("text", decoder(part["ids"][some]))
 
     return rows.mapInArrow(spell, StructType(list(rows.schema)).add("text", StringType()))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``decode`` after ``encode``, in one pass and one Python worker per task."""
+    encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> batches.Columns:
+        encoded = encoder(texts)
+        return {**encoded, "text": decoder(encoded["ids"])}
+
+    rows = docs.select("doc_id", "text")
+    return batches.map_column(rows, "text", there_and_back, "ids ARRAY<INT>, text STRING")
+
+
 def merge_symbols(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Merge neighbours, the lowest rank and then the leftmost first, until no merge applies."""
     end = len(symbols)
@@ -135,6 +141,25 @@ def _is_plain_byte_level(spec: dict) -> bool:
     )
 
 
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
+class _Decoder:
+    """Decodes batches of id lists by concatenating the spellings of their ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.unknown = len(vocabulary.spellings)
+        self.spellings = pa.array([*vocabulary.spellings, b""], pa.large_binary())
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids < 0) | (ids > self.unknown), self.unknown, ids)
+        data, offsets = batches.flat_bytes(self.spellings.take(ids))
+        joined = batches.binary_values(data, offsets[batches.offsets_of(_lengths(lists))])
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+
 class _Encoder:
     """Encodes batches of texts, remembering a bounded number of chunks for the rest of its task."""
 

@@ -134,8 +134,7 @@ def default_vocabulary() -> bpe.Vocabulary:
 
 def digest_tokens(docs: DataFrame, *more: str) -> DataFrame:
     """Encode and decode documents; ``more`` may ask for the ``ids`` or the decoded ``text``."""
-    vocabulary = default_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, default_vocabulary()).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
