@@ -63,7 +63,8 @@ def _minimizers(data: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...
     n_choices, n_bytes = length - half + 1, _WINDOWS_AT_ONCE + length - 1
     inverse = np.uint64(pow(int(batches.GOLDEN), -1, 2**64))
     falling, rising = (np.cumprod(np.full(n_bytes + 1, base)) for base in (inverse, batches.GOLDEN))
-    numbers, number_bits = np.arange(n_bytes, dtype=np.uint64), np.uint64(2 ** n_bytes.bit_length() - 1)
+    numbers = np.arange(n_bytes, dtype=np.uint64)
+    number_bits = np.uint64(2 ** n_bytes.bit_length() - 1)
 
     for start in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
         chunk = data[start : start + n_bytes]

@@ -56,8 +56,9 @@ def train_identifier(
         .where(draw * F.col("count") < 2 * max_documents + 100)
         .select("lang", draw.alias("draw"), F.substring("text", start, excerpt_chars).alias("text"))
     )
-    sample = top(drawn, ["lang"], ["draw", "text"], max_documents).where(F.col("text").rlike(r"\pL"))
-    sample = sample.toArrow().sort_by([("lang", "ascending"), ("position", "ascending")])
+    sample = top(drawn, ["lang"], ["draw", "text"], max_documents)
+    sample = sample.where(F.col("text").rlike(r"\pL")).toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("position", "ascending")])
     labels = pc.dictionary_encode(sample["lang"].combine_chunks())
     languages = labels.dictionary.to_pylist() or [UNDETERMINED]
     texts = sample["text"].combine_chunks()
@@ -105,13 +106,17 @@ def _tag(texts: pa.Array, identifier: LanguageIdentifier) -> pa.StructArray:
     scores = np.minimum(votes[:-1].max(axis=1) / np.maximum(n_voters, 1), 1.0)
 
     names = pa.array([*identifier.languages, UNDETERMINED])
-    labels = posteriors.argmax(axis=1)
+    runs = _runs(words, posteriors.argmax(axis=1), names, n_voters > 0)
+    fields = [names.take(winners), scores, runs]
+    return pa.StructArray.from_arrays(fields, ["lang", "score", "runs"])
+
+
+def _runs(words: Words, labels: np.ndarray, names: pa.Array, is_identified: np.ndarray) -> pa.Array:
     starts = np.flatnonzero(batches.run_starts(words.owners, labels))
-    starts = starts[n_voters[words.owners[starts]] > 0]
+    starts = starts[is_identified[words.owners[starts]]]
     owners = words.owners[starts]
-    first_words = starts - batches.offsets_of(words.lengths)[owners]
-    runs = pa.ListArray.from_arrays(
-        np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32),
-        pa.StructArray.from_arrays([first_words, names.take(labels[starts])], ["first_word", "lang"]),
+    fields = [starts - batches.offsets_of(words.lengths)[owners], names.take(labels[starts])]
+    return pa.ListArray.from_arrays(
+        np.searchsorted(owners, np.arange(len(words.lengths) + 1)).astype(np.int32),
+        pa.StructArray.from_arrays(fields, ["first_word", "lang"]),
     )
-    return pa.StructArray.from_arrays([names.take(winners), scores, runs], ["lang", "score", "runs"])

@@ -66,8 +66,8 @@ def find_repeated_spans(
     repeats = _find_repeats(suspects, min_bytes, *_count_shards(pieces, min_bytes, shard_bytes))
     release(pieces)
 
-    def span(windows: Column) -> Column:
-        return F.struct(windows["first"].alias("start"), (windows["last"] + min_bytes).alias("stop"))
+    def span(run: Column) -> Column:
+        return F.struct(run["first"].alias("start"), (run["last"] + min_bytes).alias("stop"))
 
     covering = _join_up(F.col("windows"), lambda a, b: b["first"] <= a["last"] + min_bytes)
     found = materialize(
@@ -136,7 +136,7 @@ def _route(runs: DataFrame, runs_per_route: int) -> DataFrame:
 
 
 def _join_up(ranges: Column, joins: Callable[[Column, Column], Column]) -> Column:
-    """Sorted structs from ``first`` to ``last``, each merged into the one before if it ``joins``."""
+    """Sorted ranges from ``first`` to ``last``, merged wherever one ``joins`` the next."""
     is_seam = F.zip_with(ranges, F.slice(ranges, 2, F.size(ranges)), joins)
 
     def merge(seams: Column) -> Column:
@@ -169,7 +169,8 @@ def _find_repeats(suspects: DataFrame, length: int, n_shards: int, n_buckets: in
     n_cores = suspects.sparkSession.sparkContext.defaultParallelism
     # A shard is small in bytes for the work it takes, so its tasks are not left to coalescing.
     searched = materialize(
-        cut_out.select(*_KEY, "first", "is_dealt", "bytes", F.pmod("route", n_shards).alias("shard"))
+        cut_out.withColumn("shard", F.pmod("route", n_shards))
+        .drop("last", "route")
         .repartition(min(n_shards, 16 * n_cores), "shard")
         .groupBy("shard")
         .applyInArrow(

@@ -78,7 +78,7 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, ranked: np.ndarr
 def _induce_both(
     leftmost: np.ndarray, symbols: np.ndarray, is_smaller: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The larger suffixes in order by a scan from the left, then the smaller by its mirror image."""
+    """The larger suffixes, sorted by a scan from the left, and the smaller by its mirror image."""
     larger = _induce(leftmost, symbols, ~is_smaller[:-1])
     seeds = larger[np.append(False, is_smaller)[larger]]
     smaller = _induce(seeds[::-1], symbols.max() - symbols, is_smaller[:-1])
@@ -86,7 +86,7 @@ def _induce_both(
 
 
 def _buckets(front: np.ndarray, back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """With a bucket per symbol: which slots hold ``front`` symbols, and where each bucket starts."""
+    """With a bucket per symbol: which slots hold ``front`` symbols, and where buckets start."""
     n_symbols = int(max(front.max(initial=0), back.max(initial=0))) + 1
     sizes = np.column_stack([np.bincount(part, minlength=n_symbols) for part in (front, back)])
     is_front = np.repeat(np.tile([True, False], n_symbols), sizes.ravel())

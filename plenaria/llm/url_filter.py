@@ -67,7 +67,7 @@ def mine_rules(
     min_confidence: float = 0.95,
     max_basket: int = 8,
 ) -> DataFrame:
-    """Rules of ``tokens``, ``verdict``, ``support``, ``confidence`` and the rarest token as ``key``.
+    """Rules of ``tokens``, ``verdict``, ``support`` and ``confidence``, with an index ``key``.
 
     ``labelled`` has a ``url`` and a ``verdict``; rows with a null are ignored and repeats count
     once. A rule holds for the share ``min_support`` of these, and for ``min_count`` at least.

@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, data_folder
 
 FRAGMENTS = [
     *(" ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u3000"),
-    *("the", "The", "aaa", "it", "'s", "'ll", "'", "'S", "1", "2025", "½", ".", ",", "!!", "<", "|"),
+    *("the", "The", "aaa", "it", "'s", "'ll", "'", "'S", "1", "2025", "½"),
+    *(".", ",", "!!", "<", "|"),
     *("é", "e\u0301", "ß", "ж", "中", "ไทย", "👏", "\x00", "<|endoftext|>", "<|endoftext"),
 ]
 

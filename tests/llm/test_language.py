@@ -27,7 +27,8 @@ def identified(spark, identifier, texts):
 
 
 def test_switches_are_found_at_the_right_words(spark, identifier):
-    mixed = f"{prose(1, 12, 'ør')} {prose(2, 5, 'жи')} 1999 {prose(3, 3, 'жи')} {prose(4, 30).upper()}"
+    quoted = f"{prose(2, 5, 'жи')} 1999 {prose(3, 3, 'жи')}"
+    mixed = f"{prose(1, 12, 'ør')} {quoted} {prose(4, 30).upper()}"
     (found,) = identified(spark, identifier, [mixed])
     assert found.runs == [(0, "ør"), (12, "жи"), (21, "ka")]
     assert (found.lang, found.score) == ("ka", pytest.approx(30 / 50, abs=0.02))
@@ -67,7 +68,8 @@ def test_without_examples_everything_is_undetermined(spark):
 
 
 def test_the_gradient_matches_finite_differences():
-    tagger = crf.train_tagger(pa.array(["ab ab c", "ab c", "c d", "d ab"]), np.array([0, 0, 1, 1]), 2)
+    texts = pa.array(["ab ab c", "ab c", "c d", "d ab"])
+    tagger = crf.train_tagger(texts, np.array([0, 0, 1, 1]), 2)
     features = tagger.features(pa.array(["ab", "c", "d"]))
     codes, truth = np.array([[0, 1, 2], [2, 2, 0]]), np.array([[1, 0, 0], [1, 0, 1]])
 

@@ -49,7 +49,8 @@ def test_site_rules_on_odd_urls(spark):
 def test_mined_rules_match_brute_force(spark):
     rng = random.Random(0)
     baskets = [sorted(rng.sample("abcdef", 3)) for _ in range(300)]
-    verdicts = ["block" if {"a", "b"} <= set(b) or rng.random() < 0.05 else "allow" for b in baskets]
+    is_bad = [{"a", "b"} <= set(basket) or rng.random() < 0.05 for basket in baskets]
+    verdicts = ["block" if bad else "allow" for bad in is_bad]
     labelled = [(f"x:///{'/'.join(b)}#{n}", v) for n, (b, v) in enumerate(zip(baskets, verdicts))]
     seen, right = Counter(), Counter()
     for basket, verdict in zip(baskets, verdicts):
@@ -57,11 +58,11 @@ def test_mined_rules_match_brute_force(spark):
             for tokens in itertools.combinations([f"path:{token}" for token in basket], size):
                 seen[tokens] += 1
                 right[tokens, verdict] += 1
-    good = {rule: n / seen[rule[0]] for rule, n in right.items() if n >= max(12, 0.9 * seen[rule[0]])}
+    good = [(t, v, n / seen[t]) for (t, v), n in right.items() if n >= max(12, 0.9 * seen[t])]
     expected = [
         (" ".join(tokens), verdict, right[tokens, verdict], confidence)
-        for (tokens, verdict), confidence in good.items()
-        if not any(set(t) < set(tokens) and v == verdict and c >= confidence for (t, v), c in good.items())
+        for tokens, verdict, confidence in good
+        if not any(set(t) < set(tokens) and v == verdict and c >= confidence for t, v, c in good)
     ]
     noise = [(None, "block"), ("x:///a", None), *labelled[:50]]
     with settings(spark, AS_IF_HUGE):
@@ -74,7 +75,8 @@ def test_site_rules_win_and_long_templates_do_not_blow_up_the_mining(spark):
     template = "/".join("".join(letters) for letters in itertools.product("qrstuvw", repeat=2))
     labelled = [(f"http://s{n}.test/{template}", "block") for n in range(20)]
     labelled += [(f"http://s{n}.test/news", "allow") for n in range(20)]
-    urls = [f"http://new.test/{template}"] * 2 + [f"http://a.org/{template}", "http://b.test/", None]
+    urls = [f"http://{host}/{template}" for host in ("new.test", "new.test", "a.org")]
+    urls += ["http://b.test/", None]
     judged = filter_urls(
         pages(spark, urls), queries.SITE_RULES, spark.createDataFrame(labelled, LABELLED)
     )
@@ -92,7 +94,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_on_the_sample(spark):
-    judged = {row.page_id: row for row in queries.url_verdicts(spark, data_folder("sf0.01")).collect()}
+    rows = queries.url_verdicts(spark, data_folder("sf0.01")).collect()
+    judged = {row.page_id: row for row in rows}
     for page_id, url, _ in sample_rows("pages", "sf0.01"):
         *parts, verdict = judge_plainly(url)
         assert list(judged[page_id][1:4]) == parts
