@@ -22,6 +22,8 @@ from plenaria.scale.scratch import materialize
 MIN_WORDS = 20
 MAX_REPEATED_PCT = 30
 REPEAT_WINDOW = 8
+# Any long text uses its words again, so distinct words are counted anew after this many.
+VARIETY_WINDOW = 100
 
 # The ASCII characters that each count covers.
 _CHARACTER_COUNTS = {
@@ -124,12 +126,13 @@ def _count(texts: pa.Array) -> batches.Columns:
     lines = Words.from_lists(pc.split_pattern(texts, "\n"))
     has_word = (batches.byte_lengths(pc.ascii_trim_whitespace(lines.vocabulary)) > 0)[lines.codes]
     n_lines = lines.count(has_word)
+    stretches = np.cumsum(batches.ranges(0, words.lengths) % VARIETY_WINDOW == 0)
     return {
         "n_words": words.lengths,
         **_count_characters(texts),
         "n_lines": n_lines,
-        "n_dup_lines": n_lines - _count_distinct(lines, has_word),
-        "n_distinct_words": _count_distinct(words, slice(None)),
+        "n_dup_lines": n_lines - lines.count(has_word & _is_first(lines.codes, lines.owners)),
+        "n_distinct_words": words.count(_is_first(words.codes, stretches)),
         "n_repeat_words": words.count(_in_repeated_window(words)),
     }
 
@@ -151,9 +154,13 @@ def _count_characters(texts: pa.Array) -> batches.Columns:
     return {"word_chars": counts[:no_character].sum(axis=0), **dict(zip(_CHARACTER_COUNTS, counts))}
 
 
-def _count_distinct(words: Words, chosen: np.ndarray | slice) -> np.ndarray:
-    pairs = np.sort(words.owners[chosen] << 32 | words.codes[chosen])
-    return np.bincount(pairs[batches.run_starts(pairs)] >> 32, minlength=len(words.lengths))
+def _is_first(codes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """True at one of the places that each code has in each group."""
+    pairs = groups << 32 | codes
+    order = np.argsort(pairs)
+    is_first = np.empty(len(pairs), bool)
+    is_first[order] = batches.run_starts(pairs[order])
+    return is_first
 
 
 def _in_repeated_window(words: Words) -> np.ndarray:

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -46,19 +47,19 @@ def test_counts_match_brute_force_and_without_labels_only_fixed_rules_apply(spar
 
 
 def test_covering_finds_planted_conjunctions_despite_wrong_labels():
-    random = np.random.default_rng(0)
-    examples = dict(zip(["a", "b", "c", "noise"], random.random((4, 4000))))
+    rng = np.random.default_rng(0)
+    examples = dict(zip(["a", "b", "c", "noise"], rng.random((4, 4000))))
     truth = (examples["a"] > 0.7) & (examples["b"] <= 0.5) | (examples["c"] <= 0.08)
-    rules = learn_rules(examples, truth ^ (random.random(4000) < 0.03), 0.8, min_covered=10)
+    rules = learn_rules(examples, truth ^ (rng.random(4000) < 0.03), 0.8, min_covered=10)
     tested = sorted(sorted({c.feature for c in rule.conditions}) for rule in rules)
     assert tested == [["a", "b"], ["c"]]
     assert (np.any([rule.covers(examples) for rule in rules], axis=0) == truth).mean() > 0.99
 
 
 def test_random_labels_and_tied_features_give_no_rule():
-    random = np.random.default_rng(1)
-    examples = {"noise": random.random(2000), "constant": np.ones(2000)}
-    assert learn_rules(examples, random.random(2000) < 0.2, 0.8, min_covered=10) == []
+    rng = np.random.default_rng(1)
+    examples = {"noise": rng.random(2000), "constant": np.ones(2000)}
+    assert learn_rules(examples, rng.random(2000) < 0.2, 0.8, min_covered=10) == []
 
 
 def test_the_first_rule_that_holds_is_named(spark):
@@ -78,6 +79,15 @@ def test_null_and_repeated_labels_do_no_harm(spark):
     assert tuples(judged, "doc_id", "kept") == [(i, i % 3 > 0) for i in range(90)]
 
 
+def test_a_rule_against_poor_vocabulary_spares_a_very_long_text(spark):
+    # Made-up junk: a few words in random order.
+    junk = [" ".join(random.Random(i).choices(prose(i, 12).split(), k=90)) for i in range(30)]
+    texts = [*junk, *(prose(i, 90) for i in range(60)), prose(0, 100_000)]
+    labels = spark.createDataFrame([(i, int(i >= 30)) for i in range(90)], LABELS)
+    judged = judge_quality(documents(spark, numbered(texts)), labels)
+    assert tuples(judged, "doc_id", "kept") == [(i, i >= 30) for i in range(91)]
+
+
 def test_an_empty_table(spark):
     assert judge_quality(documents(spark, []), spark.createDataFrame([(1, 0)], LABELS)).count() == 0
 
