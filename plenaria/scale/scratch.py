@@ -4,7 +4,8 @@ import contextlib
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 _application_folders: dict[tuple[str, str], str] = {}
 _table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_tables_of_step: ContextVar[list[DataFrame]] = ContextVar("tables_of_step")
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -38,9 +40,23 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(folder, compression="zstd")
     table = spark.read.schema(rows.schema).parquet(folder)
     _table_folders[table] = folder
+    _tables_of_step.get([]).append(table)
     return table
 
 
+def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` a step's result, and ``release`` the tables that it stored on the way."""
+    on_the_way = []
+    token = _tables_of_step.set(on_the_way)
+    try:
+        rows = step()
+    finally:
+        _tables_of_step.reset(token)
+    result = materialize(rows)
+    release(*on_the_way)
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that ``materialize`` returned. Other DataFrames are left alone."""
     for table in tables:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plenaria.operators import partnerships
 from plenaria.operators.cleaning import clean_events
 from plenaria.scale import graphs, groups, joins, limits, pairs
-from plenaria.scale.scratch import materialize, release, scratch_folder
+from plenaria.scale.scratch import materialize, materialize_step, release, scratch_folder
 from tests import made_up
 from tests.support import assert_same_rows, connected_groups, executed_plan, settings, tuples
 
@@ -161,6 +161,18 @@ def test_only_intermediate_tables_can_be_released(spark):
     assert not file.parent.exists()
 
 
+def test_a_step_leaves_only_its_input_and_its_result(spark):
+    given, files = materialize(spark.range(3, numPartitions=1)), []
+
+    def step():
+        halfway = materialize(given.where("id > 0"))
+        files.extend(halfway.inputFiles())
+        return halfway.where("id < 2")
+
+    assert tuples(materialize_step(step)) == [(1,)] and given.count() == 3
+    assert [Path(file.removeprefix("file://")).exists() for file in files] == [False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
