@@ -5,11 +5,13 @@ again as the next stage's ``docs``, so a lost executor never costs more than a p
 All stages but the last return the columns that they were given, and all accept an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenaria.llm import language, mixing, near_duplicates, queries, repeated_spans
-from plenaria.scale.scratch import materialize, release
+from plenaria.scale.scratch import materialize_step, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +54,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of the folder ``sf_dir``."""
     docs = queries.read_table(spark, sf_dir)
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_step(partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
