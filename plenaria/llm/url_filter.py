@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.llm.corpus import ascii_lower
+from plenaria.scale import limits
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
 
@@ -86,21 +87,28 @@ def mine_rules(
     uses = examples.select("url", "verdict", F.explode("tokens").alias("token"))
     tokens = materialize(_frequent_tokens(uses, examples, n_examples, floor))
 
-    best_first = F.sort_array(F.collect_list(F.struct("leverage", "token")), asc=False)
-    items = F.array_append(F.slice(best_first["token"], 1, max_basket), _verdict_item())
-    baskets = lookup(uses, tokens, ["token"], "inner").groupBy("url", "verdict")
-    baskets = materialize(baskets.agg(items.alias("items")).select("items"))
+    best_first = F.sort_array(F.collect_list(F.struct("leverage", "token")), asc=False)["token"]
+    baskets = materialize(
+        lookup(uses, tokens, ["token"], "inner")
+        .groupBy("url", "verdict")
+        .agg(best_first.alias("present"))
+        .select("present", F.col("verdict").alias("label"))
+    )
     n_baskets = baskets.count()
     if n_baskets < floor:
         return labelled.sparkSession.createDataFrame([], _RULE_SCHEMA)
-    itemsets = FPGrowth(minSupport=(floor - 0.5) / n_baskets).fit(baskets).freqItemsets
-
-    candidates = materialize(_indexed_candidates(itemsets, tokens))
-    is_right = F.col("verdict") == F.col("label")
+    items = F.array_append(F.slice("present", 1, max_basket), F.concat(F.lit("="), "label"))
+    miner = FPGrowth(minSupport=(floor - 0.5) / n_baskets)
+    itemsets = miner.fit(baskets.select(items.alias("items"))).freqItemsets
+
+    # URLs with the same frequent tokens are matched once. That is much work for few bytes.
+    kinds = baskets.groupBy("present", "label").count()
+    kinds = kinds.repartition(limits.shuffle_partitions(labelled.sparkSession), "present")
+    support = F.sum(F.when(F.col("verdict") == F.col("label"), F.col("count")))
     confident = (
-        _matches(examples.select("url", F.col("verdict").alias("label")), candidates)
+        _probe(kinds, materialize(_indexed_candidates(itemsets, tokens)))
         .groupBy("tokens", "verdict", "key")
-        .agg(F.count_if(is_right).alias("support"), F.avg(is_right.cast("int")).alias("confidence"))
+        .agg(support.alias("support"), (support / F.sum("count")).alias("confidence"))
         .where((F.col("support") >= floor) & (F.col("confidence") >= min_confidence))
         .select("tokens", "verdict", "support", "confidence", "key")
     )
@@ -115,7 +123,8 @@ def apply_mined_rules(pages: DataFrame, rules: DataFrame, default: str = ALLOW)
     """
     rank = [-F.col("confidence"), -F.col("support"), F.size("tokens"), "tokens", "verdict"]
     open_urls = pages.where("verdict IS NULL").select("url").distinct()
-    best = _matches(open_urls, rules).groupBy("url").agg(F.min(F.struct(*rank)).alias("best"))
+    matches = _probe(open_urls.withColumn("present", url_tokens()), rules)
+    best = matches.groupBy("url").agg(F.min(F.struct(*rank)).alias("best"))
     rows = lookup(pages.select("url", F.struct("*").alias("row")), best, ["url"])
     mined = F.when(F.isnull("row.verdict"), F.array_join("best.tokens", " "))
     verdict = F.coalesce("row.verdict", "best.verdict", F.lit(default))
@@ -139,10 +148,6 @@ def _part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _PARTS, group)
 
 
-def _verdict_item() -> Column:
-    return F.concat(F.lit("="), "verdict")
-
-
 def _frequent_tokens(
     uses: DataFrame, examples: DataFrame, n_examples: int, floor: float
 ) -> DataFrame:
@@ -174,10 +179,6 @@ def _indexed_candidates(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
     )
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    return _probe(urls.withColumn("present", url_tokens()), rules)
-
-
 def _probe(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Join rows to the rules whose tokens are all ``present``, through the rules' keys."""
     postings = rows.withColumn("key", F.explode("present"))
