@@ -5,15 +5,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plenaria.functions.text import bind
+
 
 def fold(text: Column | str) -> Column:
     """The text in lower case and without accents."""
     return F.arrow_udf(_drop_combining_marks, "string")(F.lower(text))
 
 
-def within_one_edit(first: Column | str, second: Column | str) -> Column:
-    """Whether one insertion, deletion or replacement at most parts the texts; linear in length."""
-    return F.levenshtein(first, second, 1) >= 0
+def within_one_edit(first: str, second: str) -> Column:
+    """Whether one insertion, deletion or replacement at most parts the texts of two columns.
+
+    ``levenshtein`` is quadratic even with a threshold. The one edit can only be where the texts
+    first differ, so it is enough to compare what follows.
+    """
+
+    def rests_agree(place: Column) -> Column:
+        (a, after_a), (b, after_b) = (
+            (F.substr(text, place), F.substr(text, place + 1)) for text in (first, second)
+        )
+        return (after_a == after_b) | (after_a == b) | (a == after_b)
+
+    agree = F.zip_with(F.split(first, ""), F.split(second, ""), F.equal_null)
+    return bind(F.array_position(agree, False).cast("int"), rests_agree)
 
 
 def leads(words: str, text: str) -> Column:
