@@ -78,15 +78,14 @@ def mix_sources(
 
     Of rows that agree in ``doc_id``, ``source`` and ``text``, one supplies the copies of all.
     """
-    key = ["doc_id", "check"]
+    # With a key that is never null, a plain join will do, and it shares the window's shuffle.
+    key, doc_id = ["id", "check"], F.zeroifnull("doc_id").alias("id")
     plan = plan_mix(docs, weights, max_repeats, seed).where("n_copies > 0")
-    wanted = plan.groupBy(*key).agg(F.sum("n_copies").alias("n_copies"))
-    rows = docs.select("doc_id", _check().alias("check"), F.struct("*").alias("row"))
-    # As one struct the key matches null ids too, and the window and the join share a shuffle.
-    rows, wanted = (side.withColumn("key", F.struct(*key)).drop(*key) for side in (rows, wanted))
+    wanted = plan.groupBy(doc_id, "check").agg(F.sum("n_copies").alias("n_copies"))
+    rows = docs.select(doc_id, _check().alias("check"), F.struct("*").alias("row"))
     return (
-        first_per_key(rows, ["key"], ["key"])
-        .join(wanted, "key")
+        first_per_key(rows, key, key)
+        .join(wanted, key)
         .select("row", F.explode(F.sequence(F.lit(1), "n_copies")))
         .select("row.*")
     )

@@ -69,6 +69,12 @@ def test_the_mix_has_the_planned_copies_of_whole_rows_and_runs_no_python(spark):
     assert not re.search("Python|Pandas|InArrow", executed_plan(mix))
 
 
+def test_the_texts_are_shuffled_once(spark):
+    with settings(spark, AS_IF_HUGE):
+        plan = executed_plan(mix_sources(documents(spark, odd_rows()), {"web": 1}))
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(documents(spark, []), (1, 2, 3)).count() == 0
 
