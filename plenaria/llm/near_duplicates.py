@@ -232,7 +232,8 @@ def _overlooked(sets: DataFrame, forest: Forest) -> DataFrame:
     summary = parts.groupBy("shingle").agg(
         F.max_by("part", F.struct("n", "part")).alias("main_part"), F.min(size).alias("least")
     )
-    seekers = (
+    # Stored, because Spark cannot split a hot key in two joins that share a shuffle.
+    seekers = materialize(
         lookup(openings, summary, ["shingle"])
         .where("part != main_part")
         .where(forest.is_enough(n_left, size + F.col("least")))
