@@ -69,7 +69,7 @@ def top_inner_products(
 
     hits = (
         tiled(queries, "row", n_rows, "column", n_columns)
-        .cogroup(tiled(candidates, "column", n_columns, "row", n_rows))
+        .cogroup(tiled(_rankable_copies(candidates, k), "column", n_columns, "row", n_rows))
         .applyInArrow(
             lambda asked, offered: _search_tile(asked, offered, k),
             ", ".join(f"{name} BIGINT" for name in _HIT_COLUMNS),
@@ -84,6 +84,13 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
 
 
+def _rankable_copies(candidates: DataFrame, k: int) -> DataFrame:
+    """Repeats of a row hash to one block, and no ranking has room for more than ``k`` of them."""
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k)))).alias("copy")
+    counted = candidates.groupBy("vec_id", "vector").count()
+    return counted.select("vec_id", "vector", copies).drop("copy")
+
+
 def _count_blocks(vectors: DataFrame, block_components: int) -> int:
     n_components = vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 1
     return math.ceil(n_components / block_components)
