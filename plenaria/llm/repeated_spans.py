@@ -28,12 +28,16 @@ from plenaria.llm import batches
 from plenaria.llm.anchors import STRETCH_BYTES, anchor_runs
 from plenaria.llm.corpus import document_key
 from plenaria.llm.suffix_array import permuted_lcp, suffix_array
+from plenaria.scale.groups import top
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize, release
 
 MIN_BYTES = 400
 SHARD_BYTES = 2 * 2**20
 
+# Bounds the work that is lost with a task.
+_MAX_SHARDS_PER_TASK = 64
+
 _KEY = ["id", "check"]
 # Consecutive repeated windows of a document, by the offsets of the first and the last.
 _REPEATS = pa.schema(
@@ -63,7 +67,8 @@ def find_repeated_spans(
     rows = docs.select(*document_key(), F.struct("*").alias("row"))
     rows = materialize(lookup(rows, pieces, _KEY))
     suspects = rows.where(F.isnotnull("pieces"))
-    repeats = _find_repeats(suspects, min_bytes, *_count_shards(pieces, min_bytes, shard_bytes))
+    n_shards, n_buckets = _count_shards(pieces, min_bytes, shard_bytes)
+    repeats = _find_repeats(_witnesses(suspects), min_bytes, n_shards, n_buckets)
     release(pieces)
 
     def span(run: Column) -> Column:
@@ -114,7 +119,10 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
 
 
 def _route(runs: DataFrame, runs_per_route: int) -> DataFrame:
-    """Per document, the ``pieces`` of windows that may be repeated, each with its ``route``."""
+    """Per document, the ``pieces`` of windows that may be repeated, each with its ``route``.
+
+    ``n_rows`` is how often the table has that very document.
+    """
     stretch = F.xxhash64("check").bitwiseAND(-(2**32)) + F.expr(f"first DIV {STRETCH_BYTES}")
     runs = runs.withColumn("stretch", stretch)
     # As a power of two, the number of shares is mostly the same for neighbouring anchors.
@@ -130,11 +138,18 @@ def _route(runs: DataFrame, runs_per_route: int) -> DataFrame:
     return (
         lookup(runs, homes.where("n_all > 1"), ["anchor"], "inner")
         .groupBy(*_KEY)
-        .agg(F.sort_array(F.collect_set(run)).alias("runs"))
-        .select(*_KEY, pieces.alias("pieces"))
+        .agg(F.sort_array(F.collect_set(run)).alias("runs"), F.count("*").alias("n_runs"))
+        .select(*_KEY, pieces.alias("pieces"), F.expr("n_runs DIV size(runs)").alias("n_rows"))
     )
 
 
+def _witnesses(suspects: DataFrame) -> DataFrame:
+    """Repeats of a row share their routes, and two of them show a shard all that more would."""
+    is_crowd = F.col("n_rows") > 2
+    two_of_each = top(suspects.where(is_crowd), _KEY, _KEY, 2).drop("position")
+    return suspects.where(~is_crowd).union(two_of_each)
+
+
 def _join_up(ranges: Column, joins: Callable[[Column, Column], Column]) -> Column:
     """Sorted ranges from ``first`` to ``last``, merged wherever one ``joins`` the next."""
     is_seam = F.zip_with(ranges, F.slice(ranges, 2, F.size(ranges)), joins)
@@ -168,10 +183,11 @@ def _find_repeats(suspects: DataFrame, length: int, n_shards: int, n_buckets: in
     cut_out = suspects.select(*_KEY, F.inline(bind(F.col("row.text").cast("binary"), with_bytes)))
     n_cores = suspects.sparkSession.sparkContext.defaultParallelism
     # A shard is small in bytes for the work it takes, so its tasks are not left to coalescing.
+    n_tasks = max(min(n_shards, 16 * n_cores), n_shards // _MAX_SHARDS_PER_TASK)
     searched = materialize(
         cut_out.withColumn("shard", F.pmod("route", n_shards))
         .drop("last", "route")
-        .repartition(min(n_shards, 16 * n_cores), "shard")
+        .repartition(n_tasks, "shard")
         .groupBy("shard")
         .applyInArrow(
             lambda shard: _search_shard(shard, length, n_buckets),
