@@ -100,9 +100,7 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 def _near_links(originals: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """Enough confirmed links between different sets to connect all that share a region."""
     members = materialize(_region_members(originals, forest))
-    ids = broadcast_if_small(members.select("doc_id"), members.count() * _BYTES_PER_ID)
-    their_texts = texts.join(ids, "doc_id", "left_semi")
-    sets = materialize(minhash.shingle_sets(their_texts, forest.shingle_words))
+    sets = _full_sets(members, texts, forest)
     places = members.select("*", F.inline("regions")).drop("regions")
     crowds = places.where("is_crowded")
     links = _confirm(_neighbours(places, forest).union(_hubs(crowds)), sets, forest)
@@ -135,6 +133,20 @@ def _region_members(originals: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
+def _full_sets(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """A stored table of the members' ``shingles``, in which a repeated row occurs once."""
+    n_members = members.count()
+    ids = broadcast_if_small(members.select("doc_id"), n_members * _BYTES_PER_ID)
+    their_texts = texts.join(ids, "doc_id", "left_semi")
+    sets = materialize(minhash.shingle_sets(their_texts, forest.shingle_words))
+    if sets.count() == n_members:
+        return sets
+    # A pair would be confirmed once for every combination of its two ends' repeats.
+    distinct = materialize(sets.distinct())
+    release(sets)
+    return distinct
+
+
 def _hubs(crowds: DataFrame) -> DataFrame:
     """Each document with the most central member of its crowds, which is often what was copied."""
     rank = F.struct(-F.col("centrality"), "n_shingles", "doc_id")
