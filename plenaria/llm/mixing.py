@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenaria.llm.corpus import WORD, uniform
+from plenaria.scale import limits
 from plenaria.scale.groups import first_per_key, running_totals
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
@@ -81,13 +82,22 @@ def mix_sources(
     # With a key that is never null, a plain join will do, and it shares the window's shuffle.
     key, doc_id = ["id", "check"], F.zeroifnull("doc_id").alias("id")
     plan = plan_mix(docs, weights, max_repeats, seed).where("n_copies > 0")
-    wanted = plan.groupBy(doc_id, "check").agg(F.sum("n_copies").alias("n_copies"))
+    wanted = materialize(plan.groupBy(doc_id, "check").agg(F.sum("n_copies").alias("n_copies")))
     rows = docs.select(doc_id, _check().alias("check"), F.struct("*").alias("row"))
+    chosen = first_per_key(rows, key, key).join(wanted, key)
+    max_copies = limits.GROUP_ROWS.of(docs.sparkSession)
+    if not wanted.where(F.col("n_copies") > max_copies).isEmpty():
+        chosen = _share_out_copies(chosen, max_copies)
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), "n_copies"))).select("row.*")
+
+
+def _share_out_copies(chosen: DataFrame, max_copies: int) -> DataFrame:
+    """Cut each row's ``n_copies`` into shares of ``max_copies``, for different tasks to write."""
+    starts = F.sequence(F.lit(0), F.col("n_copies") - 1, F.lit(max_copies))
     return (
-        first_per_key(rows, key, key)
-        .join(wanted, key)
-        .select("row", F.explode(F.sequence(F.lit(1), "n_copies")))
-        .select("row.*")
+        chosen.withColumn("start", F.explode(starts))
+        .repartition(limits.shuffle_partitions(chosen.sparkSession), "check", "start")
+        .withColumn("n_copies", F.least(F.col("n_copies") - F.col("start"), F.lit(max_copies)))
     )
 
 
