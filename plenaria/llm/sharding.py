@@ -25,6 +25,7 @@ _HASH_BITS = 62
 # The first level resolves this many bits more than an even split needs, and later ones twice that.
 _SPARE_BITS = 4
 _SLOT_BYTES = 80
+_TEXT_BYTES_PER_TASK = 128 * 2**20
 
 
 class Level(NamedTuple):
@@ -35,6 +36,13 @@ class Level(NamedTuple):
     overflows: bool
 
 
+class Directory(NamedTuple):
+    """The levels from the shallowest down, and the bytes of text that they place."""
+
+    levels: list[Level]
+    n_bytes: int
+
+
 def assign_shards(
     docs: DataFrame, max_bytes: int = MAX_SHARD_BYTES, key: str = "doc_id"
 ) -> DataFrame:
@@ -45,42 +53,31 @@ def assign_shards(
     "b0110-0", "b0110-1" and so on. So only a single row over the limit makes a shard too large,
     and it is alone there. An existing ``shard`` column is replaced. No rows give no shards.
     """
-    if max_bytes < 1:
-        raise ValueError("a shard must be allowed at least one byte")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS).alias("hash"),
-        F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"),
-    )
-    directory = build_directory(materialize(rows.drop("row")), max_bytes)
-    rows = rows.withColumn("home", F.lit(None))
-    for level in directory:
-        rows = rows.withColumn("slot", _slot(level.n_bits)).join(level.slots, "slot", "left")
-        rows = rows.select("row", "hash", "n_bytes", F.coalesce("home", "bucket").alias("home"))
-
-    name = F.concat(F.lit("b"), F.lpad(F.bin("home.prefix"), F.col("home.depth"), F.lit("0")))
-    named = rows.withColumn("shard", name)
-    if any(level.overflows for level in directory):
-        pages = _overflow_pages(named.where("home.rows_per_page IS NOT NULL"))
-        named = named.where("home.rows_per_page IS NULL").unionByName(pages)
-    columns = [F.col("row")[column].alias(column) for column in docs.drop("shard").columns]
-    return named.select(*columns, "shard")
+    return _place(docs, key, build_directory(docs, max_bytes, key))
 
 
 def write_shards(
     docs: DataFrame, folder: str, max_bytes: int = MAX_SHARD_BYTES, key: str = "doc_id"
 ) -> DataFrame:
-    """Write one Parquet file per shard under the new ``folder``, and return what was written."""
-    assigned = assign_shards(docs, max_bytes, key)
-    assigned.repartition("shard").write.partitionBy("shard").parquet(folder, compression="zstd")
-    return docs.sparkSession.read.schema(assigned.schema).parquet(folder)
+    """Write one Parquet file per shard under the new ``folder``, and return what was written.
+
+    The number of writing tasks follows the size of the corpus, whatever the session's settings.
+    """
+    spark, directory = docs.sparkSession, build_directory(docs, max_bytes, key)
+    n_tasks = max(directory.n_bytes // _TEXT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    placed = _place(docs, key, directory).repartition(n_tasks, "shard")
+    placed.write.partitionBy("shard").parquet(folder, compression="zstd")
+    return spark.read.schema(placed.schema).parquet(folder)
 
 
-def build_directory(loads: DataFrame, max_bytes: int) -> list[Level]:
-    """The levels of the directory for rows of a ``hash`` and ``n_bytes``."""
+def build_directory(docs: DataFrame, max_bytes: int, key: str) -> Directory:
+    """The directory in which every bucket of ``docs`` that a bit can split fits ``max_bytes``."""
+    if max_bytes < 1:
+        raise ValueError("a shard must be allowed at least one byte")
+    loads = materialize(docs.select(*_load(key)))
     total = loads.agg(F.sum("n_bytes")).first()[0] or 0
     shallowest, n_bits = 0, (total // max_bytes).bit_length() + _SPARE_BITS
-    directory = []
+    levels = []
     while True:
         n_bits = min(n_bits, _HASH_BITS)
         slots = materialize(_split_buckets(loads, shallowest, n_bits, max_bytes))
@@ -88,13 +85,35 @@ def build_directory(loads: DataFrame, max_bytes: int) -> list[Level]:
             F.count("*"), F.count("bucket"), F.count("bucket.rows_per_page")
         ).first()
         slots = broadcast_if_small(slots, n_slots * _SLOT_BYTES)
-        directory.append(Level(n_bits, slots, n_overflowing > 0))
+        levels.append(Level(n_bits, slots, n_overflowing > 0))
         if n_settled == n_slots:
-            return directory
+            return Directory(levels, total)
         loads = loads.join(slots.where("bucket IS NULL"), _slot(n_bits) == F.col("slot"), "semi")
         shallowest, n_bits = n_bits + 1, n_bits + 2 * _SPARE_BITS
 
 
+def _load(key: str) -> list[Column]:
+    return [
+        F.shiftrightunsigned(F.xxhash64(key), 64 - _HASH_BITS).alias("hash"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"),
+    ]
+
+
+def _place(docs: DataFrame, key: str, directory: Directory) -> DataFrame:
+    rows = docs.select(F.struct("*").alias("row"), *_load(key), F.lit(None).alias("home"))
+    for level in directory.levels:
+        rows = rows.withColumn("slot", _slot(level.n_bits)).join(level.slots, "slot", "left")
+        rows = rows.select("row", "hash", "n_bytes", F.coalesce("home", "bucket").alias("home"))
+
+    name = F.concat(F.lit("b"), F.lpad(F.bin("home.prefix"), F.col("home.depth"), F.lit("0")))
+    named = rows.withColumn("shard", name)
+    if any(level.overflows for level in directory.levels):
+        pages = _overflow_pages(named.where("home.rows_per_page IS NOT NULL"))
+        named = named.where("home.rows_per_page IS NULL").unionByName(pages)
+    columns = [F.col("row")[column].alias(column) for column in docs.drop("shard").columns]
+    return named.select(*columns, "shard")
+
+
 def _slot(n_bits: int) -> Column:
     return F.shiftright("hash", _HASH_BITS - n_bits)
 
