@@ -21,28 +21,32 @@ SYMBOL = np.dtype("<u2")
 # Shared out among the states and added to the counts of every symbol, move and first state.
 _PSEUDO_COUNT = 0.5
 
-_START_SEQUENCES = 1500
-_START_SYMBOLS = 100
-_START_ITERATIONS = 12
 
-
-def starting_point(sequences: DataFrame, n_symbols: int, n_states: int, seed: int = 0) -> Chain:
-    """A model to start ``baum_welch`` from, fitted to the openings of 1,500 sequences at most.
-
-    From random values, the first dozen iterations only make the states differ. That needs no pass
-    over the corpus.
+def starting_point(
+    sequences: DataFrame,
+    n_symbols: int,
+    n_states: int,
+    seed: int = 0,
+    max_sequences: int = 1500,
+    opening_symbols: int = 100,
+    n_iterations: int = 12,
+) -> Chain:
+    """Initial values for ``baum_welch``, which then learns from all of every sequence.
+
+    From random values, the first ``n_iterations`` only make the states differ. That needs no pass
+    over the corpus, so they run on the ``opening_symbols`` of at most ``max_sequences``.
     """
     openings = sequences.select(
-        F.substring("symbols", 1, _START_SYMBOLS * SYMBOL.itemsize).alias("symbols"),
+        F.substring("symbols", 1, opening_symbols * SYMBOL.itemsize).alias("symbols"),
         uniform("doc_id", "symbols", F.lit(seed)).alias("draw"),
     )
-    sample = bounded_sample(openings, sequences.count(), F.col("draw"), _START_SEQUENCES)
+    sample = bounded_sample(openings, sequences.count(), F.col("draw"), max_sequences)
     symbols = sample.toArrow()["symbols"].combine_chunks()
     frequencies = np.bincount(_unpack(symbols)[0], minlength=n_symbols)
     noise = np.random.default_rng(seed).gamma(4, size=(n_symbols, n_states))
     sticky = 1 + 9 * n_states * np.eye(n_states)
     chain = maximize(np.vstack([np.ones(n_states), sticky, frequencies[:, None] * noise]))
-    for _ in range(_START_ITERATIONS):
+    for _ in range(n_iterations):
         chain = maximize(expected_counts(chain, symbols))
     return chain
 
