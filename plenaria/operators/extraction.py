@@ -34,27 +34,7 @@ def read_sessions(
     The text is read in one pass and dropped before the first join; only the few stretches that can
     hold a name travel on to meet the roster.
     """
-    read = dating.with_date_clues(mentions.with_first_mentions(transcripts, rules), rules).select(
-        "transcript_id",
-        *FILE,
-        F.isnotnull("text").alias("readable"),
-        "body_date",
-        "video_id",
-        F.col("mentions.bill_id").alias("bill_ids"),
-        mentions.outcome_rules(rules).alias("outcome_rules"),
-        speakers.author_clues(rules).alias("clues"),
-        speakers.marked_roll_call().alias("roll_call"),
-    )
-    clues, roll_call = F.col("clues"), F.col("roll_call")
-    searched = F.concat_ws("", roll_call, speakers.clue_text(clues))
-    named = with_aliases(read, roster, searched).withColumns(
-        {
-            "authors": speakers.authors(clues)["author"],
-            "attendees": bind(speakers.present_members(roll_call), speakers.attendee_list),
-            "statuses": F.transform("outcome_rules", status_of_rule),
-        }
-    )
-    return _dated(named.select(*_FINDINGS, "readable", "body_date"), titles, rules)
+    return _dated(_findings(transcripts, roster, rules), titles, rules)
 
 
 def redate_sessions(
@@ -114,6 +94,15 @@ def file_outcomes(sessions: DataFrame) -> DataFrame:
     )
 
 
+def audit_transcripts(
+    transcripts: DataFrame, roster: Roster, titles: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The ``file_outcomes`` of an extraction, without the work that only its events need."""
+    # Dating may store the findings, and Spark prunes no column across a stored table.
+    findings = _findings(transcripts, roster, rules).drop("attendees", "bill_ids", "statuses")
+    return file_outcomes(_dated(findings, titles, rules))
+
+
 def extraction_stats(outcomes: DataFrame) -> DataFrame:
     """The totals of ``file_outcomes``, per council and overall."""
     outcome, origin = F.col("outcome"), F.col("date_origin")
@@ -130,6 +119,30 @@ def extraction_stats(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _findings(transcripts: DataFrame, roster: Roster, rules: Rules) -> DataFrame:
+    read = dating.with_date_clues(mentions.with_first_mentions(transcripts, rules), rules).select(
+        "transcript_id",
+        *FILE,
+        F.isnotnull("text").alias("readable"),
+        "body_date",
+        "video_id",
+        F.col("mentions.bill_id").alias("bill_ids"),
+        mentions.outcome_rules(rules).alias("outcome_rules"),
+        speakers.author_clues(rules).alias("clues"),
+        speakers.marked_roll_call().alias("roll_call"),
+    )
+    clues, roll_call = F.col("clues"), F.col("roll_call")
+    searched = F.concat_ws("", roll_call, speakers.clue_text(clues))
+    named = with_aliases(read, roster, searched).withColumns(
+        {
+            "authors": speakers.authors(clues)["author"],
+            "attendees": bind(speakers.present_members(roll_call), speakers.attendee_list),
+            "statuses": F.transform("outcome_rules", status_of_rule),
+        }
+    )
+    return named.select(*_FINDINGS, "readable", "body_date")
+
+
 def _dated(findings: DataFrame, titles: DataFrame, rules: Rules) -> DataFrame:
     outcome = (
         F.when(~F.col("readable"), ERROR)
@@ -137,4 +150,5 @@ def _dated(findings: DataFrame, titles: DataFrame, rules: Rules) -> DataFrame:
         .otherwise(PROCESSED)
     )
     dated = dating.with_session_date(findings, titles, rules)
-    return dated.select(*_FINDINGS, outcome.alias("outcome"), "session_date", "date_origin")
+    found = findings.drop("readable", "body_date").columns
+    return dated.select(*found, outcome.alias("outcome"), "session_date", "date_origin")

@@ -159,8 +159,7 @@ def extract_events(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an extraction makes of each transcript."""
-    sessions = extraction.read_sessions(*inputs.for_extraction(spark, data_dir))
-    return extraction.file_outcomes(sessions)
+    return extraction.audit_transcripts(*inputs.for_extraction(spark, data_dir))
 
 
 def extraction_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,13 @@ def test_only_the_pages_of_waiting_videos_are_parsed(spark, monkeypatch):
     assert [tuples(rows, "page_id") for rows in parsed] == [[(0,)]]
 
 
+def test_an_audit_reads_neither_roll_calls_nor_outcomes(spark, monkeypatch):
+    stored, materialize = [], dating.materialize
+    monkeypatch.setattr(dating, "materialize", lambda t: stored.extend(t.columns) or materialize(t))
+    QUERIES["extraction_stats"](spark, data_folder("sf0.001"))
+    assert "authors" in stored and not {"attendees", "statuses"} & set(stored)
+
+
 @pytest.mark.parametrize("name", ["earliest_events", "dedupe_events", "top_approval_rates"])
 def test_a_limit_per_group_applies_before_the_shuffle(spark, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(spark, name))
