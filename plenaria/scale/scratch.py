@@ -6,6 +6,7 @@ import uuid
 import weakref
 from collections.abc import Callable, Iterator
 from contextvars import ContextVar
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,8 @@ from plenaria.sources import filesystem
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_Stored = TypeVar("_Stored")
+
 _application_folders: dict[tuple[str, str], str] = {}
 _table_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 _tables_of_step: ContextVar[list[DataFrame]] = ContextVar("tables_of_step")
@@ -44,15 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
-def materialize_step(step: Callable[[], DataFrame]) -> DataFrame:
-    """``materialize`` a step's result, and ``release`` the tables that it stored on the way."""
+def materialize_step(
+    step: Callable[[], DataFrame], store: Callable[[DataFrame], _Stored] = materialize
+) -> _Stored:
+    """``store`` a step's result, and ``release`` the tables that it materialized on the way."""
     on_the_way = []
     token = _tables_of_step.set(on_the_way)
     try:
         rows = step()
     finally:
         _tables_of_step.reset(token)
-    result = materialize(rows)
+    result = store(rows)
     release(*on_the_way)
     return result
 
