@@ -13,7 +13,7 @@ from plenaria.scale.graphs import co_membership_rank, with_component
 from plenaria.scale.groups import numbered, split_by_group_size, top
 from plenaria.scale.joins import lookup
 from plenaria.scale.pairs import ordered_pairs, pairs_between, pairs_of_small_groups, tiled_join
-from plenaria.scale.scratch import materialize
+from plenaria.scale.scratch import materialize, release
 
 _PAIR = ("author_1", "author_2")
 _BY_FIRST_ROW = (SESSION, "author", "first_row")
@@ -102,7 +102,7 @@ def _contenders(appearances: DataFrame, k: int) -> DataFrame:
     leading = lookup(appearances, ends, SESSION).where("first_row < last_row")
     untried = materialize(leading.groupBy(*AUTHOR).agg(F.count("*").alias("bound")))
     could_displace = "bound > frequency OR bound = frequency AND author < author_1"
-    best, batch_size = None, k
+    best, batch_size, spent = None, k, [untried]
     while True:
         batch = materialize(top(untried, COUNCIL, [F.desc("bound"), "author"], batch_size))
         firsts = lookup(appearances, batch, AUTHOR, "left_semi")
@@ -115,9 +115,10 @@ def _contenders(appearances: DataFrame, k: int) -> DataFrame:
             .where(f"frequency IS NULL OR {could_displace}")
             .select(*AUTHOR, "bound")
         )
+        release(batch, *spent)
         if untried.isEmpty():
             return best
-        batch_size *= 8
+        batch_size, spent = 8 * batch_size, [ranked, untried]
 
 
 def _calendars(appearances: DataFrame) -> DataFrame:
