@@ -28,7 +28,9 @@ from plenaria.scale.groups import first_per_key
 from plenaria.scale.joins import broadcast_if_small, lookup
 from plenaria.scale.scratch import materialize, release
 
-_PAIR = ("doc_id_1", "doc_id_2")
+# Texts are compared, and documents are linked. So many texts under one id multiply no pair.
+_PAIR = ("text_id_1", "text_id_2")
+_LINK = ("doc_id_1", "doc_id_2")
 # Signatures of a true link agree this far below their mean about once in ten million times.
 _TOLERATED_DEVIATIONS = 5.5
 _BYTES_PER_ID = 16
@@ -72,16 +74,17 @@ def find_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
     of all its texts. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    texts = texts.withColumn("text_id", F.xxhash64("doc_id", "text"))
     shape = (forest.shingle_words, forest.n_trees, forest.root_depth, forest.seed)
     sketches = materialize(minhash.sketch(texts, *shape))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    originals = materialize(first_per_key(linkable, ["digest"], ["doc_id"]))
+    originals = materialize(first_per_key(linkable, ["digest"], ["doc_id", "text_id"]))
     copies = lookup(
         linkable.select("digest", F.col("doc_id").alias("doc_id_1")),
         originals.select("digest", F.col("doc_id").alias("doc_id_2")),
         ["digest"],
     )
-    links = copies.select(*_PAIR).union(_near_links(originals, texts, forest))
+    links = copies.select(*_LINK).union(_near_links(originals, texts, forest))
     sizes = sketches.select("doc_id", "n_shingles")
     grouped = with_component(sizes, links, [], "doc_id", "component_id")
     release(originals)
@@ -105,10 +108,10 @@ def _near_links(originals: DataFrame, texts: DataFrame, forest: Forest) -> DataF
     crowds = places.where("is_crowded")
     links = _confirm(_neighbours(places, forest).union(_hubs(crowds)), sets, forest)
 
-    crowds = with_component(crowds.select("doc_id", "root"), links, [], "doc_id", "part")
+    crowds = with_component(crowds.select("doc_id", "text_id", "root"), links, [], "doc_id", "part")
     divided = crowds.groupBy("root").agg((F.min("part") < F.max("part")).alias("is_divided"))
     unsettled = lookup(crowds, divided.where("is_divided"), ["root"], "left_semi")
-    unsettled = materialize(sets.join(unsettled.select("doc_id", "part").distinct(), "doc_id"))
+    unsettled = materialize(sets.join(unsettled.select("text_id", "part").distinct(), "text_id"))
     if not unsettled.isEmpty():
         links = links.union(_confirm(_overlooked(unsettled, forest), unsettled, forest))
     release(members, sets, unsettled)
@@ -117,27 +120,25 @@ def _near_links(originals: DataFrame, texts: DataFrame, forest: Forest) -> DataF
 
 def _region_members(originals: DataFrame, forest: Forest) -> DataFrame:
     """The sets that share ``regions``, with the total size of those as their ``centrality``."""
-    # The signature tells apart the texts of a repeated id.
-    keyed = originals.withColumn("variant", F.hash("labels"))
-    places = keyed.select("doc_id", "variant", F.posexplode("roots").alias("tree", "root"))
+    places = originals.select("text_id", F.posexplode("roots").alias("tree", "root"))
     shared = places.groupBy("root").count().where("count > 1")
     is_crowded = (F.col("count") > forest.n_neighbours + 1).alias("is_crowded")
     return (
         lookup(places, shared, ["root"], "inner")
-        .groupBy("doc_id", "variant")
+        .groupBy("text_id")
         .agg(
             F.collect_list(F.struct("tree", "root", is_crowded)).alias("regions"),
             F.sum("count").alias("centrality"),
         )
-        .join(keyed.select("doc_id", "variant", "n_shingles", "labels"), ["doc_id", "variant"])
+        .join(originals.select("text_id", "doc_id", "n_shingles", "labels"), "text_id")
     )
 
 
 def _full_sets(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """A stored table of the members' ``shingles``, in which a repeated row occurs once."""
     n_members = members.count()
-    ids = broadcast_if_small(members.select("doc_id"), n_members * _BYTES_PER_ID)
-    their_texts = texts.join(ids, "doc_id", "left_semi")
+    ids = broadcast_if_small(members.select("text_id"), n_members * _BYTES_PER_ID)
+    their_texts = texts.join(ids, "text_id", "left_semi")
     sets = materialize(minhash.shingle_sets(their_texts, forest.shingle_words))
     if sets.count() == n_members:
         return sets
@@ -149,11 +150,11 @@ def _full_sets(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFram
 
 def _hubs(crowds: DataFrame) -> DataFrame:
     """Each document with the most central member of its crowds, which is often what was copied."""
-    rank = F.struct(-F.col("centrality"), "n_shingles", "doc_id")
+    rank = F.struct(-F.col("centrality"), "n_shingles", "text_id")
     leaders = crowds.groupBy("root").agg(F.min(rank).alias("leader"))
     # A far larger set cannot be linked, and would be copied once for each that is tried against it.
     led = lookup(crowds, leaders, ["root"]).where("leader.n_shingles <= 2 * n_shingles")
-    return led.groupBy("doc_id").agg(F.min("leader")["doc_id"]).toDF(*_PAIR)
+    return led.groupBy("text_id").agg(F.min("leader")["text_id"]).toDF(*_PAIR)
 
 
 def _neighbours(places: DataFrame, forest: Forest) -> DataFrame:
@@ -169,22 +170,22 @@ def _neighbours(places: DataFrame, forest: Forest) -> DataFrame:
     start, n_labels = F.col("tree") * forest.root_depth + 1, forest.n_trees * forest.root_depth
     path = F.substring(F.concat("labels", "labels"), start, n_labels).alias("path")
     found = (
-        places.select("root", path, "doc_id", "n_shingles", "is_crowded")
-        .repartitionByRange("root", F.when(F.col("is_crowded"), F.struct("path", "doc_id")))
-        .sortWithinPartitions("root", "path", "doc_id")
-        .mapInArrow(walk, "doc_id BIGINT, other BIGINT, n_equal BIGINT, is_crowded BOOLEAN")
+        places.select("root", path, "text_id", "n_shingles", "is_crowded")
+        .repartitionByRange("root", F.when(F.col("is_crowded"), F.struct("path", "text_id")))
+        .sortWithinPartitions("root", "path", "text_id")
+        .mapInArrow(walk, "text_id BIGINT, other BIGINT, n_equal BIGINT, is_crowded BOOLEAN")
     )
     # Every neighbour from a small region is kept, and of those from crowds the best.
     kept_apart = F.when(~F.col("is_crowded"), F.col("other"))
     best = F.max(F.struct("n_equal", "other"))["other"].alias("best")
-    return found.groupBy("doc_id", kept_apart).agg(best).select("doc_id", "best").toDF(*_PAIR)
+    return found.groupBy("text_id", kept_apart).agg(best).select("text_id", "best").toDF(*_PAIR)
 
 
 def _nearest_in_order(rows: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
     """The neighbours in each row's subtree that sizes and signatures do not rule out."""
     ids, sizes, roots, is_crowded = (
         rows[name].to_numpy(zero_copy_only=False)
-        for name in ("doc_id", "n_shingles", "root", "is_crowded")
+        for name in ("text_id", "n_shingles", "root", "is_crowded")
     )
     paths = batches.flat_bytes(rows["path"])[0].reshape(len(ids), -1)
     steps, prefixes = _common_prefixes(roots, paths, forest.n_neighbours)
@@ -200,8 +201,8 @@ def _nearest_in_order(rows: pa.RecordBatch, forest: Forest) -> pa.RecordBatch:
     found = np.concatenate(found, axis=1)
     own, other, n_equal = found[:, np.lexsort((-found[2], found[0]))]
     kept = np.where(is_crowded[own], batches.run_starts(own), ids[own] > ids[other])
-    columns = [ids[own], ids[other], n_equal, is_crowded[own]]
-    return pa.record_batch(columns, names=["doc_id", "other", "n_equal", "is_crowded"]).filter(kept)
+    pairs = {"text_id": ids[own], "other": ids[other], "n_equal": n_equal}
+    return pa.record_batch({**pairs, "is_crowded": is_crowded[own]}).filter(kept)
 
 
 def _common_prefixes(
@@ -226,14 +227,14 @@ def _overlooked(sets: DataFrame, forest: Forest) -> DataFrame:
     that merely quotes a common passage, that quarter is its own. See Xiao et al., "Efficient
     Similarity Joins for Near Duplicate Detection", WWW 2008.
     """
-    sized = sets.withColumns({"size": F.size("shingles"), "variant": F.hash("shingles")})
-    uses = sized.select("doc_id", "variant", "part", "size", F.explode("shingles").alias("shingle"))
+    sized = sets.withColumn("size", F.size("shingles"))
+    uses = sized.select("text_id", "part", "size", F.explode("shingles").alias("shingle"))
     shared = uses.groupBy("shingle").count().where("count > 1")
-    backwards = Window.partitionBy("doc_id", "variant").orderBy(F.desc("count"), F.desc("shingle"))
+    backwards = Window.partitionBy("text_id").orderBy(F.desc("count"), F.desc("shingle"))
     n_left, size = F.col("n_left").cast("bigint"), F.col("size").cast("bigint")
     openings = materialize(
         lookup(uses, shared, ["shingle"], "inner")
-        .select("shingle", "doc_id", "part", "size", F.row_number().over(backwards).alias("n_left"))
+        .select(*uses.columns, F.row_number().over(backwards).alias("n_left"))
         .where(100 * n_left >= forest.min_similarity_pct * size)
     )
 
@@ -249,25 +250,30 @@ def _overlooked(sets: DataFrame, forest: Forest) -> DataFrame:
         lookup(openings, summary, ["shingle"])
         .where("part != main_part")
         .where(forest.is_enough(n_left, size + F.col("least")))
-        .select("shingle", F.struct("doc_id", "part", "size", "n_left").alias("seeker"))
+        .select("shingle", F.struct("text_id", "part", "size", "n_left").alias("seeker"))
     )
     can_link = forest.is_enough(F.least(n_left, "seeker.n_left"), size + F.col("seeker.size"))
     return (
         lookup(openings, seekers, ["shingle"], "inner")
         .where((F.col("part") != F.col("seeker.part")) & can_link)
-        .select("doc_id", "seeker.doc_id")
+        .select("text_id", "seeker.text_id")
         .toDF(*_PAIR)
         .distinct()
     )
 
 
 def _confirm(candidates: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """The pairs whose full sets are similar enough. The second end may be hot, so it joins last."""
-    pairs = candidates.where("doc_id_1 != doc_id_2")
-    for end in (1, 2):
-        side = sets.select("doc_id", "shingles").toDF(f"doc_id_{end}", f"shingles_{end}")
-        pairs = lookup(pairs, side, [f"doc_id_{end}"], "inner")
+    """A link for each pair of texts whose full sets are similar enough."""
     n_shared = F.size(F.array_intersect("shingles_1", "shingles_2")).cast("bigint")
     n_both = F.size("shingles_1") + F.size("shingles_2")
     is_link = bind(n_shared, lambda n: forest.is_enough(n, n_both))
-    return materialize(pairs.where(is_link).select(*_PAIR))
+    return materialize(_with_sets(candidates, sets).where(is_link).select(*_LINK))
+
+
+def _with_sets(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add both ends' documents and shingles. The second end may be hot, so it joins last."""
+    pairs, columns = candidates.where("text_id_1 != text_id_2"), ("text_id", "doc_id", "shingles")
+    for end in (1, 2):
+        side = sets.select(*(F.col(name).alias(f"{name}_{end}") for name in columns))
+        pairs = lookup(pairs, side, [f"text_id_{end}"], "inner")
+    return pairs

@@ -1,4 +1,4 @@
-"""A third of a table is one row, over and over: results stay whole, and no task gets them all."""
+"""Much of a table is one row, or has one id: results stay whole, and the work stays linear."""
 
 from collections import Counter
 
@@ -40,6 +40,15 @@ def test_a_link_between_repeated_rows_is_confirmed_once(spark, row_counts):
     assert n_links == [1]
 
 
+def test_many_texts_under_one_id_multiply_no_pair(spark, row_counts):
+    n_compared = row_counts(near_duplicates, "_with_sets")
+    texts = [prose(n, 100) for n in range(N_REPEATS)]
+    rows = numbered(texts) + [(-1, f"{text} kata") for text in texts]
+    found = near_duplicates.find_near_duplicates(documents(spark, rows))
+    assert tuples(found, "component_id") == [(-1,)] * len(rows)
+    assert n_compared == [N_REPEATS]
+
+
 def test_two_repeats_enter_the_suffix_arrays_and_all_are_covered(spark, row_counts):
     n_searched = row_counts(repeated_spans, "_witnesses")
     passage = prose(1, 100)
