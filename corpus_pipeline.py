@@ -2,9 +2,14 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
 again as the next stage's ``docs``, so a lost executor never costs more than a part of one stage.
-All stages but the last return the columns that they were given, and all accept an empty table.
+All stages but the last return the columns that they were given, whatever the extra ones are called.
+All read texts of any length whole, and give no rows for an empty table.
+
+    spark-submit corpus_pipeline.py --data DATA --output OUTPUT
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,32 +17,49 @@ from pyspark.sql import functions as F
 
 from plenaria.llm import language, mixing, near_duplicates, queries, repeated_spans
 from plenaria.scale.scratch import materialize_step, release
+from plenaria.session import build_session
+from plenaria.sources.store import StoredTable, current_edition
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the labelled languages."""
+    """Drop texts that are null, have no letter, or in which no labelled language prevails.
+
+    A row whose ``lang`` or id is null is judged like any other, and repeated rows share their fate.
+    """
     identifier = language.train_identifier(docs.where(~queries.held_out_of_language_training()))
     return language.keep_identified(docs, identifier)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies, once, and all null ids."""
+    """Keep the smallest id of each group of exact and near copies, once, and all null ids.
+
+    A null or wordless text is a copy of nothing.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated passages, drop texts that had nothing else, and count ``n_chars`` anew."""
+    """Cut out repeated passages, drop texts that had nothing else, and count ``n_chars`` anew.
+
+    Null texts and those under 400 bytes stay as they are. Longer rows that are repeated go.
+    """
     cleaned = repeated_spans.remove_repeated_spans(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source, null too, gets its share of the words."""
+    """Leave out or repeat documents so that each source, null too, gets its share of the words.
+
+    A null text has no words. It is drawn like any other row, as are null ids and repeated rows.
+    """
     return mixing.mix_sources(docs, queries.SOURCE_WEIGHTS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ``ids`` of every row, repeats included, with their count and digests."""
+    """The token ``ids`` of every row, repeats included, with their count and digests.
+
+    A null text counts as empty and has no tokens.
+    """
     return queries.digest_tokens(docs, "ids")
 
 
@@ -57,3 +79,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize_step(partial(stage, spark, docs, sf_dir))
         release(earlier)
     return docs
+
+
+def run_resumably(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """``run``, with each stage's result kept as the stored table ``<output_dir>/<stage>``.
+
+    Work starts after the last stage that is stored there, so after a stop, just run again. Other
+    documents need another ``output_dir``.
+    """
+    tables = [StoredTable(spark, f"{output_dir}/{name}") for name, _ in STAGES]
+    n_done = max((n for n, table in enumerate(tables, start=1) if table.exists()), default=0)
+    docs = tables[n_done - 1].read() if n_done else queries.read_table(spark, data_dir)
+    for (_, stage), table in zip(STAGES[n_done:], tables[n_done:]):
+        materialize_step(partial(stage, spark, docs, data_dir), table.replace)
+        docs = table.read()
+    return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """``run_resumably`` from a shell. Prints the folder of the last stage's Parquet files."""
+    parser = argparse.ArgumentParser(description="Turn documents into the tokens of a mix.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="where stages are stored and resumed from")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run_resumably(spark, options.data, options.output)
+    print(current_edition(spark, f"{options.output}/{STAGES[-1][0]}"))
+
+
+if __name__ == "__main__":
+    main()

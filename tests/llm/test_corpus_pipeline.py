@@ -2,13 +2,14 @@ from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from plenaria.llm import bpe, queries
 from plenaria.scale.scratch import materialize
-from tests.llm.support import arrow_documents, documents, odd_rows, prose
-from tests.support import assert_same_rows
+from tests.llm.support import arrow_documents, documents, numbered, odd_rows, prose
+from tests.support import assert_same_rows, tuples
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
@@ -43,6 +44,25 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert_same_rows(decoded.collect(), (row[:2] for row in results[-1]))
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    pq.write_table(arrow_documents(numbered("abc")), tmp_path / "documents.parquet")
+    folders, started = (str(tmp_path), str(tmp_path / "output")), []
+
+    def use_filters(**conditions):
+        def keeping(name):
+            return lambda spark, docs, _: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, keeping(n)) for n in conditions])
+
+    use_filters(first="doc_id > 0", second="CAST(raise_error('stopped') AS BOOLEAN)")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_resumably(spark, *folders)
+    use_filters(first="doc_id > 0", second="doc_id < 2")
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run_resumably(spark, *folders), "text") == [("b",)]
+    assert started == ["first", "second", "second"]
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     table = arrow_documents([])
     table = table.append_column("n_chars", pc.utf8_length(table["text"]))
