@@ -10,11 +10,13 @@ See Li, Han and Pei, "CMAR: Classification Based on Multiple Class-Association R
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from plenaria.llm.corpus import ascii_lower
+from plenaria.llm.fp_growth import grow_rules
 from plenaria.scale import limits
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
@@ -23,7 +25,15 @@ ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{M}]+|\p{N}+"
-_RULE_SCHEMA = "tokens ARRAY<STRING>, verdict STRING, support BIGINT, confidence DOUBLE, key STRING"
+_RULES = pa.schema(
+    {
+        "tokens": pa.list_(pa.string()),
+        "verdict": pa.string(),
+        "support": pa.int64(),
+        "confidence": pa.float64(),
+        "key": pa.string(),
+    }
+)
 
 
 class SiteRule(NamedTuple):
@@ -66,16 +76,14 @@ def mine_rules(
     min_support: float = 0.005,
     min_count: int = 5,
     min_confidence: float = 0.95,
-    max_basket: int = 8,
 ) -> DataFrame:
     """Rules of ``tokens``, ``verdict``, ``support`` and ``confidence``, with an index ``key``.
 
     ``labelled`` has a ``url`` and a ``verdict``; rows with a null are ignored and repeats count
     once. A rule holds for the share ``min_support`` of these, and for ``min_count`` at least.
 
-    A URL with n frequent tokens has 2**n combinations. It is therefore mined by the ``max_basket``
-    tokens that say most about the verdicts, which bounds the frequent sets by
-    2**(max_basket + 1) / min_support. Support and confidence are then counted on all tokens.
+    All tokens of every URL are mined, and a rule may have any length. A token that all the URLs
+    have tells none apart and is in no rule. The rules of one ``key`` are grown by one task.
     """
     examples = materialize(
         labelled.select("url", "verdict").dropna().distinct().withColumn("tokens", url_tokens())
@@ -83,34 +91,30 @@ def mine_rules(
     n_examples = examples.count()
     floor = max(min_support * n_examples, min_count, 1)
     if n_examples < floor:
-        return labelled.sparkSession.createDataFrame([], _RULE_SCHEMA)
+        return labelled.sparkSession.createDataFrame([], from_arrow_schema(_RULES))
     uses = examples.select("url", "verdict", F.explode("tokens").alias("token"))
-    tokens = materialize(_frequent_tokens(uses, examples, n_examples, floor))
+    tokens = materialize(_frequent_tokens(uses, n_examples, floor))
 
-    best_first = F.sort_array(F.collect_list(F.struct("leverage", "token")), asc=False)["token"]
-    baskets = materialize(
+    rarest_first = F.sort_array(F.collect_list(F.struct("n_urls", "token")))["token"]
+    baskets = (
         lookup(uses, tokens, ["token"], "inner")
         .groupBy("url", "verdict")
-        .agg(best_first.alias("present"))
-        .select("present", F.col("verdict").alias("label"))
+        .agg(rarest_first.alias("present"))
+        .groupBy("present", F.col("verdict").cast("string").alias("label"))
+        .count()
     )
-    n_baskets = baskets.count()
-    if n_baskets < floor:
-        return labelled.sparkSession.createDataFrame([], _RULE_SCHEMA)
-    items = F.array_append(F.slice("present", 1, max_basket), F.concat(F.lit("="), "label"))
-    miner = FPGrowth(minSupport=(floor - 0.5) / n_baskets)
-    itemsets = miner.fit(baskets.select(items.alias("items"))).freqItemsets
-
-    # URLs with the same frequent tokens are matched once. That is much work for few bytes.
-    kinds = baskets.groupBy("present", "label").count()
-    kinds = kinds.repartition(limits.shuffle_partitions(labelled.sparkSession), "present")
-    support = F.sum(F.when(F.col("verdict") == F.col("label"), F.col("count")))
+    # A key sees only the tokens that are more common, so the URLs of a hot key fold into few rows.
+    commoner = F.slice("present", F.col("place") + 2, F.size("present"))
     confident = (
-        _probe(kinds, materialize(_indexed_candidates(itemsets, tokens)))
-        .groupBy("tokens", "verdict", "key")
-        .agg(support.alias("support"), (support / F.sum("count")).alias("confidence"))
-        .where((F.col("support") >= floor) & (F.col("confidence") >= min_confidence))
-        .select("tokens", "verdict", "support", "confidence", "key")
+        baskets.select("*", F.posexplode("present").alias("place", "key"))
+        .groupBy("key", commoner.alias("commoner"), "label")
+        .agg(F.sum("count").alias("count"))
+        # Growing rules is much work for few bytes, so its tasks are not left to coalescing.
+        .repartition(limits.shuffle_partitions(labelled.sparkSession), "key")
+        .groupBy("key")
+        .applyInArrow(
+            lambda base: _rules_of_key(base, floor, min_confidence), from_arrow_schema(_RULES)
+        )
     )
     return materialize(_without_redundant(materialize(confident)))
 
@@ -148,35 +152,28 @@ def _part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _PARTS, group)
 
 
-def _frequent_tokens(
-    uses: DataFrame, examples: DataFrame, n_examples: int, floor: float
-) -> DataFrame:
-    """Tokens that can be in a rule, with how many more URLs than chance tie them to a verdict."""
-    priors = examples.groupBy("verdict").agg((F.count("*") / n_examples).alias("prior"))
-    counts = lookup(uses.groupBy("token", "verdict").count(), priors, ["verdict"])
-    totals = counts.groupBy("token").agg(F.sum("count").alias("n_urls"))
-    leverage = F.max(F.col("count") - F.col("n_urls") * F.col("prior"))
+def _frequent_tokens(uses: DataFrame, n_examples: int, floor: float) -> DataFrame:
+    """Tokens that can be in a rule, with the number of URLs that have them."""
     return (
-        counts.where(F.col("count") >= floor)
-        .join(totals.where(F.col("n_urls") < n_examples), "token")
-        .groupBy("token", "n_urls")
-        .agg(leverage.alias("leverage"))
+        uses.groupBy("token", "verdict")
+        .count()
+        .groupBy("token")
+        .agg(F.sum("count").alias("n_urls"), F.max("count").alias("support"))
+        .where((F.col("support") >= floor) & (F.col("n_urls") < n_examples))
+        .select("token", "n_urls")
     )
 
 
-def _indexed_candidates(itemsets: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The frequent sets of tokens and a verdict, each with its rarest token as ``key``."""
-    verdicts = F.filter("items", lambda item: item.startswith("="))
-    candidates = itemsets.where(F.size(verdicts) == 1).select(
-        F.array_sort(F.array_except("items", verdicts)).alias("tokens"),
-        F.substr(F.get(verdicts, 0), F.lit(2)).alias("verdict"),
-    )
-    return (
-        candidates.withColumn("token", F.explode("tokens"))
-        .join(tokens, "token")
-        .groupBy("tokens", "verdict")
-        .agg(F.min_by("token", F.struct("n_urls", "token")).alias("key"))
-    )
+def _rules_of_key(base: pa.Table, floor: float, min_confidence: float) -> pa.Table:
+    """The frequent and confident rules whose rarest token is the one ``key`` of these baskets."""
+    key = base["key"][0].as_py()
+    baskets = list(zip(*(base[name].to_pylist() for name in ("commoner", "label", "count"))))
+    rules = []
+    for verdict in base["label"].unique().to_pylist():
+        examples = [(b, n, 0) if label == verdict else (b, 0, n) for b, label, n in baskets]
+        for tokens, support, confidence in grow_rules(key, examples, floor, min_confidence):
+            rules.append(dict(zip(_RULES.names, (tokens, verdict, support, confidence, key))))
+    return pa.Table.from_pylist(rules, _RULES)
 
 
 def _probe(rows: DataFrame, rules: DataFrame) -> DataFrame:

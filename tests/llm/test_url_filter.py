@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from plenaria.llm import queries
@@ -71,6 +72,52 @@ def test_mined_rules_match_brute_force(spark):
     assert ("path:a path:b", "block") in [rule[:2] for rule in expected]
 
 
+def test_common_tokens_do_not_push_out_a_rare_and_certain_one(spark):
+    query = "a&b&c&d&e&f&g&h&i"
+    labelled = [
+        (f"http://{'casino' if n < 20 else 'site'}.test/?{query}#{n}", verdict)
+        for n, verdict in enumerate(["block"] * 400 + ["allow"] * 100)
+    ]
+    labelled += [(f"http://site.test/#{n}", "allow") for n in range(500)]
+    judged = filter_urls(
+        pages(spark, ["http://casino.test/new"]), [], spark.createDataFrame(labelled, LABELLED)
+    )
+    assert tuples(judged, "verdict", "mined_rule") == [("block", "host:casino")]
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_rules_of_long_urls_match_brute_force(spark, seed):
+    rng = random.Random(seed)
+    labelled, seen, right = [], Counter(), Counter()
+    for n in range(150):
+        # "a" and "x" always occur together, as do "b" and "y".
+        basket = sorted("".join(rng.sample(["ax", "by", *"cdefghijkl"], 9)))
+        is_bad = {"a", "b", "c"} <= set(basket) or rng.random() < 0.15
+        verdict = "block" if is_bad else "allow"
+        labelled.append((f"x:///{'/'.join(basket)}#{n}", verdict))
+        for size in range(1, len(basket) + 1):
+            for tokens in itertools.combinations([f"path:{token}" for token in basket], size):
+                seen[frozenset(tokens)] += 1
+                right[frozenset(tokens), verdict] += 1
+    good = [(t, v, n / seen[t]) for (t, v), n in right.items() if n >= 5 and n / seen[t] >= 0.7]
+    expected = [
+        (" ".join(sorted(tokens)), verdict, right[tokens, verdict], confidence)
+        for tokens, verdict, confidence in good
+        if not any(t < tokens and v == verdict and c >= confidence for t, v, c in good)
+    ]
+    rules = mine_rules(spark.createDataFrame(labelled, LABELLED), min_confidence=0.7)
+    assert_same_rows([(" ".join(rule[0]), *rule[1:4]) for rule in rules.collect()], expected)
+    assert {rule[1] for rule in expected} == {"allow", "block"}
+
+
+def test_a_rule_may_need_many_tokens(spark):
+    letters = "abcdefghij"
+    labelled = [(f"x:///{'/'.join(letters)}#{n}", "block") for n in range(5)]
+    labelled += [(f"x:///{'/'.join(letters.replace(gone, ''))}", "allow") for gone in letters]
+    (rule,) = mine_rules(spark.createDataFrame(labelled, LABELLED)).collect()
+    assert rule[:4] == ([f"path:{letter}" for letter in letters], "block", 5, 1.0)
+
+
 def test_site_rules_win_and_long_templates_do_not_blow_up_the_mining(spark):
     template = "/".join("".join(letters) for letters in itertools.product("qrstuvw", repeat=2))
     labelled = [(f"http://s{n}.test/{template}", "block") for n in range(20)]
