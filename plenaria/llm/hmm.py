@@ -1,25 +1,50 @@
 """A hidden Markov model over sequences of symbols, trained by Baum-Welch across partitions.
 
-A sequence is a binary column ``symbols`` of 16-bit numbers. In each iteration every task adds up
-the expected counts of its sequences, Spark sums those of all tasks, and only that sum, which is as
-large as the model, is collected.
+A sequence is a binary column ``symbols`` of 32-bit numbers, with a unique ``row``. Tasks carry the
+emissions of the first symbols. Those of all others, the tail, stay in a table, from which each
+block of sequences fetches its own. In each iteration every block adds up its expected counts, and
+their sum is the next table. Only the part that tasks carry is ever collected.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from plenaria.llm import batches
+from plenaria.llm import batches, count_table
 from plenaria.llm.chains import Chain, Trellis, sum_by_code
 from plenaria.llm.corpus import bounded_sample, uniform
+from plenaria.llm.count_table import PARCELS, CountTable
+from plenaria.scale.scratch import materialize, release
 
-SYMBOL = np.dtype("<u2")
+SYMBOL = np.dtype("<u4")
 
 # Shared out among the states and added to the counts of every symbol, move and first state.
 _PSEUDO_COUNT = 0.5
+_BLOCK_BYTES = 16 * 2**20
+
+
+class Tail(NamedTuple):
+    """Each state emits a symbol of the tail with ``base`` plus ``per_count`` times its count."""
+
+    n_symbols: int
+    base: np.ndarray
+    per_count: np.ndarray
+
+
+class Model(NamedTuple):
+    """A chain with the ``emissions`` that tasks carry, and the ``counts`` of its ``tail``."""
+
+    initial: np.ndarray
+    transitions: np.ndarray
+    emissions: np.ndarray
+    tail: Tail | None = None
+    counts: CountTable | None = None
 
 
 def starting_point(
@@ -30,54 +55,102 @@ def starting_point(
     max_sequences: int = 1500,
     opening_symbols: int = 100,
     n_iterations: int = 12,
-) -> Chain:
+    n_carried: int = 2**14,
+) -> Model:
     """Initial values for ``baum_welch``, which then learns from all of every sequence.
 
     From random values, the first ``n_iterations`` only make the states differ. That needs no pass
-    over the corpus, so they run on the ``opening_symbols`` of at most ``max_sequences``.
+    over the corpus, so they run on the ``opening_symbols`` of at most ``max_sequences``. The
+    symbols from ``n_carried`` on are the tail, and all start with the same emissions.
     """
     openings = sequences.select(
         F.substring("symbols", 1, opening_symbols * SYMBOL.itemsize).alias("symbols"),
         uniform("doc_id", "symbols", F.lit(seed)).alias("draw"),
     )
     sample = bounded_sample(openings, sequences.count(), F.col("draw"), max_sequences)
-    symbols = sample.toArrow()["symbols"].combine_chunks()
-    frequencies = np.bincount(_unpack(symbols)[0], minlength=n_symbols)
-    noise = np.random.default_rng(seed).gamma(4, size=(n_symbols, n_states))
+    codes, lengths = _unpack(sample.toArrow()["symbols"].combine_chunks())
+    codes = np.minimum(codes, n_carried)
+    symbols = batches.binary_values(codes, batches.offsets_of(lengths))
+    frequencies = np.bincount(codes, minlength=min(n_symbols, n_carried + 1))
+    noise = np.random.default_rng(seed).gamma(4, size=(len(frequencies), n_states))
     sticky = 1 + 9 * n_states * np.eye(n_states)
-    chain = maximize(np.vstack([np.ones(n_states), sticky, frequencies[:, None] * noise]))
+    model = maximize(np.vstack([np.ones(n_states), sticky, frequencies[:, None] * noise]))
     for _ in range(n_iterations):
-        chain = maximize(expected_counts(chain, symbols))
-    return chain
+        model = maximize(expected_counts(model, symbols))
+    if (n_tail := n_symbols - n_carried) <= 0:
+        return model
+    tail = Tail(n_tail, model.emissions[-1] / n_tail, np.zeros(n_states))
+    return model._replace(emissions=model.emissions[:-1], tail=tail)
 
 
-def baum_welch(sequences: DataFrame, chain: Chain, n_iterations: int) -> Chain:
+def baum_welch(sequences: DataFrame, model: Model, n_iterations: int) -> Model:
     """Improve a model by so many passes over all of the whole sequences."""
-    for _ in range(n_iterations):
-        chain = maximize(_corpus_counts(sequences, chain))
-    return chain
-
-
-def log_likelihoods(chain: Chain, symbols: pa.Array) -> np.ndarray:
-    """The natural logarithm of each sequence's exact probability."""
+    n_carried, n_states = model.emissions.shape
+    blocks, n_blocks = _deal(sequences.select("row", "symbols"))
+    n_buckets = model.counts.n_buckets if model.counts else n_blocks
+    requests = _requests(blocks, model, n_buckets)
+
+    def count(block: _Block) -> pa.Table:
+        return count_table.pack(block.number, *block.expected_counts(), n_buckets)
+
+    for iteration in range(n_iterations):
+        parcels = _map_blocks(blocks, requests, model, count, PARCELS)
+        buckets = materialize(count_table.add_up(parcels, n_buckets, n_states))
+        table = CountTable(buckets, n_buckets, n_states)
+        # The first model's table is the caller's.
+        if iteration and model.counts:
+            release(model.counts.buckets)
+        counts = table.head(1 + n_states + n_carried)
+        if model.tail:
+            model = maximize(counts, model.tail.n_symbols)._replace(counts=table)
+        else:
+            model = maximize(counts[:-1])
+            release(table.buckets)
+    release(requests)
+    return model
+
+
+def with_log_likelihoods(sequences: DataFrame, model: Model) -> DataFrame:
+    """The rows, with ``symbols`` replaced by their natural ``log_likelihood``."""
+    schema = sequences.drop("symbols").withColumn("log_likelihood", F.lit(0.0)).schema.toNullable()
+
+    def forward(block: _Block) -> pa.Table:
+        kept = block.sequences.drop_columns(["symbols", "_block"])
+        return pa.table([*kept.columns, block.log_likelihoods()], names=schema.names)
+
+    blocks, n_blocks = _deal(sequences)
+    requests = _requests(blocks, model, model.counts.n_buckets if model.counts else n_blocks)
+    return _map_blocks(blocks, requests, model, forward, schema)
+
+
+def log_likelihoods(chain: Chain | Model, symbols: pa.Array) -> np.ndarray:
+    """The natural logarithm of the exact probability of each sequence of carried symbols."""
     return Trellis(chain, *_unpack(symbols)).log_weights()
 
 
-def expected_counts(chain: Chain, symbols: pa.Array) -> np.ndarray:
+def expected_counts(chain: Chain | Model, symbols: pa.Array) -> np.ndarray:
     """One column per state: a row of first states, then those of the moves and of the symbols."""
     codes, lengths = _unpack(symbols)
     firsts, moves, posteriors = Trellis(chain, codes, lengths).expected_counts()
     return np.vstack([firsts, moves, sum_by_code(codes, posteriors, len(chain.emissions))])
 
 
-def maximize(counts: np.ndarray) -> Chain:
-    """The smoothed model that makes ``expected_counts`` most likely."""
+def maximize(counts: np.ndarray, n_tail: int = 0) -> Model:
+    """The smoothed model that makes ``expected_counts`` most likely.
+
+    With ``n_tail``, the last row is the total of a tail of so many symbols.
+    """
     n_states = counts.shape[1]
     occupancy = counts[1 + n_states :].sum(axis=0) + 1
-    smoothed = counts + _PSEUDO_COUNT * occupancy / occupancy.sum()
+    pseudo_counts = _PSEUDO_COUNT * occupancy / occupancy.sum()
+    smoothed = counts + pseudo_counts
     steps, emitted = smoothed[: 1 + n_states], smoothed[1 + n_states :]
     steps /= steps.sum(axis=1, keepdims=True)
-    return Chain(steps[0], steps[1:], emitted / emitted.sum(axis=0))
+    if not n_tail:
+        return Model(steps[0], steps[1:], emitted / emitted.sum(axis=0))
+    totals = emitted.sum(axis=0) + (n_tail - 1) * pseudo_counts
+    tail = Tail(n_tail, pseudo_counts / totals, 1 / totals)
+    return Model(steps[0], steps[1:], emitted[:-1] / totals, tail)
 
 
 def _unpack(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,24 +158,95 @@ def _unpack(symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(SYMBOL), np.diff(offsets) // SYMBOL.itemsize
 
 
-def _corpus_counts(sequences: DataFrame, chain: Chain) -> np.ndarray:
-    n_symbols, n_states = chain.emissions.shape
-    shape = (1 + n_states + n_symbols, n_states)
-    states = [f"state_{state}" for state in range(n_states)]
-
-    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
-        for part in batches.bounded_batches(parts, "symbols", batch_bytes(chain)):
-            counts += expected_counts(chain, part["symbols"])
-        rows = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([rows, *counts[rows].T], names=["row", *states])
-
-    schema = ", ".join(["row BIGINT", *(f"{state} DOUBLE" for state in states)])
-    per_task = sequences.select("symbols").mapInArrow(count, schema)
-    rows, *totals = per_task.groupBy("row").sum(*states).toArrow().columns
-    counts = np.zeros(shape)
-    counts[rows.to_numpy()] = np.column_stack([total.to_numpy() for total in totals])
-    return counts
+def _deal(sequences: DataFrame) -> tuple[DataFrame, int]:
+    """The sequences, each with the number of its ``_block``, and how many blocks there are."""
+    n_bytes = sequences.agg(F.sum(F.length("symbols"))).first()[0] or 0
+    n_cores = sequences.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_bytes / _BLOCK_BYTES), n_cores)
+    return sequences.withColumn("_block", F.pmod(F.xxhash64("row"), n_blocks)), n_blocks
+
+
+def _tail_symbols(symbols: pa.Array, n_carried: int) -> np.ndarray:
+    codes = _unpack(symbols)[0]
+    codes = np.sort(codes[codes >= n_carried])
+    return codes[batches.run_starts(codes)]
+
+
+def _requests(blocks: DataFrame, model: Model, n_buckets: int) -> DataFrame:
+    """The parcels in which each block asks for the counts of its symbols of the tail."""
+    if model.tail is None:
+        return blocks.sparkSession.createDataFrame([], PARCELS)
+    n_carried, n_states = model.emissions.shape
+
+    def ask(block: pa.Table) -> pa.Table:
+        rows = 1 + n_states + _tail_symbols(block["symbols"].combine_chunks(), n_carried)
+        no_counts = np.empty((len(rows), 0))
+        return count_table.pack(block["_block"][0].as_py(), rows, no_counts, n_buckets)
+
+    grouped = blocks.select("_block", "symbols").groupBy("_block")
+    return materialize(grouped.applyInArrow(ask, PARCELS))
+
+
+def _map_blocks(
+    blocks: DataFrame,
+    requests: DataFrame,
+    model: Model,
+    compute: Callable[["_Block"], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    parcels = requests.limit(0) if model.counts is None else model.counts.fetch(requests)
+    carried = model._replace(counts=None)
+
+    def apply(sequences: pa.Table, fetched: pa.Table) -> pa.Table:
+        return compute(_Block(sequences, fetched, carried))
+
+    return blocks.groupBy("_block").cogroup(parcels.groupBy("block")).applyInArrow(apply, schema)
+
+
+class _Block:
+    """Sequences, with a chain of the carried symbols and of those of the tail that they have."""
+
+    def __init__(self, sequences: pa.Table, fetched: pa.Table, model: Model):
+        self.sequences, self.number = sequences, sequences["_block"][0].as_py()
+        self.symbols = sequences["symbols"].combine_chunks()
+        self.n_carried, self.n_states = model.emissions.shape
+        self.tail = _tail_symbols(self.symbols, self.n_carried)
+        emissions = np.pad(model.emissions, ((0, len(self.tail)), (0, 0)))
+        if len(self.tail):
+            rows, counts = count_table.unpack(fetched, self.n_states)
+            of_tail = emissions[self.n_carried :]
+            of_tail[np.searchsorted(self.tail, rows - 1 - self.n_states)] = counts
+            of_tail *= model.tail.per_count
+            of_tail += model.tail.base
+        self.chain = Chain(model.initial, model.transitions, emissions)
+
+    def log_likelihoods(self) -> np.ndarray:
+        """The natural logarithm of each sequence's exact probability."""
+        logs = np.empty(len(self.symbols))
+        for chosen, codes, lengths in self._batches():
+            logs[chosen] = Trellis(self.chain, codes, lengths).log_weights()
+        return logs
+
+    def expected_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the rows of the model's counts to which the block adds, and how much."""
+        n_steps = 1 + self.n_states
+        counts = np.zeros((n_steps + len(self.chain.emissions), self.n_states), order="F")
+        for _, codes, lengths in self._batches():
+            firsts, moves, posteriors = Trellis(self.chain, codes, lengths).expected_counts()
+            counts[:n_steps] += np.vstack([firsts, moves])
+            for state in range(self.n_states):
+                np.add.at(counts[n_steps:, state], codes, posteriors[:, state])
+        return np.append(np.arange(n_steps + self.n_carried), n_steps + self.tail), counts
+
+    def _batches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        # A batch takes as many steps as its longest sequence, so like lengths are put together.
+        sizes = batches.byte_lengths(self.symbols)
+        order = np.argsort(-sizes, kind="stable")
+        for part in batches.bounded_slices(sizes[order], batch_bytes(self.chain)):
+            symbols, lengths = _unpack(self.symbols.take(order[part]))
+            codes, in_tail = symbols.astype(np.intp), symbols >= self.n_carried
+            codes[in_tail] = self.n_carried + np.searchsorted(self.tail, symbols[in_tail])
+            yield order[part], codes, lengths
 
 
 def batch_bytes(chain: Chain) -> int:

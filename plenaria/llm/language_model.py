@@ -1,8 +1,8 @@
 """Scoring texts with a hidden Markov language model, beside a unigram baseline.
 
-All words of the training texts are counted, and the counts stay a table. The hidden states emit
-frequent words directly. Any other word is emitted as the class of its last byte and then chosen
-within that class by its count, so the model covers every word with a bounded number of symbols.
+All words of the training texts are counted, and the counts stay a table. The hidden states directly
+emit every word that occurs at least three times, however many there are. A rarer word is emitted as
+the class of its last byte and then chosen within that class by its count.
 
 Tasks carry the counts of a bounded number of frequent words and join the table for the rest. That
 keeps the hot keys, and most tokens, out of every shuffle.
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from plenaria.llm import batches, hmm
 from plenaria.llm.batches import Words
-from plenaria.llm.chains import Chain
+from plenaria.llm.hmm import SYMBOL
+from plenaria.scale.groups import numbered
 from plenaria.scale.joins import lookup
-from plenaria.scale.scratch import materialize
+from plenaria.scale.scratch import materialize, release
 
 # Added to the count of every token, and of the unknown one.
 SMOOTHING = 0.1
@@ -30,13 +31,15 @@ SMOOTHING = 0.1
 # The symbols: a class for each last byte, the end of the text, and then the frequent words.
 _N_CLASSES = 256
 _END = _N_CLASSES
+# Stands for a word that tasks do not carry, until the table is joined.
+_PENDING = np.iinfo(SYMBOL).max
 _MIN_COUNT_FOR_SYMBOL = 3
 _MAX_CARRIED_WORD_BYTES = 64
 _COUNTING_BYTES = 16 * 2**20
 
 
 class Vocabulary(NamedTuple):
-    """The table of every training ``word`` and its ``count``, and what tasks carry of it."""
+    """A table of every training ``word``, its ``count`` and ``symbol``, and what tasks carry."""
 
     table: DataFrame
     n_texts: int
@@ -70,29 +73,39 @@ def score_documents(
 
 
 def count_vocabulary(
-    docs: DataFrame, max_symbol_words: int = 16_000, max_carried_words: int = 250_000
+    docs: DataFrame, max_symbol_words: int | None = None, max_carried_words: int = 250_000
 ) -> Vocabulary:
-    """Count all tokens. ``max_carried_words`` trades task memory for shuffle, not any result."""
-    if max_symbol_words > np.iinfo(hmm.SYMBOL).max - _END:
-        raise ValueError("symbols must fit 16 bits")
+    """Count all tokens. ``max_carried_words`` trades task memory for shuffle, not any result.
+
+    A word's ``symbol`` is null if it is too rare, or if the caller asks for a smaller model of
+    just the ``max_symbol_words`` most frequent ones.
+    """
     partial = docs.select("text").mapInArrow(_count_words, "word STRING, count BIGINT")
-    table = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    counted = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    is_frequent = F.col("count") >= _MIN_COUNT_FOR_SYMBOL
+    frequent = counted.where(is_frequent).withColumn("is_frequent", is_frequent)
+    ranked = numbered(frequent, ["is_frequent"], [F.desc("count"), "word"], "rank")
+    has_symbol = F.lit(True) if max_symbol_words is None else F.col("rank") <= max_symbol_words
+    symbol = F.when(has_symbol, _END + F.col("rank").cast("bigint")).alias("symbol")
+    table = materialize(
+        ranked.select("word", "count", symbol).unionByName(
+            counted.where(~is_frequent), allowMissingColumns=True
+        )
+    )
+    release(counted)
     carried = (
-        table.where(F.octet_length("word") <= _MAX_CARRIED_WORD_BYTES)
-        .where(F.col("count") >= _MIN_COUNT_FOR_SYMBOL)
+        table.where(is_frequent & (F.octet_length("word") <= _MAX_CARRIED_WORD_BYTES))
         .orderBy(F.desc("count"), "word")
-        .limit(max(max_carried_words, max_symbol_words))
+        .limit(max_carried_words)
         .toArrow()
         .combine_chunks()
     )
-    last_byte = F.substring(F.col("word").cast("binary"), -1, 1)
+    last_byte = F.when(F.isnull("symbol"), F.substring(F.col("word").cast("binary"), -1, 1))
     classes = table.groupBy(last_byte).agg(F.sum("count"), F.count("*")).collect()
     class_totals = np.full(_N_CLASSES, SMOOTHING)
     for byte, n_uses, n_words in classes:
-        class_totals[byte[0]] += n_uses + SMOOTHING * n_words
-    direct = carried[:max_symbol_words]
-    direct_classes = _classes(direct["word"].combine_chunks())
-    class_totals -= np.bincount(direct_classes, direct["count"].to_numpy() + SMOOTHING, _N_CLASSES)
+        if byte is not None:
+            class_totals[byte[0]] += n_uses + SMOOTHING * n_words
     n_texts = docs.count()
     return Vocabulary(
         table,
@@ -100,27 +113,30 @@ def count_vocabulary(
         n_tokens=n_texts + sum(n_uses for _, n_uses, _ in classes),
         n_distinct=min(n_texts, 1) + sum(n_words for _, _, n_words in classes),
         carried=carried,
-        n_symbol_words=direct.num_rows,
-        class_totals=class_totals.clip(min=SMOOTHING),
+        n_symbol_words=sum(n_words for byte, _, n_words in classes if byte is None),
+        class_totals=class_totals,
     )
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """A stored table in which each ``text`` is replaced by its symbols and what ``score`` needs."""
     carried_words = vocabulary.carried["word"].combine_chunks()
-    n_carried, n_symbol_words = len(carried_words), vocabulary.n_symbol_words
+    n_carried = len(carried_words)
+    own_symbols = np.append(vocabulary.carried["symbol"].fill_null(0).to_numpy(), 0)
     log_counts = np.append(np.log10(vocabulary.carried["count"].to_numpy() + SMOOTHING), 0)
     log_class_totals = np.log10(vocabulary.class_totals)
 
     def encode_batch(texts: pa.Array) -> batches.Columns:
         words = Words.split(pc.ascii_lower(texts))
         ranks = pc.index_in(words.vocabulary, carried_words).fill_null(n_carried).to_numpy()
-        classes, is_direct = _classes(words.vocabulary), ranks < n_symbol_words
-        log_shares = np.where(is_direct, 0, log_counts[ranks] - log_class_totals[classes])
-        symbols = np.full(len(words.codes) + len(texts), _END, hmm.SYMBOL)
+        classes, is_direct = _classes(words.vocabulary), own_symbols[ranks] > 0
+        is_shared = ~is_direct & (ranks < n_carried)
+        log_shares = np.where(is_shared, log_counts[ranks] - log_class_totals[classes], 0)
+        symbols = np.full(len(words.codes) + len(texts), _END, SYMBOL)
         places = np.arange(len(words.codes)) + words.owners
-        symbols[places] = np.where(is_direct, _END + 1 + ranks, classes)[words.codes]
+        symbols[places] = np.where(is_direct, own_symbols[ranks], classes)[words.codes]
         is_rare = (ranks == n_carried)[words.codes]
+        symbols[places[is_rare]] = _PENDING
         return {
             "n_tokens": words.lengths + 1,
             "symbols": batches.binary_values(symbols, batches.offsets_of(words.lengths + 1)),
@@ -137,43 +153,66 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "rare_words ARRAY<STRING>"
     )
     encoded = batches.map_column(docs, "text", encode_batch, added, 4 * batches.BATCH_BYTES)
-    # A batch takes as many steps as its longest sequence, so like lengths are put together.
-    ordered = encoded.sortWithinPartitions("n_tokens")
-    return materialize(ordered.withColumn("row", F.monotonically_increasing_id()))
+    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
+    rare = materialize(_look_up_rare_words(encoded, vocabulary))
+    joined = encoded.drop("rare_words").join(rare, "row", "left")
+    joined = joined.withColumns(
+        {
+            "log_counts": F.col("log_counts") + F.zeroifnull("log_rare_counts"),
+            "log_shares": F.col("log_shares") + F.zeroifnull("log_rare_shares"),
+            "n_unknown": F.zeroifnull("n_unknown"),
+        }
+    ).drop("log_rare_counts", "log_rare_shares")
+    complete = materialize(joined.mapInArrow(_fill_in, joined.drop("rare_symbols").schema))
+    release(encoded, rare)
+    return complete
 
 
-def score(encoded: DataFrame, vocabulary: Vocabulary, chain: Chain) -> DataFrame:
+def score(encoded: DataFrame, vocabulary: Vocabulary, model: hmm.Model) -> DataFrame:
     """The log10 probability of each text: ``score`` by the model, ``base_score`` by unigrams.
 
     ``n_known`` of its ``n_tokens`` occur among the ``train_tokens``.
     """
-    rare = encoded.select("row", F.explode("rare_words").alias("word"))
-    rare = (
-        lookup(rare, vocabulary.table, ["word"])
-        .groupBy("row")
-        .agg(
-            F.sum(F.log10(F.zeroifnull("count") + SMOOTHING)).alias("log_rare_counts"),
-            F.count_if(F.isnull("count")).alias("n_unknown"),
-        )
-    )
-    forwarded = batches.map_column(
-        encoded.drop("rare_words"),
-        "symbols",
-        lambda symbols: {"log_symbols": hmm.log_likelihoods(chain, symbols) / math.log(10)},
-        "log_symbols DOUBLE",
-        hmm.batch_bytes(chain),
-    )
-    log_rare = F.zeroifnull("log_rare_counts")
     log_end = math.log10(vocabulary.n_texts + SMOOTHING)
     log_total = math.log10(vocabulary.n_tokens + SMOOTHING * (vocabulary.n_distinct + 1))
     scores = {
-        "n_known": F.col("n_tokens") - F.zeroifnull("n_unknown") - int(not vocabulary.n_texts),
+        "n_known": F.col("n_tokens") - F.col("n_unknown") - int(not vocabulary.n_texts),
         "train_tokens": F.lit(vocabulary.n_tokens).cast("bigint"),
-        "base_score": F.col("log_counts") + log_rare + log_end - F.col("n_tokens") * log_total,
-        "score": F.col("log_symbols") + F.col("log_shares") + log_rare,
+        "base_score": F.col("log_counts") + log_end - F.col("n_tokens") * log_total,
+        "score": F.col("log_likelihood") / math.log(10) + F.col("log_shares"),
     }
-    parts = ["row", "log_counts", "log_shares", "log_symbols", "log_rare_counts", "n_unknown"]
-    return forwarded.join(rare, "row", "left").withColumns(scores).drop(*parts)
+    parts = ["row", "log_counts", "log_shares", "log_likelihood", "n_unknown"]
+    return hmm.with_log_likelihoods(encoded, model).withColumns(scores).drop(*parts)
+
+
+def _look_up_rare_words(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per row, the symbols of the words that tasks do not carry, and their part of its scores."""
+    uses = encoded.select("row", F.posexplode("rare_words").alias("place", "word"))
+    last_byte = F.conv(F.hex(F.substring(F.col("word").cast("binary"), -1, 1)), 16, 10).cast("int")
+    log_count = F.log10(F.zeroifnull("count") + SMOOTHING)
+    log_share = log_count - F.get(F.lit(np.log10(vocabulary.class_totals)), last_byte)
+    # One number sorts faster than a pair. The symbol is its lower half.
+    placed = F.shiftleft(F.col("place").cast("bigint"), 32) + F.coalesce("symbol", last_byte)
+    return (
+        lookup(uses, vocabulary.table, ["word"])
+        .groupBy("row")
+        .agg(
+            F.sort_array(F.collect_list(placed)).alias("rare_symbols"),
+            F.sum(log_count).alias("log_rare_counts"),
+            F.sum(F.when(F.isnull("symbol"), log_share)).alias("log_rare_shares"),
+            F.count_if(F.isnull("count")).alias("n_unknown"),
+        )
+    )
+
+
+def _fill_in(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in batches.bounded_batches(parts, "symbols"):
+        data, offsets = batches.flat_bytes(part["symbols"])
+        symbols = data.view(SYMBOL).copy()
+        symbols[symbols == _PENDING] = part["rare_symbols"].flatten().to_numpy().astype(SYMBOL)
+        filled = batches.binary_values(symbols.view(np.uint8), offsets).cast(part["symbols"].type)
+        kept = part.drop_columns("rare_symbols")
+        yield kept.set_column(kept.schema.get_field_index("symbols"), "symbols", filled)
 
 
 def _count_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,6 +70,47 @@ def test_words_that_tasks_do_not_carry_share_out_their_class_exactly(spark):
     assert sum(row.n_known for row in scored) == 2 * len(known) + 1
 
 
+def test_the_least_frequent_of_many_words_are_scored_by_their_context(spark):
+    texts = [
+        " ".join(f"{lang}{n % 20}y {lang}{n}x" for n in range(start, start + 100))
+        for lang in "ab"
+        for start in range(0, 20_000, 100)
+    ]
+    # Both words have the same count and last byte, and over 16,000 others rank before them.
+    asked = [f"a1y a2y a3y {word} a4y a5y" for word in ("a9999x", "b9999x")]
+    docs = documents(spark, numbered(asked + texts * 3))
+    scored = score_documents(docs, F.col("doc_id") < 2)
+    fitting, foreign = sorted(scored.where("held_out").collect())
+    assert fitting.base_score == pytest.approx(foreign.base_score)
+    assert fitting.score > foreign.score + 0.5
+
+
+def test_emissions_in_a_table_give_the_scores_of_a_model_that_is_held_whole(spark):
+    long_word = "ka" * 40
+    rows = ROWS + [(30, f"{long_word} " * 3, "ka", "web"), (31, "ka unseen", "ka", "web")]
+    docs = documents(spark, rows).select("doc_id", "text")
+    with settings(spark, AS_IF_HUGE):
+        vocabulary = count_vocabulary(docs.where("doc_id < 31"), max_carried_words=10)
+        encoded = encode(docs, vocabulary)
+        start = hmm.starting_point(encoded, vocabulary.n_symbols, 3, n_carried=262)
+        scored = score(encoded, vocabulary, hmm.baum_welch(encoded, start, 2)).collect()
+
+    table = encoded.toArrow().sort_by("doc_id")
+    symbols = table["symbols"].combine_chunks()
+    counts = Counter(word for row in rows[:-1] for word in words(row[1]))
+    frequent = sorted((word for word in counts if counts[word] >= 3), key=lambda w: (-counts[w], w))
+    own = {word: 256 + rank for rank, word in enumerate([END, *frequent])}
+    for row, found in zip(rows, symbols.to_pylist(), strict=True):
+        wanted = [own.get(word, word[-1]) for word in [*words(row[1]), END]]
+        assert np.frombuffer(found, hmm.SYMBOL).tolist() == wanted
+    emissions = np.vstack([start.emissions, *[start.tail.base] * start.tail.n_symbols])
+    whole = hmm.Model(start.initial, start.transitions, emissions)
+    for _ in range(2):
+        whole = hmm.maximize(hmm.expected_counts(whole, symbols))
+    expected = hmm.log_likelihoods(whole, symbols) / math.log(10) + table["log_shares"].to_numpy()
+    assert [row.score for row in sorted(scored)] == pytest.approx(expected)
+
+
 def test_the_model_beats_unigrams_on_held_out_documents_of_the_sample(spark):
     scored = queries.document_likelihoods(spark, data_folder("sf0.001")).collect()
     assert_matches_unigrams(scored, sample_rows(), lambda n: zlib.crc32(b"%d" % n) % 10 == 0)
