@@ -37,17 +37,16 @@ def train_identifier(
     docs: DataFrame,
     max_documents: int = 300,
     excerpt_chars: int = 1500,
-    max_languages: int = 200,
     seed: int = 0,
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``; rows with a null in either, or no letter, teach nothing.
 
-    The sample has at most ``max_documents`` texts of each of the ``max_languages`` most frequent
-    languages, and of each text ``excerpt_chars`` characters from a random place. ``doc_id`` only
-    decides the draw. With nothing to learn from, every text will be undetermined.
+    Every language is learned, however many there are. The sample has at most ``max_documents``
+    texts of each, and of each text ``excerpt_chars`` characters from a random place. ``doc_id``
+    only decides the draw. With nothing to learn from, every text will be undetermined.
     """
     labelled = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    sizes = labelled.groupBy("lang").count()
     draw = uniform("doc_id", F.lit(seed), F.when(F.isnull("doc_id"), F.col("text")))
     slack = F.greatest(F.length("text") - excerpt_chars, F.lit(0))
     start = (uniform("doc_id", F.lit(seed + 1)) * slack).cast("int") + 1

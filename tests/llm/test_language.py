@@ -61,6 +61,17 @@ def test_training_does_not_depend_on_partitioning(spark, identifier):
     assert np.array_equal(again.tagger.weights, identifier.tagger.weights)
 
 
+def test_the_rarest_of_many_languages_reach_the_training(spark, monkeypatch):
+    rows = [(n, f"word{n}", f"lang{min(n, 400 - n):03}", "web") for n in range(401)]
+    # Fitting so many labels is slow, so the tagger is replaced by the examples that it is given.
+    monkeypatch.setattr(
+        crf, "train_tagger", lambda texts, labels, *_: dict(zip(texts.to_pylist(), labels))
+    )
+    languages, taught = train_identifier(documents(spark, rows))
+    assert len(languages) == 201
+    assert all(languages[taught[text]] == lang for _, text, lang, _ in rows)
+
+
 def test_without_examples_everything_is_undetermined(spark):
     ignorant = train_identifier(documents(spark, []))
     assert identified(spark, ignorant, ["kaki"])[0].lang == "und"
