@@ -41,9 +41,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, drop texts that had nothing else, and count ``n_chars`` anew.
 
-    Null texts and those under 400 bytes stay as they are. Longer rows that are repeated go.
+    A passage has at least 400 bytes or over 50 words. Null texts and those too short for either
+    stay as they are. Longer rows that are repeated go.
     """
-    cleaned = repeated_spans.remove_repeated_spans(docs)
+    cleaned = repeated_spans.remove_repeated_spans(docs, min_words=repeated_spans.MIN_WORDS)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

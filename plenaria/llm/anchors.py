@@ -4,7 +4,7 @@ A window's anchor is the smallest hash among the strings of half its length with
 Schleimer, Wilkerson and Aiken, "Winnowing", SIGMOD 2003.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,11 @@ STRETCH_BYTES = 2048
 
 _WINDOWS_AT_ONCE = 2**15
 
+# Turns texts into the bytes that are searched in their place.
+Recode = Callable[[pa.Array], pa.Array]
 
-def anchor_runs(texts: DataFrame, length: int) -> DataFrame:
+
+def anchor_runs(texts: DataFrame, length: int, recode: Recode | None = None) -> DataFrame:
     """Cut the windows of each row's ``bytes`` into runs that share an ``anchor``.
 
     A run has the row's ``id`` and ``check``, the offsets of its ``first`` and ``last`` window, and
@@ -28,11 +31,14 @@ def anchor_runs(texts: DataFrame, length: int) -> DataFrame:
 
     def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches.bounded_batches(parts, "bytes"):
-            rows, runs = _runs(*batches.flat_bytes(part["bytes"]), length)
+            data, offsets = batches.flat_bytes(recode(part["bytes"]) if recode else part["bytes"])
+            if len(data) < length:
+                continue
+            rows, runs = _runs(data, offsets, length)
             yield pa.record_batch({key: part[key].take(rows) for key in ("id", "check")} | runs)
 
     schema = "id BIGINT, check BIGINT, anchor BIGINT, first INT, last INT, n_places INT"
-    long_enough = texts.where(F.length("bytes") >= length)
+    long_enough = texts.where(F.length("bytes") >= (1 if recode else length))
     return long_enough.select("id", "check", "bytes").mapInArrow(scan, schema)
 
 

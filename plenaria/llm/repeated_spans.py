@@ -9,6 +9,8 @@ A suffix array only finds repeats within its shard, so equal windows must be bro
 4. An anchor that is too frequent for one shard is dealt over several. These then exchange a 128-bit
    digest of each distinct window, to find what is repeated only between them.
 
+Passages of many words are found in the same way, with each word replaced by a hash of fixed width.
+
 See Lee et al., "Deduplicating Training Data Makes Language Models Better", ACL 2022.
 """
 
@@ -25,19 +27,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from plenaria.functions.text import bind
 from plenaria.llm import batches
-from plenaria.llm.anchors import STRETCH_BYTES, anchor_runs
+from plenaria.llm.anchors import STRETCH_BYTES, Recode, anchor_runs
+from plenaria.llm.batches import Words
 from plenaria.llm.corpus import document_key
 from plenaria.llm.suffix_array import permuted_lcp, suffix_array
 from plenaria.scale.groups import top
 from plenaria.scale.joins import lookup
-from plenaria.scale.scratch import materialize, release
+from plenaria.scale.scratch import materialize, materialize_step, release
 
 MIN_BYTES = 400
+MIN_WORDS = 51
 SHARD_BYTES = 2 * 2**20
 
 # Bounds the work that is lost with a task.
 _MAX_SHARDS_PER_TASK = 64
 
+_WORD_HASH_BYTES = 8
+_IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
+
 _KEY = ["id", "check"]
 # Consecutive repeated windows of a document, by the offsets of the first and the last.
 _REPEATS = pa.schema(
@@ -59,8 +66,66 @@ def find_repeated_spans(
     texts have no spans. ``doc_id`` may be null or used twice. An empty table gives no rows.
     ``shard_bytes`` sets the size of the suffix arrays and does not affect the result.
     """
+    return _find_spans(docs, min_bytes, shard_bytes)
+
+
+def find_repeated_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Like ``find_repeated_spans``, for runs of ``min_words`` words, however few bytes they have.
+
+    Words are compared by 64-bit hashes, and the white space between them does not matter. A span
+    lasts from the first byte of a word to the end of another.
+    """
+    found = _find_spans(docs, min_words * _WORD_HASH_BYTES, shard_bytes, _word_hashes)
+    locate = F.arrow_udf(_spans_in_texts, "ARRAY<STRUCT<start: INT, stop: INT>>")
+    text = F.when(F.size("spans") > 0, F.col("row.text").cast("binary"))
+    return found.withColumn("spans", locate(text, "spans"))
+
+
+def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
+    """The bytes outside the spans; with ``whole_characters``, less any character that is cut."""
+
+    def cut(data: Column) -> Column:
+        def edge(offset: Column, step: int) -> Column:
+            return _character_boundary(data, offset, step) if whole_characters else offset
+
+        starts = F.array_prepend(F.transform(spans, lambda span: edge(span["stop"], 1)), 0)
+        stops = F.array_append(F.transform(spans, lambda s: edge(s["start"], -1)), F.length(data))
+        parts = F.zip_with(starts, stops, lambda a, b: F.substr(data, a + 1, b - a).cast("string"))
+        return F.array_join(parts, "").cast("binary")
+
+    return bind(F.coalesce(text, F.lit("")).cast("binary"), cut)
+
+
+def remove_repeated_spans(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None
+) -> DataFrame:
+    """The rows with all their columns, and with ``find_repeated_spans`` cut out of their ``text``.
+
+    With ``min_words``, ``find_repeated_passages`` are cut out too. Both search the uncut texts.
+    A row goes if it had a span and only white space is left. Other texts, null too, are unchanged.
+    """
+    if min_words is None:
+        found = find_repeated_spans(docs, min_bytes)
+    else:
+        found = _find_spans_and_passages(docs, min_bytes, min_words)
+    rest = remaining_bytes(F.col("row.text"), F.col("spans"), whole_characters=True).cast("string")
+    is_untouched = F.size("spans") == 0
+    text = F.when(is_untouched, F.col("row.text")).otherwise(rest)
+    return (
+        found.where(is_untouched | rest.rlike(r"\S"))
+        .select(F.col("row").withField("text", text).alias("row"))
+        .select("row.*")
+    )
+
+
+def _find_spans(
+    docs: DataFrame, min_bytes: int, shard_bytes: int, recode: Recode | None = None
+) -> DataFrame:
+    """Each ``row`` with the repeated ``spans`` of its text, or of what ``recode`` makes of it."""
     texts = docs.select(*document_key(), F.col("text").cast("binary").alias("bytes"))
-    runs = materialize(anchor_runs(texts, min_bytes))
+    runs = materialize(anchor_runs(texts, min_bytes, recode))
     pieces = materialize(_route(runs, max(shard_bytes // STRETCH_BYTES, 1)))
     release(runs)
     # The corpus is shuffled only here. From now on, just the documents with pieces move.
@@ -68,7 +133,13 @@ def find_repeated_spans(
     rows = materialize(lookup(rows, pieces, _KEY))
     suspects = rows.where(F.isnotnull("pieces"))
     n_shards, n_buckets = _count_shards(pieces, min_bytes, shard_bytes)
-    repeats = _find_repeats(_witnesses(suspects), min_bytes, n_shards, n_buckets)
+    data = F.col("row.text").cast("binary").alias("data")
+    witnesses = _witnesses(suspects).select(*_KEY, "pieces", data)
+    if recode:
+        witnesses = batches.map_column(
+            witnesses, "data", lambda texts: {"data": recode(texts)}, "data BINARY"
+        )
+    repeats = _find_repeats(witnesses, min_bytes, n_shards, n_buckets)
     release(pieces)
 
     def span(run: Column) -> Column:
@@ -87,35 +158,45 @@ def find_repeated_spans(
     )
 
 
-def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
-    """The bytes outside the spans; with ``whole_characters``, less any character that is cut."""
+def _find_spans_and_passages(docs: DataFrame, min_bytes: int, min_words: int) -> DataFrame:
+    """Each ``row`` with ``spans`` that cover both kinds. They may overlap, but are never nested."""
 
-    def cut(data: Column) -> Column:
-        def edge(offset: Column, step: int) -> Column:
-            return _character_boundary(data, offset, step) if whole_characters else offset
+    def with_passages() -> DataFrame:
+        rest = F.col("row").withField("text", F.lit("")).alias("rest")
+        found = find_repeated_passages(docs, min_words)
+        return found.select("row.doc_id", "row.text", rest, "spans")
 
-        starts = F.array_prepend(F.transform(spans, lambda span: edge(span["stop"], 1)), 0)
-        stops = F.array_append(F.transform(spans, lambda s: edge(s["start"], -1)), F.length(data))
-        parts = F.zip_with(starts, stops, lambda a, b: F.substr(data, a + 1, b - a).cast("string"))
-        return F.array_join(parts, "").cast("binary")
+    marked = materialize_step(with_passages)
+    found = find_repeated_spans(marked, min_bytes)
+    release(marked)
+    # Pairing the nth start with the nth stop covers the same bytes.
+    both = F.concat("row.spans", "spans")
+    spans = F.zip_with(
+        F.sort_array(both["start"]),
+        F.sort_array(both["stop"]),
+        lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")),
+    )
+    row = F.col("row.rest").withField("text", F.col("row.text"))
+    return found.select(row.alias("row"), spans.alias("spans"))
 
-    return bind(F.coalesce(text, F.lit("")).cast("binary"), cut)
 
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    words = Words.split(texts.cast(pa.large_binary()).view(pa.large_string()))
+    return batches.binary_values(words.hashes(), batches.offsets_of(words.lengths))
 
-def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """The rows with all their columns, and with ``find_repeated_spans`` cut out of their ``text``.
 
-    A row goes if it had a span and only white space is left. Other texts, null too, are unchanged.
-    """
-    rest = remaining_bytes(F.col("row.text"), F.col("spans"), whole_characters=True).cast("string")
-    is_untouched = F.size("spans") == 0
-    text = F.when(is_untouched, F.col("row.text")).otherwise(rest)
-    return (
-        find_repeated_spans(docs, min_bytes)
-        .where(is_untouched | rest.rlike(r"\S"))
-        .select(F.col("row").withField("text", text).alias("row"))
-        .select("row.*")
-    )
+def _spans_in_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Spans of ``_word_hashes`` as spans of the texts. A hash that is covered in part is left."""
+    located = []
+    for text, own in zip(texts.to_pylist(), spans.to_pylist()):
+        if own:
+            is_in_word = _IS_IN_WORD[np.frombuffer(text, np.uint8)]
+            edges = np.flatnonzero(np.diff(is_in_word, prepend=False, append=False))
+            for span in own:
+                span["start"] = int(edges[2 * math.ceil(span["start"] / _WORD_HASH_BYTES)])
+                span["stop"] = int(edges[2 * (span["stop"] // _WORD_HASH_BYTES) - 1])
+        located.append(own)
+    return pa.array(located, spans.type)
 
 
 def _route(runs: DataFrame, runs_per_route: int) -> DataFrame:
@@ -180,7 +261,7 @@ def _find_repeats(suspects: DataFrame, length: int, n_shards: int, n_buckets: in
 
         return F.transform("pieces", lambda piece: piece.withField("bytes", cut(piece)))
 
-    cut_out = suspects.select(*_KEY, F.inline(bind(F.col("row.text").cast("binary"), with_bytes)))
+    cut_out = suspects.select(*_KEY, F.inline(bind(F.col("data"), with_bytes)))
     n_cores = suspects.sparkSession.sparkContext.defaultParallelism
     # A shard is small in bytes for the work it takes, so its tasks are not left to coalescing.
     n_tasks = max(min(n_shards, 16 * n_cores), n_shards // _MAX_SHARDS_PER_TASK)

@@ -1,3 +1,4 @@
+import string
 from collections import Counter
 
 import pyarrow.compute as pc
@@ -44,6 +45,16 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert_same_rows(decoded.collect(), (row[:2] for row in results[-1]))
 
 
+def test_passages_of_over_fifty_words_or_400_bytes_are_cut(spark):
+    over_fifty, fifty = " ".join(string.ascii_letters[:51]), " ".join(string.ascii_letters[:1:-1])
+    around = f"{prose(1, 90).replace(' ', '-')} {over_fifty} {prose(2, 5)}"
+    texts = [f"one {over_fifty} two", f"três {over_fifty}\nfour", over_fifty]
+    texts += [f"five {fifty} six", f"seven {fifty} eight", f"<{around}>", f"[{around}]"]
+    cut = corpus_pipeline.remove_repeated_spans(spark, documents(spark, numbered(texts)), "unused")
+    expected = {0: "one  two", 1: "três \nfour", 3: texts[3], 4: texts[4], 5: "<>", 6: "[]"}
+    assert dict(tuples(cut, "doc_id", "text")) == expected
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     pq.write_table(arrow_documents(numbered("abc")), tmp_path / "documents.parquet")
     folders, started = (str(tmp_path), str(tmp_path / "output")), []

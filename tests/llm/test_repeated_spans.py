@@ -6,8 +6,12 @@ from collections import Counter
 import pytest
 
 from plenaria.llm import queries
-from plenaria.llm.repeated_spans import find_repeated_spans, remove_repeated_spans
-from tests.llm.support import documents, numbered, odd_rows, prose, sample_rows
+from plenaria.llm.repeated_spans import (
+    find_repeated_passages,
+    find_repeated_spans,
+    remove_repeated_spans,
+)
+from tests.llm.support import documents, numbered, odd_rows, prose, sample_rows, words
 from tests.support import AS_IF_HUGE, assert_same_rows, data_folder, settings
 
 
@@ -53,6 +57,24 @@ def test_frequent_anchors_are_dealt_over_shards_without_losing_a_repeat(spark, l
         assert_finds_all(spark, numbered(texts + texts[:1] * 30), length, shard_bytes=4096)
 
 
+def test_passages_of_words_match_brute_force(spark):
+    reflowed = prose(7, 120).replace(" ", "\v\r\n")
+    rows = [row[:4] for row in sample_rows()] + odd_rows() + numbered(["a " * 52, reflowed])
+    texts = [tuple(words(row[1])) for row in rows]
+    uses = Counter(text[at : at + 51] for text in texts for at in range(len(text) - 50))
+    expected = []
+    for row, text in zip(rows, texts):
+        places = [word.span() for word in re.finditer(rb"\S+", (row[1] or "").encode())]
+        covered = bytearray(len(text))
+        for at in (at for at in range(len(text) - 50) if uses[text[at : at + 51]] > 1):
+            covered[at : at + 51] = b"x" * 51
+        runs = [run.span() for run in re.finditer(b"x+", covered)]
+        expected.append((*row[:2], tuple((places[a][0], places[b - 1][1]) for a, b in runs)))
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    listed = [(row.doc_id, row.text, tuple(map(tuple, spans))) for row, spans in found]
+    assert_same_rows(listed, expected)
+
+
 def test_removal_keeps_columns_and_whole_characters(spark):
     passage = prose(1, 100)
     # "é" and "ũ" end in the same byte, and "é" and "è" begin with the same.
