@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from plenaria.columns import BILL
 from plenaria.functions.outcomes import is_approved, percentage
 from plenaria.functions.text import words
-from plenaria.learning import kmeans
+from plenaria.learning import kmeans, word_bags
 from plenaria.operators.mentions import bill_speech
 from plenaria.rules import DEFAULT_RULES, Rules
 from plenaria.scale.groups import first_per_key, top
-from plenaria.scale.joins import lookup
-from plenaria.scale.scratch import materialize, release
+from plenaria.scale.scratch import materialize, materialize_step, release
 from plenaria.sources.store import publish
 
 # The stored tables: the bills with their topics, and the model's word weights and centres.
@@ -53,17 +52,17 @@ def bill_topics(
             is_approved("rule_status").alias("approved"),
         )
     )
-    uses = debates.select(*_DEBATE, F.explode("words").alias("word"))
-    uses = materialize(uses.groupBy(*_DEBATE, "word").count())
-    weights = materialize(_clumping(uses, debates))
-    terms = lookup(uses, weights, ["word"], "inner").withColumn(
-        "value", F.ceil((1 + F.log("count")) * F.col("weight") * kmeans.UNIT)
+    bags = materialize_step(lambda: word_bags.count_words(debates, _DEBATE))
+    vocabulary = materialize(_clumping(bags.select(F.inline("uses")), debates))
+    draw = F.xxhash64(*_DEBATE, F.lit(seed))
+    points = materialize_step(
+        lambda: word_bags.unit_vectors(bags, vocabulary, _DEBATE).withColumn("draw", draw)
     )
-    points = materialize(_unit_vectors(terms, seed))
+    release(bags)
     centres = kmeans.fit(points, n_topics, seed)
-    cluster = kmeans.nearest(centres).alias("cluster")
-    assigned = materialize(points.select(*_DEBATE, "norm", cluster))
-    topics = _number_topics(terms.join(assigned, _DEBATE))
+    clustered = points.withColumn("cluster", kmeans.nearest(centres))
+    assigned = materialize(clustered.select(*_DEBATE, "cluster"))
+    topics = _number_topics(clustered.select("cluster", "norm", F.inline("terms")))
 
     bills = (
         debates.join(assigned.join(topics, "cluster"), _DEBATE, "left")
@@ -76,9 +75,10 @@ def bill_topics(
         .join(topics, "topic_id")
         .select(*BILL, "topic_id", "topic_terms", "n_transcripts", "approved")
     )
+    weights = vocabulary.where("weight > 0").drop("n_bags")
     model = {WORDS: weights, CENTRES: _as_table(spark, centres).join(topics, "cluster")}
     stored = publish(spark, output_dir, {BILLS: bills, **model})
-    release(debates, uses, weights, points, assigned)
+    release(debates, vocabulary, points, assigned)
     return stored[BILLS]
 
 
@@ -105,7 +105,7 @@ def topic_subjects(topics: DataFrame, filings: DataFrame) -> DataFrame:
 
 
 def _clumping(uses: DataFrame, debates: DataFrame) -> DataFrame:
-    """The words that reach fewer debates than by chance; their ``weight`` is the log of the ratio.
+    """Each word's ``weight``: the log of how many times fewer debates it reaches than by chance.
 
     Chance depends on how long the debates are, so these are counted in classes of like length.
     """
@@ -116,27 +116,11 @@ def _clumping(uses: DataFrame, debates: DataFrame) -> DataFrame:
     by_chance = sum((-n * F.expm1(-rate * n_words / n) for _, n, n_words in classes), F.lit(0.0))
     return (
         uses.groupBy("word")
-        .agg(F.log(by_chance / F.count("*")).alias("weight"))
-        .where("weight > 0")
+        .agg(F.log(by_chance / F.count("*")).alias("weight"), F.count("*").alias("n_bags"))
         .withColumn("feature", F.pmod(F.xxhash64("word"), F.lit(kmeans.N_FEATURES)))
     )
 
 
-def _unit_vectors(terms: DataFrame, seed: int) -> DataFrame:
-    """Each debate as a point for ``kmeans``, with its weightiest features first."""
-    entries = terms.groupBy(*_DEBATE, "feature").agg(F.sum("value").cast("double").alias("value"))
-    listed = F.sort_array(F.collect_list(F.struct("value", "feature")), asc=False)
-    norm = F.aggregate("entries.value", F.lit(0.0), lambda total, x: total + x * x, F.sqrt)
-    scaled = F.transform("entries.value", lambda x: F.floor(x / F.col("norm") * kmeans.UNIT))
-    return (
-        entries.groupBy(*_DEBATE)
-        .agg(listed.alias("entries"))
-        .withColumns({"norm": norm, "draw": F.xxhash64(*_DEBATE, F.lit(seed))})
-        .withColumns({"features": F.col("entries.feature"), "values": scaled})
-        .drop("entries")
-    )
-
-
 def _number_topics(terms: DataFrame) -> DataFrame:
     """One row for each ``cluster``, with its ``topic_id`` and ``topic_terms``."""
     share = F.floor(F.col("value") / F.col("norm") * kmeans.UNIT)

@@ -3,15 +3,17 @@
 import csv
 import io
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from plenaria.scale import limits
 from plenaria.session import build_session
@@ -113,6 +115,20 @@ def executed_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def recorded_shuffles() -> Iterator[list[set[str]]]:
+    """The columns of each shuffle that leads to a Parquet table written within the block."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", executed_plan(writer._df))
+        shuffles.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record):
+        yield shuffles
+
+
 def connected_groups(links: Iterable[tuple]) -> list[set]:
     """The sets of nodes that the links connect, by merging one link at a time."""
     groups: list[set] = []

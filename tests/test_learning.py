@@ -20,7 +20,7 @@ from plenaria.queries.definitions import expand
 from plenaria.sources.store import current_edition, read_output
 from plenaria.sources.tables import read_table
 from tests import made_up
-from tests.support import assert_matches_sql, data_folder, settings, tuples
+from tests.support import assert_matches_sql, data_folder, recorded_shuffles, settings, tuples
 
 NEW_YEAR = dt.datetime(2026, 1, 1, tzinfo=dt.UTC)
 SPLIT = dt.date(2025, 7, 1), dt.date(2026, 1, 1)
@@ -167,6 +167,15 @@ def test_topics_recover_planted_subjects_despite_stock_phrases(spark, tmp_path):
     assert tuples(centres.select("topic_id").distinct()) == [(0,), (1,), (2,)]
 
 
+def test_the_words_of_a_debate_are_not_shuffled_one_by_one(spark, tmp_path):
+    transcripts = made_up.transcripts(spark, *planted_debates(90))
+    with recorded_shuffles() as shuffles:
+        found = topics.bill_topics(transcripts, str(tmp_path), n_topics=3)
+    assert tuples(topics.topic_summary(found), "n_bills") == [(30,)] * 3
+    of_debates = [columns for columns in shuffles if "transcript_id" in columns]
+    assert of_debates and not {"word", "words", "uses", "feature"} & set().union(*of_debates)
+
+
 def test_subjects_survive_beside_fifty_thousand_more_frequent_words(spark, tmp_path):
     filler = " ".join(unrelated_words(50_000))
     texts = [*planted_debates(9), *(f"PL {bill}/2024. {filler}" for bill in range(10))]
