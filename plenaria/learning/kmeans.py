@@ -113,7 +113,10 @@ def _starting_centres(points: DataFrame, k: int, seed: int) -> Centres:
     From only ``k`` starts, k-means often lumps two groups together and splits a third.
     """
     leading = [F.slice(name, 1, _START_FEATURES).alias(name) for name in ("features", "values")]
-    drawn = points.select("draw", *leading).orderBy("draw").limit(_START_POINTS).toArrow()
+    # The draws are ranked alone first, or every task would send a whole sample of its points.
+    (last,) = points.select("draw").orderBy("draw").limit(_START_POINTS).agg(F.max("draw")).first()
+    lowest = points.where(F.col("draw") <= last).select("draw", *leading)
+    drawn = lowest.orderBy("draw").limit(_START_POINTS).toArrow()
     if not drawn.num_rows:
         return Centres(np.zeros(0, int), np.zeros((1, 0)))
     sample = _Points.of(drawn["features"], drawn["values"])

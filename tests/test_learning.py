@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plenaria import labels
 from plenaria.columns import BILL, CHRONOLOGICAL
-from plenaria.learning import approval, entities, outcomes, topics
+from plenaria.learning import approval, entities, kmeans, outcomes, topics
 from plenaria.operators.cleaning import clean_events
 from plenaria.operators.mentions import bill_speech
 from plenaria.queries import inputs, learning
@@ -176,6 +176,17 @@ def test_the_words_of_a_debate_are_not_shuffled_one_by_one(spark, tmp_path):
     assert of_debates and not {"word", "words", "uses", "feature"} & set().union(*of_debates)
 
 
+def test_only_the_drawn_points_are_sorted_for_the_starting_centres(spark, monkeypatch):
+    points = spark.range(200, numPartitions=4).selectExpr(
+        "id AS draw", "array(id % 2) AS features", f"array({kmeans.UNIT}L) AS values"
+    )
+    ordered, order_by = [], type(points).orderBy
+    monkeypatch.setattr(type(points), "orderBy", lambda *a: ordered.append(a[0]) or order_by(*a))
+    monkeypatch.setattr(kmeans, "_START_POINTS", 10)
+    assert sorted(kmeans.fit(points, k=2, seed=1).values.tolist()) == [[0, 1], [1, 0]]
+    assert [rows.count() for rows in ordered if "features" in rows.columns] == [10]
+
+
 def test_subjects_survive_beside_fifty_thousand_more_frequent_words(spark, tmp_path):
     filler = " ".join(unrelated_words(50_000))
     texts = [*planted_debates(9), *(f"PL {bill}/2024. {filler}" for bill in range(10))]
