@@ -176,6 +176,16 @@ def test_the_words_of_a_debate_are_not_shuffled_one_by_one(spark, tmp_path):
     assert of_debates and not {"word", "words", "uses", "feature"} & set().union(*of_debates)
 
 
+def test_subjects_are_matched_without_shuffling_a_debates_features(spark, tmp_path):
+    transcripts = made_up.transcripts(spark, *planted_debates(90))
+    filings = [(n, 1, f"{n}/2025", SUBJECTS[n % 3][0]) for n in range(90)]
+    with settings(spark, {"spark.plenaria.maxCarriedWords": "15"}), recorded_shuffles() as shuffles:
+        found = topics.bill_topics(transcripts, str(tmp_path), n_topics=3)
+    fits = topics.topic_subjects(found, made_up.table(spark, "subject_reviews", filings))
+    assert tuples(fits, "subject", "n_agreeing") == [(words[0], 30) for words in SUBJECTS]
+    assert not any({"transcript_id", "feature"} <= columns for columns in shuffles)
+
+
 def test_only_the_drawn_points_are_sorted_for_the_starting_centres(spark, monkeypatch):
     points = spark.range(200, numPartitions=4).selectExpr(
         "id AS draw", "array(id % 2) AS features", f"array({kmeans.UNIT}L) AS values"
