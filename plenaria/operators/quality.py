@@ -12,6 +12,7 @@ from plenaria.functions.dates import iso_date
 from plenaria.functions.outcomes import is_complete, percentage
 from plenaria.functions.text import strip
 from plenaria.rules import DEFAULT_RULES, Rules
+from plenaria.scale.groups import split_by_repetition
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
 
@@ -113,6 +114,8 @@ def summary_report(events: DataFrame) -> DataFrame:
 
 
 def _with_first_row(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add ``first_row``, the lowest row id of the row's key if that key repeats."""
-    keys = rows.groupBy(*key).agg(F.min("row_id").alias("first_row"), F.count("*").alias("n_rows"))
-    return lookup(rows, materialize(keys.where("n_rows > 1").drop("n_rows")), key)
+    """Add ``first_row``, the lowest row id of the row's key if that key may repeat."""
+    lone, rest = split_by_repetition(rows, key)
+    rest = materialize(rest)
+    keys = rest.groupBy(*key).agg(F.min("row_id").alias("first_row"))
+    return lookup(rest, keys, key).unionByName(lone, allowMissingColumns=True)

@@ -6,6 +6,7 @@ functions here measure the groups first and take a second, exact route for overs
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +14,14 @@ from pyspark.sql import functions as F
 
 from plenaria.scale import limits
 from plenaria.scale.joins import lookup
-from plenaria.scale.scratch import materialize
+from plenaria.scale.scratch import materialize, release
 
 Order = Sequence[Column | str]
 
+# A cell of a Bloom filter has 64 bits, of which a key sets three. Its bytes are those broadcast.
+_KEYS_PER_CELL = 4
+_BYTES_PER_CELL = 32
+
 
 class SizeSplit(NamedTuple):
     """The rows of the groups that fit a limit and of those that do not, with their numbers."""
@@ -53,6 +58,25 @@ def split_by_group_size(
     )
 
 
+def split_by_repetition(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are alone with their key, and the rest, which has all rows of each of its keys.
+
+    Only hashes of the keys are shuffled. Those that repeat make a Bloom filter of bounded size,
+    whose errors merely put a lone row among the rest. ``rows`` should be a stored table.
+    """
+    digest = F.xxhash64(*key)
+    repeated = materialize(rows.groupBy(digest.alias("digest")).count().where("count > 1"))
+    max_cells = limits.BROADCAST_BYTES.of(rows.sparkSession) // _BYTES_PER_CELL
+    n_cells = max(min(repeated.count() // _KEYS_PER_CELL, max_cells), 1)
+    cell, bits = _bloom_bits(F.col("digest"), n_cells)
+    cells = materialize(repeated.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    release(repeated)
+    cell, bits = _bloom_bits(digest, n_cells)
+    tested = rows.join(F.broadcast(cells), cell == F.col("_cell"), "left")
+    may_repeat = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return tuple(tested.where(test).drop(*cells.columns) for test in (~may_repeat, may_repeat))
+
+
 def top(
     rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "position"
 ) -> DataFrame:
@@ -124,6 +148,12 @@ def running_totals(
     return lookup(ranges, offsets, piece).withColumns(totals).drop("_range", "_before")
 
 
+def _bloom_bits(digest: Column, n_cells: int) -> tuple[Column, Column]:
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return F.pmod(F.shiftright(digest, 18), n_cells), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
 def _row_number(group: Sequence[str], order: Order) -> Column:
     return F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plenaria import labels
+from plenaria.operators import quality
 from plenaria.operators.dating import title_dates
 from plenaria.operators.extraction import read_sessions, session_events
 from plenaria.plans import event_base, extraction
@@ -134,3 +135,13 @@ def test_failing_rows_are_quarantined_unchanged_with_all_their_rules(spark, tmp_
         (3, None, nulls),
     ]
     assert audit.rule_counts == dict.fromkeys([*nulls, "date_out_of_range", "repeated_key"], 1)
+
+
+def test_an_audit_joins_only_the_rows_whose_key_may_repeat(spark, monkeypatch):
+    joined, lookup = [], quality.lookup
+    monkeypatch.setattr(quality, "lookup", lambda *a: joined.append(a[0].count()) or lookup(*a))
+    bills = ["7/2024", " 7/2024", None, None, *(f"{n}/2025" for n in range(200))]
+    failing = quality.failing_events(made_up.stored(spark, *({"bill_id": b} for b in bills)))
+    broken = [(2, "repeated_key"), (3, "bad_bill"), (4, "bad_bill"), (4, "repeated_key")]
+    assert tuples(quality.violations(failing), "row_id", "rule_name") == broken
+    assert joined == [4]
