@@ -22,6 +22,10 @@ Order = Sequence[Column | str]
 _KEYS_PER_CELL = 4
 _BYTES_PER_CELL = 32
 
+# Pieces shrink by up to this factor to occupy the cores, and grow by up to that to avoid spills.
+_MAX_SHRINKING = 16
+_MAX_GROWTH = 4
+
 
 class SizeSplit(NamedTuple):
     """The rows of the groups that fit a limit and of those that do not, with their numbers."""
@@ -38,6 +42,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def count_pieces(rows: DataFrame) -> int:
+    """Measure a table, and say into how many pieces of about ``pieceBytes`` to shuffle it.
+
+    Adaptive execution goes by compressed bytes, and never makes more pieces than the session has
+    shuffle partitions, so its pieces grow with the table.
+    """
+    context = rows.sparkSession.sparkContext
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    (n_bytes,) = rows.agg(F.sum(sum(texts, F.lit(8 * len(rows.columns)).cast("bigint")))).first()
+    wanted = (n_bytes or 1) / limits.PIECE_BYTES.of(rows.sparkSession)
+    # Up to so many partitions, a task writes its shuffle files without buffering and spilling.
+    unbuffered = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    for_cores = min(context.defaultParallelism, wanted * _MAX_SHRINKING)
+    return math.ceil(max(min(wanted, unbuffered), wanted / _MAX_GROWTH, for_cores))
+
+
 def split_by_group_size(
     rows: DataFrame, group: Sequence[str], limit: limits.Limit = limits.GROUP_ROWS
 ) -> SizeSplit:

@@ -26,6 +26,8 @@ TEXTS_PER_KEY = Limit("spark.plenaria.maxTextsPerKey", 200)
 ALIASES_PER_ROW = Limit("spark.plenaria.maxAliasesPerRow", 1000)
 # The size up to which the aliases of all councils are broadcast.
 BROADCAST_BYTES = Limit("spark.plenaria.maxBroadcastBytes", 32 * 2**20)
+# The size of the pieces in which a whole table is sorted and written.
+PIECE_BYTES = Limit("spark.plenaria.pieceBytes", 64 * 2**20)
 # The words whose weights every task holds instead of joining them.
 CARRIED_WORDS = Limit("spark.plenaria.maxCarriedWords", 250_000)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plenaria.columns import COUNCIL, EVENT_FIELDS
 from plenaria.functions.text import null_if_empty
 from plenaria.labels import COUNCIL_HEADING, EVENT_HEADINGS
-from plenaria.scale.groups import running_totals
+from plenaria.scale.groups import count_pieces, running_totals
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
 from plenaria.sources import filesystem
@@ -52,9 +52,14 @@ def write_event_csv(
 
     Councils are told apart by a leading column, which keeps files large however many councils
     there are. With ``per_council`` each gets a folder ``council_id=<id>`` of its own instead.
+
+    A field may hold line breaks, so one task reads a whole file. ``events`` is therefore measured
+    first, and the files stay bounded in size as they grow in number.
     """
     council = F.col("council_id") if per_council else F.col("council_id").alias(COUNCIL_HEADING)
-    table = events.orderBy(*COUNCIL, *order).select(
+    n_files = count_pieces(events.select(*COUNCIL, *headings))
+    ranges = events.repartitionByRange(n_files, *COUNCIL, *order)
+    table = ranges.sortWithinPartitions(*COUNCIL, *order).select(
         council, *(F.col(column).alias(heading) for column, heading in headings.items())
     )
     writer = table.write.options(header=True, lineSep="\n", emptyValue="", **_DIALECT)

@@ -3,6 +3,7 @@
 import csv
 import datetime as dt
 import random
+from pathlib import Path
 
 import pytest
 
@@ -153,3 +154,14 @@ def test_a_second_export_of_a_day_replaces_the_first(spark, tmp_path):
     assert ",".join(header) == f"Câmara,{HEADER},Ano,Mês,Mês_Nome,Trimestre"
     assert [line[3] for line in lines] == ["Ana", "Zé", "Éder", ""]
     assert [path.name for path in tmp_path.iterdir()] == ["eventos_20260203"]
+
+
+def test_a_large_export_is_cut_into_small_files_and_keeps_its_order(spark, tmp_path):
+    rows = [{"bill_id": f"{n}/2025", "attendees": "Ana Reis; " * 100} for n in range(300)]
+    events = clean_events(made_up.stored(spark, *rows))
+    with settings(spark, {"spark.plenaria.pieceBytes": "10000"}):
+        folder = reports.export_view(events, str(tmp_path), dt.date(2026, 1, 2), Selection())
+    sizes = [part.stat().st_size for part in Path(folder.removeprefix("file:")).glob("*.csv")]
+    assert max(sizes) < 20_000
+    exported = tuples(reports.read_export(spark, folder), "position", "bill_id")
+    assert exported == [(n + 1, f"{n}/2025") for n in range(300)]
