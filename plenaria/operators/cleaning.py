@@ -9,7 +9,7 @@ from plenaria.columns import EVENT_KEY
 from plenaria.functions.dates import is_iso_date
 from plenaria.functions.text import strip
 from plenaria.rules import DEFAULT_RULES
-from plenaria.scale.groups import first_per_key
+from plenaria.scale.groups import first_per_key, split_by_repetition
 
 _POSITION_COLUMNS = ("transcript_id", "bill_no", "row_id", "line_id")
 
@@ -56,6 +56,12 @@ def with_row_order(events: DataFrame) -> DataFrame:
     return events.withColumn("row_id", F.col(order[0]) if len(order) == 1 else F.struct(*order))
 
 
-def dedupe_events(events: DataFrame, order: str = "row_id") -> DataFrame:
-    """The whole first row of each bill in each file. Null keys count as equal."""
-    return first_per_key(events, EVENT_KEY, [order])
+def dedupe_events(events: DataFrame, order: str = "row_id", is_stored: bool = False) -> DataFrame:
+    """The whole first row of each bill in each file. Null keys count as equal.
+
+    A table that ``is_stored`` is read several times, to shuffle only rows whose key may repeat.
+    """
+    if not is_stored:
+        return first_per_key(events, EVENT_KEY, [order])
+    lone, rest = split_by_repetition(events, EVENT_KEY)
+    return lone.unionByName(first_per_key(rest, EVENT_KEY, [order]))

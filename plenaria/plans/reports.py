@@ -16,7 +16,7 @@ from plenaria.operators.overview import detail_order
 from plenaria.operators.quality import summary_report
 from plenaria.scale.groups import numbered
 from plenaria.sources.event_csv import EVENT_CSV, read_event_csv, write_event_csv
-from plenaria.sources.store import new_edition, parquet_writes, run_together
+from plenaria.sources.store import new_edition, parquet_writes, run_together, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +37,8 @@ def publish_report(stored: DataFrame, output_dir: str, per_council: bool = False
     if dated.isEmpty():
         logger.warning("no events: %s is left as it is", output_dir)
         return None
-    return publish_events(dedupe_events(dated), output_dir, CHRONOLOGICAL, per_council)
+    events = dedupe_events(dated, is_stored=True)
+    return publish_events(events, output_dir, CHRONOLOGICAL, per_council)
 
 
 def publish_events(
@@ -53,7 +54,7 @@ def publish_events(
     """
     spark = events.sparkSession
     with new_edition(spark, output_dir) as folder:
-        events.write.parquet(f"{folder}/{DETAIL}")
+        write_parquet(events, f"{folder}/{DETAIL}")
         detail = spark.read.schema(events.schema).parquet(f"{folder}/{DETAIL}")
         csv = partial(write_event_csv, detail, f"{folder}/{EVENT_CSV}", order, per_council)
         tables = {SUMMARY: summary_report(detail), **(attachments or {})}

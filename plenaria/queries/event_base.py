@@ -37,7 +37,7 @@ def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first stored event of each bill and file."""
-    return cleaning.dedupe_events(inputs.stored(spark, data_dir))
+    return cleaning.dedupe_events(inputs.stored(spark, data_dir), is_stored=True)
 
 
 def duplicate_stats(spark: SparkSession, data_dir: str) -> DataFrame:

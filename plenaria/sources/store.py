@@ -158,9 +158,15 @@ def published_part(spark: SparkSession, output: str, name: str) -> str | None:
     return folder if folder and filesystem.exists(spark, folder) else None
 
 
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write a table, compressed with Zstandard unless the session has chosen a codec."""
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    rows.write.parquet(folder, compression=codec)
+
+
 def parquet_writes(folder: str, tables: Mapping[str, DataFrame]) -> list[Callable[[], None]]:
     """For ``run_together``: the actions that write each table to ``<folder>/<name>``."""
-    return [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()]
+    return [partial(write_parquet, rows, f"{folder}/{name}") for name, rows in tables.items()]
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], _Result]]) -> list[_Result]:

@@ -9,6 +9,7 @@ import pytest
 
 from plenaria import labels
 from plenaria.columns import EVENT_FIELDS
+from plenaria.operators import cleaning
 from plenaria.operators.cleaning import clean_events
 from plenaria.operators.filters import Selection
 from plenaria.plans import event_base, reports
@@ -165,3 +166,14 @@ def test_a_large_export_is_cut_into_small_files_and_keeps_its_order(spark, tmp_p
     assert max(sizes) < 20_000
     exported = tuples(reports.read_export(spark, folder), "position", "bill_id")
     assert exported == [(n + 1, f"{n}/2025") for n in range(300)]
+
+
+def test_publishing_ranks_only_the_rows_whose_key_may_repeat(spark, tmp_path, monkeypatch):
+    ranked, first = [], cleaning.first_per_key
+    monkeypatch.setattr(cleaning, "first_per_key", lambda *a: ranked.append(a[0]) or first(*a))
+    bills = ["7/2024", "7/2024", None, None, *(f"{n}/2025" for n in range(200))]
+    stored = made_up.stored(spark, *({"bill_id": bill} for bill in bills))
+    folder = reports.publish_report(stored, str(tmp_path))
+    detail = spark.read.parquet(f"{folder}/{reports.DETAIL}")
+    assert tuples(detail, "row_id") == [(n,) for n in (1, 3, *range(5, 205))]
+    assert [rows.count() for rows in ranked] == [4]
