@@ -145,14 +145,14 @@ def _cell() -> Column:
 def _tally(events: DataFrame, by: Sequence[str]) -> DataFrame:
     """Both distinct counts and the busiest author from a single pass over the events."""
     facets = ("bill_id", "session_date", "author")
+    # Unlike grouping sets, copies made by explode need no shuffle if the events are in buckets.
+    facet = F.col("_facet")
+    only_own = [F.when(facet == n, F.col(name)).alias(name) for n, name in enumerate(facets)]
     values = (
         events.withColumn("approved", is_approved())
-        .groupingSets([[*by, facet] for facet in facets], *by, *facets)
-        .agg(
-            (F.grouping("author") == 0).alias("is_author"),
-            F.count("*").alias("n"),
-            F.count_if("approved").alias("n_approved"),
-        )
+        .withColumn("_facet", F.explode(F.lit(list(range(len(facets))))))
+        .groupBy(*by, (facet == facets.index("author")).alias("is_author"), *only_own)
+        .agg(F.count("*").alias("n"), F.count_if("approved").alias("n_approved"))
     )
     is_author, n = F.col("is_author"), F.col("n")
     standing = F.when(is_author, F.struct(-n, F.isnull("author"), "author"))

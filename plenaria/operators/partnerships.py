@@ -40,9 +40,12 @@ def pair_frequencies(events: DataFrame) -> DataFrame:
     )
 
 
-def top_pairs(events: DataFrame, k: int = 10) -> DataFrame:
-    """Each council's ``k`` most frequent ``session_pairs``; (A, B) and (B, A) count separately."""
-    appearances = materialize(_appearances(events))
+def top_pairs(events: DataFrame, k: int = 10, is_bucketed: bool = False) -> DataFrame:
+    """Each council's ``k`` most frequent ``session_pairs``; (A, B) and (B, A) count separately.
+
+    If ``events`` is stored in buckets by council, ``is_bucketed`` has the pairs counted in place.
+    """
+    appearances = _appearances(events) if is_bucketed else materialize(_appearances(events))
     split = split_by_group_size(appearances, SESSION, limits.PAIRED_MEMBERS)
     if split.n_oversized:
         councils = materialize(split.oversized.select(*COUNCIL).distinct())

@@ -1,7 +1,8 @@
 """Building the tables that the dashboard shows."""
 
 import logging
-from functools import partial
+from collections.abc import Callable, Iterable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from plenaria.operators.pages import AuthorPages, BillPages, author_pages, bill_
 from plenaria.operators.views import invalid_views, view_events, view_hits
 from plenaria.plans.extraction import EVENT_ORDER
 from plenaria.rules import DEFAULT_RULES, Rules
+from plenaria.scale.groups import materialize_groups
 from plenaria.scale.scratch import materialize, release
 from plenaria.sources.event_csv import EVENT_CSV, read_event_csv, write_event_csv
 from plenaria.sources.store import StoredTable, new_edition, publish, run_together
@@ -23,11 +25,9 @@ logger = logging.getLogger(__name__)
 
 _HISTORY_TABLES = {"bill_timeline": bills.bill_timeline, "bill_lifecycle": bills.bill_lifecycle}
 _SELECTION_TABLES = {
-    "top_pairs": partnerships.top_pairs,
     "detail": overview.detail_table,
     "status_distribution": overview.status_distribution,
     "monthly_counts": overview.monthly_counts,
-    "activity_pivot": lambda events: overview.activity_pivot(overview.activity_cells(events)),
     "top_authors": authors.top_authors,
     "top_approval_rates": authors.top_approval_rates,
     "author_profile": authors.author_profile,
@@ -45,16 +45,23 @@ def refresh_dashboard(
     All tables show the selected events, except that a bill's history is always told in full.
     """
     spark = events.sparkSession
-    selected = materialize(filter_events(events, selection))
-    history = materialize(events.drop("votes", "attendees"))
+    shown = [*COUNCIL, "row_id", *overview.DETAIL_COLUMNS]
+    history = selected = materialize_groups(filter_events(events, selection).select(shown), COUNCIL)
+    if selection != Selection():
+        history = materialize_groups(events.select(shown).drop("attendees"), COUNCIL)
+    bounds = _of_all(overview.date_bounds, history)
     builders = {
-        "headline": partial(overview.headline_figures, selected, overview.date_bounds(history)),
-        **{name: partial(build, history) for name, build in _HISTORY_TABLES.items()},
-        **{name: partial(build, selected) for name, build in _SELECTION_TABLES.items()},
+        "headline": partial(overview.headline_figures, _union(selected), bounds),
+        **{name: partial(_of_all, build, history) for name, build in _HISTORY_TABLES.items()},
+        "top_pairs": partial(_top_pairs, *selected),
+        **{name: partial(_of_all, build, selected) for name, build in _SELECTION_TABLES.items()},
+        "activity_pivot": partial(
+            overview.activity_pivot, _of_all(overview.activity_cells, selected)
+        ),
     }
     tables = dict(zip(builders, run_together(spark, list(builders.values()))))
     published = publish(spark, output_dir, tables)
-    release(selected, history)
+    release(*selected, *history)
     return published
 
 
@@ -131,3 +138,17 @@ def report_invalid_views(views: DataFrame, field: str, output_dir: str) -> DataF
     if count := invalid.count():
         logger.warning("%d views have an invalid %s; see %s", count, field, table.path)
     return invalid
+
+
+def _top_pairs(bucketed: DataFrame, *oversized: DataFrame) -> DataFrame:
+    of_ordinary = partnerships.top_pairs(bucketed, is_bucketed=True)
+    return _union([of_ordinary, *map(partnerships.top_pairs, oversized)])
+
+
+def _of_all(build: Callable[[DataFrame], DataFrame], parts: Iterable[DataFrame]) -> DataFrame:
+    """A table of figures per council, from parts that have no council in common."""
+    return _union(map(build, parts))
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more), parts)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plenaria.scale import limits
 from plenaria.scale.joins import lookup
-from plenaria.scale.scratch import materialize, release
+from plenaria.scale.scratch import materialize, materialize_in_buckets, release
 
 Order = Sequence[Column | str]
 
@@ -78,6 +78,17 @@ def split_by_group_size(
     )
 
 
+def materialize_groups(rows: DataFrame, group: Sequence[str]) -> list[DataFrame]:
+    """Store rows for many jobs per group, as one or two tables that each have whole groups.
+
+    Ordinary groups are shuffled once, into buckets, instead of once per job. Oversized ones stay
+    spread out in a second table.
+    """
+    split = split_by_group_size(rows, group)
+    ordinary = materialize_in_buckets(split.ordinary, group, count_pieces(split.ordinary))
+    return [ordinary, materialize(split.oversized)] if split.n_oversized else [ordinary]
+
+
 def split_by_repetition(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Rows that are alone with their key, and the rest, which has all rows of each of its keys.
 

@@ -4,7 +4,7 @@ import contextlib
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextvars import ContextVar
 from typing import TypeVar
 
@@ -41,10 +41,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark)
     with _freeing_shuffles(spark):
         rows.write.parquet(folder, compression="zstd")
-    table = spark.read.schema(rows.schema).parquet(folder)
-    _table_folders[table] = folder
-    _tables_of_step.get([]).append(table)
-    return table
+    return _track(spark.read.schema(rows.schema).parquet(folder), folder)
+
+
+def materialize_in_buckets(rows: DataFrame, key: Sequence[str], n_buckets: int) -> DataFrame:
+    """``materialize`` so that groups and windows within a ``key`` need no further shuffle."""
+    spark = rows.sparkSession
+    folder, name = scratch_folder(spark), f"plenaria_{uuid.uuid4().hex}"
+    writer = rows.repartition(n_buckets, *key).write.bucketBy(n_buckets, *key)
+    # Spark learns of buckets only from its catalog. The files outlast their entry there.
+    try:
+        with _freeing_shuffles(spark):
+            writer.saveAsTable(name, "parquet", path=folder, compression="zstd")
+        return _track(spark.table(name), folder)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def materialize_step(
@@ -69,6 +80,12 @@ def release(*tables: DataFrame) -> None:
             filesystem.remove_folder(table.sparkSession, folder)
 
 
+def _track(table: DataFrame, folder: str) -> DataFrame:
+    _table_folders[table] = folder
+    _tables_of_step.get([]).append(table)
+    return table
+
+
 @contextlib.contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, do not leave shuffle files to the garbage collector."""

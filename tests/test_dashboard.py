@@ -11,7 +11,7 @@ from plenaria.operators.filters import Selection
 from plenaria.plans import dashboard
 from plenaria.sources.store import read_output
 from tests import made_up
-from tests.support import tuples
+from tests.support import recorded_shuffles, settings, tuples
 
 FIELDS = ("council_id", "session_date", "bill_id", "author", "status")
 ROWS = [
@@ -143,3 +143,15 @@ def test_an_invalid_view_is_reported_and_the_others_are_served(spark, events, tm
         assert tuples(reported, "view_id", "expression") == [expected]
     assert tuples(views.view_kpis(saved, events), "view_id", "n_events") == [(1, 0), (2, 1), (3, 6)]
     assert tuples(views.view_searches(saved, events), "view_id", "bill_id") == [(1, "4/2025")]
+
+
+def test_the_dashboard_does_not_shuffle_the_events_for_each_table(spark, events, tmp_path):
+    with recorded_shuffles() as shuffles:
+        tables = dashboard.refresh_dashboard(events, f"{tmp_path}/plain", Selection())
+    assert not {"row_id", "bill_id", "author_1"} & set().union(*shuffles)
+    with settings(spark, {"spark.plenaria.maxGroupRows": "3"}):
+        with_oversized = dashboard.refresh_dashboard(events, f"{tmp_path}/split", Selection())
+    assert tuples(tables["top_pairs"]) == tuples(partnerships.top_pairs(events))
+    assert tuples(tables["detail"]) == tuples(overview.detail_table(events))
+    for name, table in tables.items():
+        assert tuples(with_oversized[name]) == tuples(table), name
