@@ -27,6 +27,7 @@ from plenaria.sources import filesystem
 TRANSCRIPT_SUFFIX = ".txt"
 
 _BYTES_PER_TASK = 64 * 2**20
+_BYTES_PER_BATCH = 2**20
 _ENTRIES_PER_BATCH = 10_000
 # The pauses, in seconds, after which a failed read is tried again.
 _RETRY_PAUSES = (0.1, 1.0)
@@ -112,6 +113,23 @@ def read_file(store: fs.FileSystem, path: str) -> tuple[bytes | None, str | None
             time.sleep(pauses.pop(0))
 
 
+def read_listed(store: fs.FileSystem, listing: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The listed files with their ``content``, in batches that exceed 1 MiB by one file at most."""
+    facts = listing.drop_columns("problem")
+    results, n_bytes = [], 0
+    for stop, (path, problem) in enumerate(zip(listing["path"], listing["problem"]), start=1):
+        is_wanted = path.as_py().endswith(TRANSCRIPT_SUFFIX) and not problem.as_py()
+        content, why = read_file(store, path.as_py()) if is_wanted else (None, problem.as_py())
+        results.append((content, why))
+        n_bytes += len(content or b"")
+        if n_bytes >= _BYTES_PER_BATCH or stop == len(listing):
+            contents, problems = zip(*results)
+            read = facts[stop - len(results) : stop]
+            read = read.append_column("content", pa.array(contents, pa.binary()))
+            yield read.append_column("problem", pa.array(problems, pa.string()))
+            results, n_bytes = [], 0
+
+
 def _entries(folders: DataFrame, uri: str) -> DataFrame:
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_store(uri)
@@ -154,14 +172,10 @@ def _failure(error: Exception) -> str:
 
 
 def _with_content(listing: DataFrame, uri: str) -> DataFrame:
-    @F.arrow_udf("content BINARY, problem STRING")
-    def read(paths: pa.Array, problems: pa.Array) -> pa.Array:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = open_store(uri)
-        results = [
-            read_file(store, path) if path.endswith(TRANSCRIPT_SUFFIX) and not why else (None, why)
-            for path, why in zip(paths.to_pylist(), problems.to_pylist())
-        ]
-        return pa.array(results, pa.struct({"content": pa.binary(), "problem": pa.string()}))
-
-    with_result = listing.withColumn("result", read("path", "problem"))
-    return with_result.select(*listing.drop("problem").columns, "result.*")
+        for batch in batches:
+            yield from read_listed(store, batch)
+
+    schema = listing.drop("problem").schema.toNullable()
+    return listing.mapInArrow(read, schema.add("content", "binary").add("problem", "string"))

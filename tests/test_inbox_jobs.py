@@ -215,3 +215,16 @@ def test_the_archive_keeps_the_newest_readable_version(spark, tmp_path):
     assert [row[0] > 6 for row in once] == [False, False, True, True, True]
     stored.merge(inbox)
     assert tuples(stored.table.read()) == once
+
+
+def test_a_task_holds_only_a_few_files_at_a_time(tmp_path):
+    contents = {f"1/{n}.txt": bytes([65 + n]) * 400_000 for n in range(10)}
+    write_files(tmp_path, contents)
+    paths = [f"{tmp_path}/{name}" for name in contents]
+    listing = pa.record_batch({"path": paths, "problem": pa.nulls(10, pa.string())})
+    with mock.patch.object(folders, "read_file", wraps=folders.read_file) as read_file:
+        batches = folders.read_listed(fs.LocalFileSystem(), listing)
+        first = next(batches)
+        assert read_file.call_count == len(first) == 3
+        read = pa.Table.from_batches([first, *batches]).to_pydict()
+    assert read == {"path": paths, "content": list(contents.values()), "problem": [None] * 10}
