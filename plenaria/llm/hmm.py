@@ -234,8 +234,9 @@ class _Block:
         for _, codes, lengths in self._batches():
             firsts, moves, posteriors = Trellis(self.chain, codes, lengths).expected_counts()
             counts[:n_steps] += np.vstack([firsts, moves])
-            for state in range(self.n_states):
-                np.add.at(counts[n_steps:, state], codes, posteriors[:, state])
+            # np.add.at is many times slower on arrays that stem from an unpickled model.
+            for emitted, shares in zip(counts[n_steps:].T, posteriors.T):
+                emitted += np.bincount(codes, shares, len(emitted))
         return np.append(np.arange(n_steps + self.n_carried), n_steps + self.tail), counts
 
     def _batches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

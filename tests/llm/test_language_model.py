@@ -1,12 +1,16 @@
 import math
+import pickle
+import time
+import timeit
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from plenaria.llm import hmm, queries
+from plenaria.llm import batches, hmm, queries
 from plenaria.llm.language_model import count_vocabulary, encode, score, score_documents
 from tests.llm.support import SYLLABLES, documents, numbered, odd_rows, prose, sample_rows, words
 from tests.support import AS_IF_HUGE, data_folder, settings
@@ -116,3 +120,17 @@ def test_the_model_beats_unigrams_on_held_out_documents_of_the_sample(spark):
     assert_matches_unigrams(scored, sample_rows(), lambda n: zlib.crc32(b"%d" % n) % 10 == 0)
     held_out = [row for row in scored if row.held_out]
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+
+
+def test_counting_costs_no_more_once_the_model_has_been_sent_to_a_task():
+    random = np.random.default_rng(0)
+    codes = random.integers(500, size=50_000).astype(hmm.SYMBOL)
+    symbols = batches.binary_values(codes, np.arange(0, 50_001, 100))
+    sequences = pa.table({"_block": np.zeros(len(symbols), int), "symbols": symbols})
+    model = hmm.maximize(random.random((509, 8)))
+    models = model, pickle.loads(pickle.dumps(model))
+    counters = [hmm._Block(sequences, None, chain).expected_counts for chain in models]
+    assert counters[1]()[1] == pytest.approx(hmm.expected_counts(model, symbols))
+    timers = [timeit.Timer(count, timer=time.thread_time) for count in counters]
+    at_home, sent = np.min([[timer.timeit(1) for timer in timers] for _ in range(20)], axis=0)
+    assert sent < 2 * at_home
