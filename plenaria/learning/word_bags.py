@@ -1,7 +1,8 @@
 """Texts as bags of words, and bags as weighted unit vectors.
 
 A bag stays one row throughout, since a row for each of its words would be shuffled at every step.
-Tasks carry the weights of the most widespread words, and those of all other words are joined.
+Tasks carry all positive weights if these fit. Otherwise they carry the weights of the most
+widespread words, and only the bags with another weighty word are shuffled to join it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from plenaria.learning.kmeans import UNIT
 from plenaria.scale import limits
+from plenaria.scale.groups import sparse_lookup
 from plenaria.scale.joins import lookup
 from plenaria.scale.scratch import materialize
 
@@ -52,16 +54,12 @@ def unit_vectors(bags: DataFrame, vocabulary: DataFrame, key: Sequence[str]) ->
     ``vocabulary`` has each ``word``'s ``weight``, ``feature`` and ``n_bags``. A point's ``terms``
     are the words that went into it, with their ``value`` before division by its ``norm``.
     """
-    carried = (
-        vocabulary.where(F.octet_length("word") <= _MAX_CARRIED_WORD_BYTES)
-        .orderBy(F.desc("n_bags"), "word")
-        .limit(limits.CARRIED_WORDS.of(bags.sparkSession))
-        .toArrow()
-        .combine_chunks()
-    )
     weighty = vocabulary.where("weight > 0")
-    if weighty.count() > np.count_nonzero(carried["weight"].to_numpy() > 0):
-        bags = lookup(bags, materialize(_fetch(bags, weighty, carried["word"], key)), key)
+    carried = _most_widespread(weighty)
+    if weighty.count() > len(carried):
+        # Stock words must be carried too, or each of their uses would be shuffled to look it up.
+        carried = _most_widespread(vocabulary)
+        bags = sparse_lookup(bags, materialize(_fetch(bags, weighty, carried["word"], key)), key)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,6 +78,17 @@ def unit_vectors(bags: DataFrame, vocabulary: DataFrame, key: Sequence[str]) ->
     )
 
 
+def _most_widespread(vocabulary: DataFrame) -> pa.Table:
+    """As many words as a task may carry, from those that are in the most bags."""
+    return (
+        vocabulary.where(F.octet_length("word") <= _MAX_CARRIED_WORD_BYTES)
+        .orderBy(F.desc("n_bags"), "word")
+        .limit(limits.CARRIED_WORDS.of(vocabulary.sparkSession))
+        .toArrow()
+        .combine_chunks()
+    )
+
+
 def _fetch(
     bags: DataFrame, weighty: DataFrame, carried: pa.ChunkedArray, key: Sequence[str]
 ) -> DataFrame:

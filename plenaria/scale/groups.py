@@ -97,15 +97,19 @@ def split_by_repetition(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame,
     """
     digest = F.xxhash64(*key)
     repeated = materialize(rows.groupBy(digest.alias("digest")).count().where("count > 1"))
-    max_cells = limits.BROADCAST_BYTES.of(rows.sparkSession) // _BYTES_PER_CELL
-    n_cells = max(min(repeated.count() // _KEYS_PER_CELL, max_cells), 1)
-    cell, bits = _bloom_bits(F.col("digest"), n_cells)
-    cells = materialize(repeated.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    split = _split_by_digests(rows, digest, repeated)
     release(repeated)
-    cell, bits = _bloom_bits(digest, n_cells)
-    tested = rows.join(F.broadcast(cells), cell == F.col("_cell"), "left")
-    may_repeat = F.zeroifnull("_bits").bitwiseAND(bits) == bits
-    return tuple(tested.where(test).drop(*cells.columns) for test in (~may_repeat, may_repeat))
+    return split
+
+
+def sparse_lookup(rows: DataFrame, side: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` for wide rows of which few have a match. Both tables should be stored.
+
+    The rows that a Bloom filter of the keys of ``side`` rules out are not shuffled.
+    """
+    digest = F.xxhash64(*key)
+    unmatched, rest = _split_by_digests(rows, digest, side.select(digest.alias("digest")))
+    return lookup(rest, side, key).unionByName(unmatched, allowMissingColumns=True)
 
 
 def top(
@@ -179,6 +183,20 @@ def running_totals(
     return lookup(ranges, offsets, piece).withColumns(totals).drop("_range", "_before")
 
 
+def _split_by_digests(
+    rows: DataFrame, digest: Column, listed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``digest`` is surely not ``listed``, and those whose digest may be."""
+    max_cells = limits.BROADCAST_BYTES.of(rows.sparkSession) // _BYTES_PER_CELL
+    n_cells = max(min(listed.count() // _KEYS_PER_CELL, max_cells), 1)
+    cell, bits = _bloom_bits(F.col("digest"), n_cells)
+    cells = materialize(listed.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits")))
+    cell, bits = _bloom_bits(digest, n_cells)
+    tested = rows.join(F.broadcast(cells), cell == F.col("_cell"), "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    return tuple(tested.where(test).drop(*cells.columns) for test in (~passes, passes))
+
+
 def _bloom_bits(digest: Column, n_cells: int) -> tuple[Column, Column]:
     places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)

@@ -1,13 +1,15 @@
 """Bags of made-up words and their vectors."""
 
 import math
+import re
 
 import pytest
 
 from plenaria.learning import word_bags
 from plenaria.learning.kmeans import UNIT
 from plenaria.scale import limits
-from tests.support import settings, tuples
+from plenaria.scale.scratch import materialize
+from tests.support import executed_plan, settings, tuples
 
 LONG = "z" * 100
 
@@ -25,3 +27,24 @@ def test_vectors_are_the_same_whether_weights_are_carried_or_joined(spark, n_car
     values = [2 * UNIT, math.ceil((1 + math.log(2)) * 0.5 * UNIT) + UNIT // 4]
     scaled = [math.floor(value / math.hypot(*values) * UNIT) for value in values]
     assert tuples(points, "id", "features", "values") == [(1, [3, 7], scaled), (5, [9], [UNIT])]
+
+
+@pytest.mark.parametrize("n_carried, most_shuffled", [("21", 0), ("5", 40)])
+def test_bags_without_a_word_to_join_are_not_shuffled(spark, n_carried, most_shuffled):
+    texts = [(n or None, ["o", "a", f"rare{n}"]) for n in range(1000)]
+    rare = [(f"rare{n}", -0.1 if n % 50 else 2.0, 10 + n, 1) for n in range(1000)]
+    vocabulary = spark.createDataFrame(
+        [("o", -0.5, 1, 1000), ("a", 0.5, 7, 1000), *rare],
+        "word STRING, weight DOUBLE, feature BIGINT, n_bags BIGINT",
+    )
+    bags = materialize(word_bags.count_words(spark.createDataFrame(texts, ["id", "words"]), ["id"]))
+    chosen = {limits.CARRIED_WORDS.setting: n_carried, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, chosen):
+        points = word_bags.unit_vectors(bags, vocabulary, ["id"])
+        found = sorted((row.id or 0, row.features) for row in points.collect())
+    assert found == [(n, [7] if n % 50 else [10 + n, 7]) for n in range(1000)]
+
+    plan = executed_plan(points)
+    of_bags = re.findall(r"\((\d+)\) ShuffleQueryStage\nOutput .*\buses#", plan)
+    n_rows = dict(re.findall(r"ShuffleQueryStage \((\d+)\).*rowCount=([^)]+)", plan))
+    assert most_shuffled / 2 <= sum(float(n_rows[stage]) for stage in of_bags) <= most_shuffled
