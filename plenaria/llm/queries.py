@@ -17,10 +17,10 @@ from plenaria.llm import (
     sharding,
     url_filter,
 )
-from plenaria.llm.corpus import in_fold
+from plenaria.llm.corpus import document_key, in_fold
 from plenaria.llm.url_filter import ALLOW, BLOCK, SiteRule
 from plenaria.scale.joins import lookup
-from plenaria.scale.scratch import materialize, scratch_folder
+from plenaria.scale.scratch import materialize, materialize_step, scratch_folder
 
 # Dealt out, over and over, to the sources in order.
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -98,16 +98,33 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def span_removals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document is repeated text, with a digest of the rest."""
-    text, spans = F.col("row.text"), F.col("spans")
-    n_removed = F.aggregate(spans, F.lit(0), lambda n, span: n + span["stop"] - span["start"])
-    return repeated_spans.find_repeated_spans(read_table(spark, data_dir)).select(
-        "row.doc_id",
+    """How much of each document is repeated text, with a digest of the rest.
+
+    What is removed are the repeats of 400 bytes. A passage of over 50 words can be shorter, so
+    ``n_passage_bytes`` and ``n_passages`` measure all such repeats, whether removed or not.
+    """
+    docs, key = read_table(spark, data_dir).select("doc_id", "text"), ["id", "check"]
+    text, spans = F.col("text"), F.col("spans")
+    covered = F.aggregate(spans, F.lit(0), lambda n, span: n + span["stop"] - span["start"])
+    n_covered, n_spans = covered.cast("bigint"), F.size(spans).cast("bigint")
+
+    def measure_passages() -> DataFrame:
+        found = repeated_spans.find_repeated_passages(docs).select("row.*", spans)
+        sizes = [n_covered.alias("n_passage_bytes"), n_spans.alias("n_passages")]
+        return found.where(n_spans > 0).select(*document_key(), *sizes).distinct()
+
+    # Each search stores the corpus, so the first is finished and freed before the second starts.
+    passages = materialize_step(measure_passages)
+    found = repeated_spans.find_repeated_spans(docs).select("row.*", spans)
+    removals = found.select(
+        *document_key(),
+        "doc_id",
         F.zeroifnull(F.octet_length(text)).cast("bigint").alias("n_bytes"),
-        n_removed.cast("bigint").alias("n_removed"),
-        F.size(spans).cast("bigint").alias("n_spans"),
+        n_covered.alias("n_removed"),
+        n_spans.alias("n_spans"),
         F.sha2(repeated_spans.remaining_bytes(text, spans), 256).alias("kept_sha256"),
     )
+    return lookup(removals, passages, key).drop(*key).fillna(0, ["n_passage_bytes", "n_passages"])
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ A suffix array only finds repeats within its shard, so equal windows must be bro
    digest of each distinct window, to find what is repeated only between them.
 
 Passages of many words are found in the same way, with each word replaced by a hash of fixed width.
+A shard sorts each hash as one symbol.
 
 See Lee et al., "Deduplicating Training Data Makes Language Models Better", ACL 2022.
 """
@@ -123,7 +124,7 @@ def remove_repeated_spans(
 def _find_spans(
     docs: DataFrame, min_bytes: int, shard_bytes: int, recode: Recode | None = None
 ) -> DataFrame:
-    """Each ``row`` with the repeated ``spans`` of its text, or of what ``recode`` makes of it."""
+    """Each ``row`` with the repeated ``spans`` of its text, or of ``recode``'s hashes of it."""
     texts = docs.select(*document_key(), F.col("text").cast("binary").alias("bytes"))
     runs = materialize(anchor_runs(texts, min_bytes, recode))
     pieces = materialize(_route(runs, max(shard_bytes // STRETCH_BYTES, 1)))
@@ -139,7 +140,8 @@ def _find_spans(
         witnesses = batches.map_column(
             witnesses, "data", lambda texts: {"data": recode(texts)}, "data BINARY"
         )
-    repeats = _find_repeats(witnesses, min_bytes, n_shards, n_buckets)
+    width = _WORD_HASH_BYTES if recode else 1
+    repeats = _find_repeats(witnesses, min_bytes, width, n_shards, n_buckets)
     release(pieces)
 
     def span(run: Column) -> Column:
@@ -252,14 +254,25 @@ def _count_shards(pieces: DataFrame, length: int, shard_bytes: int) -> tuple[int
     return tuple(max(math.ceil(n_bytes / shard_bytes), n_cores) for n_bytes in sizes)
 
 
-def _find_repeats(suspects: DataFrame, length: int, n_shards: int, n_buckets: int) -> DataFrame:
-    """Cut the pieces out of their texts, search them shard by shard, and compare the digests."""
+def _find_repeats(
+    suspects: DataFrame, length: int, width: int, n_shards: int, n_buckets: int
+) -> DataFrame:
+    """Cut the pieces out of their texts, search them shard by shard, and compare the digests.
+
+    The texts consist of symbols of ``width`` bytes, and no window starts inside a symbol.
+    """
+
+    def align(piece: Column) -> Column:
+        first, last = piece["first"], piece["last"]
+        piece = piece.withField("first", first + F.pmod(-first, width))
+        return piece.withField("last", last - last % width)
 
     def with_bytes(data: Column) -> Column:
         def cut(p: Column) -> Column:
             return F.substr(data, p["first"] + 1, p["last"] - p["first"] + length)
 
-        return F.transform("pieces", lambda piece: piece.withField("bytes", cut(piece)))
+        pieces = F.filter(F.transform("pieces", align), lambda p: p["first"] <= p["last"])
+        return F.transform(pieces, lambda piece: piece.withField("bytes", cut(piece)))
 
     cut_out = suspects.select(*_KEY, F.inline(bind(F.col("data"), with_bytes)))
     n_cores = suspects.sparkSession.sparkContext.defaultParallelism
@@ -271,7 +284,7 @@ def _find_repeats(suspects: DataFrame, length: int, n_shards: int, n_buckets: in
         .repartition(n_tasks, "shard")
         .groupBy("shard")
         .applyInArrow(
-            lambda shard: _search_shard(shard, length, n_buckets),
+            lambda shard: _search_shard(shard, length, width, n_buckets),
             from_arrow_schema(pa.unify_schemas([_REPEATS, _DIGESTS])),
         )
     )
@@ -280,28 +293,32 @@ def _find_repeats(suspects: DataFrame, length: int, n_shards: int, n_buckets: in
     return within.union(buckets.applyInArrow(_match_digests, from_arrow_schema(_REPEATS)))
 
 
-def _search_shard(pieces: pa.Table, length: int, n_buckets: int) -> pa.Table:
+def _search_shard(pieces: pa.Table, length: int, width: int, n_buckets: int) -> pa.Table:
     """The shard's repeated windows, and the digests of those that other shards may have too."""
-    shard = _Shard(pieces, length)
+    shard = _Shard(pieces, length // width, width)
     tables = [shard.repeats(), _pack(shard.dealt_windows(), n_buckets)]
     return pa.concat_tables(tables, promote_options="default")
 
 
 class _Shard:
-    """Pieces laid end to end as one text, with its windows sorted into classes of equal ones."""
+    """Pieces laid end to end as one text, with its windows sorted into classes of equal ones.
+
+    ``length`` and all places count symbols of ``width`` bytes. Offsets in results count bytes.
+    """
 
-    def __init__(self, pieces: pa.Table, length: int):
-        self.pieces, self.length = pieces, length
+    def __init__(self, pieces: pa.Table, length: int, width: int):
+        self.pieces, self.length, self.width = pieces, length, width
         # Two copies of a piece show all that more of them would.
         distinct = pc.dictionary_encode(pieces["bytes"].combine_chunks())
         kinds = distinct.indices.to_numpy()
         n_copies = np.minimum(np.bincount(kinds), 2)
         laid_out = distinct.dictionary.take(batches.owners_of(n_copies))
-        self.text, offsets = batches.flat_bytes(laid_out)
+        data, offsets = batches.flat_bytes(laid_out)
+        self.text, offsets = data.view(f"<u{width}"), offsets // width
         # The windows of each piece's first copy, and what turns a place there into an offset.
         self.starts = offsets[batches.offsets_of(n_copies)[kinds]]
-        self.stops = self.starts + batches.byte_lengths(pieces["bytes"]) - length + 1
-        self.shifts = pieces["first"].to_numpy() - self.starts
+        self.stops = self.starts + batches.byte_lengths(pieces["bytes"]) // width - length + 1
+        self.shifts = pieces["first"].to_numpy() // width - self.starts
 
         # Equal windows are neighbours in the suffix array. Those that leave a piece do not count.
         suffixes = suffix_array(self.text)
@@ -320,7 +337,8 @@ class _Shard:
         rows, found = batches.owners_of(counts), batches.ranges(lowest, counts)
         first = np.maximum(firsts[found], self.starts[rows]) + self.shifts[rows]
         last = np.minimum(lasts[found], self.stops[rows] - 1) + self.shifts[rows]
-        return pa.table([*self.pieces.select(_KEY).take(rows), first, last], schema=_REPEATS)
+        offsets = first * self.width, last * self.width
+        return pa.table([*self.pieces.select(_KEY).take(rows), *offsets], schema=_REPEATS)
 
     def dealt_windows(self) -> np.ndarray:
         """One window of each class whose anchor was dealt over several shards."""
@@ -331,13 +349,14 @@ class _Shard:
         chosen = np.sort(np.unique(self.classes[places], return_index=True)[1])
         rows, places = rows[chosen], places[chosen]
 
-        text, length = self.text.tobytes(), self.length
-        digests = [xxhash.xxh3_128_digest(text[at : at + length]) for at in places.tolist()]
+        text, length, starts = self.text.tobytes(), self.length * self.width, places * self.width
+        digests = [xxhash.xxh3_128_digest(text[at : at + length]) for at in starts.tolist()]
         windows = np.empty(len(places), _WINDOW)
         windows["digest"] = np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2)
         for name in _KEY:
             windows[name] = self.pieces[name].to_numpy()[rows]
-        windows["offset"] = np.where(self.is_repeated[places], -1, places + self.shifts[rows])
+        offsets = (places + self.shifts[rows]) * self.width
+        windows["offset"] = np.where(self.is_repeated[places], -1, offsets)
         return windows
 
 

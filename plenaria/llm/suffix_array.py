@@ -15,14 +15,18 @@ _MAX_BLOCK = 2**16
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
-    """The starts of the suffixes of an array of bytes, in the order of the suffixes."""
-    return _sort_suffixes(np.append(text.astype(np.int16) + 1, np.int16(0)))[1:]
+    """The starts of the suffixes of an array of bytes or wider symbols, in their sorted order."""
+    if text.itemsize == 1:
+        ranks = text.astype(np.int16)
+    else:
+        ranks = np.unique(text, return_inverse=True)[1].astype(np.int32)
+    return _sort_suffixes(np.append(ranks + 1, ranks.dtype.type(0)))[1:]
 
 
 def permuted_lcp(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """By text position, how many bytes each suffix shares with the one that sorts just before it.
+    """By text position, how many symbols each suffix shares with the one sorted just before it.
 
-    Where both follow the same byte, that is one less than at the position before, so only the
+    Where both follow the same symbol, that is one less than at the position before, so only the
     other pairs are compared.
     """
     before = np.empty(len(text), np.int64)

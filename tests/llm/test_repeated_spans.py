@@ -28,6 +28,33 @@ def count_all_windows(rows: list[tuple], length: int) -> list[tuple]:
     return [(row[0], row[1], own) for row, own in zip(rows, spans)]
 
 
+def count_all_passages(rows: list[tuple]) -> list[tuple]:
+    texts = [tuple(words(row[1])) for row in rows]
+    uses = Counter(text[at : at + 51] for text in texts for at in range(len(text) - 50))
+    expected = []
+    for row, text in zip(rows, texts):
+        places = [word.span() for word in re.finditer(rb"\S+", (row[1] or "").encode())]
+        covered = bytearray(len(text))
+        for at in (at for at in range(len(text) - 50) if uses[text[at : at + 51]] > 1):
+            covered[at : at + 51] = b"x" * 51
+        runs = [run.span() for run in re.finditer(b"x+", covered)]
+        expected.append((*row[:2], tuple((places[a][0], places[b - 1][1]) for a, b in runs)))
+    return expected
+
+
+def measure_all_repeats(rows: list[tuple]) -> list[tuple]:
+    expected = []
+    passages = (own for _, _, own in count_all_passages(rows))
+    for (doc_id, text, spans), own in zip(count_all_windows(rows, 400), passages):
+        data = bytearray((text or "").encode())
+        n_bytes = len(data)
+        for start, stop in reversed(spans):
+            del data[start:stop]
+        removal = (n_bytes, n_bytes - len(data), len(spans), hashlib.sha256(data).hexdigest())
+        expected.append((doc_id, *removal, sum(stop - start for start, stop in own), len(own)))
+    return expected
+
+
 def assert_finds_all(spark, rows, length, **options):
     found = find_repeated_spans(documents(spark, rows), length, **options).collect()
     listed = [(row.doc_id, row.text, tuple(map(tuple, spans))) for row, spans in found]
@@ -60,21 +87,24 @@ def test_frequent_anchors_are_dealt_over_shards_without_losing_a_repeat(spark, l
 def test_passages_of_words_match_brute_force(spark):
     reflowed = prose(7, 120).replace(" ", "\v\r\n")
     rows = [row[:4] for row in sample_rows()] + odd_rows() + numbered(["a " * 52, reflowed])
-    texts = [tuple(words(row[1])) for row in rows]
-    uses = Counter(text[at : at + 51] for text in texts for at in range(len(text) - 50))
-    expected = []
-    for row, text in zip(rows, texts):
-        places = [word.span() for word in re.finditer(rb"\S+", (row[1] or "").encode())]
-        covered = bytearray(len(text))
-        for at in (at for at in range(len(text) - 50) if uses[text[at : at + 51]] > 1):
-            covered[at : at + 51] = b"x" * 51
-        runs = [run.span() for run in re.finditer(b"x+", covered)]
-        expected.append((*row[:2], tuple((places[a][0], places[b - 1][1]) for a, b in runs)))
+    expected = count_all_passages(rows)
     found = find_repeated_passages(documents(spark, rows)).collect()
     listed = [(row.doc_id, row.text, tuple(map(tuple, spans))) for row, spans in found]
     assert_same_rows(listed, expected)
 
 
+def test_passages_are_dealt_over_shards_without_losing_a_repeat(spark):
+    rng = random.Random(5)
+
+    def noise():
+        return " ".join(rng.choices("abé", k=rng.randrange(12)))
+
+    rows = numbered(f"{noise()} {prose(42, 44)} {noise()}" for _ in range(200))
+    found = find_repeated_passages(documents(spark, rows), shard_bytes=4096).collect()
+    listed = [(row.doc_id, row.text, tuple(map(tuple, spans))) for row, spans in found]
+    assert_same_rows(listed, count_all_passages(rows))
+
+
 def test_removal_keeps_columns_and_whole_characters(spark):
     passage = prose(1, 100)
     # "é" and "ũ" end in the same byte, and "é" and "è" begin with the same.
@@ -95,12 +125,17 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_on_the_sample(spark):
-    expected = []
-    for doc_id, text, spans in count_all_windows(sample_rows(), 400):
-        data = bytearray(text.encode())
-        for start, stop in reversed(spans):
-            del data[start:stop]
-        n_bytes, digest = len(text.encode()), hashlib.sha256(data).hexdigest()
-        expected.append((doc_id, n_bytes, n_bytes - len(data), len(spans), digest))
+    expected = measure_all_repeats(sample_rows())
     assert any(0 < row[2] < row[1] for row in expected)
     assert_same_rows(queries.span_removals(spark, data_folder("sf0.001")).collect(), expected)
+
+
+def test_the_query_reports_passages_of_over_fifty_words_under_400_bytes(spark, tmp_path):
+    over, just_fifty = prose(40, 51), prose(41, 50)
+    texts = [f"one {over} two", f"three {over} four", f"five {just_fifty}", f"six {just_fifty}"]
+    rows = numbered(texts) + odd_rows() + [(doc_id, over, "ka", "web") for doc_id in (None, -201)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.span_removals(spark, str(tmp_path)).collect()
+    assert_same_rows(found, measure_all_repeats(rows))
+    sizes = {row.doc_id: (row.n_removed, row.n_passage_bytes, row.n_passages) for row in found}
+    assert [sizes[doc_id] for doc_id in range(4)] == [(0, len(over), 1)] * 2 + [(0, 0, 0)] * 2
